@@ -1,0 +1,160 @@
+"""Training flows dealt into stratified shards of bounded size: the layout the tree ensembles fit on.
+
+Fitting alternates two Spark passes. Shards take turns to propose the splits of new trees from
+their own flows. Then all flows are sent down those trees and totalled per leaf with a
+``groupBy``, so every leaf's value rests on the whole training table. Only trees and leaf totals
+travel. Exchanging histograms instead, as MLlib does, costs a job for every level of every tree.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowsift.functions.batches import Columns, arrow_schema, map_batches, to_columns, to_matrix
+from flowsift.models.experiment import Experiment, Fold
+from flowsift.models.trees import NODE_COLUMNS, Trees
+from flowsift.operators.ordering import draw
+from flowsift.operators.sampling import per_class
+from flowsift.session import collect_arrow, materialize, union_all
+
+MIN_SHARDS = 8
+SHARD_ROWS = 65_536
+MAX_NODES = 25_000_000
+
+# Leaf totals are summed as integers of this many units, so the order of tasks cannot change a model.
+UNITS = 2**20
+
+_BLOCK_COLUMNS = "fold int, shard int, vectors binary, class_nos binary, weights binary, shares binary, state binary"
+
+
+class Shard(NamedTuple):
+    """One shard's flows in flow_id order. A flow that is in several shards counts ``shares`` in each."""
+
+    fold: int
+    number: int
+    vectors: np.ndarray
+    class_nos: np.ndarray
+    weights: np.ndarray
+    shares: np.ndarray
+    state: np.ndarray
+
+
+def shard_count(rows: int) -> int:
+    """A power of two that keeps a shard's own flows within SHARD_ROWS."""
+    return max(MIN_SHARDS, 2 ** math.ceil(math.log2(max(1, rows) / SHARD_ROWS)))
+
+
+def copies_per_class(class_sizes: Mapping[int, int], shards: int, class_floor: int) -> dict[int, int]:
+    """In how many shards a class's flows are: enough for ``class_floor`` each, but at most in half."""
+    return {class_no: min(shards // 2, math.ceil(shards * class_floor / n)) for class_no, n in class_sizes.items() if n}
+
+
+@dataclass(frozen=True)
+class Shards:
+    """A DataFrame with one row per fold and shard, holding that shard's flows as packed arrays."""
+
+    blocks: DataFrame
+    count: int
+
+    @classmethod
+    def deal(cls, experiment: Experiment, class_floor: int) -> Shards:
+        """Deal each fold's training flows out by seeded draws, so hot classes and hot flows spread evenly.
+
+        A family of a dozen flows among billions would be missing from nearly every shard, so
+        rare classes are copied to several shards at a matching fraction of their weight.
+        """
+        count, width = shard_count(max(fold.train_rows for fold in experiment.folds)), len(experiment.features)
+        schema = arrow_schema(_BLOCK_COLUMNS)
+
+        def deal_fold(number: int, fold: Fold) -> DataFrame:
+            copies = per_class(copies_per_class(fold.class_sizes, count, class_floor), "class_no")
+            first = F.pmod(draw("first shard", experiment.seed), F.lit(count))
+            odd_stride = F.pmod(draw("shard stride", experiment.seed), F.lit(count)).bitwiseOR(1)
+            return fold.train.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(
+                F.lit(number).alias("fold"),
+                F.pmod(first + F.col("copy") * odd_stride, F.lit(count)).cast("int").alias("shard"),
+                "flow_id",
+                F.col("vector").cast("array<float>").alias("vector"),
+                "class_no",
+                "weight",
+                (1.0 / copies).alias("share"),
+            )
+
+        def pack(key: tuple[pa.Scalar, ...], flows: pa.Table) -> pa.Table:
+            flows = flows.sort_by("flow_id")
+            arrays = [to_matrix(flows["vector"], width), *(flows[c].to_numpy() for c in ("class_no", "weight", "share"))]
+            block = [key[1].as_py(), key[0].as_py(), *(array.tobytes() for array in arrays), b""]
+            return pa.table([[value] for value in block], schema=schema)
+
+        dealt = union_all(deal_fold(number, fold) for number, fold in enumerate(experiment.folds))
+        grouped = dealt.repartitionById(count, "shard").groupBy("shard", "fold")
+        return cls(materialize(grouped.applyInArrow(pack, _BLOCK_COLUMNS)), count)
+
+    def with_state(self, advance: Callable[[Shard], np.ndarray]) -> Shards:
+        """The same shards, each carrying the single-precision array that ``advance`` computes for it."""
+
+        def work(batch: pa.RecordBatch) -> Iterator[Columns]:
+            states = [advance(shard).astype(np.float32).tobytes() for shard in _unpack(batch)]
+            yield {**dict(zip(batch.column_names, batch.columns, strict=True)), "state": states}
+
+        return Shards(map_batches(self.blocks, work, _BLOCK_COLUMNS), self.count)
+
+    def propose(
+        self, turns: Iterable[int], grow: Callable[[Shard], Iterable[tuple[int, Columns]]]
+    ) -> dict[tuple[int, int], Trees]:
+        """Let the shards whose turn it is grow trees, and gather those by fold and model.
+
+        ``grow`` yields a model's number with the columns of a node table.
+        """
+
+        def work(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for shard in _unpack(batch):
+                for model, nodes in grow(shard):
+                    yield {"fold": shard.fold, "model": model, **nodes}
+
+        proposers = self.blocks.where(f"shard IN ({', '.join({str(turn % self.count) for turn in turns})})")
+        proposed = map_batches(proposers, work, f"fold int, model int, {NODE_COLUMNS}")
+        by_model = _by_model(collect_arrow(proposed, "tree nodes", MAX_NODES), ["tree_no", "node_no"])
+        return {key: Trees.from_nodes(nodes) for key, nodes in by_model}
+
+    def total(
+        self, sizes: Mapping[tuple[int, int], int], measure: Callable[[Shard], Iterable[tuple[int, np.ndarray]]]
+    ) -> dict[tuple[int, int], np.ndarray]:
+        """Add up, over all shards, the array that ``measure`` yields for each model of a shard's fold."""
+
+        def work(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for shard in _unpack(batch):
+                for model, amounts in measure(shard):
+                    units = np.rint(amounts.ravel() * UNITS).astype(np.int64)
+                    slots = np.flatnonzero(units)
+                    yield {"fold": shard.fold, "model": model, "slot": slots, "units": units[slots]}
+
+        measured = map_batches(self.blocks, work, "fold int, model int, slot bigint, units bigint")
+        summed = measured.groupBy("fold", "model", "slot").agg(F.sum("units").alias("units"))
+        totals = {key: np.zeros(size) for key, size in sizes.items()}
+        for key, found in _by_model(summed.toArrow(), []):
+            totals[key][found["slot"]] = found["units"] / UNITS
+        return totals
+
+
+def _unpack(batch: pa.RecordBatch) -> Iterator[Shard]:
+    for fold, number, *packed in zip(*batch.columns, strict=True):
+        kinds = (np.float32, np.int32, np.float64, np.float64, np.float32)
+        vectors, *rest = (np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(packed, kinds, strict=True))
+        yield Shard(fold.as_py(), number.as_py(), vectors.reshape(len(rest[0]), -1), *rest)
+
+
+def _by_model(table: pa.Table, order: list[str]) -> Iterator[tuple[tuple[int, int], dict[str, np.ndarray]]]:
+    columns = to_columns(table.sort_by([(name, "ascending") for name in ("fold", "model", *order)]))
+    starts = np.flatnonzero(np.diff(columns["fold"], prepend=-1) | np.diff(columns["model"], prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(table)]):
+        key = int(columns["fold"][start]), int(columns["model"][start])
+        yield key, {name: column[start:end] for name, column in columns.items()}

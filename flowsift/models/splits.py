@@ -1,0 +1,158 @@
+"""Split search inside one shard, shared by the forest and the boosted trees.
+
+Both score a node as the sum of its squared channel totals over its mass. With one channel
+per class that is the Gini criterion; with gradients as the only channel and curvatures as
+the mass it is the second-order gain of Chen and Guestrin (2016).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+BINS = 256
+MIN_GAIN = 1e-6
+
+
+class Draws(NamedTuple):
+    """One entry per tree and shard row that the tree is grown on."""
+
+    tree: np.ndarray
+    row: np.ndarray
+    channel: np.ndarray
+    amount: np.ndarray
+    mass: np.ndarray
+
+
+class Limits(NamedTuple):
+    max_depth: int | None
+    min_split_rows: int = 2
+    min_leaf_rows: int = 1
+    min_leaf_mass: float = 0.0
+    ridge: float = 1e-9
+
+
+def quantile_bins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's bin and each bin's lowest value; rare values share bins only when needed."""
+    bins = np.empty(values.shape, np.uint8)
+    edges = np.zeros((values.shape[1], BINS))
+    for feature, column in enumerate(np.sort(values.T, axis=1)):
+        lowest = np.unique(column)
+        if len(lowest) > BINS:
+            lowest = np.unique(column[np.arange(BINS) * len(column) // BINS])
+        edges[feature, : len(lowest)] = lowest
+        bins[:, feature] = np.searchsorted(lowest, values[:, feature], side="right") - 1
+    return bins, edges
+
+
+def grow(
+    binned: tuple[np.ndarray, np.ndarray],
+    draws: Draws,
+    n_trees: int,
+    limits: Limits,
+    features_to_try: Callable[[np.ndarray], np.ndarray],
+) -> dict[str, np.ndarray]:
+    """Grow ``n_trees`` trees on ``quantile_bins``, level by level, and return their node table's columns.
+
+    ``features_to_try`` maps the tree numbers of a level's nodes to a row of features each.
+    """
+    bins, edges = binned
+    tree, node, first_no, levels = np.arange(n_trees), draws.tree, 0, []
+    while len(tree):
+        feature, cut = np.full(len(tree), -1), np.zeros(len(tree), np.intp)
+        if len(levels) != limits.max_depth:
+            draws, node = _only(draws, node, _splittable(draws, node, len(tree), limits))
+            if len(node):
+                feature, cut = _best_splits(bins, draws, node, features_to_try(tree), limits)
+        is_split = feature >= 0
+        left = 2 * (np.cumsum(is_split) - 1)
+        next_no = first_no + len(tree)
+        levels.append(
+            {
+                "tree_no": tree,
+                "node_no": np.arange(first_no, next_no),
+                "feature_no": feature,
+                "threshold": np.where(is_split, edges[feature, cut], 0.0),
+                "left_no": np.where(is_split, next_no + left, -1),
+                "right_no": np.where(is_split, next_no + left + 1, -1),
+                "missing_left": np.zeros(len(tree), bool),
+            }
+        )
+        draws, node = _only(draws, node, is_split)
+        node = left[node] + (bins[draws.row, feature[node]] >= cut[node])
+        tree, first_no = np.repeat(tree[is_split], 2), next_no
+    return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
+
+
+def _only(draws: Draws, node: np.ndarray, wanted: np.ndarray) -> tuple[Draws, np.ndarray]:
+    keep = np.flatnonzero(wanted[node])
+    return Draws(*(column.take(keep) for column in draws)), node.take(keep)
+
+
+def _splittable(draws: Draws, node: np.ndarray, n_nodes: int, limits: Limits) -> np.ndarray:
+    """Nodes that are large enough to split and whose rows do not all pull the same way."""
+    rows = np.bincount(node, minlength=n_nodes)
+    pull = 2 * draws.channel + (draws.amount > 0)
+    some_pull = np.zeros(n_nodes, pull.dtype)
+    some_pull[node] = pull
+    mixed = np.bincount(node, pull != some_pull[node], n_nodes) > 0
+    heavy = np.bincount(node, draws.mass, n_nodes) >= 2 * limits.min_leaf_mass
+    return mixed & heavy & (rows >= max(limits.min_split_rows, 2 * limits.min_leaf_rows))
+
+
+def _best_splits(
+    bins: np.ndarray, draws: Draws, node: np.ndarray, candidates: np.ndarray, limits: Limits
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the best feature (-1 for none) and the first bin that goes right."""
+    n_nodes, tried = candidates.shape
+    drawn_bins = bins.take(draws.row[:, None] * bins.shape[1] + candidates.take(node, axis=0))
+    cells = node[:, None] * (tried * BINS) + np.arange(tried) * BINS + drawn_bins
+    occupied, slot = _occupied(cells.ravel(), n_nodes * tried * BINS)
+
+    # One histogram per node and feature: rows, mass, then the channels, over occupied bins only.
+    n_cells, channels = len(occupied), int(draws.channel.max()) + 1
+    by_channel = slot + np.repeat(draws.channel * n_cells, tried) if channels > 1 else slot
+    running = np.zeros((2 + channels, n_cells + 1))
+    running[0, 1:] = np.bincount(slot)
+    running[1, 1:] = np.bincount(slot, np.repeat(draws.mass, tried))
+    running[2:, 1:] = np.bincount(by_channel, np.repeat(draws.amount, tried), channels * n_cells).reshape(channels, -1)
+    np.cumsum(running, axis=1, out=running)
+
+    bounds = np.searchsorted(occupied, np.arange(n_nodes * tried + 1) * BINS)
+    lengths = np.diff(bounds)
+    before, after = running[:, bounds[:-1]], running[:, bounds[1:]]
+    left = running[:, 1:] - np.repeat(before, lengths, axis=1)
+    right = np.repeat(after, lengths, axis=1) - running[:, 1:]
+
+    def score(totals: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->j", totals[2:], totals[2:]) / (totals[1] + limits.ridge)
+
+    gain = score(left) + score(right) - np.repeat(score(after - before), lengths)
+    gain *= np.minimum(left[0], right[0]) >= limits.min_leaf_rows
+    gain *= np.minimum(left[1], right[1]) >= limits.min_leaf_mass
+
+    owner = occupied // (tried * BINS)
+    top = np.full(n_nodes, MIN_GAIN)
+    np.maximum.at(top, owner, gain)
+    winners = np.flatnonzero(gain == top[owner])
+    nodes, first = np.unique(owner[winners], return_index=True)
+    last_left, first_right = occupied[winners[first]], occupied[winners[first] + 1]
+
+    feature, cut = np.full(n_nodes, -1), np.zeros(n_nodes, np.intp)
+    feature[nodes] = candidates.take(last_left // BINS)
+    cut[nodes] = (last_left + first_right + 1) // 2 % BINS
+    return feature, cut
+
+
+def _occupied(cells: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in rising order and each entry's place among them."""
+    if table_size > 32 * len(cells):
+        return np.unique(cells, return_inverse=True)
+    seen = np.zeros(table_size, bool)
+    seen[cells] = True
+    occupied = np.flatnonzero(seen)
+    place = np.empty(table_size, np.int32)
+    place[occupied] = np.arange(len(occupied))
+    return occupied, place.take(cells).astype(np.intp)
