@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -17,6 +19,8 @@ from flowsift.operators import sampling
 from flowsift.schema import ATTACK, BENIGN, BINARY, SEED, held_out_side, require_features, train_side
 from flowsift.session import map_concurrently, materialize, spread, union_all
 
+PARTITION_ROWS = 50_000
+
 Settings = Mapping[str, Any]
 
 # A fitted classifier adds predicted_no and probabilities (null if it has none) to vectorized flows.
@@ -124,6 +128,16 @@ def vectorize(flows: DataFrame, task: str, features: Sequence[str], classes: Seq
     )
 
 
+@contextmanager
+def cached(train: DataFrame, rows: int) -> Iterator[DataFrame]:
+    """Keep flows at hand for a fit of many passes, in a layout that depends only on the flows themselves."""
+    table = train.repartition(max(2, math.ceil(rows / PARTITION_ROWS)), "flow_id").sortWithinPartitions("flow_id")
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()
+
+
 def as_log(predictions: DataFrame, task: str, classes: Sequence[str]) -> DataFrame:
     """Replace predicted_no and probabilities by the task, the predicted class's name and named scores."""
     scores = cells.array(

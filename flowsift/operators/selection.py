@@ -4,20 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions import cells
-from flowsift.models import mllib
-from flowsift.models.experiment import Experiment
+from flowsift.models.experiment import Experiment, cached
 from flowsift.models.forest import fit_forests
+from flowsift.models.single_tree import fit_tree
 from flowsift.session import local_table
 
 SELECTED_FEATURES = 25
 ELIMINATION_STEP = 3
-ELIMINATION_DEPTH = 15
-ELIMINATION_BINS = 64
+ELIMINATION_TREE = {"max_depth": 15, "max_bins": 64}
 
 
 def _column_order(features: Sequence[str]) -> Column:
@@ -41,14 +39,14 @@ def recursive_elimination(
     feature's share in the last tree that could use it.
     """
     (fold,) = experiment.folds
-    tree = mllib.tree_estimator(ELIMINATION_DEPTH, experiment.seed, ELIMINATION_BINS).setFeaturesCol("remaining")
 
     def importances(train: DataFrame, remaining: list[int]) -> dict[int, float]:
-        sliced = VectorSlicer(inputCol="features", outputCol="remaining", indices=remaining).transform(train)
-        return dict(zip(remaining, tree.fit(sliced).featureImportances.toArray(), strict=True))
+        sliced = train.withColumn("vector", F.expr(cells.array(f"vector[{feature}]" for feature in remaining)))
+        tree = fit_tree(sliced, len(remaining), experiment, ELIMINATION_TREE)
+        return dict(zip(remaining, tree.featureImportances.toArray(), strict=True))
 
     batches = []
-    with mllib.training_table(experiment, fold, fold.train, F.col("vector")) as train:
+    with cached(fold.train, fold.train_rows) as train:
         shares = importances(train, list(range(len(experiment.features))))
         while len(shares) > keep:
             weakest = sorted(shares, key=shares.get)[: min(step, len(shares) - keep)]

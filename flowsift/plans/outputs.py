@@ -3,6 +3,7 @@
 RAW_FLOWS = "raw_flows"
 NARROWED_FLOWS = "narrowed_flows"
 CLEANED = "cleaned"
+CLEANING_LOG = "reports/cleaning_log"
 MERGED_FLOWS = "merged_flows"
 MERGE_DECISIONS = "merge_decisions"
 OVERLONG_LINES = "quarantine/overlong_lines"
@@ -10,6 +11,7 @@ UNKNOWN_LABELS = "quarantine/unknown_labels"
 
 SAMPLE = "sample"
 SPLIT = "split"
+SPLIT_BALANCE = "reports/split_balance"
 SELECTED_FEATURES = "selected_features"
 
 HELD_OUT_PREDICTIONS = "predictions/held_out"

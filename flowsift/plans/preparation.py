@@ -70,8 +70,8 @@ def audit_cleaning(workspace: Workspace, flows: DataFrame, label_groups: DataFra
         partial(quality.inspect, flows, label_groups),
         partial(quality.count_distinct_flows, flows, label_groups),
     )
-    workspace.write_report("reports/cleaning_log", quality.cleaning_log(workspace.spark, found, *distinct))
-    return workspace.read_report("reports/cleaning_log")
+    workspace.write_report(outputs.CLEANING_LOG, quality.cleaning_log(workspace.spark, found, *distinct))
+    return workspace.read_report(outputs.CLEANING_LOG)
 
 
 def clean(
@@ -171,7 +171,7 @@ def audit_split(workspace: Workspace, stored_split: DataFrame) -> None:
         workspace.write_report("reports/leakage", leakage)
 
     balance = sampling.split_balance(stored_split)
-    run_concurrently(workspace.spark, report_leakage, lambda: workspace.write_report("reports/split_balance", balance))
+    run_concurrently(workspace.spark, report_leakage, lambda: workspace.write_report(outputs.SPLIT_BALANCE, balance))
 
 
 def sample_and_split(
