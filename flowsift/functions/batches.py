@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -48,13 +48,24 @@ def map_batches(table: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Colu
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             for columns in work(batch):
                 yield to_batch(columns, schema)
 
     return table.mapInArrow(apply, ddl)
 
 
+def map_groups(table: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
+    """Replace every group of integer keys, which must fit in memory, by its keys and what ``work`` returns."""
+    schema = arrow_schema(ddl)
+
+    def apply(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        named = {name: value.as_py() for name, value in zip(keys, key, strict=True)}
+        return pa.table(to_batch({**named, **work(group)}, schema))
+
+    return table.groupBy(*keys).applyInArrow(apply, ddl)
+
+
 def map_vectors(vectors: Column | str, width: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a matrix-to-matrix function to an array column, one Arrow batch at a time."""
 

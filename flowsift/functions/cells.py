@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FLOATING = ("float", "double")
@@ -42,8 +42,9 @@ def is_infinite(name: str, kind: str) -> str:
 
 
 def is_finite(name: str, kind: str) -> str:
+    """Whether the cell is present and, as a value of ``kind``, neither NaN nor infinite."""
     present = f"isnotnull({quoted(name)})"
-    return f"({present} AND abs({quoted(name)}) < {kind}('inf'))" if kind in FLOATING else present
+    return f"({present} AND abs({kind}({quoted(name)})) < {kind}('inf'))" if kind in FLOATING else present
 
 
 def nan_as_null(name: str, kind: str) -> str:
@@ -76,6 +77,15 @@ def as_vector(features: Iterable[str]) -> Column:
     return F.expr(array(f"double({quoted(name)})" for name in features)).cast("array<double>")
 
 
+def one_row_per_cell(flows: DataFrame, features: Iterable[str], *carried: Column | str) -> DataFrame:
+    """The carried columns with feature_no and a double ``value``, once per feature.
+
+    An aggregate over these rows is one tight loop, and beats hundreds of aggregates side by side.
+    """
+    packed = flows.select(*carried, as_vector(features).alias("cells"))
+    return packed.select("*", F.posexplode_outer("cells").alias("feature_no", "value")).drop("cells")
+
+
 def name_at(names: Iterable[str], position: str) -> str:
     """The name at a zero-based position."""
     return f"{array(map(text, names))}[{position}]"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowsift.schema import ATTACK, BENIGN, BINARY
+from flowsift.functions.cells import quoted, text
+from flowsift.schema import ATTACK, BENIGN, BINARY, LABEL_FAMILIES
 
 # A lost dash: the replacement character, or its three UTF-8 bytes read as Latin-1.
 CORRUPT_RUN = "[ï¿½�]+"
@@ -17,13 +20,24 @@ def trimmed(value: Column | str) -> Column:
     return F.btrim(value, F.lit(WHITE_SPACE))
 
 
-def repaired(label: Column | str) -> Column:
+def lower_ascii(value: Column | str) -> Column:
+    """Text with A to Z in lower case and every other character as it is."""
+    return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _is_well_known(label: str) -> Column:
+    """Nearly all labels are spelled right, and a lookup spares them the regular expressions."""
+    return F.expr(f"{quoted(label)} IN ({', '.join(map(text, LABEL_FAMILIES))})")
+
+
+def repaired(label: str) -> Column:
     """A label with its dashes restored and its white space collapsed and trimmed."""
-    return F.trim(F.regexp_replace(F.regexp_replace(label, CORRUPT_RUN, "-"), r"\s+", " "))
+    mended = F.trim(F.regexp_replace(F.regexp_replace(label, CORRUPT_RUN, "-"), r"\s+", " "))
+    return F.when(_is_well_known(label), F.col(label)).otherwise(mended)
 
 
-def is_corrupt(label: Column | str) -> Column:
-    return F.coalesce(F.regexp_like(label, F.lit(CORRUPT_RUN)), F.lit(False))
+def is_corrupt(label: str) -> Column:
+    return F.coalesce(~_is_well_known(label) & F.col(label).rlike(CORRUPT_RUN), F.lit(False))
 
 
 def class_name(task: str) -> Column:

@@ -25,7 +25,7 @@ from flowsift.models.bundle import Bundle, margin_classes, to_probabilities
 from flowsift.models.experiment import Experiment, Fold, Settings
 from flowsift.models.shards import Shard, Shards
 from flowsift.models.splits import Draws, Limits, grow, quantile_bins
-from flowsift.models.trees import Trees
+from flowsift.models.trees import Trees, gather
 from flowsift.schema import BINARY
 from flowsift.session import materialize
 
@@ -116,7 +116,7 @@ class _Boosting:
             margins = self._margins(shard)
             for candidate, block in _of_fold(finished, shard):
                 for leaves in self._leaves_by_round(block.trees, shard):
-                    margins[candidate] += block.leaf_value.take(leaves)
+                    margins[candidate] += gather(block.leaf_value, leaves)
             return margins
 
         return shards.with_state(advance)
@@ -164,7 +164,7 @@ class _Boosting:
                 amounts = (residual * weights, curvature * weights, np.broadcast_to(shard.shares, leaves.shape))
                 for total, amount in zip(totals, amounts, strict=True):
                     total += np.bincount(leaves.ravel(), amount.ravel(), trees.size)
-                margins[candidate] += (rate * totals[0] / (totals[1] + RIDGE / self.n_shards)).take(leaves)
+                margins[candidate] += gather(rate * totals[0] / (totals[1] + RIDGE / self.n_shards), leaves)
             yield candidate, totals
 
     def _margins(self, shard: Shard) -> np.ndarray:

@@ -8,7 +8,7 @@ from typing import Any
 
 import numpy as np
 
-from flowsift.models.trees import Trees
+from flowsift.models.trees import Trees, gather
 from flowsift.schema import BINARY
 
 
@@ -57,7 +57,7 @@ class Bundle:
         """Flows x margin classes. Trees are added in order, so equal flows tie exactly in any batch."""
         margins = np.full((len(self.margin_classes), len(values)), self.base_margin)
         for class_no, leaves in zip(self.tree_class, self.trees.leaves(values), strict=True):
-            margins[class_no] += self.leaf_value.take(leaves)
+            margins[class_no] += gather(self.leaf_value, leaves)
         return margins.T
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 
 from flowsift.models.bundle import Bundle
-from flowsift.models.trees import Trees
+from flowsift.models.trees import Trees, gather
 
 
 def base_values(model: Bundle) -> np.ndarray:
@@ -36,7 +36,7 @@ def contributions(model: Bundle, values: np.ndarray) -> np.ndarray:
         if len(splits):
             goes_left, pattern = _distinct_outcomes(trees, splits, columns)
             for feature, shares in _tree_contributions(model, root, dict(zip(splits, goes_left)), quadrature).items():
-                result[class_no, feature] += shares.take(pattern)
+                result[class_no, feature] += gather(shares, pattern)
     return result.transpose(2, 0, 1)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.functions.batches import Columns, arrow_schema, map_batches, to_columns, to_matrix
+from flowsift.functions.batches import Columns, map_batches, map_groups, to_columns, to_matrix
 from flowsift.models.experiment import Experiment, Fold
 from flowsift.models.trees import NODE_COLUMNS, Trees
 from flowsift.operators.ordering import draw
@@ -72,7 +72,6 @@ class Shards:
         rare classes are copied to several shards at a matching fraction of their weight.
         """
         count, width = shard_count(max(fold.train_rows for fold in experiment.folds)), len(experiment.features)
-        schema = arrow_schema(_BLOCK_COLUMNS)
 
         def deal_fold(number: int, fold: Fold) -> DataFrame:
             copies = per_class(copies_per_class(fold.class_sizes, count, class_floor), "class_no")
@@ -88,15 +87,14 @@ class Shards:
                 (1.0 / copies).alias("share"),
             )
 
-        def pack(key: tuple[pa.Scalar, ...], flows: pa.Table) -> pa.Table:
+        def pack(flows: pa.Table) -> Columns:
             flows = flows.sort_by("flow_id")
-            arrays = [to_matrix(flows["vector"], width), *(flows[c].to_numpy() for c in ("class_no", "weight", "share"))]
-            block = [key[1].as_py(), key[0].as_py(), *(array.tobytes() for array in arrays), b""]
-            return pa.table([[value] for value in block], schema=schema)
+            scalars = {f"{name}s": [flows[name].to_numpy().tobytes()] for name in ("class_no", "weight", "share")}
+            return {"vectors": [to_matrix(flows["vector"], width).tobytes()], **scalars, "state": [b""]}
 
         dealt = union_all(deal_fold(number, fold) for number, fold in enumerate(experiment.folds))
-        grouped = dealt.repartitionById(count, "shard").groupBy("shard", "fold")
-        return cls(materialize(grouped.applyInArrow(pack, _BLOCK_COLUMNS)), count)
+        blocks = map_groups(dealt.repartitionById(count, "shard"), ["shard", "fold"], pack, _BLOCK_COLUMNS)
+        return cls(materialize(blocks), count)
 
     def with_state(self, advance: Callable[[Shard], np.ndarray]) -> Shards:
         """The same shards, each carrying the single-precision array that ``advance`` computes for it."""

@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from flowsift.models.trees import gather
+
 BINS = 256
 MIN_GAIN = 1e-6
 
@@ -88,7 +90,7 @@ def grow(
 
 def _only(draws: Draws, node: np.ndarray, wanted: np.ndarray) -> tuple[Draws, np.ndarray]:
     keep = np.flatnonzero(wanted[node])
-    return Draws(*(column.take(keep) for column in draws)), node.take(keep)
+    return Draws(*(gather(column, keep) for column in draws)), gather(node, keep)
 
 
 def _splittable(draws: Draws, node: np.ndarray, n_nodes: int, limits: Limits) -> np.ndarray:
@@ -107,17 +109,24 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the best feature (-1 for none) and the first bin that goes right."""
     n_nodes, tried = candidates.shape
-    drawn_bins = bins.take(draws.row[:, None] * bins.shape[1] + candidates.take(node, axis=0))
-    cells = node[:, None] * (tried * BINS) + np.arange(tried) * BINS + drawn_bins
-    occupied, slot = _occupied(cells.ravel(), n_nodes * tried * BINS)
+    if tried == bins.shape[1]:
+        drawn_bins, candidates = bins.take(draws.row, axis=0), np.sort(candidates)
+    else:
+        drawn_bins = gather(bins, draws.row[:, None] * bins.shape[1] + candidates.take(node, axis=0))
+    cells = node[:, None] * (tried * BINS) + np.arange(tried) * BINS
+    cells += drawn_bins
+    kept, slot = _compact(cells.ravel(), n_nodes * tried * BINS)
 
     # One histogram per node and feature: rows, mass, then the channels, over occupied bins only.
-    n_cells, channels = len(occupied), int(draws.channel.max()) + 1
-    by_channel = slot + np.repeat(draws.channel * n_cells, tried) if channels > 1 else slot
-    running = np.zeros((2 + channels, n_cells + 1))
-    running[0, 1:] = np.bincount(slot)
-    running[1, 1:] = np.bincount(slot, np.repeat(draws.mass, tried))
-    running[2:, 1:] = np.bincount(by_channel, np.repeat(draws.amount, tried), channels * n_cells).reshape(channels, -1)
+    channels = int(draws.channel.max()) + 1
+    by_channel = slot + np.repeat(draws.channel * len(kept), tried) if channels > 1 else slot
+    rows = np.bincount(slot)
+    filled = np.flatnonzero(rows)
+    amounts = np.bincount(by_channel, np.repeat(draws.amount, tried), channels * len(kept))
+    occupied, running = kept[filled], np.zeros((2 + channels, len(filled) + 1))
+    running[0, 1:] = rows[filled]
+    running[1, 1:] = np.bincount(slot, np.repeat(draws.mass, tried))[filled]
+    running[2:, 1:] = amounts.reshape(channels, -1).take(filled, axis=1)
     np.cumsum(running, axis=1, out=running)
 
     bounds = np.searchsorted(occupied, np.arange(n_nodes * tried + 1) * BINS)
@@ -141,18 +150,20 @@ def _best_splits(
     last_left, first_right = occupied[winners[first]], occupied[winners[first] + 1]
 
     feature, cut = np.full(n_nodes, -1), np.zeros(n_nodes, np.intp)
-    feature[nodes] = candidates.take(last_left // BINS)
+    feature[nodes] = gather(candidates, last_left // BINS)
     cut[nodes] = (last_left + first_right + 1) // 2 % BINS
     return feature, cut
 
 
-def _occupied(cells: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells in rising order and each entry's place among them."""
+def _compact(cells: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shrink a sparse table: the cells to keep, in rising order, and each entry's place among them."""
+    if table_size <= len(cells):
+        return np.arange(table_size), cells
     if table_size > 32 * len(cells):
         return np.unique(cells, return_inverse=True)
     seen = np.zeros(table_size, bool)
     seen[cells] = True
     occupied = np.flatnonzero(seen)
-    place = np.empty(table_size, np.int32)
+    place = np.empty(table_size, np.intp)
     place[occupied] = np.arange(len(occupied))
-    return occupied, place.take(cells).astype(np.intp)
+    return occupied, gather(place, cells)

@@ -7,7 +7,6 @@ recognized at the precision the models work with and under one spelling.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +20,6 @@ INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 LABELS_NAMED_IN_ERRORS = 50
 
 
-class ValueRange(NamedTuple):
-    """The smallest and largest value of a feature; both None when it has no values."""
-
-    lowest: Any
-    highest: Any
-
-    @property
-    def is_constant(self) -> bool:
-        return self.lowest == self.highest
-
-
 def drop_repeated_columns(flows: DataFrame) -> DataFrame:
     """Trim the column names and keep the first column of each name; values are not compared."""
     names = [name.strip() for name in flows.columns]
@@ -144,15 +132,17 @@ def unknown_labels(flows: DataFrame, label_groups: DataFrame) -> DataFrame:
 
 def label_repairs(flows: DataFrame) -> DataFrame:
     """Each stored spelling that the repair changes, with its repaired form and its flows."""
-    spellings = flows.groupBy(F.col("label").alias("raw_label")).agg(F.count("*").alias("n_rows"))
-    repaired = labels.repaired("raw_label")
-    still_corrupt = F.raise_error(F.concat(F.lit("A repaired label is still corrupt: "), repaired))
+    spellings = (
+        flows.groupBy(F.col("label").alias("raw_label"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("repaired", labels.repaired("raw_label"))
+        .where("raw_label != repaired")
+    )
+    failure = F.raise_error(F.concat(F.lit("A repaired label is still corrupt: "), "repaired"))
+    checked = F.when(labels.is_corrupt("repaired"), failure).otherwise(F.col("repaired"))
     return spellings.select(
-        "raw_label",
-        F.when(labels.is_corrupt(repaired), still_corrupt).otherwise(repaired).alias("repaired_label"),
-        labels.is_corrupt("raw_label").alias("corrupt"),
-        "n_rows",
-    ).where("raw_label != repaired_label")
+        "raw_label", checked.alias("repaired_label"), labels.is_corrupt("raw_label").alias("corrupt"), "n_rows"
+    )
 
 
 def require_known_labels(flows: DataFrame, label_groups: DataFrame) -> None:
@@ -163,28 +153,9 @@ def require_known_labels(flows: DataFrame, label_groups: DataFrame) -> None:
         raise LabelError(f"Unexpected labels: {found[:LABELS_NAMED_IN_ERRORS]}{more}")
 
 
-def range_aggregates(values: Mapping[str, str]) -> list[Column]:
-    """Aggregates ``lowest`` and ``highest``: structs with the extremes of each named expression."""
-    return [
-        F.expr(f"struct({', '.join(f'{extreme}({sql}) AS {quoted(name)}' for name, sql in values.items())}) AS {alias}")
-        for extreme, alias in (("min", "lowest"), ("max", "highest"))
-    ]
-
-
-def read_ranges(row: Any) -> dict[str, ValueRange]:
-    """The ranges in a collected row of ``range_aggregates``."""
-    return {name: ValueRange(lowest, row.highest[name]) for name, lowest in row.lowest.asDict().items()}
-
-
-def widest(ranges: list[ValueRange]) -> ValueRange:
-    """The range that covers all the given ones."""
-    filled = [each for each in ranges if each.lowest is not None]
-    return ValueRange(min((r.lowest for r in filled), default=None), max((r.highest for r in filled), default=None))
-
-
-def narrowest_type(name: str, kind: str, values: ValueRange) -> str:
-    """Single precision for a measurement; for an integer, the smallest signed type that holds it."""
+def narrowest_type(name: str, kind: str, lowest: float | None, highest: float | None) -> str:
+    """Single precision for a measurement; for an integer, the smallest signed type that holds its range."""
     if kind not in INTEGER_BITS:
         return "float" if is_measurement(name, kind) else kind
-    lowest, highest = values.lowest or 0, values.highest or 0
-    return next(t for t, bits in INTEGER_BITS.items() if -(2 ** (bits - 1)) <= lowest and highest < 2 ** (bits - 1))
+    size = max(-(lowest or 0), (highest or 0) + 1)
+    return next((narrow for narrow, bits in INTEGER_BITS.items() if size <= 2 ** (bits - 1)), kind)

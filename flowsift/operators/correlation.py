@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsift.functions.cells import quoted
+from flowsift.functions.batches import to_matrix
+from flowsift.functions.cells import as_vector
 from flowsift.session import local_table
 
 REDUNDANCY_THRESHOLD = 0.95
@@ -24,7 +25,7 @@ def correlations(flows: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
     Each task reduces its rows to means and centred products, and Spark pools those per pair of
     columns. Centring keeps the result exact for columns that are huge, tiny or far from zero.
     """
-    values = flows.selectExpr(*(f"double({quoted(name)})" for name in columns))
+    values = flows.select(as_vector(columns).alias("vector"))
     pair = Window.partitionBy("a", "b")
     # Means are taken relative to the lowest one, so that a constant column yields exactly zero.
     partial = values.mapInArrow(_centred_products, _MOMENTS).withColumns(
@@ -46,7 +47,7 @@ def _centred_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """Pool a task's batches by the pairwise update of Chan, Golub and LeVeque (1979)."""
     n, origin, mean, products = 0, None, 0.0, 0.0
     for batch in filter(len, batches):
-        values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        values = to_matrix(batch["vector"], -1).T.copy()
         origin = values[:, 0].copy() if origin is None else origin
         values -= origin[:, None]
         batch_mean = values.mean(axis=1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +11,10 @@ from flowsift.functions import cells, labels
 from flowsift.functions.cells import quoted
 from flowsift.operators import ordering
 from flowsift.schema import TASKS
+from flowsift.session import snapshot
 
 HISTOGRAM_BINS = 59
+BANDS_PER_E = 16
 
 
 def in_both_tasks(flows: DataFrame) -> DataFrame:
@@ -59,28 +61,53 @@ def class_histograms(flows: DataFrame, features: Sequence[str], bins: int = HIST
     )
 
 
-def value_counts(flows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """How often each value of each feature occurs per group; repeats collapse before the shuffle."""
-    values = flows.select(*keys, F.posexplode(cells.as_vector(features)).alias("feature_no", "value"))
-    return values.where("NOT isnan(value) AND value IS NOT NULL").groupBy(*keys, "feature_no", "value").count()
-
-
-def medians(counts: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Exact medians from ``value_counts``. Only the range of values around each middle is sorted."""
-    group = [*keys, "feature_no"]
-    lower_middle, upper_middle = F.expr("(count_total + 1) DIV 2"), F.expr("count_total DIV 2 + 1")
-    holds_middle = (F.col("count_before") < upper_middle) & (F.expr("count_before + count_within") >= lower_middle)
-    ranged = ordering.into_even_ranges(counts, "value")
-    middles = ordering.running_totals(ranged, group, "value", ["count"], only_ranges=holds_middle).where(
-        (F.expr("count_running - count") < upper_middle) & (F.col("count_running") >= lower_middle)
+def medians(
+    flows: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str] = (),
+    regroup: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+    keys: Sequence[str] | None = None,
+) -> DataFrame:
+    """The exact median of each feature per group: the keys, feature, n_flows and median_value.
+
+    A first scan counts values in narrow bands of magnitude, which shows the band that holds
+    each median. A second scan shuffles and orders only the values of those bands. Groups are
+    those of ``by``, unless ``regroup`` maps each of them to one or more groups of ``keys``.
+    """
+    group = [*(by if keys is None else keys), "feature_no"]
+    band = F.expr(f"if(value = 0, 0, sign(value) * floor({BANDS_PER_E} * (750 + least(ln(abs(value)), 750))))")
+    values = cells.one_row_per_cell(flows, features, *by).where("NOT isnan(value) AND value IS NOT NULL")
+    values = values.withColumn("band", band.cast("int"))
+
+    def reaches_middle(before: str, through: str) -> str:
+        return f"{before} < n_flows DIV 2 + 1 AND {through} >= (n_flows + 1) DIV 2"
+
+    bands = Window.partitionBy(*group).orderBy("band")
+    everything = bands.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middle_bands = (
+        regroup(values.groupBy(*by, "feature_no", "band").count())
+        .withColumns(
+            {
+                "n_flows": F.sum("count").over(everything),
+                "through": F.sum("count").over(bands),
+                "before": F.coalesce(F.sum("count").over(bands.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            }
+        )
+        .where(reaches_middle("before", "through"))
+        .withColumn("before", F.min("before").over(everything))
+        .drop("count", "through")
     )
-    found = middles.groupBy(*group).agg(
-        F.max("count_total").alias("n_flows"), F.expr("min(value) / 2 + max(value) / 2 AS median_value")
+    candidates = values.join(F.broadcast(snapshot(middle_bands, "median bands")), [*by, "feature_no", "band"])
+    counts = candidates.groupBy(*group, "n_flows", "before", "value").count()
+    return (
+        ordering.running_totals(ordering.into_even_ranges(counts, "value"), group, "value", ["count"])
+        .where(reaches_middle("before + count_running - count", "before + count_running"))
+        .groupBy(*group, "n_flows")
+        .agg(F.expr("min(value) / 2 + max(value) / 2 AS median_value"))
+        .selectExpr(*group[:-1], f"{cells.name_at(features, 'feature_no')} AS feature", "n_flows", "median_value")
     )
-    return found.selectExpr(*keys, f"{cells.name_at(features, 'feature_no')} AS feature", "n_flows", "median_value")
 
 
 def class_medians(flows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The exact median of every feature for benign flows, for attacks and for each family."""
-    counts = in_both_tasks(value_counts(flows, features, ["label_grouped"])).drop("label_grouped")
-    return medians(counts, features, ["task", "class_name"])
+    return medians(flows, features, by=["label_grouped"], regroup=in_both_tasks, keys=["task", "class_name"])

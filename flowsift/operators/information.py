@@ -1,14 +1,15 @@
 """Mutual information between each feature and a class, by the neighbour estimate of Ross (2014).
 
 Per flow and feature it needs the distance to the k-th nearest flow of the same class, and the
-number of flows of any class within that distance. The cells are range-partitioned into sorted
-runs of bounded length. A point with k classmates on both sides within its run is settled there.
-The few at the ends of a run get their distance from a window over all run ends, and their
-count by looking both ends of their interval up in the runs that hold them.
+number of flows of any class within that distance. Each feature's values are range-partitioned
+into sorted runs of bounded length. A point with k classmates on both sides within its run is
+settled there. The few at the ends of a run get their distance from the ends of the other runs,
+and their count by looking both bounds of their interval up in the runs that hold them.
 
 Equal values are separated by seeded noise, which also spreads a hot value over many runs. The
 noise is a second coordinate that only breaks ties: added to the value, it would be lost to
-rounding once millions of flows tie. NumPy orders complex numbers in just that way.
+rounding once millions of flows tie. NumPy orders complex numbers in just that way, so a
+position is a complex number with the value as its real part and the noise as its imaginary part.
 """
 
 from __future__ import annotations
@@ -22,19 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions import cells
-from flowsift.functions.batches import Columns, arrow_schema, map_batches, to_batch, to_columns
-from flowsift.functions.cells import quoted
-from flowsift.operators.ordering import draw
+from flowsift.functions.batches import Columns, map_batches, map_groups, to_columns, to_matrix
+from flowsift.operators.ordering import draw, uniform
 from flowsift.operators.sampling import class_sizes
 from flowsift.schema import SEED
-from flowsift.session import local_table, materialize, run_concurrently, spread
+from flowsift.session import local_table, materialize, run_concurrently, shuffle_partitions
 
 NEIGHBOURS = 3
 NOISE_SCALE = 1e-10
-RUN_CELLS = 4_000_000
+
+RUN_POINTS = 1_000_000
+MIN_RUNS, MAX_RUNS = 4, 16_384
+SAMPLES_PER_RUN = 16
 
 _END = "class_no int, value double, noise double, is_open boolean"
-_RUNS = f"run int, feature_no int, size bigint, settled double, positions binary, ends array<struct<{_END}>>"
+_PIECES = "feature_no int, run int, positions binary, class_nos binary"
+_RUNS = f"feature_no int, run int, size bigint, settled double, positions binary, ends array<struct<{_END}>>"
 _PROBES = "feature_no int, run int, point bigint, is_upper boolean, value double, noise double, before bigint"
 
 
@@ -47,71 +51,95 @@ def digamma(n: np.ndarray | float) -> np.ndarray:
 
 
 def mutual_information(
-    flows: DataFrame, features: Sequence[str], target: str = "label_binary", seed: int = SEED
+    flows: DataFrame,
+    features: Sequence[str],
+    target: str = "label_binary",
+    seed: int = SEED,
+    run_points: int = RUN_POINTS,
 ) -> DataFrame:
     """feature, n_flows and mutual_info in nats with the integer ``target``. One-flow classes are left out."""
     spark = flows.sparkSession
-    all_sizes, deviations = run_concurrently(
-        spark,
-        lambda: class_sizes(flows, target),
-        lambda: flows.selectExpr(*(f"stddev_pop({quoted(name)})" for name in features)).first(),
-    )
+    all_sizes, steps = run_concurrently(spark, lambda: class_sizes(flows, target), lambda: _grid_steps(flows, features))
     sizes = {class_no: n for class_no, n in all_sizes.items() if n > 1}
     total, neighbours = sum(sizes.values()), {class_no: min(NEIGHBOURS, n - 1) for class_no, n in sizes.items()}
     scores = [0.0] * len(features)
     if total:
-        points = noisy_points(spread(flows.where(F.col(target).isin(list(sizes)))), features, deviations, target, seed)
-        n_runs = max(spark.sparkContext.defaultParallelism, total * len(features) // RUN_CELLS)
-        by_class = sum(n * (digamma(neighbours[class_no]) - digamma(n)) for class_no, n in sizes.items())
-        for feature_no, crowding in _summed_digammas(points, neighbours, n_runs).collect():
-            scores[feature_no] = max(0.0, float(digamma(total) + (by_class - crowding) / total))
+        points = with_noise(flows.where(F.col(target).isin(list(sizes))), features, target, seed)
+        runs = _sorted_runs(points, steps, total, min(max(MIN_RUNS, total // run_points), MAX_RUNS), neighbours)
+        by_class = sum(n * (digamma(neighbours[class_no]) - digamma(n)) for class_no, n in sorted(sizes.items()))
+        for feature_no, crowding in _summed_digammas(runs, neighbours).collect():
+            scores[feature_no] = max(0.0, round(float(digamma(total) + (by_class - crowding) / total), 12))
     rows = [(name, sum(all_sizes.values()), score) for name, score in zip(features, scores, strict=True)]
     return local_table(spark, rows, "feature string, n_flows bigint, mutual_info double")
 
 
-def noisy_points(
-    flows: DataFrame, features: Sequence[str], deviations: Sequence[float], target: str, seed: int
-) -> DataFrame:
-    """One row per cell. Value and noise are whole numbers, so sums and differences of them are exact."""
-    steps = [2.0 ** math.floor(math.log2(NOISE_SCALE * deviation)) if deviation else 1.0 for deviation in deviations]
-    values = cells.array(
-        f"rint({quoted(name)} / {cells.number(step)}) + 0D" for name, step in zip(features, steps, strict=True)
+def with_noise(flows: DataFrame, features: Sequence[str], target: str, seed: int) -> DataFrame:
+    """flow_id, class_no, vector, and per feature a whole-numbered ``noise`` that a double holds exactly."""
+    noise = F.transform(
+        F.sequence(F.lit(1), F.lit(len(features))), lambda place: F.shiftright(F.xxhash64(place, draw("noise", seed)), 13)
     )
     return flows.select(
-        F.col(target).cast("int").alias("class_no"),
-        draw("noise", seed).alias("drawn"),
-        F.posexplode(F.expr(values)).alias("feature_no", "value"),
-    ).selectExpr("feature_no", "class_no", "value", "double(shiftright(xxhash64(feature_no, drawn), 13)) AS noise")
+        "flow_id", F.col(target).cast("short").alias("class_no"), cells.as_vector(features).alias("vector"), noise.alias("noise")
+    )
 
 
-def _summed_digammas(points: DataFrame, neighbours: Mapping[int, int], n_runs: int) -> DataFrame:
-    """Per feature, the sum over points of digamma of the number of points within their distance."""
-    run_schema, probe_schema = arrow_schema(_RUNS), arrow_schema(_PROBES)
+def _grid_steps(flows: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Per feature, the distance below which values count as equal: a power of two, so distances stay exact."""
+    steps = np.ones(len(features))
+    deviations = cells.one_row_per_cell(flows, features).groupBy("feature_no").agg(F.stddev_pop("value"))
+    for feature_no, deviation in deviations.collect():
+        steps[feature_no] = 2.0 ** math.floor(math.log2(NOISE_SCALE * deviation)) if deviation else 1.0
+    return steps
+
 
-    def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(filter(len, batches)):
-            columns = to_columns(pa.Table.from_batches(held))
-            for feature_no in np.unique(columns["feature_no"]):
-                own = columns["feature_no"] == feature_no
-                run = _settle_run(columns["value"][own] + 1j * columns["noise"][own], columns["class_no"][own], neighbours)
-                yield to_batch({"run": columns["run"][0], "feature_no": feature_no, **run}, run_schema)
+def _positions(points: pa.RecordBatch | pa.Table, steps: np.ndarray) -> np.ndarray:
+    """Features x flows."""
+    return (np.rint(to_matrix(points["vector"], len(steps)) / steps) + 1j * to_matrix(points["noise"], len(steps))).T
 
-    def plan_probes(key: tuple[pa.Scalar, ...], ends: pa.Table) -> pa.Table:
-        return pa.table(to_batch({"feature_no": key[0].as_py(), **_probes(to_columns(ends), neighbours)}, probe_schema))
 
-    ranged = points.repartitionByRange(n_runs, "feature_no", "value", "noise").withColumn("run", F.spark_partition_id())
-    runs = materialize(ranged.mapInArrow(sort_runs, _RUNS))
+def _sorted_runs(
+    points: DataFrame, steps: np.ndarray, total: int, n_runs: int, neighbours: Mapping[int, int]
+) -> DataFrame:
+    """Cut every feature at quantiles of a small sample, and shuffle its positions to their runs in packed pieces."""
+    sample = points.where(uniform(draw("run boundaries")) < SAMPLES_PER_RUN * n_runs / total).toArrow()
+    boundaries = np.sort(_positions(sample, steps))[:, SAMPLES_PER_RUN::SAMPLES_PER_RUN]
+
+    def scatter(batch: pa.RecordBatch) -> Iterator[Columns]:
+        class_nos = batch["class_no"].to_numpy()
+        for feature_no, positions in enumerate(_positions(batch, steps)):
+            run = np.searchsorted(boundaries[feature_no], positions).astype(np.uint16)
+            order = np.argsort(run, kind="stable")
+            runs, starts = np.unique(run[order], return_index=True)
+            packed = {"positions": _pieces(positions[order], starts), "class_nos": _pieces(class_nos[order], starts)}
+            yield {"feature_no": feature_no, "run": runs, **packed}
+
+    def settle(pieces: pa.Table) -> Columns:
+        positions, class_nos = (b"".join(pieces[name].to_pylist()) for name in ("positions", "class_nos"))
+        return _settle_run(np.frombuffer(positions, np.complex128), np.frombuffer(class_nos, np.int16), neighbours)
+
+    pieces = map_batches(points, scatter, _PIECES)
+    pieces = pieces.repartition(max(shuffle_partitions(points.sparkSession), n_runs), "feature_no", "run")
+    return materialize(map_groups(pieces, ["feature_no", "run"], settle, _RUNS))
+
+
+def _pieces(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
+def _summed_digammas(runs: DataFrame, neighbours: Mapping[int, int]) -> DataFrame:
+    """Per feature, the sum over points of digamma of the number of points within their distance."""
+    ends = runs.select("feature_no", "run", "size", F.inline("ends"))
     probes = (
-        runs.select("feature_no", "run", "size", F.inline("ends"))
-        .groupBy("feature_no")
-        .applyInArrow(plan_probes, _PROBES)
+        map_groups(ends, ["feature_no"], lambda table: _probes(to_columns(table), neighbours), _PROBES)
         .groupBy("feature_no", "run")
         .agg(F.expr("collect_list(struct(point, is_upper, value, noise, before)) AS probes"))
     )
     probed = runs.join(probes, ["feature_no", "run"]).select("feature_no", "positions", "probes")
-    counts = map_batches(probed, _look_up, "feature_no int, point bigint, rank bigint").groupBy("feature_no", "point")
+    ranks = map_batches(probed, _look_up, "feature_no int, point bigint, rank bigint")
     as_digamma = F.arrow_udf(lambda within: pa.array(digamma(np.maximum(within, 1))), "double")
-    late = counts.agg(F.sum("rank").alias("within")).select("feature_no", as_digamma("within").alias("settled"))
+    counts = ranks.groupBy("feature_no", "point").agg(F.sum("rank").alias("within"))
+    late = counts.select("feature_no", as_digamma("within").alias("settled"))
     return runs.select("feature_no", "settled").unionByName(late).groupBy("feature_no").sum("settled")
 
 

@@ -38,7 +38,8 @@ def nearest_neighbours(
     neighbour found is at most 1 / reach times as far as the true one.
     """
     # Of candidates with equal vectors only the k lowest ids can ever win, so copies cannot crowd a cell.
-    distinct = materialize(first_per_group(candidates.select("flow_id", "vector"), ["vector"], ["flow_id"], k))
+    hashed = candidates.select("flow_id", "vector", F.xxhash64("vector").alias("sort_prefix"))
+    distinct = materialize(first_per_group(hashed, ["sort_prefix", "vector"], ["flow_id"], k))
     search = _Search(Space.fit(distinct, width, k), width, k, decimals, reach)
     residents = materialize(search.at_home(distinct))
 

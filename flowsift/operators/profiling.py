@@ -13,11 +13,15 @@ from flowsift.functions import cells, labels
 from flowsift.functions.cells import quoted, text
 from flowsift.operators import cleaning
 from flowsift.schema import ATTACK, BENIGN, feature_types
-from flowsift.session import local_table, materialize, spread, union_all
+from flowsift.session import local_table, materialize, union_all
+
+ANY_CASE_BENIGN = rf"(?i)\A{BENIGN}\z"
 
 # 2^14 registers give a standard error of 0.8% in 8 KB per feature.
 SKETCH_BITS = 14
-QUANTILE_ACCURACY = 5_000
+
+# A KLL sketch of this size keeps ranks within 0.04% in about 200 KB per feature and family.
+QUANTILE_SKETCH_SIZE = 8_192
 
 
 def columns_per_type(flows: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def _cell_counts(flows: DataFrame, labelled: bool) -> DataFrame:
     sizes = [entry("shape", "'rows'", "n_rows"), entry("file", "source_file", "n_rows")]
     if labelled:
         groups = _with_tidy_label(groups)
-        verdict = f"if(upper(label) = '{BENIGN}', '{BENIGN}', '{ATTACK}')"
+        verdict = f"if(label RLIKE {text(ANY_CASE_BENIGN)}, '{BENIGN}', '{ATTACK}')"
         sizes += [entry("label", "label", "n_rows"), entry("verdict", verdict, "n_rows")]
     return groups.selectExpr(f"inline(concat({cells.array(sizes)}, defects))").where("n > 0")
 
@@ -100,17 +104,20 @@ def approximate_quantiles(
     """Percentiles of each feature's finite values per family, from mergeable quantile sketches."""
     shares = cells.array(cells.number(percentile / 100) for percentile in percentiles)
     finite = {name: f"double({cells.finite_or_null(name, kind)})" for name, kind in feature_types(flows).items()}
-    sketches = cells.array(
-        f"named_struct('feature', {text(name)}, 'n_values', count({value}), "
-        f"'estimates', percentile_approx({value}, {shares}, {QUANTILE_ACCURACY}))"
-        for name, value in finite.items()
-    )
-    known = cleaning.with_family(spread(flows).withColumn("label", labels.repaired("label")), label_groups)
+    sketches = cells.array(f"kll_sketch_agg_double({quoted(name)}, {QUANTILE_SKETCH_SIZE})" for name in finite)
+    known = cleaning.with_family(flows.withColumn("label", labels.repaired("label")), label_groups)
     return (
-        known.groupBy("label_grouped")
+        known.selectExpr("label_grouped", *(f"{value} AS {quoted(name)}" for name, value in finite.items()))
+        .groupBy("label_grouped")
         .agg(F.expr(sketches).alias("sketches"))
-        .select("label_grouped", F.inline("sketches"))
-        .select("*", F.posexplode("estimates").alias("position", "estimate"))
+        .select("label_grouped", F.posexplode("sketches").alias("feature_no", "sketch"))
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+        .selectExpr(
+            "label_grouped",
+            f"{cells.name_at(finite, 'feature_no')} AS feature",
+            "n_values",
+            f"posexplode(if(n_values > 0, kll_sketch_get_quantile_double(sketch, {shares}), NULL)) AS (position, estimate)",
+        )
         .withColumn("percentile", F.lit(list(percentiles))[F.col("position")])
         .select("label_grouped", "feature", "percentile", "n_values", "estimate")
     )

@@ -2,26 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions import cells, labels
 from flowsift.functions.cells import quoted
 from flowsift.operators import cleaning
-from flowsift.operators.cleaning import ValueRange
 from flowsift.schema import BENIGN, feature_columns, feature_types
 from flowsift.session import collect_small, local_table
 
 
+class ValueRange(NamedTuple):
+    """The smallest and largest value of a feature; both None when it has no values."""
+
+    lowest: float | None = None
+    highest: float | None = None
+
+    @property
+    def is_constant(self) -> bool:
+        return self.lowest == self.highest
+
+
+def _exact_cells(flows: DataFrame, *carried: Column | str) -> DataFrame:
+    """One row per cell. Integers also come as ``whole``, because a double cannot tell huge ones apart."""
+    types = feature_types(flows)
+    wholes = cells.array(f"bigint({quoted(c) if kind in cleaning.INTEGER_BITS else 'NULL'})" for c, kind in types.items())
+    rows = cells.one_row_per_cell(flows, types, *carried, F.expr(wholes).alias("wholes"))
+    return rows.withColumn("whole", F.expr("wholes[feature_no]")).drop("wholes")
+
+
+def _extremes(value: str = "value", prefix: str = "") -> list[Column]:
+    return [
+        F.expr(f"{extreme}({source}) AS {prefix}{end}{suffix}")
+        for extreme, end in (("min", "lowest"), ("max", "highest"))
+        for source, suffix in ((value, ""), ("whole", "_whole"))
+    ]
+
+
+def _ranges(groups: Iterable[Row], features: Sequence[str], prefix: str = "") -> dict[str, ValueRange]:
+    """Each feature's range over collected groups of ``_extremes``."""
+    ends: list[list[float]] = [[] for _ in features]
+    for group in groups:
+        suffix = "" if group[f"{prefix}lowest_whole"] is None else "_whole"
+        found = (group[f"{prefix}{end}{suffix}"] for end in ("lowest", "highest"))
+        ends[group.feature_no] += [value for value in found if value is not None]
+    return {name: ValueRange(min(seen, default=None), max(seen, default=None)) for name, seen in zip(features, ends)}
+
+
+def _rounded_value(flows: DataFrame) -> str:
+    """A cell's value at the precision that cleaning gives its feature."""
+    flags = cells.array(str(cleaning.is_measurement(*feature)) for feature in feature_types(flows).items())
+    return f"if({flags}[feature_no], double(float(value)), value)"
+
+
 @dataclass(frozen=True)
 class Inspection:
     """What one scan can tell about cleaning, before any copy is removed."""
 
     rows: int
     complete_rows: int
-    unknown_label_rows: int
     corrupt_labels: int
     repeated_columns: int
     infinite_cells: int
@@ -38,28 +81,28 @@ def inspect(flows: DataFrame, label_groups: DataFrame) -> Inspection:
     unique = cleaning.drop_repeated_columns(flows)
     features = feature_columns(unique)
     normalized = cleaning.normalize(unique.withColumn("corrupt", labels.is_corrupt("label")))
+    labelled = cleaning.with_family(normalized, label_groups, "left")
     summary = (
-        cleaning.with_family(normalized, label_groups, "left")
-        .groupBy(cleaning.is_complete(normalized).alias("complete"), "label_grouped")
+        _exact_cells(labelled, cleaning.is_complete(normalized).alias("complete"), "label_grouped", "corrupt")
+        .groupBy("complete", "label_grouped", "feature_no")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if("corrupt").alias("corrupt"),
-            F.sum(cleaning.infinite_cells(normalized)).alias("infinite"),
-            *cleaning.range_aggregates({name: quoted(name) for name in features}),
+            F.expr(f"count_if({cells.is_infinite('value', 'double')}) AS infinite"),
+            *_extremes(),
         )
     )
-    groups = collect_small(summary, "families")
-    complete = [group for group in groups if group.complete]
-    family_ranges = [cleaning.read_ranges(group) for group in complete if group.label_grouped is not None]
+    groups = collect_small(summary, "family summaries")
+    clean = [group for group in groups if group.complete and group.label_grouped is not None]
+    per_flow = [group for group in groups if group.feature_no == 0]
     return Inspection(
-        rows=sum(group.n_rows for group in groups),
-        complete_rows=sum(group.n_rows for group in complete),
-        unknown_label_rows=sum(group.n_rows for group in complete if group.label_grouped is None),
-        corrupt_labels=sum(group.corrupt for group in groups),
+        rows=sum(group.n_rows for group in per_flow),
+        complete_rows=sum(group.n_rows for group in per_flow if group.complete),
+        corrupt_labels=sum(group.corrupt for group in per_flow),
         repeated_columns=len(flows.columns) - len(unique.columns),
         infinite_cells=sum(group.infinite for group in groups),
-        families=len(family_ranges),
-        clean_ranges={name: cleaning.widest([ranges[name] for ranges in family_ranges]) for name in features},
+        families=len({group.label_grouped for group in clean}),
+        clean_ranges=_ranges(clean, features),
     )
 
 
@@ -187,27 +230,21 @@ def label_conflicts(flows: DataFrame, label_groups: DataFrame) -> DataFrame:
 
 def constant_columns(flows: DataFrame, label_groups: DataFrame) -> DataFrame:
     """Which features have a single value as stored and after cleaning, and the order of the others."""
-    types = feature_types(flows)
-    rounded = {name: "float" if cleaning.is_measurement(name, kind) else kind for name, kind in types.items()}
-    stored = F.expr(f"struct({', '.join(f'{cells.nan_as_null(c, t)} AS {quoted(c)}' for c, t in types.items())})")
-    normalized = cleaning.normalize(flows.withColumn("stored", stored))
-    is_clean = cleaning.is_complete(normalized) & F.col("label_grouped").isNotNull()
-    extremes = (
-        cleaning.with_family(normalized, label_groups, "left")
-        .groupBy(is_clean.alias("is_clean"))
-        .agg(*cleaning.range_aggregates({name: f"stored.{quoted(name)}" for name in types}))
+    features, repaired = feature_columns(flows), flows.withColumn("label", labels.repaired("label"))
+    as_rounded = {c: "float" if cleaning.is_measurement(c, kind) else kind for c, kind in feature_types(flows).items()}
+    is_clean = F.expr(f"label_grouped IS NOT NULL AND {cells.all_finite(as_rounded)} AS is_clean")
+    groups = (
+        _exact_cells(cleaning.with_family(repaired, label_groups, "left"), is_clean)
+        .where("NOT isnan(value)")
+        .groupBy("is_clean", "feature_no")
+        .agg(*_extremes(), *_extremes(_rounded_value(flows), "rounded_"))
+        .collect()
     )
-    # Rounding keeps order, so the rounded extremes are the extremes of the rounded values.
-    as_rounded = f"struct<{', '.join(f'{quoted(name)}: {kind}' for name, kind in rounded.items())}>"
-    groups = extremes.withColumn(
-        "rounded", F.struct(*(F.col(end).cast(as_rounded).alias(end) for end in ("lowest", "highest")))
-    ).collect()
-    raw = [cleaning.read_ranges(group) for group in groups]
-    clean = [cleaning.read_ranges(group.rounded) for group in groups if group.is_clean]
+    raw, clean = _ranges(groups, features), _ranges((group for group in groups if group.is_clean), features, "rounded_")
 
     rows, inputs = [], 0
-    for name in types:
-        before, after = (cleaning.widest([ranges[name] for ranges in side]) for side in (raw, clean))
+    for name in features:
+        before, after = raw[name], clean[name]
         inputs += not after.is_constant
         only_value = float(after.lowest) if after.is_constant and after.lowest is not None else None
         rows.append((name, before.is_constant, after.is_constant, only_value, None if after.is_constant else inputs))
@@ -218,20 +255,17 @@ def constant_columns(flows: DataFrame, label_groups: DataFrame) -> DataFrame:
 def narrow_types(flows: DataFrame) -> DataFrame:
     """Per feature, its smallest safe type, its finite range and the cells that narrowing would change."""
     types = feature_types(flows)
-    changed = [
-        f"count_if({cells.is_finite(name, kind)} AND float({quoted(name)}) != {quoted(name)})"
-        if cleaning.is_measurement(name, kind)
-        else "0L"
-        for name, kind in types.items()
-    ]
-    found = flows.agg(
-        *cleaning.range_aggregates({name: cells.finite_or_null(name, kind) for name, kind in types.items()}),
-        F.expr(cells.array(changed)).alias("changed"),
-    ).first()
-    rows = [
-        (name, cleaning.narrowest_type(name, types[name], ends), *(None if v is None else float(v) for v in ends), n)
-        for (name, ends), n in zip(cleaning.read_ranges(found).items(), found.changed, strict=True)
-    ]
+    groups = (
+        _exact_cells(flows)
+        .where(cells.is_finite("value", "double"))
+        .groupBy("feature_no")
+        .agg(*_extremes(), F.expr(f"count_if({_rounded_value(flows)} != value) AS changed"))
+        .collect()
+    )
+    changed, rows = {group.feature_no: group.changed for group in groups}, []
+    for feature_no, (name, ends) in enumerate(_ranges(groups, list(types)).items()):
+        as_doubles = (None if end is None else float(end) for end in ends)
+        rows.append((name, cleaning.narrowest_type(name, types[name], *ends), *as_doubles, changed.get(feature_no, 0)))
     schema = "feature string, narrow_type string, lowest double, highest double, changed_cells bigint"
     return local_table(flows.sparkSession, rows, schema)
 

@@ -92,8 +92,8 @@ def with_attack_type(flows: DataFrame, namer: Bundle) -> DataFrame:
 
 
 def ranked_attack_types(flows: DataFrame, models: Models) -> DataFrame:
-    """For each flow called an attack, one row per likely family."""
-    named = with_attack_types(alerts(flows, models[BINARY]), models[MULTI])
+    """For each flow called an attack, one row per likely family. Only the alerts are deduplicated."""
+    named = with_attack_types(alerts(flows, models[BINARY]).distinct(), models[MULTI])
     rows = named.select("flow_id", "type_probabilities", F.posexplode("attack_types").alias("position", "class_name"))
     return rows.selectExpr("flow_id", "position + 1 AS place", "class_name", "type_probabilities[position] AS probability")
 
@@ -116,7 +116,7 @@ def prediction_log(flows: DataFrame, model: Bundle) -> DataFrame:
 def typical_values(flows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Each feature's exact median, or 0 if there are no flows."""
     require_features(flows, features)
-    found = collect_small(distributions.medians(distributions.value_counts(flows, features), features), "features")
+    found = collect_small(distributions.medians(flows, features), "features")
     return {**dict.fromkeys(features, 0.0), **{row.feature: row.median_value for row in found}}
 
 

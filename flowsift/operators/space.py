@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions import cells
-from flowsift.functions.batches import Columns, arrow_schema, map_batches, to_batch, to_columns, to_matrix, to_vectors
+from flowsift.functions.batches import Columns, map_batches, map_groups, to_columns, to_matrix, to_vectors
 from flowsift.models.trees import Trees
 from flowsift.operators.ordering import draw, uniform
 
@@ -103,19 +103,15 @@ def _measure(points: DataFrame, width: int, cuts: Trees) -> Space:
 
 def _refine(points: DataFrame, width: int, cuts: Trees, rates: np.ndarray, least: int) -> Trees:
     """Sample each cell at its rate, cut the samples in parallel, and graft the new cuts on."""
-    schema = arrow_schema(_CUT_COLUMNS)
 
     def sample(batch: pa.RecordBatch) -> Iterator[Columns]:
         cell = next(cuts.leaves(to_matrix(batch["vector"], width)))
         taken = batch["chance"].to_numpy() < rates[cell]
         yield {"cell": cell[taken], "vector": batch["vector"].filter(taken)}
 
-    def cut(key: tuple[pa.Scalar, ...], drawn: pa.Table) -> pa.Table:
-        return pa.table(to_batch({"cell": key[0].as_py(), **_cut(to_matrix(drawn["vector"], width), least)}, schema))
-
     with_chance = points.select("vector", uniform(draw("cell sample")).alias("chance"))
     samples = map_batches(with_chance, sample, "cell bigint, vector array<double>")
-    new = samples.groupBy("cell").applyInArrow(cut, _CUT_COLUMNS).toArrow()
+    new = map_groups(samples, ["cell"], lambda drawn: _cut(to_matrix(drawn["vector"], width), least), _CUT_COLUMNS).toArrow()
     new = to_columns(new.sort_by([("cell", "ascending"), ("node_no", "ascending")]))
 
     # Each subtree's root takes the place of its cell, and its other nodes are appended.

@@ -89,7 +89,7 @@ def clean(
 
     def store_cleaned() -> tuple[quality.Inspection, DataFrame]:
         found, kept = quality.inspect(flows, label_groups), cleaning.clean(flows, label_groups)
-        types = {c: cleaning.narrowest_type(c, kind, found.clean_ranges[c]) for c, kind in feature_types(kept).items()}
+        types = {c: cleaning.narrowest_type(c, kind, *found.clean_ranges[c]) for c, kind in feature_types(kept).items()}
         narrowed = cleaning.cast_columns(kept.drop("copies", *found.constant_features), types)
         return found, workspace.write_table(outputs.CLEANED, narrowed)
 

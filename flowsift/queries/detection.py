@@ -30,15 +30,15 @@ def score_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_attack_types(spark: SparkSession, folder: str) -> DataFrame:
     """The three likeliest families of every live flow that is called an attack."""
-    return scoring.ranked_attack_types(_live(spark, folder), read_models(spark, folder))
+    return scoring.ranked_attack_types(read_table(spark, folder, "live_flows"), read_models(spark, folder))
 
 
 def score_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Live flows scored with missing features set to their held-out median, and where that flips the verdict."""
     detector = read_models(spark, folder)[BINARY]
     defaults = scoring.typical_values(_held_out(spark, folder), detector.features)
-    scored = scoring.with_default_verdict(_live(spark, folder), detector, defaults)
-    return scored.select("flow_id", "n_defaults", "attack_probability", "verdict", "verdict_changed")
+    scored = scoring.with_default_verdict(read_table(spark, folder, "live_flows"), detector, defaults)
+    return scored.select("flow_id", "n_defaults", "attack_probability", "verdict", "verdict_changed").distinct()
 
 
 def triage_flows(spark: SparkSession, folder: str) -> DataFrame:

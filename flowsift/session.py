@@ -27,7 +27,8 @@ CONCURRENT_JOBS = 8
 
 RUNTIME_DEFAULTS = {
     # Whole-stage code for a row of 78 features outgrows what the JVM will compile and then runs
-    # several times slower. At this limit Spark generates small methods per operator instead.
+    # several times slower. Beyond these limits Spark generates small methods per operator instead.
+    "spark.sql.codegen.maxFields": "40",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams remember every flow they have seen, which is too much state for the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -74,7 +74,7 @@ def header_cells(lines: DataFrame) -> DataFrame:
     headers = lines.where("line_no = 0").repartition("source_file").select("source_file", cell)
     is_repeat = F.row_number().over(Window.partitionBy("source_file", "raw_name").orderBy("position")) > 1
     spelled = F.concat("raw_name", F.when(is_repeat, ".1").otherwise(""))
-    named = headers.withColumn("column_name", F.regexp_replace(F.lower(labels.trimmed(spelled)), "[^a-z0-9]+", "_"))
+    named = headers.withColumn("column_name", F.regexp_replace(labels.lower_ascii(labels.trimmed(spelled)), "[^a-z0-9]+", "_"))
     is_shadowed = F.row_number().over(Window.partitionBy("source_file", "column_name").orderBy("position")) > 1
     is_known = F.expr(f"column_name IN ({', '.join(map(text, CAPTURE_COLUMNS))})")
     return named.select(
@@ -143,15 +143,20 @@ class Captures:
         split = data_lines(self.lines).join(layouts, "source_file").withColumn("cells", F.split("line_text", ","))
         picked = split.selectExpr(
             f"shiftleft(file_no, {LINE_BITS}) + line_no AS flow_id",
-            *(f"get(cells, cell_nos[{place}] - 1) AS {quoted(name)}" for place, name in enumerate(self.columns)),
+            cells.array(f"get(cells, cell_nos[{place}] - 1)" for place in range(len(self.columns))) + " AS cells",
             "source_file",
             "line_no",
             "line_text",
             "size(cells) > width AS overlong",
             "incomplete_header",
         )
-        features = set(self.columns) - {"label"}
-        return picked.selectExpr(*(_as_number(name) if name in features else name for name in picked.columns))
+        as_number = f"cell -> if(cell RLIKE {text(NUMBER_PATTERN)}, try_cast(cell AS double), NULL)"
+        values = (
+            f"{'cells' if name == 'label' else 'numbers'}[{place}] AS {quoted(name)}"
+            for place, name in enumerate(self.columns)
+        )
+        parsed = picked.withColumn("numbers", F.expr(f"transform(cells, {as_number})"))
+        return parsed.selectExpr("flow_id", *values, *picked.columns[2:])
 
     def flows(self) -> DataFrame:
         """The files merged by column name. Overlong lines are left out, as their cells cannot be trusted."""
@@ -159,8 +164,3 @@ class Captures:
 
     def overlong_lines(self) -> DataFrame:
         return self.parsed().where("overlong").select("source_file", "line_no", "line_text")
-
-
-def _as_number(name: str) -> str:
-    cell = quoted(name)
-    return f"if({cell} RLIKE {text(NUMBER_PATTERN)}, try_cast({cell} AS double), NULL) AS {cell}"
