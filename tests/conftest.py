@@ -4,6 +4,7 @@ import pytest
 
 from flowsift.session import build_session
 from flowsift.sources.workspace import Workspace
+from tests.building import made_up_models
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,8 @@ def tables():
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, tmp_path / "workspace")
+
+
+@pytest.fixture(scope="session")
+def models(spark):
+    return made_up_models(spark)
