@@ -45,7 +45,9 @@ def nearest_neighbours(
 
     at_home = materialize(search.at_home(flows))
     first = materialize(_meet(at_home, residents, search.first_look, f"{_FOUND}, block bigint, vector array<double>"))
-    visits = map_batches(first, search.visits, "block bigint, flow_id bigint, vector array<double>, radius double")
+    radius = F.coalesce(F.get("distances", k - 1), F.lit(np.inf)).alias("radius")
+    bounded = first.select("block", "flow_id", "vector", radius)
+    visits = map_batches(bounded, search.visits, "block bigint, flow_id bigint, vector array<double>, radius double")
     second = _meet(visits, residents, search.second_look, _FOUND)
 
     found = first.select(*second.columns).unionByName(second)
@@ -60,7 +62,7 @@ def _meet(
     schema = arrow_schema(ddl)
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.table(to_batch(look(left, right), schema)) if len(left) and len(right) else schema.empty_table()
+        return pa.table(to_batch(look(left, right), schema)) if len(left) else schema.empty_table()
 
     salts = materialize(visitors.groupBy("block").agg(F.ceil(F.count("*") / VISITORS_PER_GROUP).alias("salts")))
     sides = (
@@ -98,7 +100,7 @@ class _Search:
         for start in range(0, len(first), 1024):
             part = first.slice(start, 1024)
             vectors = to_matrix(part["vector"], self.width)
-            radii = part["distances"].values.to_numpy()[part["distances"].offsets.to_numpy()[1:] - 1]
+            radii = part["radius"].to_numpy()
             row, block = self.space.blocks_within(vectors, self.reach * self._widened(radii))
             is_away = block != part["block"].to_numpy()[row]
             row, block = row[is_away], block[is_away]
@@ -132,6 +134,9 @@ class _Search:
 
     def _shortlists(self, vectors: np.ndarray, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
         """The pairs worth measuring exactly, found by a matrix product with its rounding error allowed for."""
+        if not len(points):
+            yield np.zeros((2, 0), np.intp)
+            return
         centre, error, k = np.median(points, axis=0), 1e-13, min(self.k, len(points))
         vectors, points = vectors - centre, points - centre
         vector_norms, point_norms = (np.einsum("ij,ij->i", side, side) for side in (vectors, points))

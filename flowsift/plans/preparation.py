@@ -51,7 +51,7 @@ def profile(workspace: Workspace, flows: DataFrame) -> DataFrame:
     if "label" in flows.columns:
         labels = result.where("section = 'label'").selectExpr("item AS label", "n", "percent")
         reports["label_distribution"] = labels.orderBy(F.desc("n"), "label")
-    workspace.write_reports(reports)
+    workspace.write_reports(reports, unbounded=["profile", "label_distribution"])
     return result
 
 
@@ -99,7 +99,7 @@ def clean(
 
     def report_losses() -> None:
         losses = quality.nonfinite_by_label(flows).orderBy(F.desc("lost_rows"), "label")
-        workspace.write_report("reports/nonfinite_by_label", losses)
+        workspace.write_report("reports/nonfinite_by_label", losses, single_file=False)
 
     (found, cleaned), quarantined, _ = run_concurrently(spark, store_cleaned, store_quarantined, report_losses)
     families = snapshot(quality.family_distribution(cleaned), "families")

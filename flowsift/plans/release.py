@@ -91,14 +91,15 @@ def evaluate(workspace: Workspace, split: DataFrame, finalists: Sequence[Finalis
     )
     results = snapshot(facts.join(curves.scorecard(log, keys), keys).orderBy(*keys), "models")
     points = curves.detector_points(log, keys)
-    workspace.write_reports(
-        {
-            **reports_per_task("confusion_matrix", metrics.confusion_matrix(log, keys)),
-            "roc_curve": curves.roc_curve(points, ["settings"]),
-            "precision_recall_curve": curves.precision_recall_curve(points, ["settings"]),
-            "per_class_report": metrics.per_class_report(log.where(F.col("task") == MULTI), keys),
-        }
-    )
+    threshold_curves = {
+        "roc_curve": curves.roc_curve(points, ["settings"]),
+        "precision_recall_curve": curves.precision_recall_curve(points, ["settings"]),
+    }
+    by_class = {
+        **reports_per_task("confusion_matrix", metrics.confusion_matrix(log, keys)),
+        "per_class_report": metrics.per_class_report(log.where(F.col("task") == MULTI), keys),
+    }
+    workspace.write_reports({**threshold_curves, **by_class}, unbounded=threshold_curves)
     workspace.write_report(outputs.EVALUATION, results)
     return results
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -82,15 +82,20 @@ class Workspace:
         folder = self.location(name)
         return self.spark.read.schema(self._schema(folder)).parquet(folder)
 
-    def write_report(self, name: str, report: DataFrame) -> None:
-        """Store a result as CSV, in the order of its rows; arrays are written as JSON."""
+    def write_report(self, name: str, report: DataFrame, single_file: bool = True) -> None:
+        """Store a result as CSV, in the order of its rows; arrays are written as JSON.
+
+        Turn ``single_file`` off for a report that grows with the flows, such as a curve.
+        """
         flat = report.withColumns({field.name: F.to_json(field.name) for field in _arrays(report.schema)})
         with self.new_version(name, report.schema) as folder:
-            (flat.coalesce(1) if report.isLocal() else flat).write.options(**CSV_OPTIONS).csv(folder)
+            (flat.coalesce(1) if single_file else flat).write.options(**CSV_OPTIONS).csv(folder)
 
-    def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
-        """Store several results side by side, each as ``reports/<name>``."""
-        map_concurrently(self.spark, lambda name: self.write_report(f"reports/{name}", reports[name]), reports)
+    def write_reports(self, reports: Mapping[str, DataFrame], unbounded: Container[str] = ()) -> None:
+        """Store several results side by side, each as ``reports/<name>``; ``unbounded`` ones in many files."""
+        map_concurrently(
+            self.spark, lambda name: self.write_report(f"reports/{name}", reports[name], name not in unbounded), reports
+        )
 
     def read_report(self, name: str) -> DataFrame:
         """A stored report, with the column types it was written with."""
