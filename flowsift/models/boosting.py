@@ -62,10 +62,11 @@ def fit_boosted_trees(
     experiment: Experiment, candidates: Sequence[Settings] = ({},), rounds_per_block: int = ROUNDS_PER_BLOCK
 ) -> list[list[Bundle]]:
     """For each candidate's settings, a fitted model per fold."""
-    shards = Shards.deal(experiment, CLASS_FLOOR)
+    n_margins = len(margin_classes(experiment.task, experiment.classes))
+    shards = Shards.deal(experiment, CLASS_FLOOR, state_per_flow=len(candidates) * n_margins)
     boosting = _Boosting(
         task=experiment.task,
-        n_margins=len(margin_classes(experiment.task, experiment.classes)),
+        n_margins=n_margins,
         candidates=[{**DEFAULTS, **settings} for settings in candidates],
         base_margins=[_base_margin(experiment.task, fold) for fold in experiment.folds],
         n_shards=shards.count,
@@ -83,12 +84,12 @@ def fit_boosted_trees(
         previous.blocks.unpersist()
     shards.blocks.unpersist()
 
+    def blocks_of(key: ModelKey) -> list[_Block]:
+        return [blocks[key] for blocks in history if key in blocks]
+
     return [
-        [
-            _assemble(experiment, fold, settings, [blocks[key] for blocks in history if (key := (fold_no, no)) in blocks])
-            for fold_no, fold in enumerate(experiment.folds)
-        ]
-        for no, settings in enumerate(boosting.candidates)
+        [_assemble(experiment, fold, settings, blocks_of((no, candidate))) for no, fold in enumerate(experiment.folds)]
+        for candidate, settings in enumerate(boosting.candidates)
     ]
 
 
@@ -135,7 +136,7 @@ class _Boosting:
 
     def _propose(self, shard: Shard, rounds: range) -> Iterator[tuple[int, Columns]]:
         """Grow the trees of those of the block's rounds that fall to this shard."""
-        binned = quantile_bins(shard.vectors)
+        binned, width = quantile_bins(shard.vectors), shard.vectors.shape[1]
         for candidate, (settings, margins) in enumerate(zip(self.candidates, self._margins(shard), strict=True)):
             own = [r for r in rounds if r % self.n_shards == shard.number and r < settings["n_estimators"]]
             if not own:
@@ -148,8 +149,8 @@ class _Boosting:
             scale = self.n_shards * shard.weights[row] * shard.shares[row] * settings["subsample"] / chance[drawn]
             draws = Draws(tree, row, np.zeros_like(tree), scale * residual[drawn], scale * curvature[drawn])
 
-            width = shard.vectors.shape[1]
-            columns = rng.random((len(tree_nos), width)).argsort()[:, : max(1, int(settings["colsample_bytree"] * width))]
+            tried = max(1, int(settings["colsample_bytree"] * width))
+            columns = rng.random((len(tree_nos), width)).argsort()[:, :tried]
             limits = Limits(settings["max_depth"], min_leaf_mass=settings["min_child_weight"], ridge=RIDGE)
             nodes = grow(binned, draws, len(tree_nos), limits, columns.__getitem__)
             yield candidate, {**nodes, "tree_no": tree_nos[nodes["tree_no"]]}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,7 +20,9 @@ from flowsift.operators import sampling
 from flowsift.schema import ATTACK, BENIGN, BINARY, SEED, held_out_side, require_features, train_side
 from flowsift.session import map_concurrently, materialize, spread, union_all
 
-PARTITION_ROWS = 50_000
+PARTITION_ROWS = 500_000
+
+_FIT_NUMBERS = itertools.count()
 
 Settings = Mapping[str, Any]
 
@@ -95,8 +98,8 @@ class Experiment:
     def predict(self, classifiers: Iterable[Classifier]) -> DataFrame:
         """The prediction log of one classifier per fold: flow_id, task, fold, actual, predicted, scores."""
         predictions = union_all(
-            classify(fold.held_out).selectExpr("flow_id", f"{number} AS fold", "actual", "predicted_no", "probabilities")
-            for number, (fold, classify) in enumerate(zip(self.folds, classifiers, strict=True), 1)
+            classify(fold.held_out).selectExpr("flow_id", f"{no} AS fold", "actual", "predicted_no", "probabilities")
+            for no, (fold, classify) in enumerate(zip(self.folds, classifiers, strict=True), 1)
         )
         return as_log(predictions, self.task, self.classes)
 
@@ -131,7 +134,10 @@ def vectorize(flows: DataFrame, task: str, features: Sequence[str], classes: Seq
 @contextmanager
 def cached(train: DataFrame, rows: int) -> Iterator[DataFrame]:
     """Keep flows at hand for a fit of many passes, in a layout that depends only on the flows themselves."""
-    table = train.repartition(max(2, math.ceil(rows / PARTITION_ROWS)), "flow_id").sortWithinPartitions("flow_id")
+    partitions = max(2, math.isqrt(rows) // 70, math.ceil(rows / PARTITION_ROWS))
+    # Spark caches by plan. The number keeps one fit from releasing the flows that another is using.
+    table = train.repartition(partitions, "flow_id").sortWithinPartitions("flow_id")
+    table = table.withColumn("fit_no", F.lit(next(_FIT_NUMBERS)))
     try:
         yield table.persist()
     finally:

@@ -21,7 +21,8 @@ from flowsift.models.trees import Trees, gather
 def base_values(model: Bundle) -> np.ndarray:
     """Each margin class's output when no feature is known."""
     tree = model.trees.tree_of_node()
-    expected = np.where(model.trees.feature < 0, model.leaf_value * model.cover / model.cover[model.trees.roots][tree], 0)
+    chance = np.where(model.trees.feature < 0, model.cover / model.cover[model.trees.roots][tree], 0.0)
+    expected = chance * model.leaf_value
     return model.base_margin + np.bincount(model.tree_class[tree], expected, len(model.margin_classes))
 
 

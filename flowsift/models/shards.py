@@ -18,15 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsift.errors import TooLargeError
 from flowsift.functions.batches import Columns, map_batches, map_groups, to_columns, to_matrix
 from flowsift.models.experiment import Experiment, Fold
 from flowsift.models.trees import NODE_COLUMNS, Trees
 from flowsift.operators.ordering import draw
 from flowsift.operators.sampling import per_class
-from flowsift.session import collect_arrow, materialize, union_all
+from flowsift.session import materialize, shuffle_partitions, union_all
 
 MIN_SHARDS = 8
 SHARD_ROWS = 65_536
+PARTITION_BYTES = 128 * 2**20
+MANY_COPIES = 64
+
+# The trees being fitted go to every task, at about 40 bytes per node.
 MAX_NODES = 25_000_000
 
 # Leaf totals are summed as integers of this many units, so the order of tasks cannot change a model.
@@ -65,7 +70,7 @@ class Shards:
     count: int
 
     @classmethod
-    def deal(cls, experiment: Experiment, class_floor: int) -> Shards:
+    def deal(cls, experiment: Experiment, class_floor: int, state_per_flow: int = 0) -> Shards:
         """Deal each fold's training flows out by seeded draws, so hot classes and hot flows spread evenly.
 
         A family of a dozen flows among billions would be missing from nearly every shard, so
@@ -73,27 +78,19 @@ class Shards:
         """
         count, width = shard_count(max(fold.train_rows for fold in experiment.folds)), len(experiment.features)
 
-        def deal_fold(number: int, fold: Fold) -> DataFrame:
-            copies = per_class(copies_per_class(fold.class_sizes, count, class_floor), "class_no")
-            first = F.pmod(draw("first shard", experiment.seed), F.lit(count))
-            odd_stride = F.pmod(draw("shard stride", experiment.seed), F.lit(count)).bitwiseOR(1)
-            return fold.train.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(
-                F.lit(number).alias("fold"),
-                F.pmod(first + F.col("copy") * odd_stride, F.lit(count)).cast("int").alias("shard"),
-                "flow_id",
-                F.col("vector").cast("array<float>").alias("vector"),
-                "class_no",
-                "weight",
-                (1.0 / copies).alias("share"),
-            )
-
         def pack(flows: pa.Table) -> Columns:
             flows = flows.sort_by("flow_id")
             scalars = {f"{name}s": [flows[name].to_numpy().tobytes()] for name in ("class_no", "weight", "share")}
             return {"vectors": [to_matrix(flows["vector"], width).tobytes()], **scalars, "state": [b""]}
 
-        dealt = union_all(deal_fold(number, fold) for number, fold in enumerate(experiment.folds))
-        blocks = map_groups(dealt.repartitionById(count, "shard"), ["shard", "fold"], pack, _BLOCK_COLUMNS)
+        dealt = union_all(
+            _with_shard(fold, count, class_floor, experiment.seed).withColumn("fold", F.lit(number))
+            for number, fold in enumerate(experiment.folds)
+        )
+        # Tasks hold several shards where they can, so that leaf totals are combined before the shuffle.
+        size = count * len(experiment.folds) * SHARD_ROWS * 4 * (width + 5 + state_per_flow)
+        partitions = min(count, max(shuffle_partitions(experiment.spark), size // PARTITION_BYTES))
+        blocks = map_groups(dealt.repartitionById(partitions, "shard"), ["shard", "fold"], pack, _BLOCK_COLUMNS)
         return cls(materialize(blocks), count)
 
     def with_state(self, advance: Callable[[Shard], np.ndarray]) -> Shards:
@@ -119,9 +116,10 @@ class Shards:
                     yield {"fold": shard.fold, "model": model, **nodes}
 
         proposers = self.blocks.where(f"shard IN ({', '.join({str(turn % self.count) for turn in turns})})")
-        proposed = map_batches(proposers, work, f"fold int, model int, {NODE_COLUMNS}")
-        by_model = _by_model(collect_arrow(proposed, "tree nodes", MAX_NODES), ["tree_no", "node_no"])
-        return {key: Trees.from_nodes(nodes) for key, nodes in by_model}
+        proposed = map_batches(proposers, work, f"fold int, model int, {NODE_COLUMNS}").toArrow()
+        if len(proposed) > MAX_NODES:
+            raise TooLargeError(f"The trees have over {MAX_NODES:,} nodes; use fewer or shallower ones")
+        return {key: Trees.from_nodes(nodes) for key, nodes in _by_model(proposed, ["tree_no", "node_no"])}
 
     def total(
         self, sizes: Mapping[tuple[int, int], int], measure: Callable[[Shard], Iterable[tuple[int, np.ndarray]]]
@@ -143,6 +141,26 @@ class Shards:
         return totals
 
 
+def _with_shard(fold: Fold, count: int, class_floor: int, seed: int) -> DataFrame:
+    """Each training flow once per shard it belongs to. An odd stride never meets a shard twice."""
+    flows, copies_of = fold.train, copies_per_class(fold.class_sizes, count, class_floor)
+    if very_rare := [class_no for class_no, copies in copies_of.items() if copies > MANY_COPIES]:
+        # Rare flows sit in a few files; spread them out before they are multiplied.
+        is_rare = F.col("class_no").isin(very_rare)
+        spread_out = flows.where(is_rare).repartition(shuffle_partitions(flows.sparkSession), "flow_id")
+        flows = flows.where(~is_rare).unionByName(spread_out)
+    copies = per_class(copies_of, "class_no")
+    first, stride = (F.pmod(draw(purpose, seed), F.lit(count)) for purpose in ("first shard", "shard stride"))
+    return flows.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(
+        F.pmod(first + F.col("copy") * stride.bitwiseOR(1), F.lit(count)).cast("int").alias("shard"),
+        "flow_id",
+        F.col("vector").cast("array<float>").alias("vector"),
+        "class_no",
+        "weight",
+        (1.0 / copies).alias("share"),
+    )
+
+
 def _unpack(batch: pa.RecordBatch) -> Iterator[Shard]:
     for fold, number, *packed in zip(*batch.columns, strict=True):
         kinds = (np.float32, np.int32, np.float64, np.float64, np.float32)

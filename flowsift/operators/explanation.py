@@ -25,9 +25,8 @@ TIE_DECIMALS = 12
 def shapley_values(flows: DataFrame, model: Bundle) -> Column:
     """An array with a contribution per model feature; for the multi task, class after class."""
     width, outputs = len(model.features), len(model.margin_classes)
-    return map_vectors(
-        scoring.model_input(flows, model), width, lambda values: contributions(model, values).reshape(-1, outputs * width)
-    )
+    vectors = scoring.model_input(flows, model)
+    return map_vectors(vectors, width, lambda values: contributions(model, values).reshape(-1, outputs * width))
 
 
 def _with_contributions(flows: DataFrame, detector: Bundle) -> DataFrame:
@@ -129,7 +128,7 @@ def top_alert(flows: DataFrame, detector: Bundle, n: int = ALERT_REASONS) -> Dat
 
 def contribution_summary(flows: DataFrame, detector: Bundle, n: int = SUMMARY_FEATURES) -> DataFrame:
     """The features that move the detector most, and whether high values push towards attack."""
-    correlation = "try_divide(covar_pop(feature_value, contribution), stddev_pop(feature_value) * stddev_pop(contribution))"
+    spreads = F.stddev_pop("feature_value") * F.stddev_pop("contribution")
     features = (
         _per_feature(_with_contributions(flows, detector))
         .groupBy("feature_no")
@@ -138,7 +137,7 @@ def contribution_summary(flows: DataFrame, detector: Bundle, n: int = SUMMARY_FE
             F.avg("contribution").alias("mean_contribution"),
             F.min("contribution").alias("lowest"),
             F.max("contribution").alias("highest"),
-            F.expr(correlation).alias("correlation"),
+            F.try_divide(F.covar_pop("feature_value", "contribution"), spreads).alias("correlation"),
         )
     )
     place = F.row_number().over(Window.orderBy(F.round("mean_abs", TIE_DECIMALS).desc(), "feature_no"))

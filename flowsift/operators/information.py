@@ -75,11 +75,12 @@ def mutual_information(
 
 def with_noise(flows: DataFrame, features: Sequence[str], target: str, seed: int) -> DataFrame:
     """flow_id, class_no, vector, and per feature a whole-numbered ``noise`` that a double holds exactly."""
-    noise = F.transform(
-        F.sequence(F.lit(1), F.lit(len(features))), lambda place: F.shiftright(F.xxhash64(place, draw("noise", seed)), 13)
-    )
-    return flows.select(
-        "flow_id", F.col(target).cast("short").alias("class_no"), cells.as_vector(features).alias("vector"), noise.alias("noise")
+    noise = cells.array(f"shiftright(xxhash64({place}, drawn), 13)" for place in range(len(features)))
+    return flows.withColumn("drawn", draw("noise", seed)).select(
+        "flow_id",
+        F.col(target).cast("short").alias("class_no"),
+        cells.as_vector(features).alias("vector"),
+        F.expr(noise).alias("noise"),
     )
 
 
@@ -124,7 +125,8 @@ def _sorted_runs(
 
 def _pieces(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
 def _summed_digammas(runs: DataFrame, neighbours: Mapping[int, int]) -> DataFrame:

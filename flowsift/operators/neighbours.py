@@ -8,7 +8,7 @@ are equi-joins on the block number, in groups that are bounded on both sides.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,60 +19,49 @@ from pyspark.sql import functions as F
 from flowsift.functions.batches import Columns, arrow_schema, map_batches, to_batch, to_matrix, to_vectors
 from flowsift.operators.ordering import draw, first_per_group, uniform
 from flowsift.operators.space import Space
-from flowsift.session import materialize, shuffle_partitions
+from flowsift.session import broadcast_if_small, materialize, run_concurrently, shuffle_partitions
 
 VISITORS_PER_GROUP = 16_384
 DISTANCES_AT_ONCE = 2**18
+FLOWS_ROUTED_AT_ONCE = 1_024
 
-_FOUND = "flow_id bigint, neighbour_ids array<bigint>, distances array<double>"
+# A generous bound on the relative rounding error of a dot product.
+PRODUCT_ERROR = 1e-13
+
+_AS_RESIDENT = {"flow_id": "neighbour_id", "vector": "point"}
+_VISITS = "block bigint, flow_id bigint, vector array<double>, radius double"
 
 
 def nearest_neighbours(
     flows: DataFrame, candidates: DataFrame, width: int, k: int = 5, decimals: int | None = None, reach: float = 1.0
 ) -> DataFrame:
-    """flow_id, place, neighbour_id and distance of each flow's ``k`` nearest candidates.
+    """Each flow's ``k`` nearest candidates: flow_id, distance, neighbour_id, their other columns, and place.
 
     Both tables need a unique flow_id and a finite ``vector`` of ``width`` values. Euclidean
     distances are compared after rounding to ``decimals``, if given; ties go to the lowest id.
     A ``reach`` below 1 shrinks the radius of the second step: fewer cells are visited, and a
     neighbour found is at most 1 / reach times as far as the true one.
+
+    The candidates' other columns travel with them, because joining them on afterwards would
+    pile up on the neighbours of a hot flow.
     """
     # Of candidates with equal vectors only the k lowest ids can ever win, so copies cannot crowd a cell.
-    hashed = candidates.select("flow_id", "vector", F.xxhash64("vector").alias("sort_prefix"))
-    distinct = materialize(first_per_group(hashed, ["sort_prefix", "vector"], ["flow_id"], k))
-    search = _Search(Space.fit(distinct, width, k), width, k, decimals, reach)
-    residents = materialize(search.at_home(distinct))
-
-    at_home = materialize(search.at_home(flows))
-    first = materialize(_meet(at_home, residents, search.first_look, f"{_FOUND}, block bigint, vector array<double>"))
-    radius = F.coalesce(F.get("distances", k - 1), F.lit(np.inf)).alias("radius")
-    bounded = first.select("block", "flow_id", "vector", radius)
-    visits = map_batches(bounded, search.visits, "block bigint, flow_id bigint, vector array<double>, radius double")
-    second = _meet(visits, residents, search.second_look, _FOUND)
-
-    found = first.select(*second.columns).unionByName(second)
-    pairs = found.select("flow_id", F.inline(F.arrays_zip("neighbour_ids", "distances")).alias("neighbour_id", "distance"))
-    return first_per_group(pairs, ["flow_id"], ["distance", "neighbour_id"], k)
-
-
-def _meet(
-    visitors: DataFrame, residents: DataFrame, look: Callable[[pa.Table, pa.Table], Columns], ddl: str
-) -> DataFrame:
-    """Bring each block's visitors and residents together, salting blocks that many flows visit."""
-    schema = arrow_schema(ddl)
+    hashed = candidates.withColumn("sort_prefix", F.xxhash64("vector"))
+    thinned = materialize(first_per_group(hashed, ["sort_prefix", "vector"], ["flow_id"], k).select(candidates.columns))
+    search = _Search(Space.fit(thinned, width, k), width, k, decimals, reach)
+    residents, at_home = run_concurrently(
+        flows.sparkSession,
+        lambda: materialize(search.with_home_block(thinned).withColumnsRenamed(_AS_RESIDENT)),
+        lambda: materialize(search.with_home_block(flows.select("flow_id", "vector", F.lit(np.inf).alias("radius")))),
+    )
 
-    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.table(to_batch(look(left, right), schema)) if len(left) else schema.empty_table()
+    first = materialize(search.meet(at_home, residents, ["block", "flow_id", "vector"]))
+    radius = F.coalesce(F.get("neighbours.distance", k - 1), F.lit(np.inf))
+    visits = map_batches(first.withColumn("radius", radius).drop("neighbours"), search.other_blocks, _VISITS)
+    second = search.meet(visits, residents, ["flow_id"])
 
-    salts = materialize(visitors.groupBy("block").agg(F.ceil(F.count("*") / VISITORS_PER_GROUP).alias("salts")))
-    sides = (
-        visitors.join(salts, "block").withColumn("salt", F.pmod(draw("salt"), "salts")),
-        residents.join(salts, "block").withColumn("salt", F.expr("explode(sequence(0, salts - 1))")),
-    )
-    # The work per byte is high, so the partition count is fixed rather than left to be coalesced.
-    count = shuffle_partitions(visitors.sparkSession)
-    left, right = (side.drop("salts").repartition(count, "block", "salt").groupBy("block", "salt") for side in sides)
-    return left.cogroup(right).applyInArrow(meet, ddl)
+    found = first.select(second.columns).unionByName(second).select("flow_id", F.inline("neighbours"))
+    return first_per_group(found, ["flow_id"], ["distance", "neighbour_id"], k)
 
 
 @dataclass(frozen=True)
@@ -83,70 +72,80 @@ class _Search:
     decimals: int | None
     reach: float
 
-    def at_home(self, flows: DataFrame) -> DataFrame:
-        def place(batch: pa.RecordBatch) -> Iterator[Columns]:
-            blocks = self.space.home_blocks(to_matrix(batch["vector"], self.width), batch["chance"].to_numpy())
-            yield {"block": blocks, "flow_id": batch["flow_id"], "vector": batch["vector"]}
-
-        with_chance = flows.select("flow_id", "vector", uniform(draw("block")).alias("chance"))
-        return map_batches(with_chance, place, "block bigint, flow_id bigint, vector array<double>")
-
-    def first_look(self, visitors: pa.Table, residents: pa.Table) -> Columns:
-        found = self._nearest(visitors, residents, np.full(len(visitors), np.inf))
-        return {**found, "block": visitors["block"].to_numpy(), "vector": visitors["vector"].combine_chunks()}
-
-    def visits(self, first: pa.RecordBatch) -> Iterator[Columns]:
-        """The other blocks that could hold something nearer than what the home block offered."""
-        for start in range(0, len(first), 1024):
-            part = first.slice(start, 1024)
+    def with_home_block(self, flows: DataFrame) -> DataFrame:
+        def home_blocks(vectors: pa.Array, chances: pa.Array) -> pa.Array:
+            return pa.array(self.space.home_blocks(to_matrix(vectors, self.width), chances.to_numpy()))
+
+        return flows.withColumn("block", F.arrow_udf(home_blocks, "bigint")("vector", uniform(draw("block"))))
+
+    def meet(self, visitors: DataFrame, residents: DataFrame, kept: list[str]) -> DataFrame:
+        """The visitors' ``kept`` columns and their ``neighbours`` in the block. Busy blocks are salted."""
+        neighbour = f"distance double, {residents.drop('block', 'point').schema.toNullable().toDDL()}"
+        ddl = f"{visitors.select(kept).schema.toNullable().toDDL()}, neighbours array<struct<{neighbour}>>"
+        schema = arrow_schema(ddl)
+
+        def search_block(left: pa.Table, right: pa.Table) -> pa.Table:
+            if not len(left):
+                return schema.empty_table()
+            columns = {name: left[name].combine_chunks() for name in kept}
+            return pa.table(to_batch({**columns, "neighbours": self._nearest(left, right)}, schema))
+
+        salts = visitors.groupBy("block").agg(F.ceil(F.count("*") / VISITORS_PER_GROUP).alias("salts"))
+        salts = broadcast_if_small(materialize(salts), 64 * int(self.space.block_counts.sum()))
+        sides = (
+            visitors.join(salts, "block").withColumn("salt", F.pmod(draw("salt"), "salts")),
+            residents.join(salts, "block").withColumn("salt", F.expr("explode(sequence(0, salts - 1))")),
+        )
+        # The work per byte is high, so the partition count is fixed rather than left to be coalesced.
+        count, keys = shuffle_partitions(visitors.sparkSession), ["block", "salt"]
+        left, right = (side.drop("salts").repartition(count, *keys).groupBy(*keys) for side in sides)
+        return left.cogroup(right).applyInArrow(search_block, ddl)
+
+    def other_blocks(self, flows: pa.RecordBatch) -> Iterator[Columns]:
+        """A visit to every other block that could hold something nearer than the home block offered."""
+        for start in range(0, len(flows), FLOWS_ROUTED_AT_ONCE):
+            part = flows.slice(start, FLOWS_ROUTED_AT_ONCE)
+            homes, ids, radii = (part[name].to_numpy() for name in ("block", "flow_id", "radius"))
             vectors = to_matrix(part["vector"], self.width)
-            radii = part["radius"].to_numpy()
             row, block = self.space.blocks_within(vectors, self.reach * self._widened(radii))
-            is_away = block != part["block"].to_numpy()[row]
+            is_away = block != homes[row]
             row, block = row[is_away], block[is_away]
-            ids = part["flow_id"].to_numpy()
             yield {"block": block, "flow_id": ids[row], "vector": to_vectors(vectors[row]), "radius": radii[row]}
 
-    def second_look(self, visitors: pa.Table, residents: pa.Table) -> Columns:
-        return self._nearest(visitors, residents, visitors["radius"].to_numpy())
-
     def _widened(self, radii: np.ndarray) -> np.ndarray:
         """Radii that also cover distances which only tie after rounding."""
-        return radii * (1 + 1e-12) + (0.0 if self.decimals is None else 2 * 10.0**-self.decimals)
+        return radii * (1 + 10 * PRODUCT_ERROR) + (0.0 if self.decimals is None else 2 * 10.0**-self.decimals)
 
-    def _nearest(self, visitors: pa.Table, residents: pa.Table, radii: np.ndarray) -> Columns:
+    def _nearest(self, visitors: pa.Table, residents: pa.Table) -> pa.ListArray:
         """Each visitor's nearest residents within its radius, nearest first."""
-        vectors, points = (to_matrix(side["vector"], self.width) for side in (visitors, residents))
-        ids, found = residents["flow_id"].to_numpy(), []
-        for row, point in self._shortlists(vectors, points, radii):
+        vectors, points = to_matrix(visitors["vector"], self.width), to_matrix(residents["point"], self.width)
+        ids, found = residents["neighbour_id"].to_numpy(), []
+        for row, point in self._shortlists(vectors, points, visitors["radius"].to_numpy()):
             distance = np.sqrt(((vectors[row] - points[point]) ** 2).sum(axis=1))
             distance = distance if self.decimals is None else distance.round(self.decimals)
             order = np.lexsort((ids[point], distance, row))
             best = order[np.arange(len(row)) - np.searchsorted(row, row) < self.k]
-            found.append((row[best], ids[point[best]], distance[best]))
-        row, neighbour_ids, distances = map(np.concatenate, zip(*found, strict=True))
-        offsets = np.searchsorted(row, np.arange(len(vectors) + 1)).astype(np.int32)
-        return {
-            "flow_id": visitors["flow_id"].to_numpy(),
-            "neighbour_ids": pa.ListArray.from_arrays(offsets, neighbour_ids),
-            "distances": pa.ListArray.from_arrays(offsets, distances),
-        }
-
-    def _shortlists(self, vectors: np.ndarray, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
+            found.append((row[best], point[best], distance[best]))
+        row, point, distance = map(np.concatenate, zip(*found, strict=True))
+        chosen = residents.drop_columns(["block", "salt", "point"]).take(point).add_column(0, "distance", [distance])
+        entries = pa.StructArray.from_arrays([column.combine_chunks() for column in chosen], chosen.column_names)
+        return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(vectors) + 1)).astype(np.int32), entries)
+
+    def _shortlists(self, vectors: np.ndarray, points: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
         """The pairs worth measuring exactly, found by a matrix product with its rounding error allowed for."""
         if not len(points):
             yield np.zeros((2, 0), np.intp)
             return
-        centre, error, k = np.median(points, axis=0), 1e-13, min(self.k, len(points))
+        centre, k = np.median(points, axis=0), min(self.k, len(points))
         vectors, points = vectors - centre, points - centre
         vector_norms, point_norms = (np.einsum("ij,ij->i", side, side) for side in (vectors, points))
         step = max(1, DISTANCES_AT_ONCE // len(points))
         for start in range(0, len(vectors), step):
             rows = slice(start, start + step)
             partial = (-2 * vectors[rows]) @ points.T
-            partial += point_norms * (1 + error)
-            kth = np.partition(partial, k - 1, axis=1)[:, k - 1] + vector_norms[rows] * (1 + error)
+            partial += point_norms * (1 + PRODUCT_ERROR)
+            kth = np.partition(partial, k - 1, axis=1)[:, k - 1] + vector_norms[rows] * (1 + PRODUCT_ERROR)
             limit = self._widened(np.minimum(np.sqrt(np.maximum(kth, 0.0)), radii[rows])) ** 2
-            partial -= 2 * error * point_norms
-            hits = np.flatnonzero(partial <= (limit - vector_norms[rows] * (1 - error))[:, None])
-            yield start + hits // len(points), hits % len(points)
+            partial -= 2 * PRODUCT_ERROR * point_norms
+            hits = np.flatnonzero(partial <= (limit - vector_norms[rows] * (1 - PRODUCT_ERROR))[:, None])
+            yield np.stack([start + hits // len(points), hits % len(points)])

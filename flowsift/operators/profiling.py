@@ -40,7 +40,7 @@ def profile(flows: DataFrame) -> DataFrame:
     always = [("shape", "rows"), ("duplicates", "surplus")]
     always += [("verdict", BENIGN), ("verdict", ATTACK)] if labelled else []
     zeros = local_table(flows.sparkSession, [(*item, 0) for item in always], "section string, item string, n bigint")
-    parts = union_all([zeros, _cell_counts(flows, labelled), _surplus_rows(flows, labelled)])
+    parts = union_all([zeros, _sizes(flows, labelled), _defects(flows), _surplus_rows(flows, labelled)])
     counts = materialize(parts.groupBy("section", "item").agg(F.sum("n").alias("n")))
     return counts.withColumn("percent", cells.percent("n", counts.where("section = 'shape'").first().n))
 
@@ -49,28 +49,30 @@ def _with_tidy_label(flows: DataFrame) -> DataFrame:
     return flows.withColumn("label", F.coalesce(labels.trimmed("label"), F.lit("nan")))
 
 
-def _cell_counts(flows: DataFrame, labelled: bool) -> DataFrame:
-    """Every count but the duplicates, from one aggregate per file and label."""
-    defects = [("missing", name, cells.is_missing(name, kind)) for name, kind in flows.dtypes]
-    defects += [
-        ("infinite", name, cells.is_infinite(name, kind))
-        for name, kind in feature_types(flows).items()
-        if kind in cells.FLOATING
-    ]
-
-    def entry(section: str, item: str, n: str) -> str:
-        return f"named_struct('section', '{section}', 'item', {item}, 'n', {n})"
-
-    found = cells.array(entry(section, text(name), f"count_if({test})") for section, name, test in defects)
-    groups = flows.groupBy("source_file", *["label"] * labelled).agg(
-        F.count("*").alias("n_rows"), F.expr(found).alias("defects")
-    )
-    sizes = [entry("shape", "'rows'", "n_rows"), entry("file", "source_file", "n_rows")]
+def _sizes(flows: DataFrame, labelled: bool) -> DataFrame:
+    """The counts that need only the file and the label."""
+    groups = flows.groupBy("source_file", *["label"] * labelled).agg(F.count("*").alias("n"))
+    items = ["'shape', 'rows'", "'file', source_file"]
     if labelled:
-        groups = _with_tidy_label(groups)
-        verdict = f"if(label RLIKE {text(ANY_CASE_BENIGN)}, '{BENIGN}', '{ATTACK}')"
-        sizes += [entry("label", "label", "n_rows"), entry("verdict", verdict, "n_rows")]
-    return groups.selectExpr(f"inline(concat({cells.array(sizes)}, defects))").where("n > 0")
+        groups = _with_tidy_label(groups.withColumn("is_unlabelled", F.isnull("label")))
+        items += [
+            "'label', label",
+            f"'verdict', if(label RLIKE {text(ANY_CASE_BENIGN)}, '{BENIGN}', '{ATTACK}')",
+            "if(is_unlabelled, 'missing', NULL), 'label'",
+        ]
+    counts = groups.selectExpr(f"stack({len(items)}, {', '.join(items)}) AS (section, item)", "n")
+    return counts.where("section IS NOT NULL")
+
+
+def _defects(flows: DataFrame) -> DataFrame:
+    """Missing and infinite cells per feature. Only the few flows that have any are taken apart."""
+    types = feature_types(flows)
+    defective = cells.one_row_per_cell(flows.where(~cleaning.is_complete(flows)), types)
+    return defective.where(f"NOT {cells.is_finite('value', 'double')}").selectExpr(
+        f"if({cells.is_missing('value', 'double')}, 'missing', 'infinite') AS section",
+        f"{cells.name_at(types, 'feature_no')} AS item",
+        "1L AS n",
+    )
 
 
 def _surplus_rows(flows: DataFrame, labelled: bool) -> DataFrame:
@@ -104,6 +106,7 @@ def approximate_quantiles(
     """Percentiles of each feature's finite values per family, from mergeable quantile sketches."""
     shares = cells.array(cells.number(percentile / 100) for percentile in percentiles)
     finite = {name: f"double({cells.finite_or_null(name, kind)})" for name, kind in feature_types(flows).items()}
+    estimates = f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {shares}), NULL)"
     sketches = cells.array(f"kll_sketch_agg_double({quoted(name)}, {QUANTILE_SKETCH_SIZE})" for name in finite)
     known = cleaning.with_family(flows.withColumn("label", labels.repaired("label")), label_groups)
     return (
@@ -116,7 +119,7 @@ def approximate_quantiles(
             "label_grouped",
             f"{cells.name_at(finite, 'feature_no')} AS feature",
             "n_values",
-            f"posexplode(if(n_values > 0, kll_sketch_get_quantile_double(sketch, {shares}), NULL)) AS (position, estimate)",
+            f"posexplode({estimates}) AS (position, estimate)",
         )
         .withColumn("percentile", F.lit(list(percentiles))[F.col("position")])
         .select("label_grouped", "feature", "percentile", "n_values", "estimate")

@@ -30,7 +30,7 @@ class ValueRange(NamedTuple):
 def _exact_cells(flows: DataFrame, *carried: Column | str) -> DataFrame:
     """One row per cell. Integers also come as ``whole``, because a double cannot tell huge ones apart."""
     types = feature_types(flows)
-    wholes = cells.array(f"bigint({quoted(c) if kind in cleaning.INTEGER_BITS else 'NULL'})" for c, kind in types.items())
+    wholes = cells.array(f"bigint({quoted(c) if types[c] in cleaning.INTEGER_BITS else 'NULL'})" for c in types)
     rows = cells.one_row_per_cell(flows, types, *carried, F.expr(wholes).alias("wholes"))
     return rows.withColumn("whole", F.expr("wholes[feature_no]")).drop("wholes")
 

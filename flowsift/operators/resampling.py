@@ -12,7 +12,7 @@ from flowsift.operators.lottery import Lottery
 from flowsift.operators.neighbours import nearest_neighbours
 from flowsift.operators.sampling import Sizes, class_sizes, per_class
 from flowsift.schema import SEED
-from flowsift.session import broadcast_if_small, materialize, shuffle_partitions
+from flowsift.session import broadcast_if_small, shuffle_partitions
 
 MAJORITY_RATIO = 3
 SYNTHETIC_ROWS_PER_TASK = 2_000_000
@@ -55,14 +55,12 @@ def synthetic_minority(
         raise TooFewFlowsError(f"Oversampling needs a minority of more than {k} flows; the class sizes are {sizes}")
     members = flows.where(F.col(classes) == minority).select("flow_id", "vector")
 
-    near = nearest_neighbours(members, members, width, k + 1).where("flow_id != neighbour_id")
+    candidates = members.withColumn("neighbour", F.col("vector"))
+    near = nearest_neighbours(members, candidates, width, k + 1).where("flow_id != neighbour_id")
     pairs = ordering.first_per_group(near, ["flow_id"], ["distance", "neighbour_id"], k)
     bases = ordering.shuffled_positions(members, ordering.draw("oversampling order", seed))
-    segments = materialize(
-        pairs.join(bases, "flow_id")
-        .join(members.toDF("neighbour_id", "neighbour"), "neighbour_id")
-        .selectExpr(f"position * {k} + place - 1 AS segment", "flow_id", "neighbour_id", "vector", "neighbour")
-    )
+    segment = F.expr(f"position * {k} + place - 1 AS segment")
+    segments = pairs.join(bases, "flow_id").select(segment, "flow_id", "neighbour_id", "vector", "neighbour")
 
     n_segments, wanted = k * sizes[minority], max(sizes.values()) - sizes[minority]
     tasks = max(shuffle_partitions(spark), wanted // SYNTHETIC_ROWS_PER_TASK)

@@ -19,11 +19,11 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, width: int) -> Scaler:
-        moments = (
-            F.expr(cells.array(f"coalesce({moment}(vector[{place}]), 0)" for place in range(width)))
-            for moment in ("avg", "stddev_pop")
-        )
-        return cls(*train.agg(*moments).first())
+        values = train.select(F.posexplode_outer("vector").alias("place", "value"))
+        means, deviations = [0.0] * width, [0.0] * width
+        for place, mean, deviation in values.groupBy("place").agg(F.avg("value"), F.stddev_pop("value")).collect():
+            means[place], deviations[place] = mean, deviation
+        return cls(means, deviations)
 
     @property
     def varying_features(self) -> int:

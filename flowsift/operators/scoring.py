@@ -41,6 +41,10 @@ def is_alert(attack_probability: str = "attack_probability") -> Column:
     return F.expr(attack_probability) >= ALERT_THRESHOLD
 
 
+def _verdict() -> Column:
+    return F.when(is_alert(), ATTACK).otherwise(BENIGN)
+
+
 def strongest(strengths: str, n: int) -> Column:
     """The places of an array's ``n`` largest entries, largest first, ties to the earlier."""
     entries = f"transform({strengths}, (strength, place) -> named_struct('weakness', -strength, 'place', place))"
@@ -57,7 +61,7 @@ def with_verdict(flows: DataFrame, detector: Bundle) -> DataFrame:
     attack = F.col("attack_probability")
     return flows.withColumn("attack_probability", probabilities(flows, detector)[1]).withColumns(
         {
-            "verdict": F.when(is_alert(), ATTACK).otherwise(BENIGN),
+            "verdict": _verdict(),
             "confidence": F.when(is_alert(), attack).otherwise(1 - attack),
         }
     )
@@ -94,8 +98,8 @@ def with_attack_type(flows: DataFrame, namer: Bundle) -> DataFrame:
 def ranked_attack_types(flows: DataFrame, models: Models) -> DataFrame:
     """For each flow called an attack, one row per likely family. Only the alerts are deduplicated."""
     named = with_attack_types(alerts(flows, models[BINARY]).distinct(), models[MULTI])
-    rows = named.select("flow_id", "type_probabilities", F.posexplode("attack_types").alias("position", "class_name"))
-    return rows.selectExpr("flow_id", "position + 1 AS place", "class_name", "type_probabilities[position] AS probability")
+    rows = named.select("flow_id", "type_probabilities", F.posexplode("attack_types").alias("index", "class_name"))
+    return rows.selectExpr("flow_id", "index + 1 AS place", "class_name", "type_probabilities[index] AS probability")
 
 
 def with_prediction(flows: DataFrame, model: Bundle) -> DataFrame:
@@ -135,9 +139,8 @@ def with_default_verdict(flows: DataFrame, detector: Bundle, defaults: Mapping[s
             "as_stored": probabilities(flows, detector)[1],
         }
     )
-    return scored.withColumns(
-        {"verdict": F.when(is_alert(), ATTACK).otherwise(BENIGN), "verdict_changed": is_alert() != is_alert("as_stored")}
-    ).drop("as_stored")
+    changed = is_alert() != is_alert("as_stored")
+    return scored.withColumns({"verdict": _verdict(), "verdict_changed": changed}).drop("as_stored")
 
 
 def class_examples(flows: DataFrame, detector: Bundle, per_family: int = 3) -> DataFrame:

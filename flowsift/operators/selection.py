@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowsift.functions import cells
 from flowsift.models.experiment import Experiment, cached
 from flowsift.models.forest import fit_forests
-from flowsift.models.single_tree import fit_tree
+from flowsift.models.mllib import gini_tree, training_table
 from flowsift.session import local_table
 
 SELECTED_FEATURES = 25
@@ -39,10 +39,11 @@ def recursive_elimination(
     feature's share in the last tree that could use it.
     """
     (fold,) = experiment.folds
+    estimator = gini_tree(experiment.seed, **ELIMINATION_TREE)
 
     def importances(train: DataFrame, remaining: list[int]) -> dict[int, float]:
         sliced = train.withColumn("vector", F.expr(cells.array(f"vector[{feature}]" for feature in remaining)))
-        tree = fit_tree(sliced, len(remaining), experiment, ELIMINATION_TREE)
+        tree = estimator.fit(training_table(sliced, len(remaining), experiment.classes))
         return dict(zip(remaining, tree.featureImportances.toArray(), strict=True))
 
     batches = []

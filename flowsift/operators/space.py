@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.functions import cells
 from flowsift.functions.batches import Columns, map_batches, map_groups, to_columns, to_matrix, to_vectors
 from flowsift.models.trees import Trees
 from flowsift.operators.ordering import draw, uniform
@@ -23,6 +22,7 @@ SAMPLE_ROWS = 32_768
 SAMPLES_PER_CELL = 32
 MAX_REFINEMENTS = 4
 
+_BOX_COLUMNS = "cell int, n bigint, low array<double>, high array<double>"
 _CUT_COLUMNS = "cell bigint, node_no bigint, feature_no bigint, threshold double, left_no bigint"
 
 
@@ -42,10 +42,10 @@ class Space:
     @classmethod
     def fit(cls, points: DataFrame, width: int, least: int) -> Space:
         """Refine crowded cells from samples until all are small. Every cell keeps ``least`` points."""
-        whole = Trees(np.zeros(1, np.intp), np.full(1, -1), np.zeros(1), np.zeros((1, 2), np.intp), np.zeros(1, bool))
-        space = _measure(points, width, whole)
-        total = int(space.sizes[0])
-        target = max(min(BLOCK_ROWS, 4 * math.isqrt(total)), 4 * SAMPLES_PER_CELL, 4 * total // MAX_CELLS)
+        total = points.count()
+        target = max(min(BLOCK_ROWS, 4 * math.isqrt(total)), SAMPLES_PER_CELL, 4 * total // MAX_CELLS)
+        cuts = Trees(np.zeros(1, np.intp), np.full(1, -1), np.zeros(1), np.zeros((1, 2), np.intp), np.zeros(1, bool))
+        space = cls(cuts, np.full((1, width), -np.inf), np.full((1, width), np.inf), np.array([total]))
         for _ in range(MAX_REFINEMENTS):
             is_crowded = space.sizes > 2 * target
             if not is_crowded.any() or space.cuts.size > 2 * MAX_CELLS:
@@ -89,15 +89,13 @@ def _measure(points: DataFrame, width: int, cuts: Trees) -> Space:
         low, high = (to_vectors(extreme.reduceat(vectors[order], starts)) for extreme in (np.minimum, np.maximum))
         yield {"cell": found, "n": counts, "low": low, "high": high}
 
-    partial = map_batches(points.select("vector"), summarize, "cell int, n bigint, low array<double>, high array<double>")
-    corners = [
-        F.expr(cells.array(f"{extreme}({corner}[{place}])" for place in range(width))).alias(corner)
-        for extreme, corner in (("min", "low"), ("max", "high"))
-    ]
-    boxes = partial.groupBy("cell").agg(F.sum("n").alias("n"), *corners).toArrow()
+    partial = map_batches(points.select("vector"), summarize, _BOX_COLUMNS)
+    sides = partial.select("cell", "n", F.posexplode_outer(F.arrays_zip("low", "high")).alias("place", "side"))
+    merged = sides.groupBy("cell", "place").agg(F.sum("n"), F.min("side.low"), F.max("side.high"))
+    cell, place, *box = to_columns(merged.toArrow()).values()
+    sizes = np.zeros(cuts.size, np.int64)
     low, high = np.full((cuts.size, width), np.inf), np.full((cuts.size, width), -np.inf)
-    sizes, cell = np.zeros(cuts.size, np.int64), boxes["cell"].to_numpy()
-    low[cell], high[cell], sizes[cell] = to_matrix(boxes["low"], width), to_matrix(boxes["high"], width), boxes["n"]
+    sizes[cell], low[cell, place], high[cell, place] = box
     return Space(cuts, cuts.roll_up(low, np.minimum), cuts.roll_up(high, np.maximum), sizes)
 
 
@@ -111,8 +109,8 @@ def _refine(points: DataFrame, width: int, cuts: Trees, rates: np.ndarray, least
 
     with_chance = points.select("vector", uniform(draw("cell sample")).alias("chance"))
     samples = map_batches(with_chance, sample, "cell bigint, vector array<double>")
-    new = map_groups(samples, ["cell"], lambda drawn: _cut(to_matrix(drawn["vector"], width), least), _CUT_COLUMNS).toArrow()
-    new = to_columns(new.sort_by([("cell", "ascending"), ("node_no", "ascending")]))
+    subtrees = map_groups(samples, ["cell"], lambda drawn: _cut(to_matrix(drawn["vector"], width), least), _CUT_COLUMNS)
+    new = to_columns(subtrees.toArrow().sort_by([("cell", "ascending"), ("node_no", "ascending")]))
 
     # Each subtree's root takes the place of its cell, and its other nodes are appended.
     is_root = new["node_no"] == 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowsift.errors import MissingInputError
 from flowsift.models.experiment import Experiment, Resampler
-from flowsift.models.learners import LEARNERS, fit_and_predict, run_trial
+from flowsift.models.learners import LEARNERS, Learner, fit_and_predict, run_trial
 from flowsift.operators import curves, metrics, resampling
 from flowsift.operators.metrics import FOLD_STATISTICS, METRICS, MODEL_KEYS
 from flowsift.plans import outputs
@@ -22,7 +22,7 @@ from flowsift.schema import BINARY, TASKS, train_side
 from flowsift.session import local_table, map_concurrently, materialize, snapshot, union_all
 from flowsift.sources.workspace import Workspace
 
-TREE_MODELS = ("boosted_trees", "random_forest", "decision_tree")
+TREE_LEARNERS = {model: LEARNERS[model] for model in ("boosted_trees", "random_forest", "decision_tree")}
 VALIDATION_FOLDS = 5
 IMBALANCE_FOLDS = 3
 IMBALANCE_FOREST = {"n_estimators": 60, "max_depth": 20}
@@ -42,11 +42,11 @@ def folded_experiments(split: DataFrame, features: Sequence[str], folds: int) ->
 
 
 def _run_trials(
-    workspace: Workspace, experiments: Sequence[Experiment], models: Sequence[str], log_name: str
+    workspace: Workspace, experiments: Sequence[Experiment], learners: Mapping[str, Learner], log_name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Fit every model on every experiment; return the stored prediction log and the sizes and times."""
-    cases = [(experiment, model) for model in models for experiment in experiments]
-    trials = map_concurrently(workspace.spark, lambda case: run_trial(*case), cases)
+    cases = [(experiment, model) for model in learners for experiment in experiments]
+    trials = map_concurrently(workspace.spark, lambda case: run_trial(*case, learners), cases)
     costs = local_table(
         workspace.spark,
         [
@@ -59,11 +59,11 @@ def _run_trials(
 
 
 def compare_models(
-    workspace: Workspace, split: DataFrame, features: Sequence[str], models: Sequence[str] = tuple(LEARNERS)
+    workspace: Workspace, split: DataFrame, features: Sequence[str], learners: Mapping[str, Learner] = LEARNERS
 ) -> DataFrame:
     """Fit each kind of classifier for both tasks on the train side, and rank them on the test side."""
     experiments = map_concurrently(workspace.spark, lambda task: Experiment.holdout(split, task, features), TASKS)
-    log, costs = _run_trials(workspace, experiments, models, outputs.HELD_OUT_PREDICTIONS)
+    log, costs = _run_trials(workspace, experiments, learners, outputs.HELD_OUT_PREDICTIONS)
     place = F.row_number().over(Window.partitionBy("task").orderBy(F.desc("f1"), "model"))
     ranked = curves.scorecard(log).join(costs, list(MODEL_KEYS)).withColumn("place", place)
     columns = [*MODEL_KEYS, "train_rows", "test_rows", *METRICS, "roc_auc", "pr_auc", "place"]
@@ -85,12 +85,12 @@ def cross_validate(
     workspace: Workspace,
     split: DataFrame,
     features: Sequence[str],
-    models: Sequence[str] = TREE_MODELS,
+    learners: Mapping[str, Learner] = TREE_LEARNERS,
     folds: int = VALIDATION_FOLDS,
 ) -> DataFrame:
     """Cross-validate models on the train side, and say whether the winner's lead is more than fold noise."""
     experiments = folded_experiments(split, features, folds)
-    log, costs = _run_trials(workspace, experiments, models, outputs.OUT_OF_FOLD_PREDICTIONS)
+    log, costs = _run_trials(workspace, experiments, learners, outputs.OUT_OF_FOLD_PREDICTIONS)
     ranked = metrics.with_leads(metrics.fold_summary(log)).join(costs, list(MODEL_KEYS))
     columns = [*MODEL_KEYS, "train_rows", *FOLD_STATISTICS, "f1_folds", "place", "lead_is_real"]
     results = snapshot(ranked.select(*columns, "fit_seconds", "predict_seconds").orderBy("task", "place"), "models")
@@ -107,7 +107,8 @@ def imbalance_strategies(task: str, width: int) -> Mapping[str, Resampler | None
         "undersample_to_minority": resampling.undersample_to_minority,
         "undersample_majority": resampling.undersample_majority,
     }
-    return {"smote": partial(resampling.oversample_minority, width=width), **strategies} if task == BINARY else strategies
+    smote = partial(resampling.oversample_minority, width=width)
+    return {"smote": smote, **strategies} if task == BINARY else strategies
 
 
 def compare_imbalance_strategies(
@@ -133,8 +134,9 @@ def compare_imbalance_strategies(
     logs, costs = zip(*map_concurrently(spark, validate, cases), strict=True)
     costs = local_table(spark, costs, "task string, strategy string, fitted_rows array<bigint>, seconds double")
     baseline_f1 = F.max(F.when(F.col("strategy") == BASELINE, F.col("f1_mean"))).over(Window.partitionBy("task"))
-    summary = metrics.fold_summary(union_all(logs), keys).join(costs, keys).withColumn("gain", F.col("f1_mean") - baseline_f1)
-    columns = [*keys, F.col("n_rows").alias("validated_rows"), "fitted_rows", *FOLD_STATISTICS, "gain", "seconds"]
+    summary = metrics.fold_summary(union_all(logs), keys).join(costs, keys)
+    gain = (F.col("f1_mean") - baseline_f1).alias("gain")
+    columns = [*keys, F.col("n_rows").alias("validated_rows"), "fitted_rows", *FOLD_STATISTICS, gain, "seconds"]
     results = snapshot(summary.select(*columns).orderBy("task", F.desc("f1_mean"), "strategy"), "strategies")
 
     winners = {row.task: {"strategy": row.strategy, "gain": row.gain} for row in reversed(results.collect())}

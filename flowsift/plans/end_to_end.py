@@ -13,7 +13,7 @@ from flowsift.errors import MissingInputError
 from flowsift.operators.sampling import class_sizes
 from flowsift.plans import outputs, preparation, release, selection
 from flowsift.schema import TASKS, TEST, TRAIN
-from flowsift.session import local_table, map_concurrently
+from flowsift.session import local_table
 from flowsift.sources.bundles import load_models, save_bundle
 from flowsift.sources.workspace import Workspace
 
@@ -105,9 +105,8 @@ class EndToEnd:
         workspace = self.workspace
         split, features = workspace.read_table(outputs.SPLIT), workspace.read_document(outputs.SELECTED_FEATURES)
         finalists = release.fit_finalists(split, features)
-        map_concurrently(
-            workspace.spark, lambda finalist: save_bundle(workspace, finalist.model, outputs.UNRELEASED_MODELS), finalists
-        )
+        for finalist in finalists:
+            save_bundle(workspace, finalist.model, outputs.UNRELEASED_MODELS)
         return {"fit_seconds": {finalist.model.task: finalist.fit_seconds for finalist in finalists}}
 
     def _evaluate(self) -> Facts:

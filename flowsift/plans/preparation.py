@@ -143,7 +143,7 @@ def explore(workspace: Workspace, cleaned: DataFrame) -> DataFrame:
     charted = preferred_first[: len(HISTOGRAM_FEATURES)]
     ranking = local_table(
         spark,
-        [(name, r, place, place <= MATRIX_FEATURES, name in charted) for place, (name, r) in enumerate(links.items(), 1)],
+        [(name, r, no, no <= MATRIX_FEATURES, name in charted) for no, (name, r) in enumerate(links.items(), 1)],
         "feature string, abs_correlation double, place int, in_matrix boolean, in_histograms boolean",
     )
     workspace.write_reports(

@@ -66,7 +66,7 @@ def fit_finalists(split: DataFrame, features: Sequence[str], tuned: TunedSetting
         return Finalist(model, name, round(time.perf_counter() - started, 2))
 
     cases = [(task, DEFAULT, {}) for task in TASKS]
-    cases += [(task, TUNED, tuned[task][SHIPPED_MODEL]) for task in TASKS if SHIPPED_MODEL in (tuned or {}).get(task, {})]
+    cases += [(task, TUNED, found[SHIPPED_MODEL]) for task, found in (tuned or {}).items() if SHIPPED_MODEL in found]
     return map_concurrently(split.sparkSession, fit, cases)
 
 
@@ -114,7 +114,7 @@ def publish(workspace: Workspace, split: DataFrame, models: Sequence[Bundle]) ->
     evaluated = workspace.read_report(outputs.EVALUATION).collect() if workspace.has(outputs.EVALUATION) else []
     known = {row.task: {name: row[name] for name in SCORES} for row in evaluated if row.settings == DEFAULT}
 
-    def save_and_check(model: Bundle) -> tuple[dict, tuple]:
+    def save_and_check(model: Bundle) -> tuple[tuple, tuple]:
         folder = save_bundle(workspace, replace(model, metrics=known.get(model.task, {})))
         saved = load_bundle(spark, folder)
         before = scoring.with_prediction(held_out, model).withColumnRenamed("predicted", "before")
@@ -123,12 +123,12 @@ def publish(workspace: Workspace, split: DataFrame, models: Sequence[Bundle]) ->
         if mismatches := log.where("predicted != before").count():
             raise FlowsiftError(f"The bundle at {folder} changes {mismatches} predictions when it is reloaded")
         scores = metrics.classification_metrics(log, ["task"]).first()
-        settings = [saved.params[name] for name in _MAIN_SETTINGS]
-        row = saved.task, saved.features, saved.classes, *settings, saved.train_rows, scores.n_rows, mismatches, scores.f1
-        return {"location": folder, "metrics": saved.metrics}, row
+        description = saved.task, saved.features, saved.classes, *(saved.params[name] for name in _MAIN_SETTINGS)
+        entry = saved.task, {"location": folder, "metrics": saved.metrics}
+        return entry, (*description, saved.train_rows, scores.n_rows, mismatches, scores.f1)
 
     entries, rows = zip(*map_concurrently(spark, save_and_check, models), strict=True)
-    workspace.write_document(outputs.MANIFEST, {model.task: entry for model, entry in zip(models, entries, strict=True)})
+    workspace.write_document(outputs.MANIFEST, dict(entries))
     return local_table(
         spark,
         rows,

@@ -43,7 +43,8 @@ def score_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 def triage_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Run the triage job: a verdict, a confidence, likely attack types and reasons for every live flow."""
-    return detection.triage(Workspace.scratch(spark), read_table(spark, folder, "live_flows"), read_models(spark, folder))
+    live_flows = read_table(spark, folder, "live_flows")
+    return detection.triage(Workspace.scratch(spark), live_flows, read_models(spark, folder))
 
 
 def class_examples(spark: SparkSession, folder: str) -> DataFrame:

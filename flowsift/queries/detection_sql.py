@@ -167,7 +167,8 @@ judged AS (
            [{{'class_name': 'ATTACK', 'probability': attack_probability}}] AS scores
     FROM subjects JOIN verdicts USING (flow_id)
     UNION ALL
-    SELECT 'multi', label_grouped, arg_min(class_name, place), list({{'class_name': class_name, 'probability': probability}})
+    SELECT 'multi', label_grouped, arg_min(class_name, place),
+           list({{'class_name': class_name, 'probability': probability}})
     FROM subjects JOIN families USING (flow_id) GROUP BY flow_id, label_grouped
 ),
 {scores_by("judged", "task")}, {rankings_by("judged", "task")}
@@ -180,7 +181,8 @@ FROM overall JOIN areas USING (task) GROUP BY ALL
 DETECTION_BY_LABEL = f"""
 WITH RECURSIVE {CLEANING_STEPS}, {inputs_from("(SELECT * FROM clean)")}, {SCORED}
 SELECT label, label_grouped, count(*) AS n_flows, count(*) FILTER (verdict = 'ATTACK') AS alerts,
-       alerts / n_flows AS alert_rate, count(*) FILTER (verdict = 'ATTACK' AND class_name = label_grouped) AS named_right
+       alerts / n_flows AS alert_rate,
+       count(*) FILTER (verdict = 'ATTACK' AND class_name = label_grouped) AS named_right
 FROM subjects JOIN verdicts USING (flow_id) JOIN families USING (flow_id) WHERE place = 1 GROUP BY label, label_grouped
 """
 
@@ -209,7 +211,9 @@ FROM summary QUALIFY place <= 15
 
 TOP_ALERT = f"""
 {_EXPLAINED_HELD_OUT},
-surest AS (SELECT * FROM verdicts JOIN subjects USING (flow_id) WHERE label_binary = 1 ORDER BY margin DESC, flow_id LIMIT 1)
+surest AS (
+    SELECT * FROM verdicts JOIN subjects USING (flow_id) WHERE label_binary = 1 ORDER BY margin DESC, flow_id LIMIT 1
+)
 SELECT place, flow_id, attack_probability, feature, feature_value, contribution,
        if(contribution > 0, 'toward ATTACK', 'toward BENIGN') AS direction
 FROM surest JOIN shapley USING (flow_id) WHERE place <= 6
@@ -236,7 +240,9 @@ means AS (
     FROM shapley JOIN verdicts USING (flow_id) JOIN subjects USING (flow_id) GROUP BY ALL
 )
 SELECT label_grouped, verdict,
-       row_number() OVER (PARTITION BY label_grouped, verdict ORDER BY abs(mean_contribution) DESC, feature_no)::int AS place,
+       row_number() OVER (
+           PARTITION BY label_grouped, verdict ORDER BY abs(mean_contribution) DESC, feature_no
+       )::int AS place,
        feature, n_flows, mean_contribution
 FROM means QUALIFY place <= 5
 """

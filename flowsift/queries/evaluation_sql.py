@@ -46,7 +46,8 @@ points AS (
 ),
 areas AS (
     SELECT {keys}, class_name, count(*) FILTER (is_positive) AS positives, count(*) - positives AS negatives,
-           (sum(mid_rank) FILTER (is_positive) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc,
+           (sum(mid_rank) FILTER (is_positive) - positives * (positives + 1) / 2)
+               / nullif(positives * negatives, 0) AS auc,
            avg(caught / flagged) FILTER (is_positive) AS average_precision
     FROM ranked GROUP BY {keys}, class_name
 )
@@ -128,7 +129,8 @@ FROM per_class WHERE task = 'multi' GROUP BY model, class_name HAVING n_rows > 0
 
 LEAD_VERDICT = f"""
 WITH placed AS (
-    SELECT *, row_number() OVER (PARTITION BY task ORDER BY round(f1_mean, 9) DESC, model) AS place FROM ({FOLD_SUMMARY})
+    SELECT *, row_number() OVER (PARTITION BY task ORDER BY round(f1_mean, 9) DESC, model) AS place
+    FROM ({FOLD_SUMMARY})
 )
 SELECT task, a.model AS best_model, b.model AS runner_up, a.f1_mean AS best_f1, b.f1_mean AS runner_up_f1,
        a.f1_mean - b.f1_mean AS margin, a.f1_std + b.f1_std AS combined_spread, margin > combined_spread AS lead_is_real

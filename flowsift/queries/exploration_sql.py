@@ -20,7 +20,8 @@ classed AS (
 _CELLS = f"""
 cells AS (
     SELECT flow_id, side, label_binary, unnest({STUDY_FEATURES}) AS feature,
-           unnest(range({len(STUDY_FEATURES)})) AS feature_no, unnest([{", ".join(f"{c}::double" for c in STUDY_FEATURES)}]) AS x
+           unnest(range({len(STUDY_FEATURES)})) AS feature_no,
+           unnest([{", ".join(f"{c}::double" for c in STUDY_FEATURES)}]) AS x
     FROM study_flows
 )
 """
@@ -50,7 +51,9 @@ FROM strongest a JOIN strongest b USING (flow_id) GROUP BY ALL
 CLASS_HISTOGRAMS = f"""
 WITH {_CELLS},
 logs AS (SELECT feature, label_binary, ln(1 + greatest(x, 0)) AS v FROM cells WHERE feature IN {HISTOGRAM_FEATURES}),
-widths AS (SELECT DISTINCT feature, label_binary, greatest(max(v) OVER (PARTITION BY feature), 1) / 59 AS width FROM logs),
+widths AS (
+    SELECT DISTINCT feature, label_binary, greatest(max(v) OVER (PARTITION BY feature), 1) / 59 AS width FROM logs
+),
 bins AS (SELECT *, unnest(range(1, 60))::int AS bin_no FROM widths),
 filled AS (
     SELECT feature, label_binary, bin_no, width, (bin_no - 1) * width AS lower_edge, bin_no * width AS upper_edge,
@@ -74,7 +77,8 @@ train AS (
     WINDOW same AS (PARTITION BY feature) QUALIFY min(x) OVER same < max(x) OVER same
 ),
 strong AS MATERIALIZED (
-    SELECT a.feature AS dropped, a.feature_no, b.feature AS partner, b.feature_no AS partner_no, abs(corr(a.x, b.x)) AS r
+    SELECT a.feature AS dropped, a.feature_no, b.feature AS partner, b.feature_no AS partner_no,
+           abs(corr(a.x, b.x)) AS r
     FROM train a JOIN train b ON a.flow_id = b.flow_id AND b.feature_no < a.feature_no GROUP BY ALL HAVING r > 0.95
 ),
 partners AS MATERIALIZED (SELECT feature_no, list(partner_no) AS earlier FROM strong GROUP BY ALL),

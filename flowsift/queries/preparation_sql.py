@@ -219,7 +219,9 @@ FROM clean GROUP BY {FEATURES} HAVING count(*) > 1
 CLEAN_FLOWS = f"""
 WITH {CLEANING_STEPS}, {_FEATURE_LIST},
 varied AS (SELECT feature FROM {_cells("clean")} GROUP BY feature HAVING count(DISTINCT x) > 1),
-kept AS (SELECT coalesce(list(feature_no ORDER BY feature_no), []) AS places FROM varied JOIN feature_list USING (feature))
+kept AS (
+    SELECT coalesce(list(feature_no ORDER BY feature_no), []) AS places FROM varied JOIN feature_list USING (feature)
+)
 SELECT flow_id, source_file, label, label_grouped, (label != 'BENIGN')::tinyint AS label_binary,
        list_select({_VALUES}, (SELECT places FROM kept)) AS features
 FROM clean

@@ -7,8 +7,8 @@ from flowsift.queries.preparation_sql import CLEANING_STEPS, percent
 
 SAMPLING_REPORT = f"""
 WITH {CLEANING_STEPS},
-families AS (SELECT label_grouped, count(*) AS rows_full, sum(count(*)) OVER () AS total FROM clean GROUP BY label_grouped),
-quotas AS (SELECT *, round_even(rows_full * least(400000, 16 * total // 100) / total, 0)::bigint AS quota FROM families),
+families AS (SELECT label_grouped, count(*) AS rows_full, sum(count(*)) OVER () AS n FROM clean GROUP BY label_grouped),
+quotas AS (SELECT *, round_even(rows_full * least(400000, 16 * n // 100) / n, 0)::bigint AS quota FROM families),
 sampled AS (
     SELECT label_grouped, rows_full, if(quota < 50, rows_full, quota) AS rows_sampled,
            if(quota < 50, 'kept in full', 'proportional') AS rule
@@ -22,7 +22,8 @@ FROM sampled
 CLASS_WEIGHTS = f"""
 WITH {IN_BOTH_TASKS}
 SELECT task, flow_id, class_name,
-       if(task = 'binary', label_binary, dense_rank() OVER (PARTITION BY task ORDER BY class_name) - 1)::int AS class_no,
+       if(task = 'binary', label_binary, dense_rank() OVER (PARTITION BY task ORDER BY class_name) - 1)::int
+           AS class_no,
        count(*) OVER in_task / (count(DISTINCT class_name) OVER in_task * count(*) OVER in_class) AS weight
 FROM classed WHERE side = 'train'
 WINDOW in_task AS (PARTITION BY task), in_class AS (PARTITION BY task, class_name)

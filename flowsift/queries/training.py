@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.errors import MissingInputError
+from flowsift.functions.cells import as_vector
 from flowsift.models import knn
 from flowsift.models.experiment import Experiment
 from flowsift.models.learners import fit_and_predict
 from flowsift.operators import information
 from flowsift.operators import selection as rankings
+from flowsift.operators.scaling import Scaler
 from flowsift.plans import comparison, release, selection, tuning
 from flowsift.schema import BINARY, TASKS, feature_columns, train_side
 from flowsift.session import map_concurrently, union_all
@@ -38,10 +40,19 @@ def _on_all_features(spark: SparkSession, folder: str) -> Experiment:
 
 def _classify_held_out(spark: SparkSession, folder: str, model: str) -> DataFrame:
     study, features = _study(spark, folder)
-    logs = map_concurrently(spark, lambda task: fit_and_predict(Experiment.holdout(study, task, features), model), TASKS)
-    return union_all(logs).selectExpr(
-        "task", "flow_id", "actual", "predicted", "array_max(scores.probability) AS confidence"
-    )
+
+    def classify(task: str) -> DataFrame:
+        log = fit_and_predict(Experiment.holdout(study, task, features), model)
+        return log.selectExpr("task", "flow_id", "actual", "predicted", "array_max(scores.probability) AS confidence")
+
+    return union_all(map_concurrently(spark, classify, TASKS))
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flow's model features on the train side's scale, as the distance-based and linear models see them."""
+    study, features = _study(spark, folder)
+    vectors = study.select("flow_id", "side", as_vector(features).alias("vector"))
+    return Scaler.fit(train_side(vectors), len(features)).transform(vectors).withColumnRenamed("vector", "features")
 
 
 def mutual_information(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""The neighbour vote stated again in DuckDB SQL by brute force, for the tests to compare against."""
+"""Standardizing and the neighbour vote stated again in DuckDB SQL, for the tests to compare against."""
 
 from __future__ import annotations
 
 from flowsift.queries.detection_sql import MODEL_FEATURES, inputs_from
 from flowsift.queries.exploration_sql import IN_BOTH_TASKS
 
-NEIGHBOUR_VOTES = f"""
+_STANDARDIZED = f"""
 WITH {inputs_from("(SELECT * FROM study_flows)")}, {MODEL_FEATURES}, {IN_BOTH_TASKS},
 cells AS (
     SELECT flow_id, side, feature_no, x
@@ -18,7 +18,13 @@ scales AS (
 vectors AS MATERIALIZED (
     SELECT flow_id, side, list((x - centre) / deviation ORDER BY feature_no) AS vector
     FROM cells JOIN scales USING (feature_no) GROUP BY flow_id, side
-),
+)
+"""
+
+STANDARDIZED_FEATURES = f"{_STANDARDIZED} SELECT flow_id, side, vector AS features FROM vectors"
+
+NEIGHBOUR_VOTES = f"""
+{_STANDARDIZED},
 nearest AS (
     SELECT a.flow_id, b.flow_id AS neighbour_id FROM vectors a JOIN vectors b ON a.side = 'test' AND b.side = 'train'
     QUALIFY row_number() OVER (

@@ -73,8 +73,8 @@ def header_cells(lines: DataFrame) -> DataFrame:
     cell = F.posexplode(F.split("line_text", ",")).alias("position", "raw_name")
     headers = lines.where("line_no = 0").repartition("source_file").select("source_file", cell)
     is_repeat = F.row_number().over(Window.partitionBy("source_file", "raw_name").orderBy("position")) > 1
-    spelled = F.concat("raw_name", F.when(is_repeat, ".1").otherwise(""))
-    named = headers.withColumn("column_name", F.regexp_replace(labels.lower_ascii(labels.trimmed(spelled)), "[^a-z0-9]+", "_"))
+    spelled = labels.trimmed(F.concat("raw_name", F.when(is_repeat, ".1").otherwise("")))
+    named = headers.withColumn("column_name", F.regexp_replace(labels.lower_ascii(spelled), "[^a-z0-9]+", "_"))
     is_shadowed = F.row_number().over(Window.partitionBy("source_file", "column_name").orderBy("position")) > 1
     is_known = F.expr(f"column_name IN ({', '.join(map(text, CAPTURE_COLUMNS))})")
     return named.select(

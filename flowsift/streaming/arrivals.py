@@ -24,7 +24,8 @@ def raw_flow_schema() -> StructType:
 
 def live_flow_schema(features: Iterable[str]) -> StructType:
     values = ", ".join(f"{quoted(name)} double" for name in dict.fromkeys(features))
-    return StructType.fromDDL(f"flow_id bigint, ended_at timestamp, received_at timestamp, {values}, label_grouped string")
+    times = "ended_at timestamp, received_at timestamp"
+    return StructType.fromDDL(f"flow_id bigint, {times}, {values}, label_grouped string")
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ class Arrivals:
 
     def append_to(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append a stream to a Parquet table; the sink's own log makes that exactly-once."""
-        return self._start(name, rows.writeStream.format("parquet").option("path", _folder(self.workspace, name, "table")))
+        table = _folder(self.workspace, name, "table")
+        return self._start(name, rows.writeStream.format("parquet").option("path", table))
 
     def for_each_update(self, name: str, totals: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand the rows of an aggregate that a batch changed to ``store``, which must be idempotent."""

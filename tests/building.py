@@ -61,7 +61,8 @@ def learnable_flows(rows=1500, seed=0):
 
 
 def f1_score(actual, predicted, positive="ATTACK"):
-    return 2 * ((actual == positive) & (predicted == positive)).sum() / ((actual == positive).sum() + (predicted == positive).sum())
+    is_positive, is_flagged = actual == positive, predicted == positive
+    return 2 * (is_positive & is_flagged).sum() / (is_positive.sum() + is_flagged.sum())
 
 
 def split_on(feature_no, threshold, left, right, missing_left=False, gain=1.0):
@@ -89,8 +90,9 @@ def _node_rows(tree):
 
 # The detector splits twice on a along one path, never on unused, and has a tree that is one leaf.
 DETECTOR_FEATURES = ["a", "b", "unused", "c"]
+_SECOND_SPLIT_ON_A = split_on(0, 2.0, (-1.0, 25), (0.5, 5), missing_left=True)
 DETECTOR_TREES = [
-    split_on(0, 5.0, split_on(1, 1.0, (-2.0, 40), split_on(0, 2.0, (-1.0, 25), (0.5, 5), True), gain=3.0), (2.0, 30), gain=9.0),
+    split_on(0, 5.0, split_on(1, 1.0, (-2.0, 40), _SECOND_SPLIT_ON_A, gain=3.0), (2.0, 30), gain=9.0),
     split_on(3, 0.0, (-0.5, 10), split_on(1, 3.0, (0.25, 60), (1.0, 30), True), gain=2.0),
     (0.25, 100),
 ]

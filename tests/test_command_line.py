@@ -73,7 +73,8 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(workspace, captur
     stages = EndToEnd(workspace, None, None)
     summary = stages.summary().collect()
     test_rows = -(-clean_rows // 5)
-    assert [row[:5] for row in summary] == [(task, raw_rows, clean_rows, clean_rows - test_rows, test_rows) for task in ("binary", "multi")]
+    counts = raw_rows, clean_rows, clean_rows - test_rows, test_rows
+    assert [row[:5] for row in summary] == [("binary", *counts), ("multi", *counts)]
     assert all(row.f1 > 0.9 and row.features == ["flow_bytes_s", "idle_mean", "flow_duration"] for row in summary)
 
     assert run(workspace, "score-captures", folder) == 0

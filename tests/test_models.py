@@ -90,8 +90,9 @@ def test_logistic_regression_finds_the_minimizer_that_mllib_finds(flows, monkeyp
     fitted_on = Experiment.holdout(flows, task, FEATURES)
     (fold,) = fitted_on.folds
     scaler = Scaler.fit(fold.train, 4)
-    train, held_out = (scaler.transform(side).withColumn("features", array_to_vector("vector")) for side in (fold.train, fold.held_out))
-    estimator = LogisticRegression(labelCol="class_no", family=family, regParam=1 / fold.train_rows, standardization=False, tol=1e-10)
+    as_features = {"features": array_to_vector("vector"), "label": F.col("class_no")}
+    train, held_out = (scaler.transform(side).withColumns(as_features) for side in (fold.train, fold.held_out))
+    estimator = LogisticRegression(family=family, regParam=1 / fold.train_rows, standardization=False, tol=1e-10)
     expected = estimator.fit(train.coalesce(1)).transform(held_out).select("flow_id", vector_to_array("probability"))
     found = fit_and_predict(fitted_on, "logistic_regression").select("flow_id", "scores.probability")
     np.testing.assert_allclose(*([row[1] for row in sorted(side.collect())] for side in (found, expected)), atol=1e-3)
@@ -131,6 +132,7 @@ def test_both_ways_of_routing_reach_the_same_leaves(models):
 
 def test_shards_are_bounded_never_whole_and_count_every_flow_once(flows, monkeypatch):
     monkeypatch.setattr(shards, "SHARD_ROWS", 40)
+    monkeypatch.setattr(shards, "MANY_COPIES", 2)
     fitted_on = Experiment.holdout(flows, "multi", FEATURES)
     dealt = shards.Shards.deal(fitted_on, class_floor=10)
     blocks = [(np.frombuffer(row.class_nos, np.int32), np.frombuffer(row.shares)) for row in dealt.blocks.collect()]
@@ -157,7 +159,7 @@ def test_forest_leaves_count_all_training_flows_and_obey_the_limits(flows):
 def test_forest_importances_agree_with_an_mllib_forest(spark, tables):
     found = to_pandas(training.forest_importance(spark, tables)).set_index("feature")
     train = spark.read.parquet(f"{tables}/study_flows.parquet").where("side = 'train'")
-    vectors = train.select(array_to_vector(F.array(*found.index)).alias("features"), F.col("label_binary").alias("label"))
+    vectors = train.select(array_to_vector(F.array(*found.index)), "label_binary").toDF("features", "label")
     other = RandomForestClassifier(numTrees=20, maxDepth=14, seed=1).fit(vectors).featureImportances.toArray()
     assert found["importance"].sum() == pytest.approx(1) and list(found["place"]) == list(range(1, 71))
     assert found["importance"].rank().corr(pd.Series(other, found.index).rank()) >= 0.8
@@ -186,7 +188,8 @@ def test_boosted_leaves_are_newton_steps_over_all_training_flows(flows, monkeypa
 def test_candidates_fitted_together_equal_those_fitted_alone(flows):
     folded = Experiment.cross_validation(flows, "multi", FEATURES, 2)
     candidates = [{"n_estimators": 18}, {"n_estimators": 5, "max_depth": 2, "subsample": 0.7, "colsample_bytree": 0.5}]
-    together, (alone,) = boosting.fit_boosted_trees(folded, candidates), boosting.fit_boosted_trees(folded, candidates[1:])
+    together = boosting.fit_boosted_trees(folded, candidates)
+    (alone,) = boosting.fit_boosted_trees(folded, candidates[1:])
     assert [len(models[0].trees.roots) for models in together] == [18 * 3, 5 * 3]
     for found, expected in zip(together[1], alone, strict=True):
         np.testing.assert_array_equal(found.leaf_value, expected.leaf_value)

@@ -58,7 +58,8 @@ def test_the_approximate_search_reports_true_distances_and_finds_nearly_all(spar
     study = to_pandas(spark.read.parquet(f"{tables}/study_flows.parquet")).set_index("flow_id").sort_index()
     values, is_train = study[read_model_features(spark, tables)].astype(float), study["side"] == "train"
     scaled = (values - values[is_train].mean()) / values[is_train].std(ddof=0)
-    _, true_distances = brute_force(scaled[~is_train].to_numpy(), study.index[is_train].to_numpy(), scaled[is_train].to_numpy(), 5)
+    train, held_out = scaled[is_train], scaled[~is_train]
+    _, true_distances = brute_force(held_out.to_numpy(), train.index.to_numpy(), train.to_numpy(), 5)
 
     found = to_pandas(training.approx_nearest_flows(spark, tables)).sort_values(["flow_id", "place"])
     gaps = scaled.loc[found["flow_id"]].to_numpy() - scaled.loc[found["neighbour_flow_id"]].to_numpy()
@@ -80,7 +81,8 @@ def test_synthetic_flows_lie_between_near_minority_flows(lopsided):
 
     assert sorted(synthetic["synthetic_no"]) == list(range(1, 2910 - 90 + 1)) and set(synthetic["class_no"]) == {1}
     base, neighbour = (np.stack(minority[synthetic[end]]) for end in ("base_flow_id", "neighbour_flow_id"))
-    np.testing.assert_allclose(np.stack(synthetic["vector"]), base + synthetic[["blend"]].to_numpy() * (neighbour - base))
+    blended = base + synthetic[["blend"]].to_numpy() * (neighbour - base)
+    np.testing.assert_allclose(np.stack(synthetic["vector"]), blended)
     assert synthetic["blend"].between(0, 1, "left").all() and synthetic["blend"].mean() == pytest.approx(0.5, abs=0.03)
     assert set(synthetic["base_flow_id"]) == set(minority.index)
     for flow_id, drawn in synthetic.groupby("base_flow_id")["neighbour_flow_id"]:

@@ -60,6 +60,7 @@ SAMPLING = [
 ]
 
 TRAINING = [
+    (training.standardize_features, training_sql.STANDARDIZED_FEATURES),
     (training.knn_classify, training_sql.NEIGHBOUR_VOTES),
 ]
 
@@ -130,6 +131,7 @@ def awkward_tables(tmp_path_factory, small_tables):
 
 def awkward_flows():
     # The corrupt and misspelled labels are made up for the test.
+    unknown_labels = (None, None, "", " \t", "benign", "nan", "Bot\xa0", "x" * 9000)
     changes = [
         *[{}] * 12,
         {"flow_bytes_s": -0.0},
@@ -147,7 +149,7 @@ def awkward_flows():
         {"label": "DoS  GoldenEye\x0b", "active_min": 1},
         {"label": "Web Attack ï¿½� XSS", "active_min": 2},
         {"label": "Bot", "active_min": 2},
-        *[{"label": label, "syn_flag_count": 9} for label in (None, None, "", " \t", "benign", "nan", "Bot\xa0", "x" * 9000)],
+        *[{"label": label, "syn_flag_count": 9} for label in unknown_labels],
     ]
     plain = {**dict.fromkeys(CAPTURE_FEATURES, 0), "label": "BENIGN"}
     return [
@@ -187,8 +189,9 @@ def awkward_predictions():
     for task, model, actuals, probabilities in models:
         classes = ["BENIGN", "ATTACK"] if task == "binary" else ["BENIGN", "Bot", "DoS"]
         for flow_id in range(150):
-            scores = [{"class_name": name, "probability": rng.choice(probabilities)} for name in rng.permutation(classes)]
+            scores = [{"class_name": c, "probability": rng.choice(probabilities)} for c in rng.permutation(classes)]
             row = {"flow_id": flow_id, "task": task, "model": model, "fold": 1 + flow_id % (2 * len(actuals) - 1)}
             predicted = rng.choice(actuals if len(actuals) == 1 else classes)
-            rows.append({**row, "actual": rng.choice(actuals), "predicted": predicted, "scores": scores if flow_id else None})
+            row |= {"actual": rng.choice(actuals), "predicted": predicted, "scores": scores if flow_id else None}
+            rows.append(row)
     return rows

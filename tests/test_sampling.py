@@ -56,7 +56,8 @@ def test_quotas_round_half_to_even_and_keep_rare_classes_whole():
 
 
 def test_the_lottery_picks_what_a_full_sort_would(flows):
-    parts = {"BENIGN": [1, 12_345, 0], "DoS": [0, 2_500, 1], "Bot": [60, 5, 5], "Heartbleed": [1] * 3, "Infiltration": [0] * 3}
+    parts = {"BENIGN": [1, 12_345, 0], "DoS": [0, 2_500, 1], "Bot": [60, 5, 5]}
+    parts |= {"Heartbleed": [1, 1, 1], "Infiltration": [0, 0, 0]}
     rank = F.row_number().over(Window.partitionBy("label_grouped").orderBy(draw("test")))
     dealt = to_pandas(flows.withColumns({"part": Lottery(flows, "label_grouped", "test").part(parts), "rank": rank}))
     for name, rows in dealt.groupby("label_grouped"):

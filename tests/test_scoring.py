@@ -48,7 +48,8 @@ def test_contributions_equal_the_mean_over_all_feature_orders(spark, models):
         flow, feature = values[row.flow_id], DETECTOR_FEATURES.index(row.feature)
         before = [order[: order.index(feature)] for order in orders]
         expected = np.mean([worth(flow, (*known, feature)) - worth(flow, known) for known in before])
-        assert (row.contribution, row.base_value, row.margin) == pytest.approx((expected, worth(flow, ()), worth(flow, range(4))))
+        assert row.contribution == pytest.approx(expected)
+        assert (row.base_value, row.margin) == pytest.approx((worth(flow, ()), worth(flow, range(4))))
         assert row.feature != "unused" or row.contribution == 0
 
 
@@ -67,7 +68,8 @@ def test_an_even_chance_is_an_attack_and_ties_follow_the_bundle_order(spark, mod
     flows = flows_of(spark, [[3, 2, 0, 1], [9, 0, 0, 1], [0, 0, 0, 0]], label_grouped=["BENIGN", "Bot", None])
     even, sure, benign = sorted(explanation.triage(flows, models).collect())
     assert even[1:5] == ("ATTACK", 0.5, False, ["BENIGN", "Bot", "DoS"])
-    assert (sure.correct, sure.attack_types, sure.reasons) == (True, ["DoS", "Bot", "PortScan"], ["a", "b", "c", "unused"])
+    assert (sure.correct, sure.attack_types) == (True, ["DoS", "Bot", "PortScan"])
+    assert sure.reasons == ["a", "b", "c", "unused"]
     assert (benign.verdict, benign.correct, benign.attack_types) == ("BENIGN", None, [])
 
 

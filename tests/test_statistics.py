@@ -16,7 +16,8 @@ def rng():
 
 
 def test_running_totals_equal_a_plain_running_sum(spark, rng):
-    rows = pd.DataFrame({"group": rng.choice(3, 900, p=[0.9, 0.09, 0.01]), "x": rng.normal(size=900), "n": rng.integers(0, 9, 900)})
+    groups = rng.choice(3, 900, p=[0.9, 0.09, 0.01])
+    rows = pd.DataFrame({"group": groups, "x": rng.normal(size=900), "n": rng.integers(0, 9, 900)})
     ranged = ordering.into_even_ranges(frame(spark, **rows), "x")
     found = to_pandas(ordering.running_totals(ranged, ["group"], "x", ["n"], descending=True))
     found = found.sort_values("x", ascending=False)
@@ -34,8 +35,10 @@ def test_shuffled_positions_number_each_group_densely(spark):
 
 def test_medians_are_exact_for_crowded_tied_and_far_apart_values(spark, rng):
     n = 2000
-    columns = [1e6 + rng.random(n), -rng.integers(0, 3, n), np.resize([-1e30, 1e-30], n), rng.lognormal(0, 9, n), np.zeros(n)]
-    flows = study(spark, np.column_stack(columns), ["Bot", "DoS", "DoS", *rng.choice(["BENIGN", "DDoS", "PortScan"], n - 3)])
+    crowded, tied, far_apart = 1e6 + rng.random(n), -rng.integers(0, 3, n), np.resize([-1e30, 1e-30], n)
+    columns = [crowded, tied, far_apart, rng.lognormal(0, 9, n), np.zeros(n)]
+    families = ["Bot", "DoS", "DoS", *rng.choice(["BENIGN", "DDoS", "PortScan"], n - 3)]
+    flows = study(spark, np.column_stack(columns), families)
     features, table = [f"x{place}" for place in range(len(columns))], to_pandas(flows)
     classes = {"multi": table["label_grouped"], "binary": table["label_binary"].map({0: "BENIGN", 1: "ATTACK"})}
     expected = [
@@ -49,7 +52,8 @@ def test_medians_are_exact_for_crowded_tied_and_far_apart_values(spark, rng):
 
 def test_correlations_survive_shifting_scaling_and_constants(spark, rng):
     base = rng.normal(size=(30_000, 3)) @ rng.normal(size=(3, 3))
-    columns = {"far": base[:, 0] + 1e7, "tiny": base[:, 1] * 1e-20, "flat": np.full(len(base), 0.1), "huge": base[:, 2] * 1e25}
+    x, y, z = base.T
+    columns = {"far": x + 1e7, "tiny": y * 1e-20, "flat": np.full(len(base), 0.1), "huge": z * 1e25}
     matrix = correlation.correlations(frame(spark, **columns).repartitionByRange(2, "far"), list(columns))
     assert matrix["flat"].isna().all()
     np.testing.assert_allclose(matrix.drop(index="flat", columns="flat"), np.corrcoef(base.T), atol=1e-9)
@@ -57,15 +61,18 @@ def test_correlations_survive_shifting_scaling_and_constants(spark, rng):
 
 def test_a_dropped_feature_causes_no_further_drop(spark, rng):
     x, y = rng.normal(size=(2, 5000))
-    turned = {name: np.cos(angle) * x + np.sin(angle) * y for name, angle in {"a": 0, "b": 0.25, "c": 0.5, "d": 0.28}.items()}
+    angles = {"a": 0, "b": 0.25, "c": 0.5, "d": 0.28}
+    turned = {name: np.cos(angle) * x + np.sin(angle) * y for name, angle in angles.items()}
     flows = frame(spark, flat=np.ones(5000), **turned, flat_too=np.ones(5000))
-    assert [row[:2] for row in correlation.redundant_features(flows, flows.columns).collect()] == [("b", "a"), ("d", "a")]
+    dropped = correlation.redundant_features(flows, flows.columns)
+    assert [row[:2] for row in dropped.collect()] == [("b", "a"), ("d", "a")]
 
 
 def test_histograms_equal_numpy_and_include_empty_bins(spark, rng):
     values = np.column_stack([rng.lognormal(2, 3, 500) - 5, np.zeros(500)])
     labels = rng.integers(0, 2, 500)
-    found = to_pandas(distributions.class_histograms(study(spark, values, np.where(labels, "Bot", "BENIGN")), ["x0", "x1"]))
+    flows = study(spark, values, np.where(labels, "Bot", "BENIGN"))
+    found = to_pandas(distributions.class_histograms(flows, ["x0", "x1"]))
     assert len(found) == 2 * 2 * 59
     for (feature, label), bins in found.sort_values("bin_no").groupby(["feature", "label_binary"]):
         logs = np.log1p(np.maximum(values[:, int(feature[1])], 0))
@@ -77,7 +84,7 @@ def test_histograms_equal_numpy_and_include_empty_bins(spark, rng):
 def test_exploring_skips_constants_and_stores_its_reports(spark, workspace):
     ranking = preparation.explore(workspace, study(spark, *learnable_flows()))
     assert [(row.feature, row.in_histograms) for row in ranking.collect()] == [("x0", True), ("x1", True), ("x2", True)]
-    sizes = {"feature_target_correlation": 3, "class_shares": 5, "correlation_matrix": 9, "class_histograms": 3 * 2 * 59}
+    sizes = {"feature_target_correlation": 3, "class_shares": 5, "correlation_matrix": 9, "class_histograms": 6 * 59}
     assert {name: workspace.read_report(f"reports/{name}").count() for name in sizes} == sizes
 
 
@@ -105,7 +112,7 @@ def test_estimated_quantiles_are_real_values_of_nearly_the_right_rank(spark, rng
         assert row.n_values == 150_000 and abs(position - 1500 * row.percentile) <= 151
 
 
-def test_estimated_areas_are_close_however_scores_crowd(spark, rng):
+def test_estimated_areas_are_close_however_scores_crowd(spark, workspace, rng):
     n = 60_000
     common, rare = rng.random(n) < 0.4, rng.random(n) < 0.001
     detectors = {
@@ -120,8 +127,10 @@ def test_estimated_areas_are_close_however_scores_crowd(spark, rng):
         actual=np.where(np.concatenate([attack for attack, _ in detectors.values()]), "ATTACK", "BENIGN"),
         score=np.concatenate([score for _, score in detectors.values()]),
     )
-    log = rows.selectExpr("*", "'binary' AS task", "array(struct('ATTACK' AS class_name, score AS probability)) AS scores")
-    exact, estimated = (to_pandas(areas(log)).sort_values("model") for areas in (curves.class_areas, curves.approximate_areas))
+    scores = "array(struct('ATTACK' AS class_name, score AS probability)) AS scores"
+    log = workspace.write_table("log", rows).selectExpr("*", "'binary' AS task", scores)
+    exact = to_pandas(curves.class_areas(log)).sort_values("model")
+    estimated = to_pandas(curves.approximate_areas(log)).sort_values("model")
     columns = ["positives", "negatives", "roc_auc", "pr_auc"]
     np.testing.assert_allclose(estimated[columns], exact[columns], atol=0.001)
 

@@ -41,7 +41,8 @@ def arrivals(workspace, tmp_path):
 
 
 def deliver(arrivals, rows):
-    local_table(arrivals.workspace.spark, rows, arrivals.schema).coalesce(1).write.mode("append").parquet(arrivals.folder)
+    flows = local_table(arrivals.workspace.spark, rows, arrivals.schema)
+    flows.coalesce(1).write.mode("append").parquet(arrivals.folder)
 
 
 def run_stop_and_resume(arrivals, start, second_argument, deliveries=(EARLY, LATE)):
@@ -66,7 +67,8 @@ def test_streamed_alerts_equal_the_triaged_attacks(arrivals, models):
 def test_a_late_flow_corrects_its_utc_hour_in_any_time_zone(spark, arrivals, models):
     with configured(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"):
         run_stop_and_resume(arrivals, live.start_hourly_alerts, models)
-    hours = live.read_hourly_alerts(arrivals.workspace).selectExpr("unix_seconds(hour_start)", "attack_type", "n_alerts")
+    stored = live.read_hourly_alerts(arrivals.workspace)
+    hours = stored.selectExpr("unix_seconds(hour_start)", "attack_type", "n_alerts")
     assert tuples(hours) == [(at(1, 8).timestamp(), "DoS", 2), (at(20, 23).timestamp(), "DoS", 1)]
 
 

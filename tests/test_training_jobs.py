@@ -2,10 +2,12 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
 from flowsift.errors import MissingInputError
-from flowsift.models import learners
 from flowsift.models.experiment import Experiment
+from flowsift.models.learners import mllib_learner
 from flowsift.operators import selection as rankings
 from flowsift.plans import comparison, outputs, release, selection, tuning
 from flowsift.session import local_table
@@ -66,23 +68,28 @@ def test_the_comparison_ranks_all_six_models_on_the_same_flows(workspace, split)
 
 
 def test_cross_validation_predicts_every_training_flow_once_even_with_a_one_flow_family(workspace, split):
-    with_loner = split.selectExpr("* EXCEPT (label_grouped)", "if(flow_id = -93, 'Heartbleed', label_grouped) AS label_grouped")
+    with_loner = split.withColumn("label_grouped", F.expr("if(flow_id = -93, 'Heartbleed', label_grouped)"))
     results = to_pandas(comparison.cross_validate(workspace, with_loner, FEATURES))
     log = to_pandas(workspace.read_table(outputs.OUT_OF_FOLD_PREDICTIONS))
     assert set(log.groupby(["task", "model"])["flow_id"].nunique()) == {TRAIN_ROWS} and len(log) == 6 * TRAIN_ROWS
     assert set(log.groupby(["task", "flow_id"])["fold"].nunique()) == {1}
     per_fold = np.stack(results["f1_folds"])
-    np.testing.assert_allclose(results[["f1_mean", "f1_std"]].T, [per_fold.mean(axis=1), per_fold.std(axis=1)], atol=1e-5)
+    np.testing.assert_allclose(results["f1_mean"], per_fold.mean(axis=1), atol=1e-5)
+    np.testing.assert_allclose(results["f1_std"], per_fold.std(axis=1), atol=1e-5)
     assert per_fold.shape == (6, 5) and results["lead_is_real"].notna().equals(results["place"] == 1)
 
 
-def test_a_failed_fold_fails_the_job(workspace, split, monkeypatch):
+def test_any_mllib_classifier_can_join_a_comparison(workspace, split):
+    results = comparison.compare_models(workspace, split, FEATURES, {"other": mllib_learner(RandomForestClassifier)})
+    assert [(row.model, row.f1 > 0.9) for row in results.collect()] == [("other", True)] * 2
+
+
+def test_a_failed_fold_fails_the_job(workspace, split):
     def broken_learner(experiment, candidates):
         raise ArithmeticError("made-up failure")
 
-    monkeypatch.setitem(learners.LEARNERS, "broken", broken_learner)
     with pytest.raises(ArithmeticError):
-        comparison.cross_validate(workspace, split, FEATURES, models=["broken"])
+        comparison.cross_validate(workspace, split, FEATURES, {"broken": broken_learner})
     assert not workspace.has("reports/cross_validation_binary")
 
 
@@ -140,7 +147,8 @@ def test_tuned_settings_reach_the_evaluation_and_its_scores_reach_the_bundles(sp
     scores = {(row.task, row.settings): row for row in release.evaluate(workspace, split, finalists).collect()}
     assert set(scores) == {("binary", "default"), ("binary", "tuned"), ("multi", "default")}
     assert scores["binary", "tuned"].n_estimators == tuned["binary"]["boosted_trees"]["n_estimators"]
-    for name in ("confusion_matrix_binary", "confusion_matrix_multi", "roc_curve", "precision_recall_curve", "per_class_report"):
+    by_class = ("confusion_matrix_binary", "confusion_matrix_multi", "per_class_report")
+    for name in (*by_class, "roc_curve", "precision_recall_curve"):
         assert not workspace.read_report(f"reports/{name}").isEmpty()
 
     for row in release.publish(workspace, split, defaults).collect():
