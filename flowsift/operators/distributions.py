@@ -97,8 +97,11 @@ def medians(
         .withColumn("before", F.min("before").over(everything))
         .drop("count", "through")
     )
-    candidates = values.join(F.broadcast(snapshot(middle_bands, "median bands")), [*by, "feature_no", "band"])
-    counts = candidates.groupBy(*group, "n_flows", "before", "value").count()
+    wanted, band_key = snapshot(middle_bands, "median bands"), [*by, "feature_no", "band"]
+    # One number is much cheaper to look up than three columns. The exact join follows on the counts.
+    digest = F.xxhash64(*band_key).alias("digest")
+    candidates = values.select("*", digest).join(F.broadcast(wanted.select(digest)), "digest", "left_semi")
+    counts = candidates.groupBy(*band_key, "value").count().join(F.broadcast(wanted), band_key)
     return (
         ordering.running_totals(ordering.into_even_ranges(counts, "value"), group, "value", ["count"])
         .where(reaches_middle("before + count_running - count", "before + count_running"))

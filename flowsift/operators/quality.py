@@ -13,7 +13,7 @@ from flowsift.functions import cells, labels
 from flowsift.functions.cells import quoted
 from flowsift.operators import cleaning
 from flowsift.schema import BENIGN, feature_columns, feature_types
-from flowsift.session import collect_small, local_table
+from flowsift.session import collect_small, local_table, materialize
 
 
 class ValueRange(NamedTuple):
@@ -70,6 +70,7 @@ class Inspection:
     infinite_cells: int
     families: int
     clean_ranges: dict[str, ValueRange]
+    losses_by_label: DataFrame
 
     @property
     def constant_features(self) -> list[str]:
@@ -79,30 +80,39 @@ class Inspection:
 def inspect(flows: DataFrame, label_groups: DataFrame) -> Inspection:
     """Count defects and find the clean flows' ranges, which removing copies cannot change."""
     unique = cleaning.drop_repeated_columns(flows)
-    features = feature_columns(unique)
     normalized = cleaning.normalize(unique.withColumn("corrupt", labels.is_corrupt("label")))
-    labelled = cleaning.with_family(normalized, label_groups, "left")
-    summary = (
-        _exact_cells(labelled, cleaning.is_complete(normalized).alias("complete"), "label_grouped", "corrupt")
-        .groupBy("complete", "label_grouped", "feature_no")
+    # A flow is counted with its first cell.
+    per_label = materialize(
+        _exact_cells(normalized, cleaning.is_complete(normalized).alias("complete"), "label", "corrupt")
+        .groupBy("complete", "label", "feature_no")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if("corrupt").alias("corrupt"),
+            F.expr("count_if(feature_no = 0) AS n_rows"),
+            F.expr("count_if(feature_no = 0 AND corrupt) AS corrupt"),
             F.expr(f"count_if({cells.is_infinite('value', 'double')}) AS infinite"),
+            F.expr(f"count_if({cells.is_missing('value', 'double')}) AS missing"),
             *_extremes(),
         )
     )
-    groups = collect_small(summary, "family summaries")
+    per_family = (
+        cleaning.with_family(per_label, label_groups, "left")
+        .groupBy("complete", "label_grouped", "feature_no")
+        .agg(
+            *(F.sum(count).alias(count) for count in ("n_rows", "corrupt", "infinite")),
+            *(F.min(end).alias(end) for end in ("lowest", "lowest_whole")),
+            *(F.max(end).alias(end) for end in ("highest", "highest_whole")),
+        )
+    )
+    groups = collect_small(per_family, "family summaries")
     clean = [group for group in groups if group.complete and group.label_grouped is not None]
-    per_flow = [group for group in groups if group.feature_no == 0]
     return Inspection(
-        rows=sum(group.n_rows for group in per_flow),
-        complete_rows=sum(group.n_rows for group in per_flow if group.complete),
-        corrupt_labels=sum(group.corrupt for group in per_flow),
+        rows=sum(group.n_rows for group in groups),
+        complete_rows=sum(group.n_rows for group in groups if group.complete),
+        corrupt_labels=sum(group.corrupt for group in groups),
         repeated_columns=len(flows.columns) - len(unique.columns),
         infinite_cells=sum(group.infinite for group in groups),
         families=len({group.label_grouped for group in clean}),
-        clean_ranges=_ranges(clean, features),
+        clean_ranges=_ranges(clean, feature_columns(unique)),
+        losses_by_label=_losses(per_label),
     )
 
 
@@ -136,16 +146,16 @@ def cleaning_log(spark: SparkSession, found: Inspection, clean_rows: int, quaran
 def nonfinite_by_label(flows: DataFrame) -> DataFrame:
     """The labels that lose flows to missing or infinite values, and how badly. Null reads as empty."""
     normalized = cleaning.normalize(flows)
-    defects = normalized.select(
-        F.coalesce("label", F.lit("")).alias("label"),
-        cleaning.infinite_cells(normalized).alias("infinite"),
-        cleaning.missing_cells(normalized).alias("missing"),
-    )
+    defects = {"infinite": cleaning.infinite_cells(normalized), "missing": cleaning.missing_cells(normalized)}
+    return _losses(normalized.withColumns(defects).selectExpr("*", "1 AS n_rows", "infinite + missing = 0 AS complete"))
+
+
+def _losses(counts: DataFrame) -> DataFrame:
     return (
-        defects.groupBy("label")
+        counts.groupBy(F.coalesce("label", F.lit("")).alias("label"))
         .agg(
-            F.count("*").alias("n_rows"),
-            F.expr("count_if(infinite + missing > 0) AS lost_rows"),
+            F.sum("n_rows").alias("n_rows"),
+            F.expr("sum(if(complete, 0, n_rows)) AS lost_rows"),
             F.sum("infinite").alias("infinite_cells"),
             F.sum("missing").alias("missing_cells"),
         )

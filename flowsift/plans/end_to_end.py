@@ -28,8 +28,9 @@ Facts = dict[str, Any]
 class EndToEnd:
     """Each stage reads only what earlier stages stored, and records its completion last.
 
-    The record names the version of the previous stage's record. So running an early stage again,
-    for new captures say, makes all later stages due again.
+    The record names what the stage was run on: the capture folder, or the version of the previous
+    stage's record. So naming another folder, or running an early stage again, makes all later
+    stages due again.
     """
 
     workspace: Workspace
@@ -57,12 +58,12 @@ class EndToEnd:
             self._evaluate,
             self._publish,
         )
-        record = {"after": self._previous_version(stage), "facts": steps[STAGES.index(stage)]()}
+        record = {"source": self._source(stage), "facts": steps[STAGES.index(stage)]()}
         self.workspace.write_document(f"progress/{stage}", record)
 
     def is_finished(self, stage: str) -> bool:
-        name = f"progress/{stage}"
-        return self.workspace.has(name) and self.workspace.read_document(name)["after"] == self._previous_version(stage)
+        name, source = f"progress/{stage}", self._source(stage)
+        return self.workspace.has(name) and source in (None, self.workspace.read_document(name)["source"])
 
     def summary(self) -> DataFrame:
         sides = self._facts("split")
@@ -76,9 +77,9 @@ class EndToEnd:
             "features array<string>, accuracy double, f1 double",
         )
 
-    def _previous_version(self, stage: str) -> str | None:
+    def _source(self, stage: str) -> str | None:
         place = STAGES.index(stage)
-        return self.workspace.version(f"progress/{STAGES[place - 1]}") if place else None
+        return self.workspace.version(f"progress/{STAGES[place - 1]}") if place else self.capture_folder
 
     def _facts(self, stage: str) -> Facts:
         return self.workspace.read_document(f"progress/{stage}")["facts"]

@@ -11,6 +11,7 @@ UNKNOWN_LABELS = "quarantine/unknown_labels"
 
 SAMPLE = "sample"
 SPLIT = "split"
+SHARED_VECTORS = "shared_vectors"
 SPLIT_BALANCE = "reports/split_balance"
 SELECTED_FEATURES = "selected_features"
 

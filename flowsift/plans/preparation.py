@@ -97,14 +97,11 @@ def clean(
         unknown = cleaning.with_unknown_label(cleaning.usable_flows(flows), label_groups)
         return workspace.write_table(outputs.UNKNOWN_LABELS, cleaning.collapse_copies(unknown)).count()
 
-    def report_losses() -> None:
-        losses = quality.nonfinite_by_label(flows).orderBy(F.desc("lost_rows"), "label")
-        workspace.write_report("reports/nonfinite_by_label", losses, single_file=False)
-
-    (found, cleaned), quarantined, _ = run_concurrently(spark, store_cleaned, store_quarantined, report_losses)
+    (found, cleaned), quarantined = run_concurrently(spark, store_cleaned, store_quarantined)
     families = snapshot(quality.family_distribution(cleaned), "families")
     log = quality.cleaning_log(spark, found, sum(row.n_flows for row in families.collect()), quarantined)
-    workspace.write_reports({"cleaning_log": log, "clean_class_distribution": families})
+    losses = {"nonfinite_by_label": found.losses_by_label.orderBy(F.desc("lost_rows"), "label")}
+    workspace.write_reports({"cleaning_log": log, "clean_class_distribution": families, **losses}, unbounded=losses)
     return cleaned
 
 
@@ -162,16 +159,22 @@ def split(workspace: Workspace, flows: DataFrame) -> DataFrame:
     return workspace.write_table(outputs.SPLIT, sampling.stratified_split(flows), partition_by=["side"])
 
 
-def audit_split(workspace: Workspace, stored_split: DataFrame) -> None:
-    """Report a split's class balance and its leakage. Leakage is logged, but is no reason to fail."""
+def audit_leakage(workspace: Workspace, stored_split: DataFrame) -> DataFrame:
+    """Store the feature vectors that are on both sides, and report how many leak. That is no reason to fail."""
+    shared = workspace.write_table(outputs.SHARED_VECTORS, sampling.shared_vectors(stored_split))
+    counts = snapshot(sampling.leakage_summary(shared), "summaries")
+    logger.info("Feature vectors on both sides of the split: %s", counts.first().asDict())
+    workspace.write_report("reports/leakage", counts)
+    return shared
 
-    def report_leakage() -> None:
-        leakage = snapshot(sampling.leakage_summary(sampling.shared_vectors(stored_split)), "summaries")
-        logger.info("Feature vectors on both sides of the split: %s", leakage.first().asDict())
-        workspace.write_report("reports/leakage", leakage)
 
-    balance = sampling.split_balance(stored_split)
-    run_concurrently(workspace.spark, report_leakage, lambda: workspace.write_report(outputs.SPLIT_BALANCE, balance))
+def audit_split(workspace: Workspace, stored_split: DataFrame) -> None:
+    """Report a split's leakage and its class balance."""
+    run_concurrently(
+        workspace.spark,
+        partial(audit_leakage, workspace, stored_split),
+        partial(workspace.write_report, outputs.SPLIT_BALANCE, sampling.split_balance(stored_split)),
+    )
 
 
 def sample_and_split(

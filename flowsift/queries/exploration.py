@@ -43,12 +43,12 @@ def redundant_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Feature vectors on both sides of the split, telling leakage from conflicting labels."""
-    return sampling.shared_vectors(read_table(spark, folder, "study_flows"))
+    return preparation.audit_leakage(Workspace.scratch(spark), read_table(spark, folder, "study_flows"))
 
 
 def leakage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many vectors leak across the split and how many only conflict; neither is an error."""
-    return sampling.leakage_summary(leakage_audit(spark, folder))
+    return sampling.leakage_summary(sampling.shared_vectors(read_table(spark, folder, "study_flows")))
 
 
 def split_balance(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,3 +82,4 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(workspace, captur
 
     assert run(workspace, "run", "--stage", "split") == 0
     assert stages.is_finished("split") and not stages.is_finished("select")
+    assert stages.is_finished("ingest") and not EndToEnd(workspace, "other captures", None).is_finished("ingest")

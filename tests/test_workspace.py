@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowsift import session
 from flowsift.errors import MissingInputError, TooLargeError
+from flowsift.functions import cells
 from flowsift.session import local_table
 from tests.building import INF, tuples
 
@@ -47,6 +48,11 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, workspace):
     assert workspace.read_table("split").dtypes == empty.dtypes
 
 
+def test_text_from_the_data_is_safe_inside_sql(spark):
+    awkward = "it's \\' ${spark.app.name} é"
+    assert spark.range(1).selectExpr(cells.text(awkward)).first()[0] == awkward
+
+
 def test_documents_round_trip(workspace):
     workspace.write_document("settings", {"depth": None, "names": ["é"]})
     assert workspace.read_document("settings") == {"depth": None, "names": ["é"]}
