@@ -74,3 +74,21 @@ def map_vectors(vectors: Column | str, width: int, function: Callable[[np.ndarra
 
     # Without the mark, the optimizer would copy the call into every filter on its result.
     return F.arrow_udf(apply, "array<double>").asNondeterministic()(vectors)
+
+
+def largest_outputs(
+    vectors: Column, width: int, function: Callable[[np.ndarray], np.ndarray], n: int, decimals: int | None = None
+) -> Column:
+    """As ``map_vectors``, but only the ``places`` and ``values`` of each row's ``n`` largest magnitudes.
+
+    Magnitudes are compared after rounding to ``decimals``, if given; ties go to the earlier place.
+    """
+
+    def apply(batch: pa.Array) -> pa.Array:
+        outputs = function(to_matrix(batch, width))
+        sizes = np.abs(outputs) if decimals is None else np.abs(outputs).round(decimals)
+        places = np.argsort(-sizes, kind="stable")[:, :n].astype(np.int32)
+        fields = [to_vectors(places), to_vectors(np.take_along_axis(outputs, places, axis=1))]
+        return pa.StructArray.from_arrays(fields, ["places", "values"])
+
+    return F.arrow_udf(apply, "places array<int>, values array<double>").asNondeterministic()(vectors)

@@ -6,7 +6,7 @@ the JVM per table instead of several per column.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +91,11 @@ def name_at(names: Iterable[str], position: str) -> str:
     return f"{array(map(text, names))}[{position}]"
 
 
+def names_at(names: Sequence[str], positions: str, n: int) -> Column:
+    """The names at the first ``n`` of an array of distinct positions."""
+    return F.expr(array(name_at(names, f"{positions}[{place}]") for place in range(min(n, len(names)))))
+
+
 def percent(part: Column | str, whole: Column | int, decimals: int = 4) -> Column:
     """A percentage rounded half to even; 0 of nothing is 0."""
     part = F.col(part) if isinstance(part, str) else part

@@ -5,7 +5,7 @@ round's trees from the current gradients (stochastic boosting; Friedman, 2002).
 every shard steps through the block's rounds in order and reports gradient and curvature per
 leaf; their sums over all flows give the leaf values. With ``rounds_per_block=1`` these are
 exact Newton steps. With more, a shard's gradients within a block follow its own provisional
-steps, which measurably costs no accuracy and divides the number of passes.
+steps, which divides the number of passes at next to no cost in accuracy.
 
 All folds and all candidate settings of an experiment share the same passes.
 """

@@ -7,76 +7,81 @@ shares and o be 1 if the flow follows all of that feature's splits. The leaf the
     value * (o_i - z_i) * integral over t in [0, 1] of prod over j != i of (z_j + t * (o_j - z_j))
 
 (Owen, 1972). The integrand is a polynomial of lower degree than the tree is deep, so a few
-Gauss-Legendre points integrate it exactly, and one walk over the tree serves all leaves.
+Gauss-Legendre points integrate it exactly. A flow enters only through its pattern of o, so each
+leaf's payoffs are worked out once per pattern and then looked up (Yang, 2021).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from flowsift.models.bundle import Bundle
-from flowsift.models.trees import Trees, gather
+from flowsift.models.trees import gather
+
+CACHED_PAYOFFS = 8_000_000
 
 
 def base_values(model: Bundle) -> np.ndarray:
     """Each margin class's output when no feature is known."""
     tree = model.trees.tree_of_node()
     chance = np.where(model.trees.feature < 0, model.cover / model.cover[model.trees.roots][tree], 0.0)
-    expected = chance * model.leaf_value
-    return model.base_margin + np.bincount(model.tree_class[tree], expected, len(model.margin_classes))
-
-
-def contributions(model: Bundle, values: np.ndarray) -> np.ndarray:
-    """Flows x margin classes x features. With the base values they add up to the margins."""
-    trees, columns = model.trees, np.ascontiguousarray(values.T)
-    points, weights = np.polynomial.legendre.leggauss(max(1, (len(trees.split_levels()) + 1) // 2))
-    quadrature = (points[:, None] + 1) / 2, weights[:, None] / 2
-    result = np.zeros((len(model.margin_classes), *columns.shape))
-    for root, end, class_no in zip(trees.roots, [*trees.roots[1:], trees.size], model.tree_class):
-        splits = root + np.flatnonzero(trees.feature[root:end] >= 0)
-        if len(splits):
-            goes_left, pattern = _distinct_outcomes(trees, splits, columns)
-            for feature, shares in _tree_contributions(model, root, dict(zip(splits, goes_left)), quadrature).items():
-                result[class_no, feature] += gather(shares, pattern)
-    return result.transpose(2, 0, 1)
-
-
-def _distinct_outcomes(trees: Trees, splits: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ways in which flows answer a tree's splits (splits x ways), and each flow's way."""
-    tested = columns[trees.feature[splits]]
-    goes_left = (tested < trees.threshold[splits, None]) | (np.isnan(tested) & trees.missing_left[splits, None])
-    pattern = np.zeros(columns.shape[1], np.int64)
-    for start in range(0, len(splits), 32):
-        for answers in goes_left[start : start + 32]:
-            pattern = 2 * pattern + answers
-        distinct, pattern = np.unique(pattern, return_inverse=True)
-    example = np.empty(len(distinct), np.intp)
-    example[pattern] = np.arange(len(pattern))
-    return goes_left.take(example, axis=1), pattern
-
-
-def _tree_contributions(
-    model: Bundle, root: int, goes_left: dict[int, np.ndarray], quadrature: tuple[np.ndarray, np.ndarray]
-) -> dict[int, np.ndarray]:
-    t, weights = quadrature
-    integrands: dict[int, np.ndarray] = {}
-
-    def visit(node: int, product: np.ndarray | float, path: dict[int, tuple]) -> np.ndarray:
-        """The sum, over the leaves below ``node``, of their value times their path's product."""
-        feature = model.trees.feature[node]
+    return model.base_margin + np.bincount(model.tree_class[tree], chance * model.leaf_value, len(model.margin_classes))
+
+
+class Explainer:
+    """Explains batch after batch, keeping as many leaves' payoffs as its budget allows."""
+
+    def __init__(self, model: Bundle):
+        self._model = model
+        points, weights = np.polynomial.legendre.leggauss(max(1, (len(model.trees.split_levels()) + 1) // 2))
+        self._points, self._weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
+        self._cache: dict[int, np.ndarray] = {}
+        self._room = CACHED_PAYOFFS
+
+    def contributions(self, values: np.ndarray) -> np.ndarray:
+        """Flows x (margin classes * features). With its base value, a class's add up to its margin."""
+        model, columns = self._model, np.ascontiguousarray(values.T)
+        result = np.zeros((len(model.margin_classes), *columns.shape))
+        for root, class_no in zip(model.trees.roots, model.tree_class, strict=True):
+            totals = list(result[class_no])
+            for leaf, shares, patterns in self._paths(columns, root, {}, np.zeros(len(values), np.intp)):
+                payoffs, places = self._payoffs_for(leaf, shares, patterns)
+                for feature, payoff in zip(shares, payoffs, strict=True):
+                    totals[feature] += gather(payoff, places)
+        return result.reshape(len(result) * len(columns), len(values)).T
+
+    def _paths(
+        self, columns: np.ndarray, node: int, shares: dict[int, float], patterns: np.ndarray
+    ) -> Iterator[tuple[int, dict[int, float], np.ndarray]]:
+        """Each leaf below ``node``, z per feature of its path, and per flow a bit for each o that is 0."""
+        trees, cover = self._model.trees, self._model.cover
+        feature = trees.feature[node]
         if feature < 0:
-            return model.leaf_value[node] * product
-        # A feature met again replaces its earlier factor and takes back the credit given there.
-        share, followed, old_factor, old_credit = path.get(feature, (1.0, True, 1.0, 0.0))
-        others, total = product / old_factor, 0.0
-        for child, follows in zip(model.trees.children[node], (goes_left[node], ~goes_left[node])):
-            z, o = share * model.cover[child] / model.cover[node], followed & follows
-            factor = z + t * (o - z)
-            credit = (o - z) / factor
-            below = visit(child, others * factor, {**path, feature: (z, o, factor, credit)})
-            integrands[feature] = integrands.get(feature, 0.0) + below * (credit - old_credit)
-            total = total + below
-        return total
-
-    visit(root, 1.0, {})
-    return {feature: sum(weights * integrand) for feature, integrand in integrands.items()}
+            yield node, shares, patterns
+            return
+        column, threshold = columns[feature], trees.threshold[node]
+        goes_right = column >= threshold if trees.missing_left[node] else ~(column < threshold)
+        for child, strays in zip(trees.children[node], (goes_right, ~goes_right), strict=True):
+            below = {**shares, feature: shares.get(feature, 1.0) * cover[child] / cover[node]}
+            yield from self._paths(columns, child, below, patterns | strays * (1 << list(below).index(feature)))
+
+    def _payoffs_for(self, leaf: int, shares: dict[int, float], patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A leaf's payoffs (path features x patterns), and each flow's column in them."""
+        if leaf in self._cache:
+            return self._cache[leaf], patterns
+        if 2 ** len(shares) > len(patterns):
+            occurring, places = np.unique(patterns, return_inverse=True)
+            return self._payoffs(leaf, shares, occurring), places
+        payoffs = self._payoffs(leaf, shares, np.arange(2 ** len(shares)))
+        if payoffs.size <= self._room:
+            self._cache[leaf], self._room = payoffs, self._room - payoffs.size
+        return payoffs, patterns
+
+    def _payoffs(self, leaf: int, shares: dict[int, float], patterns: np.ndarray) -> np.ndarray:
+        z = np.fromiter(shares.values(), float)[:, None]
+        o = 1 - (patterns >> np.arange(len(z))[:, None] & 1)
+        factors = z + self._points * (o - z)
+        integrals = sum(self._weights * factors.prod(axis=1, keepdims=True) / factors)
+        return self._model.leaf_value[leaf] * (o - z) * integrals

@@ -16,7 +16,6 @@ from flowsift.functions import cells, labels
 from flowsift.functions.cells import quoted
 from flowsift.schema import BENIGN, CAPTURE_FEATURES, feature_columns, feature_types
 
-INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 LABELS_NAMED_IN_ERRORS = 50
 
 
@@ -151,11 +150,3 @@ def require_known_labels(flows: DataFrame, label_groups: DataFrame) -> None:
     if found := [row.label for row in unknown.take(LABELS_NAMED_IN_ERRORS + 1)]:
         more = " and more" if len(found) > LABELS_NAMED_IN_ERRORS else ""
         raise LabelError(f"Unexpected labels: {found[:LABELS_NAMED_IN_ERRORS]}{more}")
-
-
-def narrowest_type(name: str, kind: str, lowest: float | None, highest: float | None) -> str:
-    """Single precision for a measurement; for an integer, the smallest signed type that holds its range."""
-    if kind not in INTEGER_BITS:
-        return "float" if is_measurement(name, kind) else kind
-    size = max(-(lowest or 0), (highest or 0) + 1)
-    return next((narrow for narrow, bits in INTEGER_BITS.items() if size <= 2 ** (bits - 1)), kind)

@@ -1,4 +1,4 @@
-"""How features are distributed within classes: histograms and exact medians."""
+"""How flows are distributed over classes, and features within classes."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowsift.functions import cells, labels
 from flowsift.functions.cells import quoted
 from flowsift.operators import ordering
-from flowsift.schema import TASKS
+from flowsift.schema import BENIGN, TASKS
 from flowsift.session import snapshot
 
 HISTOGRAM_BINS = 59
@@ -23,11 +23,34 @@ def in_both_tasks(flows: DataFrame) -> DataFrame:
     return flows.select("*", F.inline(F.array(*views)))
 
 
+def family_distribution(clean_flows: DataFrame) -> DataFrame:
+    """Flows, distinct labels and share per family, largest first."""
+    per_label = clean_flows.groupBy("label_grouped", "label").agg(F.count("*").alias("n"))
+    families = per_label.groupBy("label_grouped").agg(F.sum("n").alias("n_flows"), F.count("*").alias("n_labels"))
+    total = F.sum("n_flows").over(Window.partitionBy())
+    return families.withColumn("percent", cells.percent("n_flows", total)).orderBy(F.desc("n_flows"), "label_grouped")
+
+
+def class_balance(clean_flows: DataFrame) -> DataFrame:
+    """One row on how lopsided the classes are; benign_share is what always answering benign scores."""
+    size, family = F.col("n_flows"), F.col("label_grouped")
+    benign = F.coalesce(F.sum(F.when(family == BENIGN, size)), F.lit(0))
+    families = clean_flows.groupBy(family).agg(F.count("*").alias("n_flows"))
+    return families.agg(
+        benign.alias("benign_flows"),
+        (F.coalesce(F.sum(size), F.lit(0)) - benign).alias("attack_flows"),
+        (benign / F.sum(size)).alias("benign_share"),
+        F.min_by(family, F.struct(-size, family)).alias("largest_family"),
+        F.min_by(family, F.struct(size, family)).alias("smallest_family"),
+        (F.max(size) / F.min(size)).alias("imbalance_ratio"),
+    )
+
+
 def class_shares(flows: DataFrame) -> DataFrame:
     """Flows and percentage per class of both tasks, largest first."""
     counts = in_both_tasks(flows).groupBy("task", "class_name").agg(F.count("*").alias("n_flows"))
     share = cells.percent("n_flows", F.sum("n_flows").over(Window.partitionBy("task")))
-    return counts.repartition(1).withColumn("percent", share).orderBy("task", F.desc("n_flows"), "class_name")
+    return counts.withColumn("percent", share).orderBy("task", F.desc("n_flows"), "class_name")
 
 
 def class_histograms(flows: DataFrame, features: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions import cells, labels
-from flowsift.functions.batches import map_vectors
+from flowsift.functions.batches import largest_outputs, map_vectors
 from flowsift.models.bundle import Bundle
 from flowsift.models.experiment import with_likeliest
-from flowsift.models.shapley import base_values, contributions
+from flowsift.models.shapley import Explainer, base_values
 from flowsift.operators import ordering, scoring
 from flowsift.schema import ATTACK, BENIGN, BINARY, MULTI
 
@@ -24,9 +24,7 @@ TIE_DECIMALS = 12
 
 def shapley_values(flows: DataFrame, model: Bundle) -> Column:
     """An array with a contribution per model feature; for the multi task, class after class."""
-    width, outputs = len(model.features), len(model.margin_classes)
-    vectors = scoring.model_input(flows, model)
-    return map_vectors(vectors, width, lambda values: contributions(model, values).reshape(-1, outputs * width))
+    return map_vectors(scoring.model_input(flows, model), len(model.features), Explainer(model).contributions)
 
 
 def _with_contributions(flows: DataFrame, detector: Bundle) -> DataFrame:
@@ -48,8 +46,10 @@ def _feature(model: Bundle) -> Column:
     return F.expr(cells.name_at(model.features, "feature_no")).alias("feature")
 
 
-def _largest(n: int) -> Column:
-    return scoring.strongest(f"transform(contributions, share -> rint(abs(share) * 1e{TIE_DECIMALS}))", n)
+def _with_largest(flows: DataFrame, detector: Bundle, n: int) -> DataFrame:
+    """Add ``largest``: the places and values of the ``n`` contributions of largest magnitude."""
+    vectors, explain = scoring.model_input(flows, detector), Explainer(detector).contributions
+    return flows.withColumn("largest", largest_outputs(vectors, len(detector.features), explain, n, TIE_DECIMALS))
 
 
 def feature_contributions(flows: DataFrame, detector: Bundle) -> DataFrame:
@@ -62,27 +62,22 @@ def feature_contributions(flows: DataFrame, detector: Bundle) -> DataFrame:
 
 def with_reasons(flows: DataFrame, detector: Bundle, n: int = REASONS) -> DataFrame:
     """Add ``reasons``, the features that moved the verdict most, and the first one's top_contribution."""
-    ranked = flows.withColumn("contributions", shapley_values(flows, detector)).withColumn("largest", _largest(n))
-    return ranked.withColumns(
-        {
-            "reasons": F.expr(f"transform(largest, place -> {cells.name_at(detector.features, 'place')})"),
-            "top_contribution": F.expr("contributions[largest[0]]"),
-        }
-    ).drop("contributions", "largest")
+    named = {
+        "reasons": cells.names_at(detector.features, "largest.places", n),
+        "top_contribution": F.col("largest.values")[0],
+    }
+    return _with_largest(flows, detector, n).withColumns(named).drop("largest")
 
 
 def reason_codes(flows: DataFrame, detector: Bundle, n: int = REASONS, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per flow and reason, with its value, its sign and its size relative to the strongest."""
-    reasons = _with_contributions(flows, detector).select(
-        "flow_id",
-        *carried,
-        "feature_values",
-        "contributions",
-        F.expr("greatest(array_max(contributions), -array_min(contributions)) AS top_size"),
-        _largest(n).alias("largest"),
+    rows = (
+        _with_largest(flows, detector, n)
+        .withColumn("feature_values", scoring.model_input(flows, detector))
+        .select("*", F.posexplode("largest.places").alias("position", "feature_no"))
+        .selectExpr("*", "largest.values[position] AS contribution", "abs(largest.values[0]) AS top_size")
     )
-    rows = reasons.select("*", F.posexplode("largest").alias("position", "feature_no"))
-    return rows.withColumn("contribution", F.expr("contributions[feature_no]")).select(
+    return rows.select(
         "flow_id",
         *carried,
         F.expr("position + 1 AS place"),

@@ -1,64 +1,19 @@
-"""What cleaning removes and why: by step, by label, by file and by column."""
+"""What cleaning removes and why: by step, by label and by file."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions import cells, labels
 from flowsift.functions.cells import quoted
-from flowsift.operators import cleaning
-from flowsift.schema import BENIGN, feature_columns, feature_types
+from flowsift.operators import cleaning, ranges
+from flowsift.schema import BENIGN, feature_columns
 from flowsift.session import collect_small, local_table, materialize
 
 
-class ValueRange(NamedTuple):
-    """The smallest and largest value of a feature; both None when it has no values."""
-
-    lowest: float | None = None
-    highest: float | None = None
-
-    @property
-    def is_constant(self) -> bool:
-        return self.lowest == self.highest
-
-
-def _exact_cells(flows: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row per cell. Integers also come as ``whole``, because a double cannot tell huge ones apart."""
-    types = feature_types(flows)
-    wholes = cells.array(f"bigint({quoted(c) if types[c] in cleaning.INTEGER_BITS else 'NULL'})" for c in types)
-    rows = cells.one_row_per_cell(flows, types, *carried, F.expr(wholes).alias("wholes"))
-    return rows.withColumn("whole", F.expr("wholes[feature_no]")).drop("wholes")
-
-
-def _extremes(value: str = "value", prefix: str = "") -> list[Column]:
-    return [
-        F.expr(f"{extreme}({source}) AS {prefix}{end}{suffix}")
-        for extreme, end in (("min", "lowest"), ("max", "highest"))
-        for source, suffix in ((value, ""), ("whole", "_whole"))
-    ]
-
-
-def _ranges(groups: Iterable[Row], features: Sequence[str], prefix: str = "") -> dict[str, ValueRange]:
-    """Each feature's range over collected groups of ``_extremes``."""
-    ends: list[list[float]] = [[] for _ in features]
-    for group in groups:
-        suffix = "" if group[f"{prefix}lowest_whole"] is None else "_whole"
-        found = (group[f"{prefix}{end}{suffix}"] for end in ("lowest", "highest"))
-        ends[group.feature_no] += [value for value in found if value is not None]
-    return {name: ValueRange(min(seen, default=None), max(seen, default=None)) for name, seen in zip(features, ends)}
-
-
-def _rounded_value(flows: DataFrame) -> str:
-    """A cell's value at the precision that cleaning gives its feature."""
-    flags = cells.array(str(cleaning.is_measurement(*feature)) for feature in feature_types(flows).items())
-    return f"if({flags}[feature_no], double(float(value)), value)"
-
-
 @dataclass(frozen=True)
 class Inspection:
     """What one scan can tell about cleaning, before any copy is removed."""
@@ -69,7 +24,7 @@ class Inspection:
     repeated_columns: int
     infinite_cells: int
     families: int
-    clean_ranges: dict[str, ValueRange]
+    clean_ranges: dict[str, ranges.ValueRange]
     losses_by_label: DataFrame
 
     @property
@@ -83,14 +38,14 @@ def inspect(flows: DataFrame, label_groups: DataFrame) -> Inspection:
     normalized = cleaning.normalize(unique.withColumn("corrupt", labels.is_corrupt("label")))
     # A flow is counted with its first cell.
     per_label = materialize(
-        _exact_cells(normalized, cleaning.is_complete(normalized).alias("complete"), "label", "corrupt")
+        ranges.exact_cells(normalized, cleaning.is_complete(normalized).alias("complete"), "label", "corrupt")
         .groupBy("complete", "label", "feature_no")
         .agg(
             F.expr("count_if(feature_no = 0) AS n_rows"),
             F.expr("count_if(feature_no = 0 AND corrupt) AS corrupt"),
             F.expr(f"count_if({cells.is_infinite('value', 'double')}) AS infinite"),
             F.expr(f"count_if({cells.is_missing('value', 'double')}) AS missing"),
-            *_extremes(),
+            *ranges.extremes(),
         )
     )
     per_family = (
@@ -98,8 +53,7 @@ def inspect(flows: DataFrame, label_groups: DataFrame) -> Inspection:
         .groupBy("complete", "label_grouped", "feature_no")
         .agg(
             *(F.sum(count).alias(count) for count in ("n_rows", "corrupt", "infinite")),
-            *(F.min(end).alias(end) for end in ("lowest", "lowest_whole")),
-            *(F.max(end).alias(end) for end in ("highest", "highest_whole")),
+            *ranges.extremes(of_extremes=True),
         )
     )
     groups = collect_small(per_family, "family summaries")
@@ -111,7 +65,7 @@ def inspect(flows: DataFrame, label_groups: DataFrame) -> Inspection:
         repeated_columns=len(flows.columns) - len(unique.columns),
         infinite_cells=sum(group.infinite for group in groups),
         families=len({group.label_grouped for group in clean}),
-        clean_ranges=_ranges(clean, feature_columns(unique)),
+        clean_ranges=ranges.by_feature(clean, feature_columns(unique)),
         losses_by_label=_losses(per_label),
     )
 
@@ -236,70 +190,3 @@ def label_conflicts(flows: DataFrame, label_groups: DataFrame) -> DataFrame:
         .otherwise("within_family")
     )
     return vectors.where(F.size("labels") > 1).select("first_flow_id", "labels", "families", kind.alias("kind"))
-
-
-def constant_columns(flows: DataFrame, label_groups: DataFrame) -> DataFrame:
-    """Which features have a single value as stored and after cleaning, and the order of the others."""
-    features, repaired = feature_columns(flows), flows.withColumn("label", labels.repaired("label"))
-    as_rounded = {c: "float" if cleaning.is_measurement(c, kind) else kind for c, kind in feature_types(flows).items()}
-    is_clean = F.expr(f"label_grouped IS NOT NULL AND {cells.all_finite(as_rounded)} AS is_clean")
-    groups = (
-        _exact_cells(cleaning.with_family(repaired, label_groups, "left"), is_clean)
-        .where("NOT isnan(value)")
-        .groupBy("is_clean", "feature_no")
-        .agg(*_extremes(), *_extremes(_rounded_value(flows), "rounded_"))
-        .collect()
-    )
-    raw, clean = _ranges(groups, features), _ranges((group for group in groups if group.is_clean), features, "rounded_")
-
-    rows, inputs = [], 0
-    for name in features:
-        before, after = raw[name], clean[name]
-        inputs += not after.is_constant
-        only_value = float(after.lowest) if after.is_constant and after.lowest is not None else None
-        rows.append((name, before.is_constant, after.is_constant, only_value, None if after.is_constant else inputs))
-    schema = "feature string, constant_raw boolean, constant_clean boolean, only_value double, input_no int"
-    return local_table(flows.sparkSession, rows, schema)
-
-
-def narrow_types(flows: DataFrame) -> DataFrame:
-    """Per feature, its smallest safe type, its finite range and the cells that narrowing would change."""
-    types = feature_types(flows)
-    groups = (
-        _exact_cells(flows)
-        .where(cells.is_finite("value", "double"))
-        .groupBy("feature_no")
-        .agg(*_extremes(), F.expr(f"count_if({_rounded_value(flows)} != value) AS changed"))
-        .collect()
-    )
-    changed, rows = {group.feature_no: group.changed for group in groups}, []
-    for feature_no, (name, ends) in enumerate(_ranges(groups, list(types)).items()):
-        as_doubles = (None if end is None else float(end) for end in ends)
-        rows.append((name, cleaning.narrowest_type(name, types[name], *ends), *as_doubles, changed.get(feature_no, 0)))
-    schema = "feature string, narrow_type string, lowest double, highest double, changed_cells bigint"
-    return local_table(flows.sparkSession, rows, schema)
-
-
-def family_distribution(clean_flows: DataFrame) -> DataFrame:
-    """Flows, distinct labels and share per family, largest first."""
-    per_label = clean_flows.groupBy("label_grouped", "label").agg(F.count("*").alias("n"))
-    families = per_label.repartition(1).groupBy("label_grouped").agg(
-        F.sum("n").alias("n_flows"), F.count("*").alias("n_labels")
-    )
-    total = F.sum("n_flows").over(Window.partitionBy())
-    return families.withColumn("percent", cells.percent("n_flows", total)).orderBy(F.desc("n_flows"), "label_grouped")
-
-
-def class_balance(clean_flows: DataFrame) -> DataFrame:
-    """One row on how lopsided the classes are; benign_share is what always answering benign scores."""
-    size, family = F.col("n_flows"), F.col("label_grouped")
-    benign = F.coalesce(F.sum(F.when(family == BENIGN, size)), F.lit(0))
-    families = clean_flows.groupBy(family).agg(F.count("*").alias("n_flows"))
-    return families.agg(
-        benign.alias("benign_flows"),
-        (F.coalesce(F.sum(size), F.lit(0)) - benign).alias("attack_flows"),
-        (benign / F.sum(size)).alias("benign_share"),
-        F.min_by(family, F.struct(-size, family)).alias("largest_family"),
-        F.min_by(family, F.struct(size, family)).alias("smallest_family"),
-        (F.max(size) / F.min(size)).alias("imbalance_ratio"),
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions import cells, labels
-from flowsift.functions.batches import map_vectors
+from flowsift.functions.batches import largest_outputs, map_vectors
 from flowsift.functions.cells import quoted
 from flowsift.models.bundle import Bundle
 from flowsift.models.experiment import as_log, with_likeliest
@@ -45,12 +45,6 @@ def _verdict() -> Column:
     return F.when(is_alert(), ATTACK).otherwise(BENIGN)
 
 
-def strongest(strengths: str, n: int) -> Column:
-    """The places of an array's ``n`` largest entries, largest first, ties to the earlier."""
-    entries = f"transform({strengths}, (strength, place) -> named_struct('weakness', -strength, 'place', place))"
-    return F.expr(f"slice(sort_array({entries}), 1, {n}).place")
-
-
 def distinct_deliveries(live_flows: DataFrame) -> DataFrame:
     """One row per flow. Redeliveries are exact copies, and a plain distinct drops them before the shuffle."""
     return spread(live_flows.distinct(), like=live_flows)
@@ -73,26 +67,18 @@ def alerts(flows: DataFrame, detector: Bundle) -> DataFrame:
 
 def with_attack_types(flows: DataFrame, namer: Bundle, n: int = LIKELIEST_TYPES) -> DataFrame:
     """Add attack_types and type_probabilities: the ``n`` likeliest families, BENIGN not excluded."""
-    ranked = flows.withColumn("family_probabilities", probabilities(flows, namer)).withColumn(
-        "likeliest", strongest("family_probabilities", n)
-    )
-    return ranked.withColumns(
-        {
-            "attack_types": F.expr(f"transform(likeliest, place -> {cells.name_at(namer.classes, 'place')})"),
-            "type_probabilities": F.expr("transform(likeliest, place -> family_probabilities[place])"),
-        }
-    ).drop("family_probabilities", "likeliest")
+    likeliest = largest_outputs(model_input(flows, namer), len(namer.features), namer.probabilities, n)
+    named = {
+        "attack_types": cells.names_at(namer.classes, "likeliest.places", n),
+        "type_probabilities": F.col("likeliest.values"),
+    }
+    return flows.withColumn("likeliest", likeliest).withColumns(named).drop("likeliest")
 
 
 def with_attack_type(flows: DataFrame, namer: Bundle) -> DataFrame:
     """Add the likeliest family as attack_type, and its type_probability."""
-    scored = with_likeliest(flows.withColumn("probabilities", probabilities(flows, namer)))
-    return scored.withColumns(
-        {
-            "attack_type": F.expr(cells.name_at(namer.classes, "predicted_no")),
-            "type_probability": F.array_max("probabilities"),
-        }
-    ).drop("probabilities", "predicted_no")
+    first = ["attack_types[0] AS attack_type", "type_probabilities[0] AS type_probability"]
+    return with_attack_types(flows, namer, 1).selectExpr("*", *first).drop("attack_types", "type_probabilities")
 
 
 def ranked_attack_types(flows: DataFrame, models: Models) -> DataFrame:

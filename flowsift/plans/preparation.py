@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.cells import quoted
-from flowsift.operators import cleaning, correlation, distributions, profiling, quality, sampling
+from flowsift.operators import cleaning, correlation, distributions, profiling, quality, ranges, sampling
 from flowsift.plans import outputs
 from flowsift.schema import feature_columns, feature_types
 from flowsift.session import BROADCAST_BYTES, local_table, materialize, run_concurrently, snapshot
@@ -57,7 +57,7 @@ def profile(workspace: Workspace, flows: DataFrame) -> DataFrame:
 
 def narrow(workspace: Workspace, flows: DataFrame) -> DataFrame:
     """Store the flows with every feature in its smallest safe type, and return those types."""
-    report = quality.narrow_types(flows)
+    report = ranges.narrow_types(flows)
     types = {row.feature: row.narrow_type for row in report.collect()}
     workspace.write_table(outputs.NARROWED_FLOWS, cleaning.cast_columns(flows, types))
     return report
@@ -89,7 +89,7 @@ def clean(
 
     def store_cleaned() -> tuple[quality.Inspection, DataFrame]:
         found, kept = quality.inspect(flows, label_groups), cleaning.clean(flows, label_groups)
-        types = {c: cleaning.narrowest_type(c, kind, *found.clean_ranges[c]) for c, kind in feature_types(kept).items()}
+        types = {c: ranges.narrowest_type(c, kind, found.clean_ranges[c]) for c, kind in feature_types(kept).items()}
         narrowed = cleaning.cast_columns(kept.drop("copies", *found.constant_features), types)
         return found, workspace.write_table(outputs.CLEANED, narrowed)
 
@@ -98,7 +98,7 @@ def clean(
         return workspace.write_table(outputs.UNKNOWN_LABELS, cleaning.collapse_copies(unknown)).count()
 
     (found, cleaned), quarantined = run_concurrently(spark, store_cleaned, store_quarantined)
-    families = snapshot(quality.family_distribution(cleaned), "families")
+    families = snapshot(distributions.family_distribution(cleaned), "families")
     log = quality.cleaning_log(spark, found, sum(row.n_flows for row in families.collect()), quarantined)
     losses = {"nonfinite_by_label": found.losses_by_label.orderBy(F.desc("lost_rows"), "label")}
     workspace.write_reports({"cleaning_log": log, "clean_class_distribution": families, **losses}, unbounded=losses)

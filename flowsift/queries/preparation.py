@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.functions.cells import as_vector
-from flowsift.operators import cleaning, profiling, quality
+from flowsift.operators import cleaning, distributions, profiling, quality, ranges
 from flowsift.plans import preparation
 from flowsift.schema import CAPTURE_FEATURES, feature_columns
 from flowsift.session import spread
@@ -76,7 +76,7 @@ def duplicates_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Features that carry no information before and after cleaning, and the order of the rest."""
-    return quality.constant_columns(*labelled_captures(spark, folder))
+    return ranges.constant_columns(*labelled_captures(spark, folder))
 
 
 def cleaning_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,9 +103,9 @@ def clean_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The flows left in each family once corrupt and duplicate ones are gone."""
-    return quality.family_distribution(cleaning.clean(*labelled_captures(spark, folder)))
+    return distributions.family_distribution(cleaning.clean(*labelled_captures(spark, folder)))
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """How lopsided the cleaned flows are, and what always answering benign would score."""
-    return quality.class_balance(cleaning.clean(*labelled_captures(spark, folder)))
+    return distributions.class_balance(cleaning.clean(*labelled_captures(spark, folder)))

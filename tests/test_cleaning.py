@@ -1,7 +1,7 @@
 import pytest
 
 from flowsift.errors import LabelError
-from flowsift.operators import cleaning, profiling, quality
+from flowsift.operators import cleaning, distributions, profiling, ranges
 from flowsift.plans import outputs, preparation
 from flowsift.session import local_table
 from flowsift.sources.tables import default_label_groups
@@ -80,14 +80,14 @@ def test_no_flows_give_empty_outputs_rather_than_errors(workspace, flows, groups
     empty = flows.limit(0)
     assert preparation.clean(workspace, empty, groups).count() == 0
     assert {step.percent_removed for step in workspace.read_report(outputs.CLEANING_LOG).collect()} == {0.0}
-    assert tuples(quality.class_balance(cleaning.clean(empty, groups))) == [(0, 0, None, None, None, None)]
-    assert {row[1:] for row in quality.constant_columns(empty, groups).collect()} == {(True, True, None, None)}
+    assert tuples(distributions.class_balance(cleaning.clean(empty, groups))) == [(0, 0, None, None, None, None)]
+    assert {row[1:] for row in ranges.constant_columns(empty, groups).collect()} == {(True, True, None, None)}
     assert {(row.n, row.percent) for row in profiling.profile(empty).collect()} == {(0, 0.0)}
 
 
 def test_huge_integers_that_doubles_cannot_tell_apart_still_vary(spark, groups):
     flows = local_table(spark, [(n, 2**62 + n, 0.0, 0, "Bot", "a.csv") for n in (1, 2)], SCHEMA)
-    assert [row.input_no for row in quality.constant_columns(flows, groups).collect()] == [1, None, None]
+    assert [row.input_no for row in ranges.constant_columns(flows, groups).collect()] == [1, None, None]
 
 
 def test_narrowing_keeps_nulls_nan_and_infinities(workspace, flows):

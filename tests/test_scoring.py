@@ -60,8 +60,11 @@ def test_contributions_of_deep_fitted_trees_add_up_to_the_margins(spark):
     fitted_on = Experiment.holdout(noise, "multi", [f"x{place}" for place in range(12)])
     ((model,),) = fit_boosted_trees(fitted_on, [{"n_estimators": 2, "max_depth": 11}])
     assert len(model.trees.split_levels()) == 11
-    totals = shapley.base_values(model) + shapley.contributions(model, values).sum(axis=2)
+    explainer = shapley.Explainer(model)
+    few, contributions, again = (explainer.contributions(batch) for batch in (values[:3], values, values[:3]))
+    totals = shapley.base_values(model) + contributions.reshape(-1, 3, 12).sum(axis=2)
     np.testing.assert_allclose(totals, model.margins(values), atol=1e-10)
+    np.testing.assert_allclose([few, again], [contributions[:3]] * 2, atol=1e-14)
 
 
 def test_an_even_chance_is_an_attack_and_ties_follow_the_bundle_order(spark, models):
