@@ -1,6 +1,7 @@
 """Every query that SQL can state, compared with that SQL: on the given tables and on awkward made-up ones."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -94,23 +95,30 @@ DETECTION = [
     (detection.decisive_features_by_family, detection_sql.DECISIVE_FEATURES),
 ]
 
+CASES = [
+    *(("given", *pair) for pair in PREPARATION + EXPLORATION + SAMPLING + TRAINING + EVALUATION + DETECTION),
+    *(("awkward", *pair) for pair in PREPARATION + EVALUATION),
+]
 
-def cases(*groups):
-    return pytest.mark.parametrize(
-        ("query", "sql"), [pytest.param(query, sql, id=query.__name__) for group in groups for query, sql in group]
-    )
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables, awkward_tables):
+    """Both results of every selected case. The queries are small, so several run side by side."""
+    folders = {"given": tables, "awkward": awkward_tables}
 
-@cases(PREPARATION, EXPLORATION, SAMPLING, TRAINING, EVALUATION, DETECTION)
-def test_query_equals_its_sql(spark, tables, query, sql):
-    expected = run_sql(sql, tables)
-    assert len(expected) > 0
-    assert_same_rows(query(spark, tables), expected)
+    def compute(source, query, sql):
+        return query(spark, folders[source]).toArrow(), run_sql(sql, folders[source])
 
+    tests = [item for item in request.session.items if item.function is test_query_equals_its_sql]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compute, *case) for case in (test.callspec.params["case"] for test in tests)}
 
-@cases(PREPARATION, EVALUATION)
-def test_query_equals_its_sql_on_awkward_rows(spark, awkward_tables, query, sql):
-    assert_same_rows(query(spark, awkward_tables), run_sql(sql, awkward_tables))
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[1].__name__} on {case[0]} tables")
+def test_query_equals_its_sql(results, case):
+    found, expected = results[case].result()
+    assert len(expected) > 0
+    assert_same_rows(found, expected)
 
 
 def test_the_comparison_notices_a_difference():
