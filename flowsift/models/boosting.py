@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +44,9 @@ BLOCKS_PER_CHECKPOINT = 8
 CLASS_FLOOR = 32
 RIDGE = 1.0
 
+# Among billions of flows the ridge no longer tames a leaf of confidently wrong flows, so steps are capped.
+MAX_STEP = 5.0
+
 # When splits are proposed, flows with a smaller gradient are thinned out and weighted up to match.
 SMALL_GRADIENT = 0.05
 
@@ -93,6 +97,10 @@ def fit_boosted_trees(
     ]
 
 
+def _newton_step(residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return np.clip(residual / (curvature + RIDGE), -MAX_STEP, MAX_STEP)
+
+
 def _base_margin(task: str, fold: Fold) -> float:
     """The log-odds of an attack to start the binary task from; families start level."""
     benign, attacks = (max(fold.class_sizes.get(class_no, 0), 0.5) for class_no in (0, 1))
@@ -129,7 +137,7 @@ class _Boosting:
         blocks = {}
         for key, trees in shapes.items():
             residual, curvature, cover = trees.roll_up(totals[key].reshape(3, -1).T).T
-            step = residual / (curvature + RIDGE)
+            step = _newton_step(residual, curvature)
             leaf_value = np.where(trees.feature < 0, self.candidates[key[1]]["learning_rate"] * step, 0.0)
             blocks[key] = _Block(trees, leaf_value, trees.split_gains(residual * step), np.maximum(np.rint(cover), 1))
         return blocks
@@ -143,18 +151,23 @@ class _Boosting:
                 continue
             rng = np.random.default_rng([self.seed, shard.fold, own[0]])
             tree_nos = (np.array(own)[:, None] * self.n_margins + np.arange(self.n_margins)).ravel()
-            residual, curvature = (np.tile(part, (len(own), 1)) for part in self._gradients(shard, margins))
-            chance = settings["subsample"] * np.minimum(np.abs(residual) / SMALL_GRADIENT, 1.0)
-            tree, row = drawn = np.nonzero(rng.random(chance.shape, np.float32) < chance)
-            scale = self.n_shards * shard.weights[row] * shard.shares[row] * settings["subsample"] / chance[drawn]
-            draws = Draws(tree, row, np.zeros_like(tree), scale * residual[drawn], scale * curvature[drawn])
-
+            draws = self._draw_rows(shard, margins, len(own), settings["subsample"], rng)
             tried = max(1, int(settings["colsample_bytree"] * width))
-            columns = rng.random((len(tree_nos), width)).argsort()[:, :tried]
+            features_of_tree = rng.random((len(tree_nos), width)).argsort()[:, :tried]
             limits = Limits(settings["max_depth"], min_leaf_mass=settings["min_child_weight"], ridge=RIDGE)
-            nodes = grow(binned, draws, len(tree_nos), limits, columns.__getitem__)
+            nodes = grow(binned, draws, len(tree_nos), limits, partial(features_of_tree.take, axis=0))
             yield candidate, {**nodes, "tree_no": tree_nos[nodes["tree_no"]]}
 
+    def _draw_rows(
+        self, shard: Shard, margins: np.ndarray, n_rounds: int, subsample: float, rng: np.random.Generator
+    ) -> Draws:
+        """The rows for each tree of some rounds, weighted so that the shard stands for the whole table."""
+        residual, curvature = (np.tile(part, (n_rounds, 1)) for part in self._gradients(shard, margins))
+        chance = subsample * np.minimum(np.abs(residual) / SMALL_GRADIENT, 1.0)
+        tree, row = np.nonzero(rng.random(chance.shape, np.float32) < chance)
+        scale = self.n_shards * shard.weights[row] * shard.shares[row] * subsample / chance[tree, row]
+        return Draws(tree, row, np.zeros_like(tree), scale * residual[tree, row], scale * curvature[tree, row])
+
     def _measure(self, shard: Shard, shapes: Mapping[ModelKey, Trees]) -> Iterator[tuple[int, np.ndarray]]:
         """This shard's residual, curvature and cover at every leaf of the proposed trees."""
         margins, weights = self._margins(shard), shard.weights * shard.shares
@@ -165,7 +178,7 @@ class _Boosting:
                 amounts = (residual * weights, curvature * weights, np.broadcast_to(shard.shares, leaves.shape))
                 for total, amount in zip(totals, amounts, strict=True):
                     total += np.bincount(leaves.ravel(), amount.ravel(), trees.size)
-                margins[candidate] += gather(rate * totals[0] / (totals[1] + RIDGE / self.n_shards), leaves)
+                margins[candidate] += gather(rate * _newton_step(totals[0], totals[1]), leaves)
             yield candidate, totals
 
     def _margins(self, shard: Shard) -> np.ndarray:

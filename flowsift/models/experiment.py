@@ -1,4 +1,4 @@
-"""What a classifier is fitted on and judged on: one task, its features, and one or more folds."""
+"""What a classifier is fitted on and scored on: one task, its features, and one or more folds."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ Resampler = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Fold:
-    """Flows to fit on and flows to judge on. Both have flow_id, vector, actual, class_no and weight."""
+    """Flows to fit on and flows to score. Both have flow_id, vector, actual, class_no and weight."""
 
     train: DataFrame
     held_out: DataFrame
@@ -61,7 +61,7 @@ class Experiment:
 
     @classmethod
     def holdout(cls, split: DataFrame, task: str, features: Sequence[str], seed: int = SEED) -> Experiment:
-        """Fit on the train side of a split and judge on its test side."""
+        """Fit on the train side of a split and score its test side."""
         sizes = _training_classes(train_side(split), task)
         train, held_out = (vectorize(side(split), task, features, list(sizes)) for side in (train_side, held_out_side))
         fold = Fold(train, spread(held_out), dict(enumerate(sizes.values())))
@@ -71,7 +71,7 @@ class Experiment:
     def cross_validation(
         cls, flows: DataFrame, task: str, features: Sequence[str], n_folds: int, seed: int = SEED
     ) -> Experiment:
-        """Judge each of ``n_folds`` class-stratified folds after fitting on the others."""
+        """Score each of ``n_folds`` class-stratified folds after fitting on the others."""
         sizes = _training_classes(flows, task)
         vectors = vectorize(flows, task, features, list(sizes))
         folded = materialize(sampling.stratified_folds(vectors, n_folds, "actual", seed))

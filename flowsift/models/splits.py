@@ -104,31 +104,41 @@ def _splittable(draws: Draws, node: np.ndarray, n_nodes: int, limits: Limits) ->
     return mixed & heavy & (rows >= max(limits.min_split_rows, 2 * limits.min_leaf_rows))
 
 
-def _best_splits(
-    bins: np.ndarray, draws: Draws, node: np.ndarray, candidates: np.ndarray, limits: Limits
+def _histograms(
+    bins: np.ndarray, draws: Draws, node: np.ndarray, candidates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the best feature (-1 for none) and the first bin that goes right."""
+    """The occupied cells of the table nodes x tried features x bins, and running totals over them.
+
+    The totals start at zero and have a row for rows, one for mass, and one per channel.
+    """
     n_nodes, tried = candidates.shape
     if tried == bins.shape[1]:
-        drawn_bins, candidates = bins.take(draws.row, axis=0), np.sort(candidates)
+        drawn_bins = bins.take(draws.row, axis=0)
     else:
         drawn_bins = gather(bins, draws.row[:, None] * bins.shape[1] + candidates.take(node, axis=0))
     cells = node[:, None] * (tried * BINS) + np.arange(tried) * BINS
     cells += drawn_bins
     kept, slot = _compact(cells.ravel(), n_nodes * tried * BINS)
 
-    # One histogram per node and feature: rows, mass, then the channels, over occupied bins only.
     channels = int(draws.channel.max()) + 1
     by_channel = slot + np.repeat(draws.channel * len(kept), tried) if channels > 1 else slot
     rows = np.bincount(slot)
     filled = np.flatnonzero(rows)
     amounts = np.bincount(by_channel, np.repeat(draws.amount, tried), channels * len(kept))
-    occupied, running = kept[filled], np.zeros((2 + channels, len(filled) + 1))
+    running = np.zeros((2 + channels, len(filled) + 1))
     running[0, 1:] = rows[filled]
     running[1, 1:] = np.bincount(slot, np.repeat(draws.mass, tried))[filled]
     running[2:, 1:] = amounts.reshape(channels, -1).take(filled, axis=1)
-    np.cumsum(running, axis=1, out=running)
+    return kept[filled], np.cumsum(running, axis=1, out=running)
+
 
+def _best_splits(
+    bins: np.ndarray, draws: Draws, node: np.ndarray, candidates: np.ndarray, limits: Limits
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the best feature (-1 for none) and the first bin that goes right."""
+    n_nodes, tried = candidates.shape
+    candidates = np.sort(candidates) if tried == bins.shape[1] else candidates
+    occupied, running = _histograms(bins, draws, node, candidates)
     bounds = np.searchsorted(occupied, np.arange(n_nodes * tried + 1) * BINS)
     lengths = np.diff(bounds)
     before, after = running[:, bounds[:-1]], running[:, bounds[1:]]

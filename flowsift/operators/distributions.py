@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions import cells, labels
@@ -14,7 +14,10 @@ from flowsift.schema import BENIGN, TASKS
 from flowsift.session import snapshot
 
 HISTOGRAM_BINS = 59
-BANDS_PER_E = 16
+BANDS_PER_LOG = 16
+
+# No finite double has a natural logarithm of larger magnitude.
+LARGEST_LOG = 750
 
 
 def in_both_tasks(flows: DataFrame) -> DataFrame:
@@ -97,43 +100,48 @@ def medians(
     each median. A second scan shuffles and orders only the values of those bands. Groups are
     those of ``by``, unless ``regroup`` maps each of them to one or more groups of ``keys``.
     """
-    group = [*(by if keys is None else keys), "feature_no"]
-    band = F.expr(f"if(value = 0, 0, sign(value) * floor({BANDS_PER_E} * (750 + least(ln(abs(value)), 750))))")
-    values = cells.one_row_per_cell(flows, features, *by).where("NOT isnan(value) AND value IS NOT NULL")
-    values = values.withColumn("band", band.cast("int"))
-
-    def reaches_middle(before: str, through: str) -> str:
-        return f"{before} < n_flows DIV 2 + 1 AND {through} >= (n_flows + 1) DIV 2"
-
-    bands = Window.partitionBy(*group).orderBy("band")
-    everything = bands.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle_bands = (
-        regroup(values.groupBy(*by, "feature_no", "band").count())
-        .withColumns(
-            {
-                "n_flows": F.sum("count").over(everything),
-                "through": F.sum("count").over(bands),
-                "before": F.coalesce(F.sum("count").over(bands.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            }
-        )
-        .where(reaches_middle("before", "through"))
-        .withColumn("before", F.min("before").over(everything))
-        .drop("count", "through")
-    )
-    wanted, band_key = snapshot(middle_bands, "median bands"), [*by, "feature_no", "band"]
+    group, band_key = [*(by if keys is None else keys), "feature_no"], [*by, "feature_no", "band"]
+    present = cells.one_row_per_cell(flows, features, *by).where(f"NOT {cells.is_missing('value', 'double')}")
+    values = present.withColumn("band", _band(F.col("value")))
+    wanted = snapshot(_middle_bands(regroup(values.groupBy(band_key).count()), group), "median bands")
     # One number is much cheaper to look up than three columns. The exact join follows on the counts.
     digest = F.xxhash64(*band_key).alias("digest")
     candidates = values.select("*", digest).join(F.broadcast(wanted.select(digest)), "digest", "left_semi")
     counts = candidates.groupBy(*band_key, "value").count().join(F.broadcast(wanted), band_key)
     return (
         ordering.running_totals(ordering.into_even_ranges(counts, "value"), group, "value", ["count"])
-        .where(reaches_middle("before + count_running - count", "before + count_running"))
+        .where(_reaches_middle("before + count_running - count", "before + count_running"))
         .groupBy(*group, "n_flows")
         .agg(F.expr("min(value) / 2 + max(value) / 2 AS median_value"))
         .selectExpr(*group[:-1], f"{cells.name_at(features, 'feature_no')} AS feature", "n_flows", "median_value")
     )
 
 
+def _band(value: Column) -> Column:
+    """A number that never falls as the value rises, and changes about every 6% of magnitude."""
+    magnitude = LARGEST_LOG + F.least(F.ln(F.abs(value)), F.lit(LARGEST_LOG))
+    return F.when(value == 0, 0).otherwise(F.sign(value) * F.floor(BANDS_PER_LOG * magnitude)).cast("int")
+
+
+def _reaches_middle(before: str, through: str) -> str:
+    """Whether the positions after ``before``, up to ``through``, include one of the two middle ones."""
+    return f"{before} < n_flows DIV 2 + 1 AND {through} >= (n_flows + 1) DIV 2"
+
+
+def _middle_bands(band_counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's one or two middle bands, with its n_flows and the values ``before`` the first of them."""
+    rising = Window.partitionBy(*group).orderBy("band")
+    lower = rising.rangeBetween(Window.unboundedPreceding, -1)
+    everything = rising.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    positions = {
+        "n_flows": F.sum("count").over(everything),
+        "through": F.sum("count").over(rising),
+        "before": F.coalesce(F.sum("count").over(lower), F.lit(0)),
+    }
+    middle = band_counts.withColumns(positions).where(_reaches_middle("before", "through"))
+    return middle.withColumn("before", F.min("before").over(everything)).drop("count", "through")
+
+
 def class_medians(flows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The exact median of every feature for benign flows, for attacks and for each family."""
     return medians(flows, features, by=["label_grouped"], regroup=in_both_tasks, keys=["task", "class_name"])

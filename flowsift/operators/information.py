@@ -35,6 +35,7 @@ NOISE_SCALE = 1e-10
 RUN_POINTS = 1_000_000
 MIN_RUNS, MAX_RUNS = 4, 16_384
 SAMPLES_PER_RUN = 16
+RUNS_PER_TASK = 8
 
 _END = "class_no int, value double, noise double, is_open boolean"
 _PIECES = "feature_no int, run int, positions binary, class_nos binary"
@@ -118,8 +119,8 @@ def _sorted_runs(
         positions, class_nos = (b"".join(pieces[name].to_pylist()) for name in ("positions", "class_nos"))
         return _settle_run(np.frombuffer(positions, np.complex128), np.frombuffer(class_nos, np.int16), neighbours)
 
-    pieces = map_batches(points, scatter, _PIECES)
-    pieces = pieces.repartition(max(shuffle_partitions(points.sparkSession), n_runs), "feature_no", "run")
+    partitions = max(shuffle_partitions(points.sparkSession), n_runs * len(steps) // RUNS_PER_TASK)
+    pieces = map_batches(points, scatter, _PIECES).repartition(partitions, "feature_no", "run")
     return materialize(map_groups(pieces, ["feature_no", "run"], settle, _RUNS))
 
 

@@ -23,7 +23,7 @@ from flowsift.session import broadcast_if_small, materialize, run_concurrently,
 
 VISITORS_PER_GROUP = 16_384
 DISTANCES_AT_ONCE = 2**18
-FLOWS_ROUTED_AT_ONCE = 1_024
+BOXES_AT_ONCE = 2**20
 
 # A generous bound on the relative rounding error of a dot product.
 PRODUCT_ERROR = 1e-13
@@ -103,8 +103,9 @@ class _Search:
 
     def other_blocks(self, flows: pa.RecordBatch) -> Iterator[Columns]:
         """A visit to every other block that could hold something nearer than the home block offered."""
-        for start in range(0, len(flows), FLOWS_ROUTED_AT_ONCE):
-            part = flows.slice(start, FLOWS_ROUTED_AT_ONCE)
+        step = max(1, BOXES_AT_ONCE // self.space.cuts.size)
+        for start in range(0, len(flows), step):
+            part = flows.slice(start, step)
             homes, ids, radii = (part[name].to_numpy() for name in ("block", "flow_id", "radius"))
             vectors = to_matrix(part["vector"], self.width)
             row, block = self.space.blocks_within(vectors, self.reach * self._widened(radii))

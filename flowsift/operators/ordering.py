@@ -18,10 +18,12 @@ from flowsift.schema import SEED
 from flowsift.session import materialize, shuffle_partitions
 
 RANGES_PER_PARTITION = 4
+MAX_RANGES = 65_536
+SAMPLES_PER_RANGE = 16
 
 
 def range_count(spark: SparkSession) -> int:
-    return RANGES_PER_PARTITION * shuffle_partitions(spark)
+    return min(RANGES_PER_PARTITION * shuffle_partitions(spark), MAX_RANGES)
 
 
 def draw(purpose: str, seed: int = SEED, key: Column | str = "flow_id") -> Column:
@@ -48,24 +50,18 @@ def with_range_no(table: DataFrame, column: str, boundaries: Iterable[float]) ->
 def into_even_ranges(distinct_values: DataFrame, column: str) -> DataFrame:
     """Store a table in which a value occurs once per group, and add a range_no of even sizes."""
     stored = materialize(distinct_values)
-    count = range_count(stored.sparkSession)
-    shares = [step / count for step in range(1, count)]
-    return with_range_no(stored, column, stored.approxQuantile(column, shares, 0.25 / count))
+    share = min(1.0, SAMPLES_PER_RANGE * range_count(stored.sparkSession) / max(1, stored.count()))
+    sample = sorted(stored.select(column).sample(share, SEED).toArrow()[column].to_pylist())
+    return with_range_no(stored, column, sample[::SAMPLES_PER_RANGE])
 
 
 def running_totals(
-    ranged: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    amounts: Sequence[str],
-    descending: bool = False,
-    only_ranges: Column | None = None,
+    ranged: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str], descending: bool = False
 ) -> DataFrame:
     """Per group of ``keys``, add three columns for each amount.
 
     They are ``<amount>_running`` (this row included), ``<amount>_total`` and ``<amount>_next``
     (the following row's amount). ``ranged`` needs a range_no that rises with ``order``.
-    ``only_ranges`` may test ``<amount>_before``, ``_within`` and ``_total`` to skip whole ranges.
     """
     direction, first = (F.desc, F.max_by) if descending else (F.asc, F.min_by)
     across = Window.partitionBy(*keys).orderBy(direction("range_no"))
@@ -84,7 +80,6 @@ def running_totals(
         results[f"{amount}_next"] = F.coalesce(F.lead(amount).over(inside), f"{amount}_beyond")
 
     ranges = ranged.groupBy(*keys, "range_no").agg(*summaries).withColumns(offsets)
-    ranges = ranges if only_ranges is None else ranges.where(only_ranges)
     scaffolding = [f"{amount}_{part}" for amount in amounts for part in ("within", "first", "before", "beyond")]
     return ranged.join(ranges, [*keys, "range_no"]).withColumns(results).drop("range_no", *scaffolding)
 

@@ -11,18 +11,12 @@ from pyspark.sql import functions as F
 
 from flowsift.functions import cells, labels
 from flowsift.functions.cells import quoted, text
-from flowsift.operators import cleaning
+from flowsift.operators import cleaning, sketches
 from flowsift.schema import ATTACK, BENIGN, feature_types
 from flowsift.session import local_table, materialize, union_all
 
 ANY_CASE_BENIGN = rf"(?i)\A{BENIGN}\z"
 
-# 2^14 registers give a standard error of 0.8% in 8 KB per feature.
-SKETCH_BITS = 14
-
-# A KLL sketch of this size keeps ranks within 0.04% in about 200 KB per feature and family.
-QUANTILE_SKETCH_SIZE = 8_192
-
 
 def columns_per_type(flows: DataFrame) -> DataFrame:
     counts = Counter(kind for _, kind in flows.dtypes)
@@ -91,36 +85,21 @@ def approximate_distinct(flows: DataFrame) -> DataFrame:
     whole_flow = f"xxhash64({', '.join(f'isnull({value}), {value}' for value in [*present.values(), 'label'])})"
     hashes = {name: f"if(isnull({value}), NULL, xxhash64({value}))" for name, value in present.items()}
     hashes["whole_flow"] = whole_flow
-    estimates = cells.array(
-        f"named_struct('item', {text(item)}, 'n_values', count({quoted(item)}), "
-        f"'distinct_estimate', hll_sketch_estimate(hll_sketch_agg({quoted(item)}, {SKETCH_BITS})))"
-        for item in hashes
-    )
-    hashed = flows.selectExpr(*(f"{sql} AS {quoted(item)}" for item, sql in hashes.items()))
-    return hashed.agg(F.expr(estimates).alias("estimates")).select(F.inline("estimates"))
+    estimates = sketches.distinct_counts(flows.selectExpr(*(f"{sql} AS {quoted(c)}" for c, sql in hashes.items())))
+    items = local_table(flows.sparkSession, ([item] for item in hashes), "item string")
+    return items.join(estimates, "item", "left").fillna(0)
 
 
 def approximate_quantiles(
     flows: DataFrame, label_groups: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 99)
 ) -> DataFrame:
     """Percentiles of each feature's finite values per family, from mergeable quantile sketches."""
-    shares = cells.array(cells.number(percentile / 100) for percentile in percentiles)
-    finite = {name: f"double({cells.finite_or_null(name, kind)})" for name, kind in feature_types(flows).items()}
-    estimates = f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {shares}), NULL)"
-    sketches = cells.array(f"kll_sketch_agg_double({quoted(name)}, {QUANTILE_SKETCH_SIZE})" for name in finite)
+    finite = (f"double({cells.finite_or_null(c, kind)}) AS {quoted(c)}" for c, kind in feature_types(flows).items())
     known = cleaning.with_family(flows.withColumn("label", labels.repaired("label")), label_groups)
+    shares = [percentile / 100 for percentile in percentiles]
     return (
-        known.selectExpr("label_grouped", *(f"{value} AS {quoted(name)}" for name, value in finite.items()))
-        .groupBy("label_grouped")
-        .agg(F.expr(sketches).alias("sketches"))
-        .select("label_grouped", F.posexplode("sketches").alias("feature_no", "sketch"))
-        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
-        .selectExpr(
-            "label_grouped",
-            f"{cells.name_at(finite, 'feature_no')} AS feature",
-            "n_values",
-            f"posexplode({estimates}) AS (position, estimate)",
-        )
+        sketches.quantiles(known.selectExpr("label_grouped", *finite), ["label_grouped"], shares)
+        .selectExpr("*", "item AS feature", "posexplode_outer(quantiles) AS (position, estimate)")
         .withColumn("percentile", F.lit(list(percentiles))[F.col("position")])
         .select("label_grouped", "feature", "percentile", "n_values", "estimate")
     )

@@ -1,4 +1,4 @@
-"""Jobs that fit the final boosted trees, judge them once on the test side and save them."""
+"""Jobs that fit the final boosted trees, score them once on the test side and save them."""
 
 from __future__ import annotations
 

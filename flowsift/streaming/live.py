@@ -7,6 +7,10 @@ instead, and filter before they deduplicate wherever they can, so that fewer ids
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +24,13 @@ from flowsift.streaming.upserts import UpsertTable
 
 
 def _first_deliveries(flows: DataFrame) -> DataFrame:
-    return flows.dropDuplicates(["flow_id"])
+    """A stream's dropDuplicates shuffles every row, so repeats within an Arrow batch are dropped first."""
+
+    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["flow_id"].to_numpy(), return_index=True)[1])
+
+    return flows.mapInArrow(drop_nearby_repeats, flows.schema).dropDuplicates(["flow_id"])
 
 
 def start_verdicts(arrivals: Arrivals, models: scoring.Models) -> StreamingQuery:

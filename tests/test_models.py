@@ -13,6 +13,7 @@ from flowsift.models.learners import LEARNERS, fit_and_predict
 from flowsift.models.trees import Trees
 from flowsift.operators.scaling import Scaler
 from flowsift.queries import training
+from flowsift.sources.bundles import read_model_features
 from tests.building import INF, NAN, f1_score, learnable_flows, study, to_pandas
 from tests.comparing import assert_same_rows
 
@@ -185,6 +186,13 @@ def test_boosted_leaves_are_newton_steps_over_all_training_flows(flows, monkeypa
             margins[output] += steps[leaves]
 
 
+def test_boosting_stays_stable_when_each_flow_stands_for_thousands(spark, tables):
+    split, features = spark.read.parquet(f"{tables}/study_flows.parquet"), read_model_features(spark, tables)
+    heavy = Experiment.holdout(split, "multi", features).resampled(lambda train: train.withColumn("weight", F.lit(1e4)))
+    log = to_pandas(fit_and_predict(heavy, "boosted_trees", {"n_estimators": 64}))
+    assert (log["actual"] == log["predicted"]).mean() > 0.9
+
+
 def test_candidates_fitted_together_equal_those_fitted_alone(flows):
     folded = Experiment.cross_validation(flows, "multi", FEATURES, 2)
     candidates = [{"n_estimators": 18}, {"n_estimators": 5, "max_depth": 2, "subsample": 0.7, "colsample_bytree": 0.5}]
