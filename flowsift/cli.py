@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from flowsift.errors import FlowsiftError
 from flowsift.operators import sampling
@@ -51,9 +52,12 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--candidates": {"type": int, "default": tuning.CANDIDATES, "help": "settings to draw per model"},
     "--stage": {"choices": STAGES, "help": "run only this stage, finished or not"},
     "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
+    "--state-partitions": {"type": int, "help": "partitions of the stream's state, fixed at its first start"},
     "--keep-running": {"action": "store_true", "help": "wait for more files instead of stopping"},
 }
 
+STREAM_OPTIONS = ("--files-per-batch", "--keep-running", "--state-partitions")
+
 
 class Request:
     """A job's options, and the inputs they point to."""
@@ -77,9 +81,10 @@ class Request:
         folder = self.options.models
         return read_models(self.spark, folder) if folder else load_models(self.workspace)
 
-    def arrivals(self, schema: Any) -> Arrivals:
+    def arrivals(self, schema: StructType) -> Arrivals:
         options = self.options
-        return Arrivals(self.workspace, options.arrivals, schema, options.files_per_batch, options.keep_running)
+        pacing = options.files_per_batch, options.keep_running, options.state_partitions
+        return Arrivals(self.workspace, options.arrivals, schema, *pacing)
 
 
 # A job returns a result to print, or nothing if all it has to say is stored.
@@ -228,7 +233,7 @@ def _score_captures(request: Request) -> DataFrame:
     return verdicts.groupBy("verdict").count()
 
 
-@job("stream", "result", "arrivals", "--models", "--files-per-batch", "--keep-running")
+@job("stream", "result", "arrivals", "--models", *STREAM_OPTIONS)
 def _stream(request: Request) -> DataFrame:
     """Score live flows as their files arrive."""
     (start, read), models = LIVE_STREAMS[request.options.result], request.models()
@@ -237,7 +242,7 @@ def _stream(request: Request) -> DataFrame:
     return read(request.workspace)
 
 
-@job("stream-clean", "arrivals", "--label-groups", "--files-per-batch", "--keep-running")
+@job("stream-clean", "arrivals", "--label-groups", *STREAM_OPTIONS)
 def _stream_clean(request: Request) -> DataFrame:
     """Clean and deduplicate raw flows as their files arrive."""
     cleaning.start_cleaning(request.arrivals(raw_flow_schema()), request.label_groups()).awaitTermination()

@@ -27,7 +27,7 @@ from flowsift.functions.batches import Columns, map_batches, map_groups, to_colu
 from flowsift.operators.ordering import draw, uniform
 from flowsift.operators.sampling import class_sizes
 from flowsift.schema import SEED
-from flowsift.session import local_table, materialize, run_concurrently, shuffle_partitions
+from flowsift.session import local_table, materialize, run_concurrently
 
 NEIGHBOURS = 3
 NOISE_SCALE = 1e-10
@@ -119,7 +119,7 @@ def _sorted_runs(
         positions, class_nos = (b"".join(pieces[name].to_pylist()) for name in ("positions", "class_nos"))
         return _settle_run(np.frombuffer(positions, np.complex128), np.frombuffer(class_nos, np.int16), neighbours)
 
-    partitions = max(shuffle_partitions(points.sparkSession), n_runs * len(steps) // RUNS_PER_TASK)
+    partitions = max(points.sparkSession.sparkContext.defaultParallelism, n_runs * len(steps) // RUNS_PER_TASK)
     pieces = map_batches(points, scatter, _PIECES).repartition(partitions, "feature_no", "run")
     return materialize(map_groups(pieces, ["feature_no", "run"], settle, _RUNS))
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -25,6 +26,7 @@ SUMMARY_ROWS = 100_000
 BROADCAST_BYTES = 64 * 2**20
 CONCURRENT_JOBS = 8
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RUNTIME_DEFAULTS = {
     # Whole-stage code for a row of 78 features outgrows what the JVM will compile and then runs
     # several times slower. Beyond these limits Spark generates small methods per operator instead.
@@ -51,7 +53,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             **(settings or {}),
         }
     )
-    return configure((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return configure(spark)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -62,12 +71,23 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a runtime setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not _is_local(spark):
             raise FlowsiftError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="flowsift-"))
     return context.getCheckpointDir()
@@ -86,7 +106,7 @@ def materialize(table: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, but no less than its cores."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def spread(table: DataFrame, like: DataFrame | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from flowsift.errors import MissingInputError
 from flowsift.functions.cells import quoted
 from flowsift.schema import CAPTURE_FEATURES
+from flowsift.session import SHUFFLE_PARTITIONS, configured
 from flowsift.sources import files
 from flowsift.sources.tables import read_parquet
 from flowsift.sources.workspace import Workspace
@@ -33,7 +34,8 @@ class Arrivals:
     """A folder in which files of flows with a declared schema keep landing, and where results go.
 
     A stream works off the files that are there and stops, unless ``keep_running``. Its progress
-    and state live in the workspace, so starting it again carries on where it stopped.
+    and state live in the workspace, so starting it again carries on where it stopped. The first
+    start fixes ``state_partitions`` for good; by default they are the session's shuffle partitions.
     """
 
     workspace: Workspace
@@ -41,6 +43,7 @@ class Arrivals:
     schema: StructType
     files_per_batch: int | None = None
     keep_running: bool = False
+    state_partitions: int | None = None
 
     def read(self) -> DataFrame:
         spark = self.workspace.spark
@@ -63,7 +66,9 @@ class Arrivals:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", _folder(self.workspace, name, "checkpoint"))
-        return (writer if self.keep_running else writer.trigger(availableNow=True)).start()
+        spark = self.workspace.spark
+        with configured(spark, SHUFFLE_PARTITIONS, self.state_partitions or spark.conf.get(SHUFFLE_PARTITIONS)):
+            return (writer if self.keep_running else writer.trigger(availableNow=True)).start()
 
 
 def read_appended(workspace: Workspace, name: str) -> DataFrame:

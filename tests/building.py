@@ -1,6 +1,5 @@
 """Small made-up inputs for the tests."""
 
-from contextlib import contextmanager
 from datetime import datetime, timezone
 
 import numpy as np
@@ -27,16 +26,6 @@ def tuples(table):
     return sorted(map(tuple, table.collect()), key=repr)
 
 
-@contextmanager
-def configured(spark, key, value):
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def study(spark, values, families, held_out_every=5):
     """A split study table whose features are named x0, x1 and so on."""
     ids, families = np.arange(len(values)), np.asarray(families)

@@ -2,8 +2,9 @@ import pytest
 
 from flowsift.errors import MissingInputError
 from flowsift.plans import detection, outputs, preparation
+from flowsift.session import configured
 from flowsift.sources.captures import read_capture_lines
-from tests.building import INF, configured, tuples
+from tests.building import INF, tuples
 
 
 def write_captures(folder, files):

@@ -7,12 +7,12 @@ from pyspark.sql.types import StructType
 from flowsift.errors import MissingFeatureError
 from flowsift.operators import cleaning as batch_cleaning
 from flowsift.operators import explanation, scoring
-from flowsift.session import local_table
+from flowsift.session import configured, local_table
 from flowsift.sources.tables import default_label_groups
 from flowsift.streaming import cleaning, live
 from flowsift.streaming.arrivals import Arrivals, live_flow_schema
 from flowsift.streaming.upserts import UpsertTable
-from tests.building import DETECTOR_FEATURES, INF, NAN, configured, tuples
+from tests.building import DETECTOR_FEATURES, INF, NAN, tuples
 from tests.comparing import assert_same_rows
 
 
@@ -29,15 +29,9 @@ EARLY = [
 LATE = [EARLY[0], (4, at(1, 8, 1), at(25, 0), 9.0, 4.0, 0.0, 1.0, "BENIGN")]
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with configured(spark, "spark.sql.shuffle.partitions", "2"):
-        yield
-
-
 @pytest.fixture
 def arrivals(workspace, tmp_path):
-    return Arrivals(workspace, str(tmp_path / "arrivals"), live_flow_schema(DETECTOR_FEATURES))
+    return Arrivals(workspace, str(tmp_path / "arrivals"), live_flow_schema(DETECTOR_FEATURES), state_partitions=2)
 
 
 def deliver(arrivals, rows):
