@@ -24,7 +24,7 @@ import numpy as np
 from flowsift.functions.batches import Columns
 from flowsift.models.bundle import Bundle, margin_classes, to_probabilities
 from flowsift.models.experiment import Experiment, Fold, Settings
-from flowsift.models.shards import Shard, Shards
+from flowsift.models.shards import ModelKey, Shard, Shards
 from flowsift.models.splits import Draws, Limits, grow, quantile_bins
 from flowsift.models.trees import Trees, gather
 from flowsift.schema import BINARY
@@ -50,8 +50,6 @@ MAX_STEP = 5.0
 # When splits are proposed, flows with a smaller gradient are thinned out and weighted up to match.
 SMALL_GRADIENT = 0.05
 
-ModelKey = tuple[int, int]
-
 
 class _Block(NamedTuple):
     """Some rounds of one model, ordered by round and then class."""

@@ -17,7 +17,7 @@ from flowsift.models.trees import Trees
 DEFAULTS = {"n_estimators": 100, "max_depth": 20, "min_samples_split": 2, "min_samples_leaf": 1, "max_features": "sqrt"}
 
 # A forest cannot revisit what a tree's shard lacked, so each shard gets plenty of every class.
-CLASS_FLOOR = 8_192
+CLASS_FLOOR = 4_096
 ROWS_GROWN_AT_ONCE = 16_384
 
 

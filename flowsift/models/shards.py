@@ -39,6 +39,9 @@ UNITS = 2**20
 
 _BLOCK_COLUMNS = "fold int, shard int, vectors binary, class_nos binary, weights binary, shares binary, state binary"
 
+# A fold's number and the number of a model fitted on it.
+ModelKey = tuple[int, int]
+
 
 class Shard(NamedTuple):
     """One shard's flows in flow_id order. A flow that is in several shards counts ``shares`` in each."""
@@ -58,8 +61,9 @@ def shard_count(rows: int) -> int:
 
 
 def copies_per_class(class_sizes: Mapping[int, int], shards: int, class_floor: int) -> dict[int, int]:
-    """In how many shards a class's flows are: enough for ``class_floor`` each, but at most in half."""
-    return {class_no: min(shards // 2, math.ceil(shards * class_floor / n)) for class_no, n in class_sizes.items() if n}
+    """In how many shards a class's flows are: enough for ``class_floor`` each, but at most three in four."""
+    most = 3 * shards // 4
+    return {class_no: min(most, math.ceil(shards * class_floor / n)) for class_no, n in class_sizes.items() if n}
 
 
 @dataclass(frozen=True)
@@ -102,9 +106,7 @@ class Shards:
 
         return Shards(map_batches(self.blocks, work, _BLOCK_COLUMNS), self.count)
 
-    def propose(
-        self, turns: Iterable[int], grow: Callable[[Shard], Iterable[tuple[int, Columns]]]
-    ) -> dict[tuple[int, int], Trees]:
+    def propose(self, turns: range, grow: Callable[[Shard], Iterable[tuple[int, Columns]]]) -> dict[ModelKey, Trees]:
         """Let the shards whose turn it is grow trees, and gather those by fold and model.
 
         ``grow`` yields a model's number with the columns of a node table.
@@ -115,15 +117,15 @@ class Shards:
                 for model, nodes in grow(shard):
                     yield {"fold": shard.fold, "model": model, **nodes}
 
-        proposers = self.blocks.where(f"shard IN ({', '.join({str(turn % self.count) for turn in turns})})")
+        proposers = self.blocks.where(f"pmod(shard - {turns.start}, {self.count}) < {len(turns)}")
         proposed = map_batches(proposers, work, f"fold int, model int, {NODE_COLUMNS}").toArrow()
         if len(proposed) > MAX_NODES:
             raise TooLargeError(f"The trees have over {MAX_NODES:,} nodes; use fewer or shallower ones")
         return {key: Trees.from_nodes(nodes) for key, nodes in _by_model(proposed, ["tree_no", "node_no"])}
 
     def total(
-        self, sizes: Mapping[tuple[int, int], int], measure: Callable[[Shard], Iterable[tuple[int, np.ndarray]]]
-    ) -> dict[tuple[int, int], np.ndarray]:
+        self, sizes: Mapping[ModelKey, int], measure: Callable[[Shard], Iterable[tuple[int, np.ndarray]]]
+    ) -> dict[ModelKey, np.ndarray]:
         """Add up, over all shards, the array that ``measure`` yields for each model of a shard's fold."""
 
         def work(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -168,7 +170,7 @@ def _unpack(batch: pa.RecordBatch) -> Iterator[Shard]:
         yield Shard(fold.as_py(), number.as_py(), vectors.reshape(len(rest[0]), -1), *rest)
 
 
-def _by_model(table: pa.Table, order: list[str]) -> Iterator[tuple[tuple[int, int], dict[str, np.ndarray]]]:
+def _by_model(table: pa.Table, order: list[str]) -> Iterator[tuple[ModelKey, dict[str, np.ndarray]]]:
     columns = to_columns(table.sort_by([(name, "ascending") for name in ("fold", "model", *order)]))
     starts = np.flatnonzero(np.diff(columns["fold"], prepend=-1) | np.diff(columns["model"], prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(table)]):

@@ -110,7 +110,7 @@ def merge(workspace: Workspace, new_flows: DataFrame, label_groups: DataFrame) -
 
     The stored table keeps every feature, because one that is constant today may vary tomorrow.
     Stored flows are never replaced. Whatever a stopped or repeated merge has already added is
-    found stored the next time, so nothing is added twice.
+    found stored the next time, so nothing is added twice. Deliveries must not reuse a flow_id.
     """
     delivered = cleaning.clean(new_flows, label_groups).drop("copies")
     outcome = ["flow_id", "source_file", "label", "if(isnull(duplicate_of), 'inserted', 'skipped') AS action"]
@@ -118,7 +118,8 @@ def merge(workspace: Workspace, new_flows: DataFrame, label_groups: DataFrame) -
         first = workspace.write_table(outputs.MERGED_FLOWS, delivered)
         return first.withColumn("duplicate_of", F.lit(None).cast("bigint")).selectExpr(*outcome, "duplicate_of")
 
-    delivered, stored = materialize(delivered), workspace.read_table(outputs.MERGED_FLOWS)
+    stored = workspace.read_table(outputs.MERGED_FLOWS)
+    delivered = materialize(delivered.to(stored.schema))
     key = ", ".join(map(quoted, cleaning.copy_key(stored)))
     identity = [f"xxhash64({key}) AS fingerprint", f"struct({key}) AS identity"]
     known = stored.selectExpr("flow_id AS duplicate_of", *identity)

@@ -103,6 +103,7 @@ class Workspace:
         schema = self._schema(folder)
         arrays = _arrays(schema)
         flat = StructType([StructField(field.name, StringType()) if field in arrays else field for field in schema])
+        # With the default nullValue, a quoted empty text would come back as null.
         report = self.spark.read.schema(flat).options(**CSV_OPTIONS, multiLine=True, nullValue="\0").csv(folder)
         return report.withColumns({field.name: F.from_json(field.name, field.dataType) for field in arrays})
 

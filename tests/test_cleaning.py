@@ -121,7 +121,7 @@ def test_merging_never_replaces_or_doubles_a_flow(workspace, flows, groups, monk
 
     assert merge(old) == [(4, "inserted", None), (9, "inserted", None)]
     assert merge(new) == [(2, "skipped", 9), (3, "inserted", None)]
-    assert merge(new) == [(2, "skipped", 9), (3, "skipped", 3)]
+    assert merge(cleaning.cast_columns(new, {"idle": "double"})) == [(2, "skipped", 9), (3, "skipped", 3)]
     assert tuples(workspace.read_table(outputs.MERGED_FLOWS).select("flow_id")) == [(3,), (4,), (9,)]
 
 
