@@ -193,6 +193,19 @@ def test_boosting_stays_stable_when_each_flow_stands_for_thousands(spark, tables
     assert (log["actual"] == log["predicted"]).mean() > 0.9
 
 
+def test_boosting_that_loses_its_cached_margins_ends_with_the_same_model(spark, flows, monkeypatch):
+    fitted_on, total = Experiment.holdout(flows, "binary", FEATURES), shards.Shards.total
+
+    def lose_the_cache_and_total(*arguments):
+        spark.catalog.clearCache()
+        return total(*arguments)
+
+    ((unbroken,),) = boosting.fit_boosted_trees(fitted_on, [{"n_estimators": 40}])
+    monkeypatch.setattr(shards.Shards, "total", lose_the_cache_and_total)
+    ((recovered,),) = boosting.fit_boosted_trees(fitted_on, [{"n_estimators": 40}])
+    np.testing.assert_array_equal(recovered.leaf_value, unbroken.leaf_value)
+
+
 def test_candidates_fitted_together_equal_those_fitted_alone(flows):
     folded = Experiment.cross_validation(flows, "multi", FEATURES, 2)
     candidates = [{"n_estimators": 18}, {"n_estimators": 5, "max_depth": 2, "subsample": 0.7, "colsample_bytree": 0.5}]
