@@ -23,6 +23,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application made removed when it ends."""
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a new JSON file, which appears complete or not at all."""
     system, draft = _resolve(spark, f"{path}.draft")
