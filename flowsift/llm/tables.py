@@ -58,6 +58,11 @@ def store(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def splittable(table: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with hot keys. Spark splits a skewed join only directly above exchanges."""
+    return table.hint("rebalance")
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents listed in the ``doc_id`` column of a stored table."""
     return _join_ids(docs, ids, "left_semi")
@@ -72,7 +77,8 @@ def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Texts stay where they are if the counted ids are few enough to broadcast, and are shuffled otherwise."""
     name = unused_name(docs)
     listed = broadcast_if_small(ids.select(F.col("doc_id").alias(name)), ids.count() * BYTES_PER_ID)
-    return docs.join(listed, document_id() == F.col(name), how)
+    key = document_id() if "text" in docs.columns else F.col("doc_id")
+    return docs.join(listed, key == F.col(name), how)
 
 
 def unused_name(table: DataFrame) -> str:
