@@ -5,10 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm import bpe, html_text, language, quality, secret_scan
+from flowsift.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    html_text,
+    jaccard,
+    language,
+    licenses,
+    lm_scoring,
+    quality,
+    secret_scan,
+    unigrams,
+)
+from flowsift.llm.nn_descent import Descent
 from flowsift.llm.secret_candidates import RULE_KINDS
 from flowsift.llm.secret_examples import starter_findings
-from flowsift.llm.tables import read_corpus
+from flowsift.llm.tables import read_corpus, store
 from flowsift.sources.tables import read_table
 
 
@@ -17,6 +30,17 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document by an attention model and a word-count baseline, both learnt without a held-out seventh."""
+    docs, held_out = read_corpus(spark, sf_dir), _held_out(7, 2)
+    words = unigrams.count_words(docs.where(~held_out))
+    baseline = store(unigrams.score_words(docs, words)).withColumn("train_tokens", F.lit(words.n_tokens).cast("long"))
+    scores = baseline.join(lm_scoring.score_documents(docs, bpe.Tokenizer.load(), held_out), "doc_id")
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords", "perplexity"
+    )
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give its token count with digests of its ids and decoded text."""
     tokenizer = bpe.Tokenizer.load()
@@ -29,6 +53,16 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class the documents whose sets of four-word shingles are 85% alike or more, directly or through others."""
+    return jaccard.near_duplicate_classes(read_corpus(spark, sf_dir), width=4, threshold=0.85).drop("n_rows")
+
+
+def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class the embeddings of one label whose cosine is 0.93 or more, directly or through others."""
+    return embedding_dedup.embedding_classes(read_corpus(spark, sf_dir, "embeddings"), Descent(0.93), within="label")
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality, learning from the labels outside a held-out fifth. From 0.3 it counts as good."""
     docs, held_out = read_corpus(spark, sf_dir), _held_out(5, 0)
@@ -44,6 +78,12 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return html_text.extract_text(read_corpus(spark, sf_dir, "pages")).select("page_id", "url", "title", "text")
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Say for every document whether it holds a benchmark item, verbatim or with other numbers, names or units."""
+    docs, benchmark = read_corpus(spark, sf_dir), read_table(spark, sf_dir, "benchmark")
+    return decontamination.flag_contaminated(docs, decontamination.find_leaks(docs, benchmark))
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List every document's secrets as ``kind:start:end``, with counts and a digest of the firm rules' matches."""
     docs = read_corpus(spark, sf_dir)
@@ -68,3 +108,22 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_corpus(spark, sf_dir), _held_out(3, 1)
     identified = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Label every document with the licenses it names or quotes, and locate the mentions of MIT, Apache and GPL."""
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
+
+    scanned = licenses.scan_licenses(read_corpus(spark, sf_dir))
+    return scanned.withColumn("base", F.filter("matches", lambda match: match["is_base"])).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
