@@ -1,13 +1,12 @@
-"""Second-order gradient-boosted trees for log loss, binary or softmax, fitted on shards.
+"""Second-order gradient-boosted trees for log loss, binary or softmax.
 
-Rounds are fitted in blocks. In the first pass of a block, one shard per round proposes that
-round's trees from the current gradients (stochastic boosting; Friedman, 2002). In the second,
-every shard steps through the block's rounds in order and reports gradient and curvature per
-leaf; their sums over all flows give the leaf values. With ``rounds_per_block=1`` these are
-exact Newton steps. With more, a shard's gradients within a block follow its own provisional
-steps, which divides the number of passes at next to no cost in accuracy.
+Every split is the best one over all training flows, and every round sees fresh gradients. The flows lie in
+binned blocks of bounded size. For each level of a round, one Spark job lets the blocks count their gradient
+histograms, sums them with a ``groupBy`` and picks the splits on the executors. All classes, folds and candidate
+settings share that job, and only the chosen splits reach the application.
 
-All folds and all candidate settings of an experiment share the same passes.
+Where a fold is a single block there is nothing to sum, so its rounds run in the task that holds it, which saves
+a job per level. Histograms are whole numbers, so the model is the same to the last bit either way.
 """
 
 from __future__ import annotations
@@ -16,17 +15,19 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flowsift.functions.batches import Columns
+from flowsift.errors import TooLargeError
+from flowsift.functions.batches import Columns, map_batches, map_groups, to_columns
+from flowsift.models.binning import BINS, BLOCK_COLUMNS, Block, bin_edges, binned_blocks, unpack
 from flowsift.models.bundle import Bundle, margin_classes, to_probabilities
 from flowsift.models.experiment import Experiment, Fold, Settings
-from flowsift.models.shards import ModelKey, Shard, Shards
-from flowsift.models.splits import Draws, Limits, grow, quantile_bins
-from flowsift.models.trees import Trees, gather
+from flowsift.models.histograms import RIDGE, SPLIT_COLUMNS, UNIT, Node, Splits, best_split, descend, histogram
+from flowsift.models.trees import MAX_MODEL_NODES, Trees
 from flowsift.schema import BINARY
 from flowsift.session import materialize
 
@@ -38,65 +39,111 @@ DEFAULTS = {
     "colsample_bytree": 1.0,
     "min_child_weight": 1,
 }
+# An optional setting that bounds each leaf's Newton step. It helps where a few flows face billions of others.
+MAX_STEP = "max_delta_step"
 
-ROUNDS_PER_BLOCK = 16
-BLOCKS_PER_CHECKPOINT = 8
-CLASS_FLOOR = 32
-RIDGE = 1.0
+BLOCK_ROWS = 2**19
+ROUNDS_PER_CHECKPOINT = 10
 
-# Among billions of flows the ridge no longer tames a leaf of confidently wrong flows, so steps are capped.
-MAX_STEP = 5.0
+_NODE_COLUMNS = (
+    "tree_no int, node_no int, feature_no int, last_left_bin int, left_no int, right_no int, "
+    "leaf_value double, gain double, cover bigint"
+)
+_STATE_COLUMNS = f"model int, {BLOCK_COLUMNS}, cover array<bigint>"
 
-# When splits are proposed, flows with a smaller gradient are thinned out and weighted up to match.
-SMALL_GRADIENT = 0.05
+Nodes = dict[str, np.ndarray]
 
 
-class _Block(NamedTuple):
-    """Some rounds of one model, ordered by round and then class."""
+@dataclass(frozen=True)
+class _Model:
+    """One candidate's settings on one fold."""
+
+    task: str
+    n_margins: int
+    width: int
+    settings: Settings
+    base_margin: float
+    seed: int
 
-    trees: Trees
-    leaf_value: np.ndarray
-    gain: np.ndarray
-    cover: np.ndarray
+    def margins(self, block: Block) -> np.ndarray:
+        return block.margins if block.margins.size else np.full((self.n_margins, len(block.draws)), self.base_margin)
+
+    def gradients(self, block: Block) -> np.ndarray:
+        """Residuals and curvatures in units. Softmax curvatures are doubled because all classes move at once."""
+        chances = to_probabilities(self.task, self.margins(block))
+        truth = block.class_nos == np.arange(len(chances))[:, None]
+        truth, chances, scale = truth[-self.n_margins :], chances[-self.n_margins :], block.weights / UNIT
+        curvature = chances * (1.0 - chances) * (1 if self.task == BINARY else 2)
+        return np.rint([(truth - chances) * scale, np.maximum(curvature * scale, 1)])
+
+    def roots(self, block: Block, round_no: int) -> list[Node]:
+        """A round's rows. Whether a flow is among them depends on its own draw, not on its block."""
+        mixer = np.random.default_rng([self.seed, round_no]).integers(2**64, dtype=np.uint64) | np.uint64(1)
+        rows = np.flatnonzero((block.draws * mixer >> np.uint64(11)) < self.settings["subsample"] * 2.0**53)
+        return [Node(tree, rows) for tree in range(self.n_margins)]
+
+    def allowed_features(self, round_no: int) -> np.ndarray:
+        """Trees x features: which features each tree of a round may split on."""
+        order = np.random.default_rng([self.seed, round_no, 1]).random((self.n_margins, self.width)).argsort()
+        return order < max(1, int(self.settings["colsample_bytree"] * self.width))
+
+    def is_growing(self, levels: Sequence[Splits]) -> bool:
+        return not levels or (len(levels) < self.settings["max_depth"] and levels[-1].is_split.any())
+
+    def nodes(self, levels: Sequence[Splits], round_no: int) -> Nodes:
+        """The node table of a round's finished trees, numbered level by level."""
+        found = Splits(*map(np.concatenate, zip(*levels, levels[-1].children_as_leaves(), strict=True)))
+        trees = [np.arange(self.n_margins)]
+        for level in levels:
+            trees.append(trees[-1][level.is_split].repeat(2))
+        left_no = self.n_margins + 2 * (np.cumsum(found.is_split) - 1)
+        limit = self.settings.get(MAX_STEP) or np.inf
+        step = np.clip(found.residual / (found.curvature + RIDGE), -limit, limit)
+        return {
+            "tree_no": round_no * self.n_margins + np.concatenate(trees),
+            "node_no": np.arange(len(step)),
+            "feature_no": found.feature_no,
+            "last_left_bin": found.last_left_bin,
+            "left_no": np.where(found.is_split, left_no, -1),
+            "right_no": np.where(found.is_split, left_no + 1, -1),
+            "leaf_value": np.where(found.is_split, 0.0, self.settings["learning_rate"] * step),
+            "gain": found.gain,
+        }
+
+    def advance(self, block: Block, nodes: Nodes) -> tuple[Block, np.ndarray]:
+        """The block with a round added to its margins, and how many of its flows reach each node."""
+        margins, everyone = self.margins(block).copy(), np.arange(len(block.draws))
+        reached = [Node(tree, everyone) for tree in range(self.n_margins)]
+        steps = zip(*(nodes[name].tolist() for name in ("feature_no", "last_left_bin", "leaf_value")), strict=True)
+        for number, (feature, last_left_bin, leaf_value) in enumerate(steps):
+            if feature < 0:
+                margins[reached[number].tree][reached[number].rows] += leaf_value
+            else:
+                reached += reached[number].children(block.bins, feature, last_left_bin)
+        return block._replace(margins=margins), np.array([len(node.rows) for node in reached])
 
 
 def fit_boosted_trees(
-    experiment: Experiment, candidates: Sequence[Settings] = ({},), rounds_per_block: int = ROUNDS_PER_BLOCK
+    experiment: Experiment, candidates: Sequence[Settings] = ({},), block_rows: int = BLOCK_ROWS
 ) -> list[list[Bundle]]:
-    """For each candidate's settings, a fitted model per fold."""
-    n_margins = len(margin_classes(experiment.task, experiment.classes))
-    shards = Shards.deal(experiment, CLASS_FLOOR, state_per_flow=len(candidates) * n_margins)
-    boosting = _Boosting(
-        task=experiment.task,
-        n_margins=n_margins,
-        candidates=[{**DEFAULTS, **settings} for settings in candidates],
-        base_margins=[_base_margin(experiment.task, fold) for fold in experiment.folds],
-        n_shards=shards.count,
-        seed=experiment.seed,
-    )
-    history: list[dict[ModelKey, _Block]] = []
-    most_rounds = max(settings["n_estimators"] for settings in boosting.candidates)
-    for block_no, first in enumerate(range(0, most_rounds, rounds_per_block), 1):
-        previous, shards = shards, boosting.advanced(shards, history[-1] if history else {})
-        if block_no % BLOCKS_PER_CHECKPOINT:
-            shards.blocks.persist()
-        else:
-            shards = Shards(materialize(shards.blocks), shards.count)
-        history.append(boosting.fit_block(shards, range(first, first + rounds_per_block)))
-        previous.blocks.unpersist()
-    shards.blocks.unpersist()
-
-    def blocks_of(key: ModelKey) -> list[_Block]:
-        return [blocks[key] for blocks in history if key in blocks]
-
-    return [
-        [_assemble(experiment, fold, settings, blocks_of((no, candidate))) for no, fold in enumerate(experiment.folds)]
-        for candidate, settings in enumerate(boosting.candidates)
+    """For each candidate's settings, a fitted model per fold. ``block_rows`` sizes tasks and never changes a model."""
+    task, folds, width = experiment.task, experiment.folds, len(experiment.features)
+    n_margins = len(margin_classes(task, experiment.classes))
+    models = [
+        _Model(task, n_margins, width, {**DEFAULTS, **settings}, _base_margin(task, fold), experiment.seed)
+        for settings in candidates
+        for fold in folds
     ]
-
-
-def _newton_step(residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    return np.clip(residual / (curvature + RIDGE), -MAX_STEP, MAX_STEP)
+    edges, n_blocks = bin_edges(experiment), math.ceil(max(fold.train_rows for fold in folds) / block_rows)
+    model_nos = F.explode(F.sequence(F.col("fold"), F.lit(len(models) - 1), F.lit(len(folds))))
+    blocks = binned_blocks(experiment, edges, n_blocks).withColumn("model", model_nos)
+    blocks = blocks.repartitionById(n_blocks * len(models), F.expr(f"int(block * {len(models)} + model)"))
+    fitted = (_fit_in_place if n_blocks == 1 else _fit_across_blocks)(blocks, models)
+    bundles = [
+        _bundle(experiment, folds[number % len(folds)], model, fitted[number], edges[number % len(folds)])
+        for number, model in enumerate(models)
+    ]
+    return [bundles[first : first + len(folds)] for first in range(0, len(bundles), len(folds))]
 
 
 def _base_margin(task: str, fold: Fold) -> float:
@@ -105,118 +152,131 @@ def _base_margin(task: str, fold: Fold) -> float:
     return math.log(attacks / benign) if task == BINARY else 0.0
 
 
-@dataclass(frozen=True)
-class _Boosting:
-    """The passes of a fit. A shard's state is its flows' margins under every candidate."""
-
-    task: str
-    n_margins: int
-    candidates: list[Settings]
-    base_margins: list[float]
-    n_shards: int
-    seed: int
-
-    def advanced(self, shards: Shards, finished: Mapping[ModelKey, _Block]) -> Shards:
-        """The shards with a finished block added to their margins."""
-
-        def advance(shard: Shard) -> np.ndarray:
-            margins = self._margins(shard)
-            for candidate, block in _of_fold(finished, shard):
-                for leaves in self._leaves_by_round(block.trees, shard):
-                    margins[candidate] += gather(block.leaf_value, leaves)
-            return margins
-
-        return shards.with_state(advance)
-
-    def fit_block(self, shards: Shards, rounds: range) -> dict[ModelKey, _Block]:
-        shapes = shards.propose(rounds, lambda shard: self._propose(shard, rounds))
-        sizes = {key: 3 * trees.size for key, trees in shapes.items()}
-        totals = shards.total(sizes, lambda shard: self._measure(shard, shapes))
-        blocks = {}
-        for key, trees in shapes.items():
-            residual, curvature, cover = trees.roll_up(totals[key].reshape(3, -1).T).T
-            step = _newton_step(residual, curvature)
-            leaf_value = np.where(trees.feature < 0, self.candidates[key[1]]["learning_rate"] * step, 0.0)
-            blocks[key] = _Block(trees, leaf_value, trees.split_gains(residual * step), np.maximum(np.rint(cover), 1))
-        return blocks
-
-    def _propose(self, shard: Shard, rounds: range) -> Iterator[tuple[int, Columns]]:
-        """Grow the trees of those of the block's rounds that fall to this shard."""
-        binned, width = quantile_bins(shard.vectors), shard.vectors.shape[1]
-        for candidate, (settings, margins) in enumerate(zip(self.candidates, self._margins(shard), strict=True)):
-            own = [r for r in rounds if r % self.n_shards == shard.number and r < settings["n_estimators"]]
-            if not own:
-                continue
-            rng = np.random.default_rng([self.seed, shard.fold, own[0]])
-            tree_nos = (np.array(own)[:, None] * self.n_margins + np.arange(self.n_margins)).ravel()
-            draws = self._draw_rows(shard, margins, len(own), settings["subsample"], rng)
-            tried = max(1, int(settings["colsample_bytree"] * width))
-            features_of_tree = rng.random((len(tree_nos), width)).argsort()[:, :tried]
-            limits = Limits(settings["max_depth"], min_leaf_mass=settings["min_child_weight"], ridge=RIDGE)
-            nodes = grow(binned, draws, len(tree_nos), limits, partial(features_of_tree.take, axis=0))
-            yield candidate, {**nodes, "tree_no": tree_nos[nodes["tree_no"]]}
-
-    def _draw_rows(
-        self, shard: Shard, margins: np.ndarray, n_rounds: int, subsample: float, rng: np.random.Generator
-    ) -> Draws:
-        """The rows for each tree of some rounds, weighted so that the shard stands for the whole table."""
-        residual, curvature = (np.tile(part, (n_rounds, 1)) for part in self._gradients(shard, margins))
-        chance = subsample * np.minimum(np.abs(residual) / SMALL_GRADIENT, 1.0)
-        tree, row = np.nonzero(rng.random(chance.shape, np.float32) < chance)
-        scale = self.n_shards * shard.weights[row] * shard.shares[row] * subsample / chance[tree, row]
-        return Draws(tree, row, np.zeros_like(tree), scale * residual[tree, row], scale * curvature[tree, row])
-
-    def _measure(self, shard: Shard, shapes: Mapping[ModelKey, Trees]) -> Iterator[tuple[int, np.ndarray]]:
-        """This shard's residual, curvature and cover at every leaf of the proposed trees."""
-        margins, weights = self._margins(shard), shard.weights * shard.shares
-        for candidate, trees in _of_fold(shapes, shard):
-            totals, rate = np.zeros((3, trees.size)), self.candidates[candidate]["learning_rate"]
-            for leaves in self._leaves_by_round(trees, shard):
-                residual, curvature = self._gradients(shard, margins[candidate])
-                amounts = (residual * weights, curvature * weights, np.broadcast_to(shard.shares, leaves.shape))
-                for total, amount in zip(totals, amounts, strict=True):
-                    total += np.bincount(leaves.ravel(), amount.ravel(), trees.size)
-                margins[candidate] += gather(rate * _newton_step(totals[0], totals[1]), leaves)
-            yield candidate, totals
-
-    def _margins(self, shard: Shard) -> np.ndarray:
-        shape = (len(self.candidates), self.n_margins, len(shard.vectors))
-        if len(shard.state):
-            return shard.state.reshape(shape).astype(np.float64)
-        return np.full(shape, self.base_margins[shard.fold])
-
-    def _gradients(self, shard: Shard, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Residuals and curvatures; softmax curvatures are doubled because all classes move at once."""
-        probabilities = to_probabilities(self.task, margins)
-        truth = shard.class_nos == np.arange(len(probabilities))[:, None]
-        truth, probabilities = truth[-self.n_margins :], probabilities[-self.n_margins :]
-        return truth - probabilities, probabilities * (1.0 - probabilities) * (1 if self.task == BINARY else 2)
-
-    def _leaves_by_round(self, trees: Trees, shard: Shard) -> Iterator[np.ndarray]:
-        leaves = trees.leaves(shard.vectors)
-        for _ in range(len(trees.roots) // self.n_margins):
-            yield np.stack([next(leaves) for _ in range(self.n_margins)])
-
-
-def _of_fold(by_model: Mapping[ModelKey, object], shard: Shard) -> list[tuple]:
-    return [(candidate, value) for (fold, candidate), value in by_model.items() if fold == shard.fold]
-
-
-def _assemble(experiment: Experiment, fold: Fold, settings: Settings, blocks: Sequence[_Block]) -> Bundle:
-    shapes, *per_node = zip(*blocks, strict=True)
-    trees = Trees.concatenate(shapes)
-    leaf_value, gain, cover = map(np.concatenate, per_node)
+def _fit_across_blocks(blocks: DataFrame, models: Sequence[_Model]) -> dict[int, Nodes]:
+    blocks, rounds = materialize(blocks), {number: [] for number in range(len(models))}
+    for round_no in range(max(model.settings["n_estimators"] for model in models)):
+        levels = {number: [] for number, model in enumerate(models) if round_no < model.settings["n_estimators"]}
+        while growing := {number: grown for number, grown in levels.items() if models[number].is_growing(grown)}:
+            for number, splits in _next_level(blocks, models, growing, round_no).items():
+                levels[number].append(Splits(*(splits[name] for name in Splits._fields)))
+        finished = {number: models[number].nodes(grown, round_no) for number, grown in levels.items()}
+
+        previous, blocks = blocks, _advanced(blocks, models, finished)
+        blocks = blocks.persist() if (round_no + 1) % ROUNDS_PER_CHECKPOINT else materialize(blocks)
+        covers = blocks.select("model", F.posexplode("cover").alias("node_no", "cover")).groupBy("model", "node_no")
+        for number, counted in _by_model(covers.agg(F.sum("cover").alias("cover"))).items():
+            _add_round(rounds[number], finished[number], counted["cover"])
+        previous.unpersist()
+    blocks.unpersist()
+    return {number: _stacked(nodes) for number, nodes in rounds.items()}
+
+
+def _next_level(
+    blocks: DataFrame, models: Sequence[_Model], levels: Mapping[int, Sequence[Splits]], round_no: int
+) -> dict[int, Nodes]:
+    """The best split of every open node of the growing models, from histograms summed over all blocks."""
+
+    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for number, block in zip(batch["model"].to_pylist(), unpack(batch), strict=True):
+            nodes, gradients = models[number].roots(block, round_no), models[number].gradients(block)
+            for splits in levels[number]:
+                nodes = descend(nodes, splits, block.bins)
+            for node_no, node in enumerate(nodes):
+                residual, curvature = histogram(node, block.bins, gradients).reshape(2, -1).astype(np.int64)
+                cells = np.flatnonzero(curvature) if len(node.rows) else [0]
+                place = {"model": number, "tree": node.tree, "node_no": node_no, "cell": cells}
+                yield place | {"residual": residual[cells], "curvature": curvature[cells]}
+
+    def choose(cells: pa.Table) -> Columns:
+        model, tree = models[cells["model"][0].as_py()], cells["tree"][0].as_py()
+        totals = np.zeros((2, model.width, BINS))
+        totals.reshape(2, -1)[:, cells["cell"].to_numpy()] = cells["residual"], cells["curvature"]
+        split = best_split(totals, model.allowed_features(round_no)[tree], model.settings["min_child_weight"])
+        return {name: [value] for name, value in zip(Splits._fields, split, strict=True)}
+
+    columns = "model int, tree int, node_no int, cell int, residual bigint, curvature bigint"
+    counted = map_batches(blocks.where(F.col("model").isin(list(levels))), count, columns)
+    sums = (F.sum(name).alias(name) for name in ("residual", "curvature"))
+    summed = counted.groupBy("model", "tree", "node_no", "cell").agg(*sums)
+    return _by_model(map_groups(summed, ["model", "node_no"], choose, f"model int, node_no int, {SPLIT_COLUMNS}"))
+
+
+def _advanced(blocks: DataFrame, models: Sequence[_Model], finished: Mapping[int, Nodes]) -> DataFrame:
+    def advance(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for number, block in zip(batch["model"].to_pylist(), unpack(batch), strict=True):
+            advanced, cover = models[number].advance(block, finished[number])
+            yield {"model": number, **advanced.packed(), "cover": [cover]}
+
+    return map_batches(blocks.where(F.col("model").isin(list(finished))), advance, _STATE_COLUMNS)
+
+
+def _fit_in_place(blocks: DataFrame, models: Sequence[_Model]) -> dict[int, Nodes]:
+    def fit(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for number, block in zip(batch["model"].to_pylist(), unpack(batch), strict=True):
+            model, rounds = models[number], []
+            for round_no in range(model.settings["n_estimators"]):
+                nodes = model.nodes(_levels_of_block(model, block, round_no), round_no)
+                block, cover = model.advance(block, nodes)
+                _add_round(rounds, nodes, cover)
+            yield {"model": number, **_stacked(rounds)}
+
+    return _by_model(map_batches(blocks, fit, f"model int, {_NODE_COLUMNS}"))
+
+
+def _levels_of_block(model: _Model, block: Block, round_no: int) -> list[Splits]:
+    """A round's splits where one block holds all flows. A larger child's histogram is what its sibling leaves."""
+    gradients, is_allowed = model.gradients(block), model.allowed_features(round_no)
+    levels: list[list[tuple]] = [[] for _ in range(model.settings["max_depth"])]
+
+    def split(node: Node, totals: np.ndarray, depth: int) -> None:
+        levels[depth].append(best := best_split(totals, is_allowed[node.tree], model.settings["min_child_weight"]))
+        if best[0] >= 0 and depth + 1 < len(levels):
+            children = node.children(block.bins, *best[:2])
+            smaller = min(children, key=lambda child: len(child.rows))
+            counted = histogram(smaller, block.bins, gradients)
+            totals -= counted
+            for child in children:
+                split(child, counted if child is smaller else totals, depth + 1)
+
+    for root in model.roots(block, round_no):
+        split(root, histogram(root, block.bins, gradients), 0)
+    return [Splits(*map(np.array, zip(*level, strict=True))) for level in levels if level]
+
+
+def _add_round(rounds: list[Nodes], nodes: Nodes, cover: np.ndarray) -> None:
+    rounds.append(nodes | {"cover": cover})
+    if sum(len(each["cover"]) for each in rounds) > MAX_MODEL_NODES:
+        raise TooLargeError(f"The trees have over {MAX_MODEL_NODES:,} nodes; use fewer or shallower ones")
+
+
+def _stacked(rounds: Sequence[Nodes]) -> Nodes:
+    return {name: np.concatenate([nodes[name] for nodes in rounds]) for name in rounds[0]}
+
+
+def _by_model(nodes: DataFrame) -> dict[int, Nodes]:
+    """Fetch one row per tree node, split by model and ordered by node_no."""
+    columns = to_columns(nodes.toArrow().sort_by([("model", "ascending"), ("node_no", "ascending")]))
+    numbers, starts = np.unique(columns.pop("model"), return_index=True)
+    parts = zip(*(np.split(column, starts[1:]) for column in columns.values()), strict=True)
+    return {number: dict(zip(columns, part, strict=True)) for number, part in zip(numbers.tolist(), parts, strict=True)}
+
+
+def _bundle(experiment: Experiment, fold: Fold, model: _Model, nodes: Nodes, edges: np.ndarray) -> Bundle:
+    order = np.lexsort((nodes["node_no"], nodes["tree_no"]))
+    nodes = {name: column[order] for name, column in nodes.items()}
+    threshold = np.where(nodes["feature_no"] >= 0, edges[nodes["feature_no"], nodes["last_left_bin"] + 1], 0.0)
+    trees = Trees.from_nodes(nodes | {"threshold": threshold, "missing_left": np.zeros(len(order), bool)})
     return Bundle(
         task=experiment.task,
         features=experiment.features,
         classes=experiment.classes,
-        base_margin=_base_margin(experiment.task, fold),
-        params=dict(settings),
+        base_margin=model.base_margin,
+        params=dict(model.settings),
         train_rows=fold.train_rows,
         created=datetime.now(timezone.utc).replace(microsecond=0),
         trees=trees,
-        tree_class=np.arange(len(trees.roots)) % len(margin_classes(experiment.task, experiment.classes)),
-        leaf_value=leaf_value,
-        gain=gain,
-        cover=cover.astype(np.int64),
+        tree_class=np.arange(len(trees.roots)) % model.n_margins,
+        leaf_value=nodes["leaf_value"],
+        gain=nodes["gain"],
+        cover=nodes["cover"],
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,9 @@ import numpy as np
 ROUTING_PAIRS = 16_384
 SMALL_TREE_LEAVES = 256
 
+# Every scoring task holds the whole model.
+MAX_MODEL_NODES = 5_000_000
+
 # How trees travel through Spark: one row per node, with -1 as a leaf's feature and children.
 NODE_COLUMNS = (
     "tree_no int, node_no int, feature_no int, threshold double, left_no int, right_no int, missing_left boolean"
@@ -50,17 +53,6 @@ class Trees:
             missing_left=nodes["missing_left"].astype(bool),
         )
 
-    @classmethod
-    def concatenate(cls, parts: Sequence[Trees]) -> Trees:
-        starts = np.cumsum([0, *(part.size for part in parts[:-1])])
-        return cls(
-            roots=np.concatenate([part.roots + start for part, start in zip(parts, starts, strict=True)]),
-            feature=np.concatenate([part.feature for part in parts]),
-            threshold=np.concatenate([part.threshold for part in parts]),
-            children=np.concatenate([part.children + start for part, start in zip(parts, starts, strict=True)]),
-            missing_left=np.concatenate([part.missing_left for part in parts]),
-        )
-
     def to_nodes(self) -> dict[str, np.ndarray]:
         """The columns of a node table in which every tree's root is node 0."""
         tree_no = self.tree_of_node()
@@ -152,8 +144,3 @@ class Trees:
         for splits in reversed(self.split_levels()):
             per_node[splits] = combine(per_node[self.children[splits, 0]], per_node[self.children[splits, 1]])
         return per_node
-
-    def split_gains(self, node_scores: np.ndarray) -> np.ndarray:
-        """How much more each split's children score than the split itself; 0 at leaves."""
-        gains = node_scores[self.children].sum(axis=1) - node_scores
-        return np.where(self.feature >= 0, np.maximum(gains, 0.0), 0.0)

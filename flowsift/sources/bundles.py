@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 from flowsift.errors import MissingInputError
 from flowsift.functions.batches import arrow_schema, to_batch, to_columns
 from flowsift.models.bundle import Bundle, margin_classes
-from flowsift.models.trees import NODE_COLUMNS, Trees
+from flowsift.models.trees import MAX_MODEL_NODES, NODE_COLUMNS, Trees
 from flowsift.schema import BINARY, TASKS
 from flowsift.session import collect_arrow, collect_small, run_concurrently
 from flowsift.sources import files
 from flowsift.sources.tables import read_table
 from flowsift.sources.workspace import Workspace
 
-# Every scoring task holds the whole model, at about 70 bytes per node.
-MAX_BUNDLE_NODES = 5_000_000
-
 _NODE_TABLE = f"{NODE_COLUMNS}, class_name string, leaf_value double, gain double, cover bigint"
 _DESCRIPTION_TABLE = (
     "task string, features array<string>, classes array<string>, base_margin double, "
@@ -44,7 +41,7 @@ def models_from_tables(descriptions: DataFrame, tree_nodes: DataFrame) -> SavedM
     rows, nodes = run_concurrently(
         descriptions.sparkSession,
         lambda: collect_small(descriptions.withColumn("created", F.unix_seconds("created")), "models"),
-        lambda: collect_arrow(tree_nodes, "tree nodes", MAX_BUNDLE_NODES),
+        lambda: collect_arrow(tree_nodes, "tree nodes", MAX_MODEL_NODES),
     )
     models = SavedModels()
     for row in rows:
@@ -96,7 +93,7 @@ def load_bundle(spark: SparkSession, folder: str) -> Bundle:
     nodes = spark.read.schema(_NODE_TABLE).parquet(f"{folder}/tree_nodes")
     return _bundle(
         {**description, "created": datetime.fromisoformat(description["created"])},
-        collect_arrow(nodes, "tree nodes", MAX_BUNDLE_NODES),
+        collect_arrow(nodes, "tree nodes", MAX_MODEL_NODES),
     )
 
 

@@ -6,9 +6,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from flowsift.errors import MissingFeatureError, TooFewFlowsError
-from flowsift.models import boosting, experiment, newton, shards, splits
+from flowsift.models import binning, boosting, experiment, mllib, newton
 from flowsift.models.experiment import Experiment
-from flowsift.models.forest import fit_forests
 from flowsift.models.learners import LEARNERS, fit_and_predict
 from flowsift.models.trees import Trees
 from flowsift.operators.scaling import Scaler
@@ -108,22 +107,6 @@ def test_the_kernel_classifier_separates_rings_that_a_line_cannot(spark):
     assert f1_score(line["actual"], line["predicted"]) < 0.5
 
 
-@pytest.mark.parametrize("rows", [6, 100, 3000])
-def test_a_split_is_the_best_of_all_by_gini(rows):
-    rng = np.random.default_rng(rows)
-    values = rng.integers(0, 40, (rows, 3)).astype(np.float32)
-    classes, weights = np.arange(rows) % 3, rng.random(rows) + 0.5
-
-    def purity(left):
-        sides = [np.bincount(classes[side], weights[side]) for side in (left, ~left) if side.any()]
-        return sum((side**2).sum() / side.sum() for side in sides)
-
-    draws = splits.Draws(np.zeros(rows, int), np.arange(rows), classes, weights, weights)
-    nodes = splits.grow(splits.quantile_bins(values), draws, 1, splits.Limits(1), lambda _: np.array([[2, 0, 1]]))
-    best = max(purity(column < limit) for column in values.T for limit in np.unique(column))
-    assert purity(values[:, nodes["feature_no"][0]] < nodes["threshold"][0]) == pytest.approx(best)
-
-
 def test_both_ways_of_routing_reach_the_same_leaves(models):
     trees: Trees = models["binary"].trees
     values = np.random.default_rng(0).choice([-INF, -1, 0, 1, 2, 3, 5, 5 - 1e-12, INF, NAN], (2000, 4))
@@ -131,33 +114,16 @@ def test_both_ways_of_routing_reach_the_same_leaves(models):
     np.testing.assert_array_equal(list(trees.leaves(values)), one_by_one)
 
 
-def test_shards_are_bounded_never_whole_and_count_every_flow_once(flows, monkeypatch):
-    monkeypatch.setattr(shards, "SHARD_ROWS", 40)
-    monkeypatch.setattr(shards, "MANY_COPIES", 2)
+def test_every_forest_tree_bootstraps_the_whole_train_side_and_obeys_the_limits(flows):
     fitted_on = Experiment.holdout(flows, "multi", FEATURES)
-    dealt = shards.Shards.deal(fitted_on, class_floor=10)
-    blocks = [(np.frombuffer(row.class_nos, np.int32), np.frombuffer(row.shares)) for row in dealt.blocks.collect()]
-    assert dealt.count == len(blocks) == 32
-    assert all(len(classes) < 100 and len(set(classes)) == 3 for classes, _ in blocks)
-    totals = sum(np.bincount(classes, shares) for classes, shares in blocks)
-    np.testing.assert_allclose(totals, list(fitted_on.folds[0].class_sizes.values()))
-
-
-def test_forest_leaves_count_all_training_flows_and_obey_the_limits(flows):
-    fitted_on = Experiment.holdout(flows, "multi", FEATURES)
-    ((forest,),) = fit_forests(fitted_on, [{"n_estimators": 11, "max_depth": 3, "min_samples_leaf": 20}])
-    values, classes = training_arrays(fitted_on)
-    counted = np.zeros_like(forest.class_weights)
-    for leaves in forest.trees.leaves(values):
-        np.add.at(counted, (leaves, classes), 1)
-    is_leaf = forest.trees.feature < 0
-    np.testing.assert_allclose(forest.class_weights[is_leaf], counted[is_leaf], atol=1e-4)
-    assert (len(forest.trees.roots), len(forest.trees.split_levels())) == (11, 3)
-    assert counted[is_leaf].sum(axis=1).min() >= 20
-    np.testing.assert_allclose(forest.probabilities(values).sum(axis=1), 1)
+    estimator = mllib.gini_forest(1, n_estimators=11, max_depth=3, min_samples_split=7, max_features=0.4)
+    trees = mllib.fit_model(estimator, fitted_on, *fitted_on.folds).trees
+    drawn = [tree._java_obj.rootNode().impurityStats().count() for tree in trees]
+    np.testing.assert_allclose(drawn, fitted_on.train_rows, rtol=0.1)
+    assert len(set(drawn)) > 5 and max(tree.depth for tree in trees) == 3 and estimator.getMinInstancesPerNode() == 4
 
 
-def test_forest_importances_agree_with_an_mllib_forest(spark, tables):
+def test_forest_importances_agree_with_a_differently_seeded_forest(spark, tables):
     found = to_pandas(training.forest_importance(spark, tables)).set_index("feature")
     train = spark.read.parquet(f"{tables}/study_flows.parquet").where("side = 'train'")
     vectors = train.select(array_to_vector(F.array(*found.index)), "label_binary").toDF("features", "label")
@@ -166,44 +132,72 @@ def test_forest_importances_agree_with_an_mllib_forest(spark, tables):
     assert found["importance"].rank().corr(pd.Series(other, found.index).rank()) >= 0.8
 
 
+def test_bins_are_exact_quantiles_or_the_few_values_there_are(flows):
+    fitted_on = Experiment.holdout(flows.repartition(3), "binary", FEATURES)
+    values = np.stack(to_pandas(fitted_on.folds[0].train)["vector"])
+    for column, edges in zip(values.T, binning.bin_edges(fitted_on)[0], strict=True):
+        distinct, below = np.unique(np.sort(column), return_index=True)
+        firsts = np.unique(below * binning.BINS // len(column), return_index=True)[1]
+        expected = distinct[firsts] if len(distinct) > binning.BINS else distinct
+        np.testing.assert_array_equal(edges[edges < INF], expected)
+
+
+def assert_best_tree(model, node, values, residuals, curvatures, depth):
+    """Below ``node``, every split has the best gain of all thresholds over all flows, and every leaf a Newton step."""
+
+    def gain(left):
+        scores = [residuals[side].sum() ** 2 / (curvatures[side].sum() + 1) for side in (left, ~left, ...)]
+        return scores[0] + scores[1] - scores[2] if min(curvatures[left].sum(), curvatures[~left].sum()) >= 1 else 0
+
+    best = max(gain(column < limit) for column in values.T for limit in np.unique(column)) if depth else 0
+    assert model.cover[node] == len(values) and model.gain[node] == pytest.approx(best, rel=1e-4, abs=1e-3)
+    if (feature := model.trees.feature[node]) < 0:
+        assert model.leaf_value[node] == pytest.approx(0.3 * residuals.sum() / (curvatures.sum() + 1), abs=1e-4)
+        return
+    left = values[:, feature] < model.trees.threshold[node]
+    assert gain(left) == pytest.approx(best, rel=1e-4, abs=1e-3)
+    for child, side in zip(model.trees.children[node], (left, ~left), strict=True):
+        assert_best_tree(model, child, values[side], residuals[side], curvatures[side], depth - 1)
+
+
 @pytest.mark.parametrize("task", ["binary", "multi"])
-def test_boosted_leaves_are_newton_steps_over_all_training_flows(flows, monkeypatch, task):
-    monkeypatch.setattr(boosting, "BLOCKS_PER_CHECKPOINT", 2)
-    fitted_on = Experiment.holdout(flows, task, FEATURES)
-    ((model,),) = boosting.fit_boosted_trees(fitted_on, [{"n_estimators": 3, "max_depth": 3}], rounds_per_block=1)
+def test_boosted_splits_and_leaves_equal_brute_force_over_all_training_flows(spark, task):
+    values, families = learnable_flows()
+    fitted_on = Experiment.holdout(study(spark, np.rint(3 * values), families).repartition(4), task, FEATURES)
+    ((model,),) = boosting.fit_boosted_trees(fitted_on, [{"n_estimators": 4}])
     values, classes = training_arrays(fitted_on)
-    outputs = len(model.margin_classes)
-    margins, all_leaves = np.full((outputs, len(values)), model.base_margin), np.array(list(model.trees.leaves(values)))
-    for round_leaves in all_leaves.reshape(3, outputs, -1):
+    margins = np.full((len(model.margin_classes), len(values)), model.base_margin)
+    all_leaves = model.trees.leaves(values)
+    for roots in model.trees.roots.reshape(4, -1):
         odds = np.exp(margins)
         chances = odds / (1 + odds) if task == "binary" else odds / odds.sum(axis=0)
-        for output, (leaves, p) in enumerate(zip(round_leaves, chances, strict=True)):
-            truth = classes == model.classes.index(model.margin_classes[output])
-            curvature = p * (1 - p) * (1 if task == "binary" else 2)
-            steps = 0.3 * np.bincount(leaves, truth - p) / (np.bincount(leaves, curvature) + 1)
-            np.testing.assert_allclose(model.leaf_value[leaves], steps[leaves], atol=1e-5)
-            np.testing.assert_array_equal(model.cover[leaves], np.bincount(leaves)[leaves])
-            margins[output] += steps[leaves]
+        for margin, name, root, p in zip(margins, model.margin_classes, roots, chances, strict=True):
+            residuals = (classes == model.classes.index(name)) - p
+            assert_best_tree(model, root, values, residuals, p * (1 - p) * (1 if task == "binary" else 2), depth=8)
+            margin += model.leaf_value[next(all_leaves)]
 
 
 def test_boosting_stays_stable_when_each_flow_stands_for_thousands(spark, tables):
     split, features = spark.read.parquet(f"{tables}/study_flows.parquet"), read_model_features(spark, tables)
     heavy = Experiment.holdout(split, "multi", features).resampled(lambda train: train.withColumn("weight", F.lit(1e4)))
-    log = to_pandas(fit_and_predict(heavy, "boosted_trees", {"n_estimators": 64}))
+    log = to_pandas(fit_and_predict(heavy, "boosted_trees", {"n_estimators": 64, boosting.MAX_STEP: 5}))
     assert (log["actual"] == log["predicted"]).mean() > 0.9
 
 
-def test_boosting_that_loses_its_cached_margins_ends_with_the_same_model(spark, flows, monkeypatch):
-    fitted_on, total = Experiment.holdout(flows, "binary", FEATURES), shards.Shards.total
+def test_summing_over_blocks_gives_the_very_same_models_even_when_the_cache_is_lost(spark, flows, monkeypatch):
+    folded, advanced = Experiment.cross_validation(flows, "multi", FEATURES, 2), boosting._advanced
+    candidates = [{"n_estimators": 4, "max_depth": 3}, {"n_estimators": 1, "subsample": 0.7, "colsample_bytree": 0.5}]
 
-    def lose_the_cache_and_total(*arguments):
+    def lose_the_cache_and_advance(*arguments):
         spark.catalog.clearCache()
-        return total(*arguments)
-
-    ((unbroken,),) = boosting.fit_boosted_trees(fitted_on, [{"n_estimators": 40}])
-    monkeypatch.setattr(shards.Shards, "total", lose_the_cache_and_total)
-    ((recovered,),) = boosting.fit_boosted_trees(fitted_on, [{"n_estimators": 40}])
-    np.testing.assert_array_equal(recovered.leaf_value, unbroken.leaf_value)
+        return advanced(*arguments)
+
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosting, "_advanced", lose_the_cache_and_advance)
+    whole, divided = (sum(boosting.fit_boosted_trees(folded, candidates, rows), []) for rows in (10**6, 300))
+    for expected, found in zip(whole, divided, strict=True):
+        np.testing.assert_equal(found.trees.to_nodes(), expected.trees.to_nodes())
+        np.testing.assert_equal(*((model.leaf_value, model.gain, model.cover) for model in (found, expected)))
 
 
 def test_candidates_fitted_together_equal_those_fitted_alone(flows):
