@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.batches import Columns, map_batches
 from flowsift.llm.learning import SEED
-from flowsift.llm.tables import limit_arrow_batches, store
+from flowsift.llm.tables import limit_arrow_batches, random_rows, store
 from flowsift.llm.vectors import Members, by_width, each_tile, spanning_links, with_tiles
 from flowsift.session import local_table
 
@@ -135,7 +135,7 @@ def _merge(lists: DataFrame, offers: DataFrame, settings: Descent) -> DataFrame:
 
 def _exact_degrees(nodes: DataFrame, settings: Descent) -> DataFrame:
     """For the audited nodes that have any: their true number of close nodes, from one pass over all nodes."""
-    drawn = nodes.orderBy(F.xxhash64(F.lit(settings.seed), "node")).limit(settings.audit_size).toArrow()
+    drawn = random_rows(nodes, F.xxhash64(F.lit(settings.seed), "node"), settings.audit_size).toArrow()
     ids, blocks = drawn["node"].to_numpy(), drawn["block"].to_numpy()
     asked = {vectors.shape[1]: (rows, vectors) for rows, vectors in by_width(drawn["vector"].combine_chunks())}
 

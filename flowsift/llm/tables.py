@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsift.operators.ordering import uniform
 from flowsift.session import broadcast_if_small, collect_small, configured, scratch_folder
 from flowsift.sources import files
 from flowsift.sources.tables import read_table
@@ -85,6 +86,19 @@ def unused_name(table: DataFrame) -> str:
     return "_" * (1 + max(map(len, table.columns)))
 
 
+def first_turns(table: DataFrame, turn: Column, n: int) -> DataFrame:
+    """The ``n`` rows of lowest ``turn``, a random number that about one row per unit falls below.
+
+    Rows far back in the queue are dropped where they lie, so that the last task does not get ``n`` from every other.
+    """
+    return table.where(turn < 2 * n + 100).orderBy(turn).limit(n)
+
+
+def random_rows(table: DataFrame, draw: Column, n: int) -> DataFrame:
+    """``n`` rows, or all if there are fewer, chosen by a 64-bit hash."""
+    return first_turns(table, uniform(draw) * table.count(), n)
+
+
 def labelled_sample(examples: DataFrame, max_rows: int, max_bytes: int, seed: int, balanced: bool = False) -> pa.Table:
     """Fetch whole ``text`` and ``label`` of a random sample that keeps both bounds, in a reproducible order.
 

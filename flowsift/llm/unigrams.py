@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from flowsift.functions.batches import Columns, map_batches
 from flowsift.llm.batches import add_columns, split_words
 from flowsift.llm.tables import keyed_texts, limit_arrow_batches, store, whole_text
+from flowsift.session import collect_small
 
 # Marks the end of a text. No word can equal it.
 END = "\n"
 LONGEST_COMMON_WORD = 64
+BANDS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -49,10 +52,19 @@ def count_words(docs: DataFrame) -> WordCounts:
     return WordCounts(counts, n_tokens or 0, n_words)
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short words: all those above the lowest band of counts that allows it."""
+    band = F.floor(BANDS_PER_DOUBLING * F.log2("n"))
+    short = counts.where((F.octet_length("word") <= LONGEST_COMMON_WORD) & (F.col("word") != END))
+    sizes = sorted(collect_small(short.groupBy(band).count(), "bands of counts"), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    too_low = next((number for (number, _), total in zip(sizes, totals, strict=True) if total > limit), -1)
+    return short.where(band > too_low).toArrow()
+
+
 def score_words(docs: DataFrame, model: WordCounts, common_words: int = 2**18) -> DataFrame:
     """Per document: ``n_tokens`` (its words and end), ``n_known`` of them, and ``base_score``, their log10 chance."""
-    short = model.counts.where((F.octet_length("word") <= LONGEST_COMMON_WORD) & (F.col("word") != END))
-    common = short.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
+    common = _commonest(model.counts, common_words)
     known, logs = common["word"].combine_chunks(), np.append(np.log10(common["n"].to_numpy() + 1), 0)
     n_ends = model.counts.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
 
