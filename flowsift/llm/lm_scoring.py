@@ -24,7 +24,7 @@ from flowsift.llm.tables import document_id, store
 from flowsift.session import collect_arrow
 
 SHARD_TOKENS = 2**22
-STEPS_PER_SHARD = 160
+STEPS_PER_SHARD = 256
 LEARNING_RATE = 0.03
 ROUND_GROWTH = 12
 
