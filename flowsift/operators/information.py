@@ -33,7 +33,9 @@ NEIGHBOURS = 3
 NOISE_SCALE = 1e-10
 
 RUN_POINTS = 1_000_000
-MIN_RUNS, MAX_RUNS = 4, 16_384
+MIN_RUNS = 4
+# The boundaries of this many runs go to the tasks at once; more runs mean more passes, over fewer features each.
+RUNS_PER_PASS = 2**18
 SAMPLES_PER_RUN = 16
 RUNS_PER_TASK = 8
 
@@ -66,9 +68,8 @@ def mutual_information(
     scores = [0.0] * len(features)
     if total:
         points = with_noise(flows.where(F.col(target).isin(list(sizes))), features, target, seed)
-        runs = _sorted_runs(points, steps, total, min(max(MIN_RUNS, total // run_points), MAX_RUNS), neighbours)
         by_class = sum(n * (digamma(neighbours[class_no]) - digamma(n)) for class_no, n in sorted(sizes.items()))
-        for feature_no, crowding in _summed_digammas(runs, neighbours).collect():
+        for feature_no, crowding in _crowding(points, steps, total, max(MIN_RUNS, total // run_points), neighbours):
             scores[feature_no] = max(0.0, round(float(digamma(total) + (by_class - crowding) / total), 12))
     rows = [(name, sum(all_sizes.values()), score) for name, score in zip(features, scores, strict=True)]
     return local_table(spark, rows, "feature string, n_flows bigint, mutual_info double")
@@ -99,6 +100,16 @@ def _positions(points: pa.RecordBatch | pa.Table, steps: np.ndarray) -> np.ndarr
     return (np.rint(to_matrix(points["vector"], len(steps)) / steps) + 1j * to_matrix(points["noise"], len(steps))).T
 
 
+def _crowding(
+    points: DataFrame, steps: np.ndarray, total: int, n_runs: int, neighbours: Mapping[int, int]
+) -> Iterator[tuple[int, float]]:
+    width = max(1, RUNS_PER_PASS // n_runs)
+    for first in range(0, len(steps), width):
+        part = points.withColumns({name: F.slice(name, first + 1, width) for name in ("vector", "noise")})
+        runs = _sorted_runs(part, steps[first : first + width], total, n_runs, neighbours)
+        yield from ((first + place, summed) for place, summed in _summed_digammas(runs, neighbours).collect())
+
+
 def _sorted_runs(
     points: DataFrame, steps: np.ndarray, total: int, n_runs: int, neighbours: Mapping[int, int]
 ) -> DataFrame:
@@ -109,7 +120,7 @@ def _sorted_runs(
     def scatter(batch: pa.RecordBatch) -> Iterator[Columns]:
         class_nos = batch["class_no"].to_numpy()
         for feature_no, positions in enumerate(_positions(batch, steps)):
-            run = np.searchsorted(boundaries[feature_no], positions).astype(np.uint16)
+            run = np.searchsorted(boundaries[feature_no], positions).astype(np.min_scalar_type(boundaries.shape[1]))
             order = np.argsort(run, kind="stable")
             runs, starts = np.unique(run[order], return_index=True)
             packed = {"positions": _pieces(positions[order], starts), "class_nos": _pieces(class_nos[order], starts)}

@@ -4,11 +4,14 @@ Candidates are partitioned by cell of feature space. A flow first meets the cand
 own cell, which gives a radius that its k nearest must lie within. It then visits only those
 other cells whose box comes within that radius (after Lu, Shen, Chen and Ooi, 2012). Both steps
 are equi-joins on the block number, in groups that are bounded on both sides.
+
+One map of the cells goes to every task. Where that leaves cells too large, each gets a finer
+map, level after level. Those maps stay in tables and meet the flows by the same kind of join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,18 +21,19 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.batches import Columns, arrow_schema, map_batches, to_batch, to_matrix, to_vectors
 from flowsift.operators.ordering import draw, first_per_group, uniform
-from flowsift.operators.space import Space
+from flowsift.operators.space import Space, crowded_blocks, finer_maps
 from flowsift.session import broadcast_if_small, materialize, run_concurrently, shuffle_partitions
 
 VISITORS_PER_GROUP = 16_384
 DISTANCES_AT_ONCE = 2**18
 BOXES_AT_ONCE = 2**20
+BLOCK_MIXER = np.int64(0x2545F4914F6CDD1D)
 
 # A generous bound on the relative rounding error of a dot product.
 PRODUCT_ERROR = 1e-13
 
 _AS_RESIDENT = {"flow_id": "neighbour_id", "vector": "point"}
-_VISITS = "block bigint, flow_id bigint, vector array<double>, radius double"
+_VISITS = "block bigint, home bigint, flow_id bigint, vector array<double>, radius double"
 
 
 def nearest_neighbours(
@@ -48,22 +52,62 @@ def nearest_neighbours(
     # Of candidates with equal vectors only the k lowest ids can ever win, so copies cannot crowd a cell.
     hashed = candidates.withColumn("sort_prefix", F.xxhash64("vector"))
     thinned = materialize(first_per_group(hashed, ["sort_prefix", "vector"], ["flow_id"], k).select(candidates.columns))
-    search = _Search(Space.fit(thinned, width, k), width, k, decimals, reach)
+    space = Space.fit(thinned, width, k)
+    search = _Search(space.undealt() if space.is_coarse else space, width, k, decimals, reach)
     residents, at_home = run_concurrently(
         flows.sparkSession,
-        lambda: materialize(search.with_home_block(thinned).withColumnsRenamed(_AS_RESIDENT)),
+        lambda: materialize(search.with_home_block(thinned)),
         lambda: materialize(search.with_home_block(flows.select("flow_id", "vector", F.lit(np.inf).alias("radius")))),
     )
+    levels = []
+    while space.is_coarse and not (crowded := materialize(crowded_blocks(residents))).isEmpty():
+        levels.append(maps := materialize(finer_maps(residents, crowded, width, k, len(levels))))
+        residents, at_home = (materialize(search.moved_in(side, maps, len(levels))) for side in (residents, at_home))
+    residents = residents.withColumnsRenamed(_AS_RESIDENT)
 
     first = materialize(search.meet(at_home, residents, ["block", "flow_id", "vector"]))
-    radius = F.coalesce(F.get("neighbours.distance", k - 1), F.lit(np.inf))
-    visits = map_batches(first.withColumn("radius", radius).drop("neighbours"), search.other_blocks, _VISITS)
-    second = search.meet(visits, residents, ["flow_id"])
+    radius = F.coalesce(F.get("neighbours.distance", k - 1), F.lit(np.inf)).alias("radius")
+    travellers = first.select(F.col("block").alias("home"), "flow_id", "vector", radius)
+    visits = map_batches(travellers, lambda batch: search.visits(search.space, batch), _VISITS)
+    for maps in levels:
+        visits = search.finer_visits(visits, maps)
+    second = search.meet(visits.where("block != home").drop("home"), residents, ["flow_id"])
 
     found = first.select(second.columns).unionByName(second).select("flow_id", F.inline("neighbours"))
     return first_per_group(found, ["flow_id"], ["distance", "neighbour_id"], k)
 
 
+def _by_block(
+    flows: DataFrame, contents: DataFrame, work: Callable[[pa.Table, pa.Table], Iterator[Columns]], ddl: str
+) -> DataFrame:
+    """Apply ``work`` to a block's flows and its contents. Busy blocks are salted, so flows come in bounded parts."""
+    schema = arrow_schema(ddl)
+
+    def apply(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = work(left.drop_columns("salt"), right.drop_columns("salt")) if len(left) else ()
+        return pa.Table.from_batches([to_batch(columns, schema) for columns in found], schema)
+
+    salts = materialize(flows.groupBy("block").agg(F.ceil(F.count("*") / VISITORS_PER_GROUP).alias("salts")))
+    salts = broadcast_if_small(salts, 64 * salts.count())
+    sides = (
+        flows.join(salts, "block").withColumn("salt", F.pmod(draw("salt"), "salts")),
+        contents.join(salts, "block").withColumn("salt", F.expr("explode(sequence(0, salts - 1))")),
+    )
+    # The work per byte is high, so the partition count is fixed rather than left to be coalesced.
+    count, keys = shuffle_partitions(flows.sparkSession), ["block", "salt"]
+    left, right = (side.drop("salts").repartition(count, *keys).groupBy(*keys) for side in sides)
+    return left.cogroup(right).applyInArrow(apply, ddl)
+
+
+def _arrays(table: pa.Table) -> dict[str, pa.Array]:
+    return {name: table[name].combine_chunks() for name in table.column_names}
+
+
+def _inner_blocks(flows: pa.Table, numbers: np.ndarray) -> np.ndarray:
+    """Ids for numbered blocks inside the flows' common block."""
+    return ((flows["block"].to_numpy()[:1] + 1) * BLOCK_MIXER + numbers + 1) * BLOCK_MIXER
+
+
 @dataclass(frozen=True)
 class _Search:
     space: Space
@@ -78,40 +122,50 @@ class _Search:
 
         return flows.withColumn("block", F.arrow_udf(home_blocks, "bigint")("vector", uniform(draw("block"))))
 
+    def moved_in(self, flows: DataFrame, maps: DataFrame, level: int) -> DataFrame:
+        """The flows, each in its block of the finer map if its present block has one."""
+
+        def move(own: pa.Table, nodes: pa.Table) -> Iterator[Columns]:
+            columns = _arrays(own)
+            if len(nodes):
+                inner, vectors = Space.from_map(nodes, self.width), to_matrix(own["vector"], self.width)
+                columns["block"] = _inner_blocks(own, inner.home_blocks(vectors, own["chance"].to_numpy()))
+            yield columns
+
+        with_chance = flows.withColumn("chance", uniform(draw(f"block {level}")))
+        return _by_block(with_chance, maps, move, flows.schema.toNullable().toDDL())
+
     def meet(self, visitors: DataFrame, residents: DataFrame, kept: list[str]) -> DataFrame:
-        """The visitors' ``kept`` columns and their ``neighbours`` in the block. Busy blocks are salted."""
+        """The visitors' ``kept`` columns and their ``neighbours`` in the block."""
         neighbour = f"distance double, {residents.drop('block', 'point').schema.toNullable().toDDL()}"
         ddl = f"{visitors.select(kept).schema.toNullable().toDDL()}, neighbours array<struct<{neighbour}>>"
-        schema = arrow_schema(ddl)
-
-        def search_block(left: pa.Table, right: pa.Table) -> pa.Table:
-            if not len(left):
-                return schema.empty_table()
-            columns = {name: left[name].combine_chunks() for name in kept}
-            return pa.table(to_batch({**columns, "neighbours": self._nearest(left, right)}, schema))
-
-        salts = visitors.groupBy("block").agg(F.ceil(F.count("*") / VISITORS_PER_GROUP).alias("salts"))
-        salts = broadcast_if_small(materialize(salts), 64 * int(self.space.block_counts.sum()))
-        sides = (
-            visitors.join(salts, "block").withColumn("salt", F.pmod(draw("salt"), "salts")),
-            residents.join(salts, "block").withColumn("salt", F.expr("explode(sequence(0, salts - 1))")),
-        )
-        # The work per byte is high, so the partition count is fixed rather than left to be coalesced.
-        count, keys = shuffle_partitions(visitors.sparkSession), ["block", "salt"]
-        left, right = (side.drop("salts").repartition(count, *keys).groupBy(*keys) for side in sides)
-        return left.cogroup(right).applyInArrow(search_block, ddl)
-
-    def other_blocks(self, flows: pa.RecordBatch) -> Iterator[Columns]:
-        """A visit to every other block that could hold something nearer than the home block offered."""
-        step = max(1, BOXES_AT_ONCE // self.space.cuts.size)
+
+        def search_block(left: pa.Table, right: pa.Table) -> Iterator[Columns]:
+            yield _arrays(left) | {"neighbours": self._nearest(left, right)}
+
+        return _by_block(visitors, residents, search_block, ddl)
+
+    def visits(self, space: Space, flows: pa.RecordBatch | pa.Table) -> Iterator[Columns]:
+        """A visit to every block of a space that could hold something nearer than the home block offered."""
+        step = max(1, BOXES_AT_ONCE // space.cuts.size)
         for start in range(0, len(flows), step):
             part = flows.slice(start, step)
-            homes, ids, radii = (part[name].to_numpy() for name in ("block", "flow_id", "radius"))
             vectors = to_matrix(part["vector"], self.width)
-            row, block = self.space.blocks_within(vectors, self.reach * self._widened(radii))
-            is_away = block != homes[row]
-            row, block = row[is_away], block[is_away]
-            yield {"block": block, "flow_id": ids[row], "vector": to_vectors(vectors[row]), "radius": radii[row]}
+            row, block = space.blocks_within(vectors, self.reach * self._widened(part["radius"].to_numpy()))
+            carried = {name: part[name].to_numpy()[row] for name in ("home", "flow_id", "radius")}
+            yield {"block": block, "vector": to_vectors(vectors[row]), **carried}
+
+    def finer_visits(self, visits: DataFrame, maps: DataFrame) -> DataFrame:
+        """Replace each visit to a block that has a finer map by visits to the blocks of that map."""
+
+        def refine(own: pa.Table, nodes: pa.Table) -> Iterator[Columns]:
+            if not len(nodes):
+                yield _arrays(own)
+                return
+            for found in self.visits(Space.from_map(nodes, self.width), own):
+                yield {**found, "block": _inner_blocks(own, found["block"])}
+
+        return materialize(_by_block(visits, maps, refine, _VISITS))
 
     def _widened(self, radii: np.ndarray) -> np.ndarray:
         """Radii that also cover distances which only tie after rounding."""
@@ -128,7 +182,7 @@ class _Search:
             best = order[np.arange(len(row)) - np.searchsorted(row, row) < self.k]
             found.append((row[best], point[best], distance[best]))
         row, point, distance = map(np.concatenate, zip(*found, strict=True))
-        chosen = residents.drop_columns(["block", "salt", "point"]).take(point).add_column(0, "distance", [distance])
+        chosen = residents.drop_columns(["block", "point"]).take(point).add_column(0, "distance", [distance])
         entries = pa.StructArray.from_arrays([column.combine_chunks() for column in chosen], chosen.column_names)
         return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(vectors) + 1)).astype(np.int32), entries)
 

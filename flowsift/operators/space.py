@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from flowsift.functions.batches import Columns, map_batches, map_groups, to_colu
 from flowsift.models.trees import Trees
 from flowsift.operators.ordering import draw, uniform
 
-# The map of the cells goes to every task, at about 1 KB per cell. Beyond this many, cells grow instead.
+# The map of the cells goes to every task, at about 1 KB per cell. Beyond this many, cells get maps of their own.
 MAX_CELLS = 65_536
 BLOCK_ROWS = 8_192
 SAMPLE_ROWS = 32_768
@@ -54,6 +54,28 @@ class Space:
             space = _measure(points, width, _refine(points, width, space.cuts, rates, least))
         return space
 
+    @classmethod
+    def from_map(cls, rows: pa.Table, width: int) -> Space:
+        """The space inside one block, from its rows of ``finer_maps``. Its boxes are those that the cuts enclose."""
+        nodes = to_columns(rows.sort_by("node_no"))
+        feature, threshold, left = nodes["feature_no"], nodes["threshold"], nodes["left_no"]
+        children = np.where(feature < 0, nodes["node_no"], [left, left + 1]).T
+        low, high = np.full((len(rows), width), -np.inf), np.full((len(rows), width), np.inf)
+        for node in np.flatnonzero(feature >= 0):
+            low[children[node]], high[children[node]] = low[node], high[node]
+            high[left[node], feature[node]] = low[left[node] + 1, feature[node]] = threshold[node]
+        cuts = Trees(np.zeros(1, np.intp), feature, threshold, children, np.zeros(len(rows), bool))
+        return cls(cuts, low, high, nodes["size"])
+
+    @property
+    def is_coarse(self) -> bool:
+        """Whether there are more points than a map that fits in every task can give small cells."""
+        return 4 * self.sizes.sum() // MAX_CELLS > BLOCK_ROWS
+
+    def undealt(self) -> Space:
+        """The same cells as one block each, to be divided by finer maps instead of at random."""
+        return replace(self, sizes=np.minimum(self.sizes, 1))
+
     @property
     def block_counts(self) -> np.ndarray:
         return -(-self.sizes // BLOCK_ROWS)
@@ -78,6 +100,28 @@ class Space:
         return np.repeat(np.concatenate(rows), counts), blocks
 
 
+def crowded_blocks(points: DataFrame) -> DataFrame:
+    """Each ``block`` that is too large to be searched in one piece, and its ``count``."""
+    return points.groupBy("block").count().where(F.col("count") > 2 * BLOCK_ROWS)
+
+
+def finer_maps(points: DataFrame, crowded: DataFrame, width: int, least: int, level: int) -> DataFrame:
+    """A map of every crowded block, cut from a sample of its points: one row per node, to be joined by ``block``.
+
+    A block that offers no cut is dealt at random instead, so every level makes the blocks smaller.
+    """
+
+    def cut(drawn: pa.Table) -> Columns:
+        nodes = _cut(to_matrix(drawn["vector"], width), least)
+        cell_size = 1 if len(nodes["node_no"]) > 1 else drawn["count"][0].as_py()
+        return {**nodes, "size": (nodes["feature_no"] < 0) * cell_size}
+
+    rate = F.least(F.lit(SAMPLES_PER_CELL / BLOCK_ROWS), SAMPLE_ROWS / F.col("count"))
+    samples = points.join(crowded, "block").where(uniform(draw(f"finer sample {level}")) < rate)
+    columns = f"{_CUT_COLUMNS.replace('cell', 'block')}, size bigint"
+    return map_groups(samples.select("block", "count", "vector"), ["block"], cut, columns)
+
+
 def _measure(points: DataFrame, width: int, cuts: Trees) -> Space:
     """Count every cell's points and find the box around them."""
 

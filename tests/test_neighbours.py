@@ -33,8 +33,14 @@ def search(spark, points, candidate_ids, candidates, **options):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"BLOCK_ROWS": 4, "VISITORS_PER_GROUP": 50}, {"SAMPLE_ROWS": 60}, {"MAX_CELLS": 2, "BLOCK_ROWS": 300}],
-    ids=["defaults", "split and salted blocks", "refined several times", "too many cells"],
+    [
+        {},
+        {"BLOCK_ROWS": 4, "VISITORS_PER_GROUP": 50},
+        {"SAMPLE_ROWS": 60},
+        {"MAX_CELLS": 2, "BLOCK_ROWS": 300},
+        {"MAX_CELLS": 16, "BLOCK_ROWS": 40, "SAMPLE_ROWS": 100},
+    ],
+    ids=["defaults", "split and salted blocks", "refined several times", "finer maps", "several levels of maps"],
 )
 def test_the_search_equals_brute_force(spark, monkeypatch, limits):
     for name, value in limits.items():
@@ -44,6 +50,24 @@ def test_the_search_equals_brute_force(spark, monkeypatch, limits):
         np.testing.assert_array_equal(found, expected)
 
 
+def test_a_table_too_large_for_one_map_still_visits_few_of_its_blocks(spark, monkeypatch):
+    by_block, measured = neighbours._by_block, []
+
+    def count_and_join(visitors, contents, *rest):
+        if "point" in contents.columns:
+            sizes = contents.groupBy("block").count()
+            measured.append(visitors.join(sizes, "block").selectExpr("sum(count)", "max(count)").first())
+        return by_block(visitors, contents, *rest)
+
+    monkeypatch.setattr(space, "MAX_CELLS", 2)
+    monkeypatch.setattr(space, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(neighbours, "_by_block", count_and_join)
+    rng = np.random.default_rng(0)
+    search(spark, rng.random((100, 4)), np.arange(20_000), rng.random((20_000, 4)))
+    distances, largest_blocks = zip(*measured, strict=True)
+    assert sum(distances) / 100 < 600 and max(largest_blocks) <= 128
+
+
 def test_with_fewer_candidates_than_k_all_are_neighbours(spark):
     candidates, (_, points) = awkward_points(3, 1), awkward_points(10, 2)
     np.testing.assert_array_equal(search(spark, points, *candidates)[0], brute_force(points, *candidates, 5)[0])

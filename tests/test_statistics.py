@@ -155,7 +155,8 @@ def brute_force_information(values, classes):
 
 
 @pytest.mark.parametrize("run_points", [9, 10**6], ids=["tiny runs", "few runs"])
-def test_mutual_information_equals_brute_force_on_the_same_noise(spark, rng, run_points):
+def test_mutual_information_equals_brute_force_on_the_same_noise(spark, rng, monkeypatch, run_points):
+    monkeypatch.setattr(information, "RUNS_PER_PASS", 150)
     classes = np.array([*rng.choice(2, 400, p=[0.85, 0.15]), 2, 2, 3])
     n = len(classes)
     features = {
