@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.cells import quoted
 from flowsift.operators.ordering import first_per_group
+from flowsift.session import broadcast_if_small, materialize
 from flowsift.sources.workspace import Workspace
 
 BATCHES_PER_COMPACTION = 64
+STALE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A table whose ``values`` are replaced per key; all other columns form the key.
 
-    A batch appends its changed rows, and readers take each key's latest. So a batch costs only
-    as much as it changes, and replaying one after a stop does no harm. Now and then the latest
-    rows are written as a fresh version, to keep reads cheap.
+    A batch appends its changed rows with a hash of their key. So it costs only as much as it
+    changes, and replaying it after a stop does no harm. Readers find the repeated hashes from
+    that one column, and pick the latest among those rows alone. The table is rewritten only once
+    a quarter of it is stale, so all rewrites together cost a bounded multiple of the upserts.
     """
 
     workspace: Workspace
@@ -31,15 +34,23 @@ class UpsertTable:
     batches_per_compaction: int = BATCHES_PER_COMPACTION
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
-        numbered = changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        self.workspace.append_table(self.name, numbered, self.partition_by)
+        marks = {"key_hash": F.xxhash64(*self._key(changes)), "batch_no": F.lit(batch_no).cast("bigint")}
+        self.workspace.append_table(self.name, changes.withColumns(marks), self.partition_by)
         if (batch_no + 1) % self.batches_per_compaction == 0:
-            self.workspace.write_table(self.name, self._latest(), self.partition_by)
+            rows, keys = self.workspace.read_table(self.name).selectExpr("count(*)", "count(DISTINCT key_hash)").first()
+            if rows - keys > STALE_SHARE * rows:
+                self.workspace.write_table(self.name, self._latest(), self.partition_by)
 
     def read(self) -> DataFrame:
-        return self._latest().drop("batch_no")
+        return self._latest().drop("key_hash", "batch_no")
+
+    def _key(self, rows: DataFrame) -> list[str]:
+        return [quoted(column) for column in rows.columns if column not in (*self.values, "key_hash", "batch_no")]
 
     def _latest(self) -> DataFrame:
         rows = self.workspace.read_table(self.name)
-        key = [quoted(column) for column in rows.columns if column not in (*self.values, "batch_no")]
-        return first_per_group(rows, key, [F.desc("batch_no")], 1).drop("place")
+        repeated = materialize(rows.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+        repeated = broadcast_if_small(repeated, 32 * repeated.count())
+        single, rivals = (rows.join(repeated, "key_hash", how) for how in ("left_anti", "left_semi"))
+        latest = first_per_group(rivals, ["key_hash", *self._key(rows)], [F.desc("batch_no")], 1)
+        return single.unionByName(latest.drop("place"))
