@@ -11,13 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.errors import LabelError
 from flowsift.functions import cells, labels
 from flowsift.functions.cells import quoted
 from flowsift.schema import BENIGN, CAPTURE_FEATURES, feature_columns, feature_types
 
-LABELS_NAMED_IN_ERRORS = 50
-
 
 def drop_repeated_columns(flows: DataFrame) -> DataFrame:
     """Trim the column names and keep the first column of each name; values are not compared."""
@@ -53,14 +50,6 @@ def is_complete(flows: DataFrame) -> Column:
     return F.expr(cells.all_finite(feature_types(flows)))
 
 
-def infinite_cells(flows: DataFrame) -> Column:
-    return F.expr(cells.how_many(cells.is_infinite(*feature) for feature in feature_types(flows).items()))
-
-
-def missing_cells(flows: DataFrame) -> Column:
-    return F.expr(cells.how_many(cells.is_missing(*feature) for feature in feature_types(flows).items()))
-
-
 def usable_flows(flows: DataFrame) -> DataFrame:
     """The normalized flows whose features are all finite. Nothing is imputed."""
     normalized = normalize(flows)
@@ -109,6 +98,11 @@ def ungrouped(label_groups: DataFrame) -> DataFrame:
     return label_groups.withColumn("label_grouped", F.col("label"))
 
 
+def distinct_flows(flows: DataFrame, label_groups: DataFrame) -> DataFrame:
+    """As ``clean``, but flows with unknown labels stay, with a null label_grouped."""
+    return with_targets(collapse_copies(usable_flows(flows)), label_groups, "left")
+
+
 def clean(flows: DataFrame, label_groups: DataFrame) -> DataFrame:
     """Finite, distinct flows with known labels and both targets: one scan and one shuffle."""
     return with_targets(collapse_copies(usable_flows(flows)), label_groups)
@@ -142,11 +136,3 @@ def label_repairs(flows: DataFrame) -> DataFrame:
     return spellings.select(
         "raw_label", checked.alias("repaired_label"), labels.is_corrupt("raw_label").alias("corrupt"), "n_rows"
     )
-
-
-def require_known_labels(flows: DataFrame, label_groups: DataFrame) -> None:
-    """Fail, naming the commonest ones, if any flow has an unknown label."""
-    unknown = unknown_labels(flows, label_groups).orderBy(F.desc("n_rows"), "label")
-    if found := [row.label for row in unknown.take(LABELS_NAMED_IN_ERRORS + 1)]:
-        more = " and more" if len(found) > LABELS_NAMED_IN_ERRORS else ""
-        raise LabelError(f"Unexpected labels: {found[:LABELS_NAMED_IN_ERRORS]}{more}")

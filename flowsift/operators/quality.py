@@ -15,79 +15,78 @@ from flowsift.session import collect_small, local_table, materialize
 
 
 @dataclass(frozen=True)
-class Inspection:
-    """What one scan can tell about cleaning, before any copy is removed."""
+class Defects:
+    """What one scan of the raw flows tells, before any copy is removed."""
 
     rows: int
     complete_rows: int
     corrupt_labels: int
-    repeated_columns: int
     infinite_cells: int
+    repeated_columns: int
+    losses_by_label: DataFrame
+
+
+@dataclass(frozen=True)
+class Survivors:
+    """What is left of the finite flows once copies are removed. The ranges are those of the clean ones."""
+
+    clean_rows: int
+    quarantined_rows: int
     families: int
     clean_ranges: dict[str, ranges.ValueRange]
-    losses_by_label: DataFrame
 
     @property
     def constant_features(self) -> list[str]:
         return [name for name, values in self.clean_ranges.items() if values.is_constant]
 
 
-def inspect(flows: DataFrame, label_groups: DataFrame) -> Inspection:
-    """Count defects and find the clean flows' ranges, which removing copies cannot change."""
+def _defects_per_label(flows: DataFrame) -> DataFrame:
+    """Flows, corrupt labels and bad cells per label and completeness. Only defective flows have their cells read."""
     unique = cleaning.drop_repeated_columns(flows)
     normalized = cleaning.normalize(unique.withColumn("corrupt", labels.is_corrupt("label")))
-    # A flow is counted with its first cell.
-    per_label = materialize(
-        ranges.exact_cells(normalized, cleaning.is_complete(normalized).alias("complete"), "label", "corrupt")
-        .groupBy("complete", "label", "feature_no")
-        .agg(
-            F.expr("count_if(feature_no = 0) AS n_rows"),
-            F.expr("count_if(feature_no = 0 AND corrupt) AS corrupt"),
-            F.expr(f"count_if({cells.is_infinite('value', 'double')}) AS infinite"),
-            F.expr(f"count_if({cells.is_missing('value', 'double')}) AS missing"),
-            *ranges.extremes(),
-        )
-    )
-    per_family = (
-        cleaning.with_family(per_label, label_groups, "left")
-        .groupBy("complete", "label_grouped", "feature_no")
-        .agg(
-            *(F.sum(count).alias(count) for count in ("n_rows", "corrupt", "infinite")),
-            *ranges.extremes(of_extremes=True),
-        )
+    suspects = F.when(~cleaning.is_complete(normalized), cells.as_vector(feature_columns(normalized))).alias("suspects")
+    bad_cells = (
+        F.expr(f"sum(coalesce(array_size(filter(suspects, cell -> {is_bad('cell', 'double')})), 0)) AS {name}")
+        for name, is_bad in (("infinite", cells.is_infinite), ("missing", cells.is_missing))
     )
-    groups = collect_small(per_family, "family summaries")
-    clean = [group for group in groups if group.complete and group.label_grouped is not None]
-    return Inspection(
-        rows=sum(group.n_rows for group in groups),
-        complete_rows=sum(group.n_rows for group in groups if group.complete),
-        corrupt_labels=sum(group.corrupt for group in groups),
-        repeated_columns=len(flows.columns) - len(unique.columns),
-        infinite_cells=sum(group.infinite for group in groups),
-        families=len({group.label_grouped for group in clean}),
-        clean_ranges=ranges.by_feature(clean, feature_columns(unique)),
-        losses_by_label=_losses(per_label),
+    groups = normalized.select("label", "corrupt", suspects).groupBy("label", F.isnull("suspects").alias("complete"))
+    return groups.agg(F.count("*").alias("n_rows"), F.count_if("corrupt").alias("corrupt"), *bad_cells)
+
+
+def count_defects(flows: DataFrame) -> Defects:
+    per_label = materialize(_defects_per_label(flows))
+    totals = per_label.selectExpr("sum(n_rows)", "sum(if(complete, n_rows, 0))", "sum(corrupt)", "sum(infinite)")
+    repeated_columns = len(flows.columns) - len(cleaning.drop_repeated_columns(flows).columns)
+    return Defects(*(total or 0 for total in totals.first()), repeated_columns, _losses(per_label))
+
+
+def count_survivors(distinct: DataFrame) -> Survivors:
+    """Summarize the result of ``cleaning.distinct_flows`` with one aggregate."""
+    features = feature_columns(distinct)
+    ends = ", ".join(f"array(min({quoted(name)}), max({quoted(name)}))" for name in features)
+    summaries = distinct.groupBy("label_grouped").agg(F.count("*").alias("n"), F.expr(f"struct({ends}) AS ends"))
+    groups = collect_small(summaries, "family summaries")
+    clean = [group for group in groups if group.label_grouped is not None]
+    values = {name: [end for group in clean for end in group.ends[place]] for place, name in enumerate(features)}
+    return Survivors(
+        clean_rows=sum(group.n for group in clean),
+        quarantined_rows=sum(group.n for group in groups if group.label_grouped is None),
+        families=len(clean),
+        clean_ranges={name: ranges.ValueRange.covering(found) for name, found in values.items()},
     )
 
 
-def count_distinct_flows(flows: DataFrame, label_groups: DataFrame) -> tuple[int, int]:
-    """How many distinct finite flows have a known label, and how many an unknown one."""
-    distinct = cleaning.with_family(cleaning.collapse_copies(cleaning.usable_flows(flows)), label_groups, "left")
-    total, known = distinct.agg(F.count("*"), F.count("label_grouped")).first()
-    return known, total - known
-
-
-def cleaning_log(spark: SparkSession, found: Inspection, clean_rows: int, quarantined_rows: int) -> DataFrame:
+def cleaning_log(spark: SparkSession, found: Defects, left: Survivors) -> DataFrame:
     """One row per cleaning step: what it touched, and the rows before and after it."""
-    distinct_rows = clean_rows + quarantined_rows
+    distinct_rows = left.clean_rows + left.quarantined_rows
     steps = [
         ("fix_labels", found.corrupt_labels, found.rows, found.rows),
         ("drop_duplicate_columns", found.repeated_columns, found.rows, found.rows),
         ("handle_infinities", found.infinite_cells, found.rows, found.complete_rows),
         ("drop_duplicate_rows", found.complete_rows - distinct_rows, found.complete_rows, distinct_rows),
-        ("quarantine_labels", quarantined_rows, distinct_rows, clean_rows),
-        ("drop_constant_columns", len(found.constant_features), clean_rows, clean_rows),
-        ("add_targets", found.families, clean_rows, clean_rows),
+        ("quarantine_labels", left.quarantined_rows, distinct_rows, left.clean_rows),
+        ("drop_constant_columns", len(left.constant_features), left.clean_rows, left.clean_rows),
+        ("add_targets", left.families, left.clean_rows, left.clean_rows),
     ]
     log = local_table(
         spark,
@@ -99,9 +98,7 @@ def cleaning_log(spark: SparkSession, found: Inspection, clean_rows: int, quaran
 
 def nonfinite_by_label(flows: DataFrame) -> DataFrame:
     """The labels that lose flows to missing or infinite values, and how badly. Null reads as empty."""
-    normalized = cleaning.normalize(flows)
-    defects = {"infinite": cleaning.infinite_cells(normalized), "missing": cleaning.missing_cells(normalized)}
-    return _losses(normalized.withColumns(defects).selectExpr("*", "1 AS n_rows", "infinite + missing = 0 AS complete"))
+    return _losses(_defects_per_label(flows))
 
 
 def _losses(counts: DataFrame) -> DataFrame:

@@ -32,6 +32,10 @@ class ValueRange(NamedTuple):
     lowest: float | None
     highest: float | None
 
+    @classmethod
+    def covering(cls, values: Sequence[float]) -> ValueRange:
+        return cls(min(values, default=None), max(values, default=None))
+
     @property
     def is_constant(self) -> bool:
         return self.lowest == self.highest
@@ -49,9 +53,9 @@ def exact_cells(flows: DataFrame, *carried: Column | str) -> DataFrame:
     return rows.withColumn("whole", F.expr("wholes[feature_no]")).drop("wholes")
 
 
-def extremes(of_extremes: bool = False) -> list[Column]:
-    """Aggregates for the range of ``exact_cells``, or for the range that covers earlier such aggregates."""
-    return [extreme(name if of_extremes else source).alias(name) for name, extreme, source in _EXTREMES]
+def extremes() -> list[Column]:
+    """Aggregates for the range of ``exact_cells``."""
+    return [extreme(source).alias(name) for name, extreme, source in _EXTREMES]
 
 
 def by_feature(groups: Iterable[Row], features: Sequence[str]) -> dict[str, ValueRange]:
@@ -61,7 +65,7 @@ def by_feature(groups: Iterable[Row], features: Sequence[str]) -> dict[str, Valu
         is_whole = group.lowest_whole is not None
         found = (group.lowest_whole, group.highest_whole) if is_whole else (group.lowest, group.highest)
         ends[features[group.feature_no]] += found
-    return {name: ValueRange(min(found, default=None), max(found, default=None)) for name, found in ends.items()}
+    return {name: ValueRange.covering(found) for name, found in ends.items()}
 
 
 def narrowest_type(name: str, kind: str, values: ValueRange) -> str:

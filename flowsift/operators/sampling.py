@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions import cells
 from flowsift.operators.lottery import Lottery
-from flowsift.schema import SEED, TEST, TRAIN, feature_columns
+from flowsift.schema import SEED, TEST, TRAIN, feature_columns, held_out_side, train_side
 from flowsift.session import collect_small, local_table
 
 Sizes = Mapping[Hashable, int]
@@ -100,6 +100,16 @@ def sample_with_floor(
     return flows.where(lottery.drawn(floored_quotas(lottery.sizes, size, floor)))
 
 
+def bound_train_side(split: DataFrame, max_train_rows: int | None, floor: int = 5, seed: int = SEED) -> DataFrame:
+    """A split whose train side is a proportional sample of ``max_train_rows`` flows; None leaves it whole.
+
+    Rounding and the ``floor`` of flows kept per family can add a few. The test side is never cut.
+    """
+    if max_train_rows is None:
+        return split
+    return sample_with_floor(train_side(split), max_train_rows, floor, seed=seed).unionByName(held_out_side(split))
+
+
 def sample_per_class(
     flows: DataFrame, cap: SampleSize, classes: Column | str = "label_binary", seed: int = SEED
 ) -> DataFrame:

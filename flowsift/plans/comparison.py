@@ -1,6 +1,6 @@
 """Jobs that compare kinds of model and ways of rebalancing.
 
-Fits run side by side, so the reported times are wall-clock times on a shared cluster.
+Timed fits run one after another, so that each reported time is that of one model alone.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def _run_trials(
 ) -> tuple[DataFrame, DataFrame]:
     """Fit every model on every experiment; return the stored prediction log and the sizes and times."""
     cases = [(experiment, model) for model in learners for experiment in experiments]
-    trials = map_concurrently(workspace.spark, lambda case: run_trial(*case, learners), cases)
+    trials = [run_trial(*case, learners) for case in cases]
     costs = local_table(
         workspace.spark,
         [
@@ -131,7 +131,7 @@ def compare_imbalance_strategies(
         for experiment in folded_experiments(split, features, folds)
         for strategy in imbalance_strategies(experiment.task, len(features)).items()
     ]
-    logs, costs = zip(*map_concurrently(spark, validate, cases), strict=True)
+    logs, costs = zip(*map(validate, cases), strict=True)
     costs = local_table(spark, costs, "task string, strategy string, fitted_rows array<bigint>, seconds double")
     baseline_f1 = F.max(F.when(F.col("strategy") == BASELINE, F.col("f1_mean"))).over(Window.partitionBy("task"))
     summary = metrics.fold_summary(union_all(logs), keys).join(costs, keys)

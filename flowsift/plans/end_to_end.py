@@ -10,11 +10,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from flowsift.errors import MissingInputError
-from flowsift.operators.sampling import class_sizes
+from flowsift.operators.sampling import bound_train_side, class_sizes
 from flowsift.plans import outputs, preparation, release, selection
 from flowsift.schema import TASKS, TEST, TRAIN
 from flowsift.session import local_table
+from flowsift.sources import files
 from flowsift.sources.bundles import load_models, save_bundle
+from flowsift.sources.captures import list_captures
 from flowsift.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -28,14 +30,15 @@ Facts = dict[str, Any]
 class EndToEnd:
     """Each stage reads only what earlier stages stored, and records its completion last.
 
-    The record names what the stage was run on: the capture folder, or the version of the previous
-    stage's record. So naming another folder, or running an early stage again, makes all later
-    stages due again.
+    The record names what the stage was run on: the capture files, or the version of the previous
+    stage's record. So a new, changed or removed capture, or running an early stage again, makes
+    all later stages due again. ``max_train_rows`` bounds the flows that selection and fitting use.
     """
 
     workspace: Workspace
     capture_folder: str | None
     label_groups: DataFrame
+    max_train_rows: int | None = None
 
     def run(self) -> DataFrame:
         """Run the stages that are due, and return one summary row per task."""
@@ -78,8 +81,20 @@ class EndToEnd:
         )
 
     def _source(self, stage: str) -> str | None:
-        place = STAGES.index(stage)
-        return self.workspace.version(f"progress/{STAGES[place - 1]}") if place else self.capture_folder
+        if not (place := STAGES.index(stage)):
+            return self._captures_digest()
+        version = self.workspace.version(f"progress/{STAGES[place - 1]}")
+        return f"{version}, {self.max_train_rows} flows" if stage == "select" and self.max_train_rows else version
+
+    def _captures_digest(self) -> str | None:
+        spark, folder = self.workspace.spark, self.capture_folder
+        if folder is None or not files.exists(spark, folder):
+            return folder
+        n_files, digest = list_captures(spark, folder).selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
+        return f"{folder}: {n_files} files, digest {digest}"
+
+    def _bounded_split(self) -> DataFrame:
+        return bound_train_side(self.workspace.read_table(outputs.SPLIT), self.max_train_rows)
 
     def _facts(self, stage: str) -> Facts:
         return self.workspace.read_document(f"progress/{stage}")["facts"]
@@ -99,12 +114,12 @@ class EndToEnd:
         return class_sizes(split, "side")
 
     def _select(self) -> Facts:
-        selection.select_features(self.workspace, self.workspace.read_table(outputs.SPLIT), compare=False)
+        selection.select_features(self.workspace, self._bounded_split(), compare=False)
         return {}
 
     def _fit(self) -> Facts:
         workspace = self.workspace
-        split, features = workspace.read_table(outputs.SPLIT), workspace.read_document(outputs.SELECTED_FEATURES)
+        split, features = self._bounded_split(), workspace.read_document(outputs.SELECTED_FEATURES)
         finalists = release.fit_finalists(split, features)
         for finalist in finalists:
             save_bundle(workspace, finalist.model, outputs.UNRELEASED_MODELS)

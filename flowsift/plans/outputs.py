@@ -1,5 +1,6 @@
 """The names under which jobs hand their outputs to later jobs. Reports for people live under ``reports/``."""
 
+FILE_NUMBERS = "file_numbers"
 RAW_FLOWS = "raw_flows"
 NARROWED_FLOWS = "narrowed_flows"
 CLEANED = "cleaned"
@@ -8,6 +9,7 @@ MERGED_FLOWS = "merged_flows"
 MERGE_DECISIONS = "merge_decisions"
 OVERLONG_LINES = "quarantine/overlong_lines"
 UNKNOWN_LABELS = "quarantine/unknown_labels"
+UNKNOWN_LABEL_LIST = "reports/unknown_labels"
 
 SAMPLE = "sample"
 SPLIT = "split"
@@ -21,7 +23,10 @@ BEST_SETTINGS = "best_settings"
 EVALUATION = "reports/final_evaluation"
 
 UNRELEASED_MODELS = "unreleased"
+RETRAINED_MODELS = "retrained"
 MANIFEST = "manifest"
 
 VERDICTS = "verdicts"
+FULL_VERDICTS = "full_verdicts"
 CAPTURE_VERDICTS = "capture_verdicts"
+FEATURE_DRIFT = "feature_drift"

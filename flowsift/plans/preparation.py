@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import logging
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsift.errors import FlowsiftError, LabelError
 from flowsift.functions.cells import quoted
 from flowsift.operators import cleaning, correlation, distributions, profiling, quality, ranges, sampling
 from flowsift.plans import outputs
-from flowsift.schema import feature_columns, feature_types
+from flowsift.schema import SEED, feature_columns, feature_types
 from flowsift.session import BROADCAST_BYTES, local_table, materialize, run_concurrently, snapshot
-from flowsift.sources.captures import Captures, read_capture_lines
+from flowsift.sources.captures import Captures, list_captures, number_files, read_capture_lines
 from flowsift.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 MATRIX_FEATURES = 25
+LABELS_NAMED_IN_ERRORS = 50
 
 # The features whose histograms analysts read first.
 HISTOGRAM_FEATURES = (
@@ -32,8 +35,15 @@ HISTOGRAM_FEATURES = (
 
 
 def ingest(workspace: Workspace, capture_folder: str) -> DataFrame:
-    """Merge a folder of capture files into one table of raw flows, setting overlong lines aside."""
-    captures = Captures(read_capture_lines(workspace.spark, capture_folder))
+    """Merge a folder of capture files into one table of raw flows, setting overlong lines aside.
+
+    The workspace remembers every file it has seen. An unchanged file keeps its flow ids, and a new or changed
+    one gets ids that no earlier delivery has used.
+    """
+    lines, listed = read_capture_lines(workspace.spark, capture_folder), list_captures(workspace.spark, capture_folder)
+    known = workspace.read_table(outputs.FILE_NUMBERS) if workspace.has(outputs.FILE_NUMBERS) else None
+    known = workspace.write_table(outputs.FILE_NUMBERS, number_files(listed, known))
+    captures = Captures(lines, file_nos=listed.join(known, listed.columns).select("source_file", "file_no"))
     raw_flows, *_ = run_concurrently(
         workspace.spark,
         lambda: workspace.write_table(outputs.RAW_FLOWS, captures.flows()),
@@ -65,15 +75,24 @@ def narrow(workspace: Workspace, flows: DataFrame) -> DataFrame:
 
 def audit_cleaning(workspace: Workspace, flows: DataFrame, label_groups: DataFrame) -> DataFrame:
     """Store and return the log that ``clean`` would write, without writing any flows."""
-    found, distinct = run_concurrently(
+    found, left = run_concurrently(
         workspace.spark,
-        partial(quality.inspect, flows, label_groups),
-        partial(quality.count_distinct_flows, flows, label_groups),
+        partial(quality.count_defects, flows),
+        partial(quality.count_survivors, cleaning.distinct_flows(flows, label_groups)),
     )
-    workspace.write_report(outputs.CLEANING_LOG, quality.cleaning_log(workspace.spark, found, *distinct))
+    workspace.write_report(outputs.CLEANING_LOG, quality.cleaning_log(workspace.spark, found, left))
     return workspace.read_report(outputs.CLEANING_LOG)
 
 
+def require_known_labels(workspace: Workspace, flows: DataFrame, label_groups: DataFrame) -> None:
+    """If any flow has an unknown label, store the full list of those labels and fail, naming the commonest."""
+    unknown = materialize(cleaning.unknown_labels(flows, label_groups)).orderBy(F.desc("n_rows"), "label")
+    if commonest := [row.label for row in unknown.take(LABELS_NAMED_IN_ERRORS)]:
+        workspace.write_report(outputs.UNKNOWN_LABEL_LIST, unknown, single_file=False)
+        location = workspace.location(outputs.UNKNOWN_LABEL_LIST)
+        raise LabelError(f"All {unknown.count():,} unexpected labels are listed in {location}. First come {commonest}")
+
+
 def clean(
     workspace: Workspace, flows: DataFrame, label_groups: DataFrame, strict: bool = False, group_labels: bool = True
 ) -> DataFrame:
@@ -85,23 +104,28 @@ def clean(
     spark = workspace.spark
     label_groups = label_groups if group_labels else cleaning.ungrouped(label_groups)
     if strict:
-        cleaning.require_known_labels(flows, label_groups)
-
-    def store_cleaned() -> tuple[quality.Inspection, DataFrame]:
-        found, kept = quality.inspect(flows, label_groups), cleaning.clean(flows, label_groups)
-        types = {c: ranges.narrowest_type(c, kind, found.clean_ranges[c]) for c, kind in feature_types(kept).items()}
-        narrowed = cleaning.cast_columns(kept.drop("copies", *found.constant_features), types)
-        return found, workspace.write_table(outputs.CLEANED, narrowed)
-
-    def store_quarantined() -> int:
-        unknown = cleaning.with_unknown_label(cleaning.usable_flows(flows), label_groups)
-        return workspace.write_table(outputs.UNKNOWN_LABELS, cleaning.collapse_copies(unknown)).count()
-
-    (found, cleaned), quarantined = run_concurrently(spark, store_cleaned, store_quarantined)
-    families = snapshot(distributions.family_distribution(cleaned), "families")
-    log = quality.cleaning_log(spark, found, sum(row.n_flows for row in families.collect()), quarantined)
-    losses = {"nonfinite_by_label": found.losses_by_label.orderBy(F.desc("lost_rows"), "label")}
-    workspace.write_reports({"cleaning_log": log, "clean_class_distribution": families, **losses}, unbounded=losses)
+        require_known_labels(workspace, flows, label_groups)
+
+    def store_flows() -> tuple[quality.Survivors, DataFrame]:
+        distinct = materialize(cleaning.distinct_flows(flows, label_groups))
+        left, is_known = quality.count_survivors(distinct), F.col("label_grouped").isNotNull()
+        types = {c: ranges.narrowest_type(c, kind, left.clean_ranges[c]) for c, kind in feature_types(distinct).items()}
+        narrowed = cleaning.cast_columns(distinct.where(is_known).drop("copies", *left.constant_features), types)
+        unknown = distinct.where(~is_known).drop("label_grouped", "label_binary")
+        stored, _ = run_concurrently(
+            spark,
+            partial(workspace.write_table, outputs.CLEANED, narrowed),
+            partial(workspace.write_table, outputs.UNKNOWN_LABELS, unknown),
+        )
+        return left, stored
+
+    (left, cleaned), found = run_concurrently(spark, store_flows, partial(quality.count_defects, flows))
+    reports = {
+        "cleaning_log": quality.cleaning_log(spark, found, left),
+        "clean_class_distribution": distributions.family_distribution(cleaned),
+        "nonfinite_by_label": found.losses_by_label.orderBy(F.desc("lost_rows"), "label"),
+    }
+    workspace.write_reports(reports, unbounded=["nonfinite_by_label"])
     return cleaned
 
 
@@ -110,7 +134,8 @@ def merge(workspace: Workspace, new_flows: DataFrame, label_groups: DataFrame) -
 
     The stored table keeps every feature, because one that is constant today may vary tomorrow.
     Stored flows are never replaced. Whatever a stopped or repeated merge has already added is
-    found stored the next time, so nothing is added twice. Deliveries must not reuse a flow_id.
+    found stored the next time, so nothing is added twice. A delivery that gives a new flow the flow_id
+    of a stored one is refused.
     """
     delivered = cleaning.clean(new_flows, label_groups).drop("copies")
     outcome = ["flow_id", "source_file", "label", "if(isnull(duplicate_of), 'inserted', 'skipped') AS action"]
@@ -128,7 +153,10 @@ def merge(workspace: Workspace, new_flows: DataFrame, label_groups: DataFrame) -
         known = known.join(F.broadcast(delivered.selectExpr(identity[0])), "fingerprint", "left_semi")
     matched = delivered.selectExpr("*", *identity).join(known, ["fingerprint", "identity"], "left")
     decisions = workspace.write_table(outputs.MERGE_DECISIONS, matched.drop("fingerprint", "identity"))
-    workspace.append_table(outputs.MERGED_FLOWS, decisions.where("duplicate_of IS NULL"))
+    inserted = decisions.where("duplicate_of IS NULL")
+    if clash := stored.select("flow_id").join(inserted.select("flow_id"), "flow_id", "left_semi").first():
+        raise FlowsiftError(f"Nothing was merged: the flow_id {clash.flow_id} already belongs to another flow")
+    workspace.append_table(outputs.MERGED_FLOWS, inserted)
     return decisions.selectExpr(*outcome, "duplicate_of")
 
 
@@ -155,9 +183,14 @@ def explore(workspace: Workspace, cleaned: DataFrame) -> DataFrame:
     return ranking
 
 
-def split(workspace: Workspace, flows: DataFrame) -> DataFrame:
-    """Split stored flows 80/20 by family, and store them so that either side can be read alone."""
-    return workspace.write_table(outputs.SPLIT, sampling.stratified_split(flows), partition_by=["side"])
+def split(
+    workspace: Workspace, flows: DataFrame, test_share: Fraction = sampling.TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Split stored flows by family, and store them so that either side can be read alone."""
+    if not 0 < test_share < 1:
+        raise FlowsiftError("The test share must lie between 0 and 1")
+    sides = sampling.stratified_split(flows, test_share, seed=seed)
+    return workspace.write_table(outputs.SPLIT, sides, partition_by=["side"])
 
 
 def audit_leakage(workspace: Workspace, stored_split: DataFrame) -> DataFrame:
@@ -179,17 +212,21 @@ def audit_split(workspace: Workspace, stored_split: DataFrame) -> None:
 
 
 def sample_and_split(
-    workspace: Workspace, cleaned: DataFrame, size: sampling.SampleSize = sampling.MODELLING_SAMPLE
+    workspace: Workspace,
+    cleaned: DataFrame,
+    size: sampling.SampleSize = sampling.MODELLING_SAMPLE,
+    test_share: Fraction = sampling.TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Draw and store the modelling sample, keeping rare families whole; then split and audit it."""
     spark = workspace.spark
     sample, _ = run_concurrently(
         spark,
-        lambda: workspace.write_table(outputs.SAMPLE, sampling.sample_keeping_rare(cleaned, size)),
+        lambda: workspace.write_table(outputs.SAMPLE, sampling.sample_keeping_rare(cleaned, size, seed=seed)),
         lambda: workspace.write_report(
             "reports/sampling", sampling.sampling_report(spark, sampling.class_sizes(cleaned), size)
         ),
     )
-    stored = split(workspace, sample)
+    stored = split(workspace, sample, test_share, seed)
     audit_split(workspace, stored)
     return stored

@@ -12,24 +12,31 @@ from flowsift.models.experiment import Experiment
 from flowsift.models.learners import run_trial
 from flowsift.operators import correlation, information, metrics, selection
 from flowsift.plans import outputs
-from flowsift.schema import BINARY, TASKS, feature_columns, train_side
-from flowsift.session import local_table, map_concurrently, run_concurrently, snapshot
+from flowsift.schema import BINARY, SEED, TASKS, feature_columns, train_side
+from flowsift.session import local_table, run_concurrently, snapshot
 from flowsift.sources.workspace import Workspace
 
 
-def select_features(workspace: Workspace, split: DataFrame, compare: bool = True) -> DataFrame:
+def select_features(
+    workspace: Workspace,
+    split: DataFrame,
+    compare: bool = True,
+    threshold: float = correlation.REDUNDANCY_THRESHOLD,
+    seed: int = SEED,
+) -> DataFrame:
     """Rank features on the train side and store the ordered list of the chosen ones.
 
+    A feature that correlates with an earlier one beyond ``threshold`` is barred.
     With ``compare``, the choice is afterwards measured on the test side, which never influences it.
     """
     train, features = train_side(split), feature_columns(split)
-    experiment = Experiment.holdout(split, BINARY, features)
+    experiment = Experiment.holdout(split, BINARY, features, seed)
     elimination, forest, informative, redundant = run_concurrently(
         workspace.spark,
         partial(selection.recursive_elimination, experiment),
         partial(selection.forest_importance, experiment),
-        partial(information.mutual_information, train, features),
-        partial(correlation.redundant_features, train, features),
+        partial(information.mutual_information, train, features, seed=seed),
+        partial(correlation.redundant_features, train, features, threshold),
     )
     scores = (
         informative.join(forest.selectExpr("feature", "importance AS forest_importance"), "feature")
@@ -50,8 +57,7 @@ def compare_feature_sets(workspace: Workspace, split: DataFrame, selected: Seque
     """Fit the same forest on all features and on the selected ones; report test F1 and fit time."""
     feature_sets = {"all": feature_columns(split), "selected": selected}
 
-    def measure(case: tuple[str, str]) -> tuple:
-        task, name = case
+    def measure(task: str, name: str) -> tuple:
         experiment = Experiment.holdout(split, task, feature_sets[name])
         trial = run_trial(experiment, "random_forest")
         scores = metrics.classification_metrics(trial.log).first()
@@ -60,7 +66,7 @@ def compare_feature_sets(workspace: Workspace, split: DataFrame, selected: Seque
 
     comparison = local_table(
         workspace.spark,
-        map_concurrently(workspace.spark, measure, [(task, name) for task in TASKS for name in feature_sets]),
+        [measure(task, name) for task in TASKS for name in feature_sets],
         "task string, feature_set string, n_features int, train_rows bigint, test_rows bigint, "
         "f1 double, fit_seconds double",
     )

@@ -24,9 +24,30 @@ CAPTURE_COLUMNS = (*CAPTURE_FEATURES, "label")
 # What counts as a number: a decimal with an optional exponent, or an infinity, perhaps padded.
 NUMBER_PATTERN = r"(?i)\A\s*+[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf(inity)?)\s*+\z"
 
-# A flow_id is its file's number in name order, followed by this many bits of line number.
+# A flow_id is its file's number, followed by this many bits of line number.
 LINE_BITS = 38
 
+_SOURCE_FILE = "url_decode(replace(file_name, '+', '%2B')) AS source_file"
+
+
+def list_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The source_file, bytes and time modified of a folder's ``*.csv`` files, whose content is not read."""
+    try:
+        found = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.csv").select("_metadata.*")
+    except AnalysisException as error:
+        raise MissingInputError(f"Cannot read captures from {folder}") from error
+    return found.selectExpr(_SOURCE_FILE, "file_size AS bytes", "file_modification_time AS modified")
+
+
+def number_files(listed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The ``known`` files with their file_no, and the other ``listed`` ones numbered on from there in name order."""
+    new = listed if known is None else listed.join(known, listed.columns, "left_anti")
+    # This numbers files, not flows: no more rows than Spark's own listing of the folder holds.
+    place = F.row_number().over(Window.orderBy("source_file")).cast("bigint") - 1
+    if known is None:
+        return new.withColumn("file_no", place)
+    return known.unionByName(new.withColumn("file_no", place + known.count()))
+
 
 def read_capture_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder's Latin-1 ``*.csv`` files: source_file, line_no (from 0) and line_text."""
@@ -48,7 +69,7 @@ def read_capture_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             "file_name",
             "file_block_start",
-            F.expr("url_decode(replace(file_name, '+', '%2B')) AS source_file"),
+            F.expr(_SOURCE_FILE),
             (F.sum("n_lines").over(earlier) - F.col("n_lines") - F.col("first_position")).alias("shift"),
         )
     )
@@ -120,14 +141,16 @@ def audit_headers(lines: DataFrame) -> DataFrame:
 
 
 class Captures:
-    """Capture lines matched to their headers, ready to be read as the given columns."""
+    """Capture lines matched to their headers, ready to be read as the given columns.
+
+    ``file_nos`` gives each source_file the file_no of its flow ids; by default the files count from 0.
+    """
 
-    def __init__(self, lines: DataFrame, columns: Sequence[str] = CAPTURE_COLUMNS):
+    def __init__(self, lines: DataFrame, columns: Sequence[str] = CAPTURE_COLUMNS, file_nos: DataFrame | None = None):
         self.lines = lines
         self.columns = list(columns)
-        # This numbers files, not flows: no more rows than Spark's own listing of the folder holds.
-        file_no = F.row_number().over(Window.orderBy("source_file")).cast("bigint") - 1
-        self.layouts = materialize(file_layouts(header_cells(lines), columns).withColumn("file_no", file_no))
+        layouts = file_layouts(header_cells(lines), columns)
+        self.layouts = materialize(number_files(layouts) if file_nos is None else layouts.join(file_nos, "source_file"))
 
     def incomplete_files(self) -> DataFrame:
         """The files whose header lacks some of the columns, and which."""

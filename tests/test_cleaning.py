@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from flowsift.errors import LabelError
+from flowsift.errors import FlowsiftError, LabelError
 from flowsift.operators import cleaning, distributions, profiling, ranges
 from flowsift.plans import outputs, preparation
 from flowsift.session import local_table
@@ -60,10 +61,24 @@ def test_labels_can_stay_ungrouped(workspace, flows, groups):
     assert {row.label_grouped for row in cleaned.collect()} == {"BENIGN", "DoS Hulk", "Web Attack - XSS"}
 
 
-def test_strict_cleaning_names_unknown_labels_and_writes_nothing(workspace, flows, groups):
+def test_strict_cleaning_lists_all_unknown_labels_and_stores_no_flows(workspace, flows, groups):
     with pytest.raises(LabelError, match="'benign'"):
         preparation.clean(workspace, flows, groups, strict=True)
     assert not workspace.has(outputs.CLEANED)
+    assert tuples(workspace.read_report(outputs.UNKNOWN_LABEL_LIST).select("label")) == [("",), ("benign",)]
+
+
+def test_the_job_reads_the_raw_flows_twice(spark, workspace, flows, groups):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    flows = flows.withColumnRenamed("Header Length.1", "header")
+    preparation.clean(workspace, flows.mapInArrow(counted, flows.schema), groups)
+    assert reads.value == 2 * len(FLOWS)
 
 
 def test_cleaning_again_removes_nothing(flows, groups):
@@ -125,6 +140,13 @@ def test_merging_never_replaces_or_doubles_a_flow(workspace, flows, groups, monk
     assert tuples(workspace.read_table(outputs.MERGED_FLOWS).select("flow_id")) == [(3,), (4,), (9,)]
 
 
+def test_a_delivery_that_reuses_a_flow_id_is_refused(workspace, flows, groups):
+    preparation.merge(workspace, flows, groups)
+    with pytest.raises(FlowsiftError, match="belongs to another flow"):
+        preparation.merge(workspace, flows.withColumn("idle", F.col("idle") + 1), groups)
+    assert workspace.read_table(outputs.MERGED_FLOWS).count() == 3
+
+
 def test_a_merge_that_stopped_midway_is_completed_by_the_next(spark, workspace, groups, monkeypatch):
     flows = local_table(spark, [(n, n, 0.0, 0, "Bot", "a.csv") for n in range(6)], SCHEMA)
     preparation.merge(workspace, flows.where("flow_id < 2"), groups)
