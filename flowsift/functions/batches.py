@@ -76,19 +76,32 @@ def map_vectors(vectors: Column | str, width: int, function: Callable[[np.ndarra
     return F.arrow_udf(apply, "array<double>").asNondeterministic()(vectors)
 
 
-def largest_outputs(
-    vectors: Column, width: int, function: Callable[[np.ndarray], np.ndarray], n: int, decimals: int | None = None
-) -> Column:
-    """As ``map_vectors``, but only the ``places`` and ``values`` of each row's ``n`` largest magnitudes.
+def map_to_struct(vectors: Column, width: int, function: Callable[[np.ndarray], Columns], ddl: str) -> Column:
+    """As ``map_vectors``, for a function that returns several named columns."""
+    schema = arrow_schema(ddl)
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return to_batch(function(to_matrix(batch, width)), schema).to_struct_array()
+
+    return F.arrow_udf(apply, ddl).asNondeterministic()(vectors)
+
+
+def largest(outputs: np.ndarray, n: int, decimals: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of each row's ``n`` largest magnitudes.
 
     Magnitudes are compared after rounding to ``decimals``, if given; ties go to the earlier place.
     """
+    sizes = np.abs(outputs) if decimals is None else np.abs(outputs).round(decimals)
+    places = np.argsort(-sizes, kind="stable")[:, :n].astype(np.int32)
+    return places, np.take_along_axis(outputs, places, axis=1)
 
-    def apply(batch: pa.Array) -> pa.Array:
-        outputs = function(to_matrix(batch, width))
-        sizes = np.abs(outputs) if decimals is None else np.abs(outputs).round(decimals)
-        places = np.argsort(-sizes, kind="stable")[:, :n].astype(np.int32)
-        fields = [to_vectors(places), to_vectors(np.take_along_axis(outputs, places, axis=1))]
-        return pa.StructArray.from_arrays(fields, ["places", "values"])
 
-    return F.arrow_udf(apply, "places array<int>, values array<double>").asNondeterministic()(vectors)
+def largest_outputs(
+    vectors: Column, width: int, function: Callable[[np.ndarray], np.ndarray], n: int, decimals: int | None = None
+) -> Column:
+    """As ``map_vectors``, but only the ``places`` and ``values`` that ``largest`` picks."""
+
+    def pick(values: np.ndarray) -> Columns:
+        return dict(zip(("places", "values"), map(to_vectors, largest(function(values), n, decimals)), strict=True))
+
+    return map_to_struct(vectors, width, pick, "places array<int>, values array<double>")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions import cells, labels
-from flowsift.functions.batches import largest_outputs, map_vectors
+from flowsift.functions.batches import Columns, largest, largest_outputs, map_to_struct, map_vectors, to_vectors
 from flowsift.models.bundle import Bundle
 from flowsift.models.experiment import with_likeliest
 from flowsift.models.shapley import Explainer, base_values
 from flowsift.operators import ordering, scoring
-from flowsift.schema import ATTACK, BENIGN, BINARY, MULTI
+from flowsift.schema import ATTACK, BENIGN, BINARY
 
 REASONS = 9
 ALERT_REASONS = 6
@@ -89,20 +90,34 @@ def reason_codes(flows: DataFrame, detector: Bundle, n: int = REASONS, carried:
     )
 
 
+def with_full_verdict(flows: DataFrame, models: scoring.Models) -> DataFrame:
+    """Add the verdict and its confidence, an alert's likeliest families, and the signed reasons, in one pass."""
+    cascade = scoring.Cascade(models)
+    detector, explainer = cascade.detector, Explainer(cascade.detector)
+
+    def judge(values: np.ndarray) -> Columns:
+        inputs = cascade.input_of(detector, values)
+        places, contributions = largest(explainer.contributions(inputs), REASONS, TIE_DECIMALS)
+        return {
+            **cascade.judge(values),
+            "reasons": to_vectors(places),
+            "reason_values": to_vectors(np.take_along_axis(inputs, places, axis=1)),
+            "contributions": to_vectors(contributions),
+        }
+
+    columns = f"{cascade.COLUMNS}, reasons array<int>, reason_values array<double>, contributions array<double>"
+    judged = flows.withColumn("judged", map_to_struct(cascade.vectors(flows), len(cascade.features), judge, columns))
+    unpacked = scoring.decided(judged.select("*", "judged.*").drop("judged"))
+    return unpacked.withColumn("reasons", cells.names_at(detector.features, "reasons", REASONS))
+
+
 def triage(flows: DataFrame, models: scoring.Models) -> DataFrame:
     """Per flow: the verdict, its confidence and correctness, the likely attack types and the reasons."""
-    detector, namer = models[BINARY], models[MULTI]
     if "label_grouped" not in flows.columns:
         flows = flows.withColumn("label_grouped", F.lit(None).cast("string"))
-    judged = with_reasons(scoring.with_attack_types(scoring.with_verdict(flows, detector), namer), detector)
-    return judged.select(
-        "flow_id",
-        "verdict",
-        "confidence",
-        (F.col("verdict") == labels.class_name(BINARY)).alias("correct"),
-        F.when(scoring.is_alert(), F.col("attack_types")).otherwise(F.array()).alias("attack_types"),
-        "reasons",
-    )
+    is_correct = (F.col("verdict") == labels.class_name(BINARY)).alias("correct")
+    judged = with_full_verdict(flows, models)
+    return judged.select("flow_id", "verdict", "confidence", is_correct, "attack_types", "reasons")
 
 
 def top_alert(flows: DataFrame, detector: Bundle, n: int = ALERT_REASONS) -> DataFrame:

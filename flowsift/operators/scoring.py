@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions import cells, labels
-from flowsift.functions.batches import largest_outputs, map_vectors
+from flowsift.functions.batches import Columns, largest, largest_outputs, map_to_struct, map_vectors
 from flowsift.functions.cells import quoted
 from flowsift.models.bundle import Bundle
 from flowsift.models.experiment import as_log, with_likeliest
@@ -22,6 +24,35 @@ LIKELIEST_TYPES = 3
 Models = Mapping[str, Bundle]
 
 
+class Cascade:
+    """Both models over one vector of their features. The family model sees only what the detector flags."""
+
+    COLUMNS = "attack_probability double, attack_types array<string>, type_probabilities array<double>"
+
+    def __init__(self, models: Models, n_types: int = LIKELIEST_TYPES):
+        self.detector, self.namer, self.n_types = models[BINARY], models[MULTI], n_types
+        self.features = list(dict.fromkeys([*self.detector.features, *self.namer.features]))
+
+    def vectors(self, flows: DataFrame) -> Column:
+        require_features(flows, self.features)
+        return cells.as_vector(self.features)
+
+    def input_of(self, model: Bundle, values: np.ndarray) -> np.ndarray:
+        return values[:, [self.features.index(name) for name in model.features]]
+
+    def judge(self, values: np.ndarray) -> Columns:
+        """The attack probability, and the likeliest families with theirs; both lists are empty without an alert."""
+        attack = self.detector.probabilities(self.input_of(self.detector, values))[:, 1]
+        is_flagged = attack >= ALERT_THRESHOLD
+        places, chances = largest(self.namer.probabilities(self.input_of(self.namer, values[is_flagged])), self.n_types)
+        offsets = np.append(0, np.cumsum(is_flagged) * places.shape[1]).astype(np.int32)
+        return {
+            "attack_probability": attack,
+            "attack_types": pa.ListArray.from_arrays(offsets, pa.array(self.namer.classes).take(places.ravel())),
+            "type_probabilities": pa.ListArray.from_arrays(offsets, chances.ravel()),
+        }
+
+
 def model_input(flows: DataFrame, model: Bundle) -> Column:
     """A model's features, taken by name in the model's own order. Fails if the table lacks one."""
     require_features(flows, model.features)
@@ -41,8 +72,15 @@ def is_alert(attack_probability: str = "attack_probability") -> Column:
     return F.expr(attack_probability) >= ALERT_THRESHOLD
 
 
-def _verdict() -> Column:
-    return F.when(is_alert(), ATTACK).otherwise(BENIGN)
+def decided(scored: DataFrame) -> DataFrame:
+    """Add the verdict that attack_probability leads to, and as confidence the probability of that verdict."""
+    attack = F.col("attack_probability")
+    return scored.withColumns(
+        {
+            "verdict": F.when(is_alert(), ATTACK).otherwise(BENIGN),
+            "confidence": F.when(is_alert(), attack).otherwise(1 - attack),
+        }
+    )
 
 
 def distinct_deliveries(live_flows: DataFrame) -> DataFrame:
@@ -51,14 +89,8 @@ def distinct_deliveries(live_flows: DataFrame) -> DataFrame:
 
 
 def with_verdict(flows: DataFrame, detector: Bundle) -> DataFrame:
-    """Add attack_probability, the verdict, and as confidence the probability of that verdict."""
-    attack = F.col("attack_probability")
-    return flows.withColumn("attack_probability", probabilities(flows, detector)[1]).withColumns(
-        {
-            "verdict": _verdict(),
-            "confidence": F.when(is_alert(), attack).otherwise(1 - attack),
-        }
-    )
+    """Add attack_probability, verdict and confidence."""
+    return decided(flows.withColumn("attack_probability", probabilities(flows, detector)[1]))
 
 
 def alerts(flows: DataFrame, detector: Bundle) -> DataFrame:
@@ -92,10 +124,10 @@ def with_prediction(flows: DataFrame, model: Bundle) -> DataFrame:
     """Add task, actual, predicted and scores to labelled flows."""
     scored = flows.withColumns({"actual": labels.class_name(model.task), "probabilities": probabilities(flows, model)})
     if model.task == BINARY:
-        decided = scored.withColumn("predicted_no", is_alert("probabilities[1]").cast("int"))
+        numbered = scored.withColumn("predicted_no", is_alert("probabilities[1]").cast("int"))
     else:
-        decided = with_likeliest(scored)
-    return as_log(decided, model.task, model.classes)
+        numbered = with_likeliest(scored)
+    return as_log(numbered, model.task, model.classes)
 
 
 def prediction_log(flows: DataFrame, model: Bundle) -> DataFrame:
@@ -110,23 +142,31 @@ def typical_values(flows: DataFrame, features: Sequence[str]) -> dict[str, float
     return {**dict.fromkeys(features, 0.0), **{row.feature: row.median_value for row in found}}
 
 
+def with_defaults(flows: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
+    """Fill in null and NaN features, and list them as ``defaulted`` in the order of ``defaults``. Infinities stay."""
+    require_features(flows, defaults)
+    types = dict(flows.dtypes)
+    missing = {name: cells.is_missing(name, types[name]) for name in defaults}
+    filled = {c: F.expr(f"if({gap}, {cells.number(defaults[c])}, {quoted(c)})") for c, gap in missing.items()}
+    names = cells.array(f"if({gap}, {cells.text(name)}, NULL)" for name, gap in missing.items())
+    return flows.withColumn("defaulted", F.array_compact(F.expr(names))).withColumns(filled)
+
+
 def with_default_verdict(flows: DataFrame, detector: Bundle, defaults: Mapping[str, float]) -> DataFrame:
     """Score flows after filling in missing features; add n_defaults and whether the verdict changed."""
-    require_features(flows, detector.features)
-    types = dict(flows.dtypes)
-    missing = {name: cells.is_missing(name, types[name]) for name in detector.features}
-    completed = cells.array(
-        f"if({missing[name]}, {cells.number(defaults[name])}, double({quoted(name)}))" for name in detector.features
-    )
-    scored = flows.withColumns(
-        {
-            "n_defaults": F.expr(cells.how_many(missing.values())),
-            "attack_probability": map_vectors(F.expr(completed), len(detector.features), detector.probabilities)[1],
-            "as_stored": probabilities(flows, detector)[1],
-        }
-    )
-    changed = is_alert() != is_alert("as_stored")
-    return scored.withColumns({"verdict": _verdict(), "verdict_changed": changed}).drop("as_stored")
+    typical = np.array([defaults[name] for name in detector.features])
+
+    def score(values: np.ndarray) -> Columns:
+        is_missing = np.isnan(values)
+        attack = detector.probabilities(np.where(is_missing, typical, values))[:, 1]
+        as_stored, has_gaps = attack.copy(), is_missing.any(axis=1)
+        as_stored[has_gaps] = detector.probabilities(values[has_gaps])[:, 1]
+        changed = (attack >= ALERT_THRESHOLD) != (as_stored >= ALERT_THRESHOLD)
+        return {"n_defaults": is_missing.sum(axis=1), "attack_probability": attack, "verdict_changed": changed}
+
+    columns = "n_defaults int, attack_probability double, verdict_changed boolean"
+    scored = flows.withColumn("scored", map_to_struct(model_input(flows, detector), len(typical), score, columns))
+    return decided(scored.select("*", "scored.*")).drop("scored", "confidence")
 
 
 def class_examples(flows: DataFrame, detector: Bundle, per_family: int = 3) -> DataFrame:
@@ -143,20 +183,12 @@ def class_examples(flows: DataFrame, detector: Bundle, per_family: int = 3) -> D
 
 def detection_by_label(flows: DataFrame, models: Models) -> DataFrame:
     """Per label, how many flows raise an alert and how many of those are given the right family."""
-    scored = flows.select(
-        "label",
-        "label_grouped",
-        probabilities(flows, models[BINARY])[1].alias("attack_probability"),
-        probabilities(flows, models[MULTI]).alias("probabilities"),
-    )
-    is_named_right = F.expr(cells.name_at(models[MULTI].classes, "predicted_no")) == F.col("label_grouped")
-    return (
-        with_likeliest(scored)
-        .groupBy("label", "label_grouped")
-        .agg(
-            F.count("*").alias("n_flows"),
-            F.count_if(is_alert()).alias("alerts"),
-            (F.count_if(is_alert()) / F.count("*")).alias("alert_rate"),
-            F.count_if(is_alert() & is_named_right).alias("named_right"),
-        )
+    cascade = Cascade(models, n_types=1)
+    judged = map_to_struct(cascade.vectors(flows), len(cascade.features), cascade.judge, Cascade.COLUMNS)
+    scored = flows.withColumn("judged", judged).select("label", "label_grouped", "judged.*")
+    return scored.groupBy("label", "label_grouped").agg(
+        F.count("*").alias("n_flows"),
+        F.count_if(is_alert()).alias("alerts"),
+        (F.count_if(is_alert()) / F.count("*")).alias("alert_rate"),
+        F.count_if(F.get("attack_types", 0) == F.col("label_grouped")).alias("named_right"),
     )

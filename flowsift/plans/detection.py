@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.models.bundle import Bundle
-from flowsift.operators import explanation, importance, scoring
+from flowsift.operators import drift, explanation, importance, scoring
 from flowsift.plans import outputs
-from flowsift.schema import BINARY, MULTI, held_out_side
+from flowsift.schema import BINARY, MULTI, held_out_side, train_side
 from flowsift.session import run_concurrently, snapshot, spread, union_all
 from flowsift.sources.captures import Captures, read_capture_lines
 from flowsift.sources.workspace import Workspace
@@ -23,6 +24,31 @@ def triage(workspace: Workspace, live_flows: DataFrame, models: scoring.Models)
     return workspace.write_table(outputs.VERDICTS, explanation.triage(scoring.distinct_deliveries(live_flows), models))
 
 
+def store_full_verdicts(
+    workspace: Workspace, live_flows: DataFrame, split: DataFrame, models: scoring.Models
+) -> DataFrame:
+    """Store all that the models say about each flow, after setting missing features to their held-out medians."""
+    defaults = scoring.typical_values(held_out_side(split), scoring.Cascade(models).features)
+    completed = scoring.with_defaults(scoring.distinct_deliveries(live_flows), defaults)
+    verdicts = explanation.with_full_verdict(completed, models).select(
+        "flow_id",
+        "defaulted",
+        "verdict",
+        "confidence",
+        "attack_types",
+        "type_probabilities",
+        "reasons",
+        "reason_values",
+        "contributions",
+    )
+    return workspace.write_table(outputs.FULL_VERDICTS, verdicts)
+
+
+def report_drift(workspace: Workspace, live_flows: DataFrame, split: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Store how far each day's live flows lie from the train side, feature by feature."""
+    return workspace.write_table(outputs.FEATURE_DRIFT, drift.daily_drift(live_flows, train_side(split), features))
+
+
 def score_captures(workspace: Workspace, capture_folder: str, detector: Bundle) -> DataFrame:
     """Store a verdict for every line of a folder's capture files, whatever their column order.
 

@@ -9,7 +9,7 @@ from flowsift.plans import detection
 from flowsift.queries.preparation import labelled_captures
 from flowsift.schema import BINARY, MULTI, TASKS, held_out_side
 from flowsift.session import materialize, spread, union_all
-from flowsift.sources.bundles import read_models
+from flowsift.sources.bundles import read_model_features, read_models
 from flowsift.sources.tables import read_table
 from flowsift.sources.workspace import Workspace
 
@@ -47,6 +47,18 @@ def triage_flows(spark: SparkSession, folder: str) -> DataFrame:
     return detection.triage(Workspace.scratch(spark), live_flows, read_models(spark, folder))
 
 
+def full_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every live flow's complete verdict: defaults filled in, family probabilities and signed reasons."""
+    live_flows, study = (read_table(spark, folder, name) for name in ("live_flows", "study_flows"))
+    return detection.store_full_verdicts(Workspace.scratch(spark), live_flows, study, read_models(spark, folder))
+
+
+def live_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, how far live traffic has moved from the training flows in each model feature."""
+    live_flows, study = (read_table(spark, folder, name) for name in ("live_flows", "study_flows"))
+    return detection.report_drift(Workspace.scratch(spark), live_flows, study, read_model_features(spark, folder))
+
+
 def class_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The first three held-out flows of each family, and what the detector makes of them."""
     return scoring.class_examples(_held_out(spark, folder), read_models(spark, folder)[BINARY])

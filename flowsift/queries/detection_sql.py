@@ -131,12 +131,16 @@ ATTACK_TYPES = f"""
 {SCORED_LIVE} SELECT families.* FROM families JOIN verdicts USING (flow_id) WHERE verdict = 'ATTACK' AND place <= 3
 """
 
-DEFAULTED_VERDICTS = f"""
+_SCORED_WITH_DEFAULTS = f"""
 WITH RECURSIVE
 defaults AS (WITH {inputs_from(HELD_OUT)} SELECT feature, median(x) AS typical FROM inputs GROUP BY feature),
 stored AS (WITH {inputs_from(LIVE)} SELECT * FROM inputs),
 inputs AS (SELECT flow_id, feature, coalesce(x, typical, 0) AS x FROM stored LEFT JOIN defaults USING (feature)),
 {SCORED}
+"""
+
+DEFAULTED_VERDICTS = f"""
+{_SCORED_WITH_DEFAULTS}
 SELECT flow_id, n_defaults, attack_probability, verdict, verdict != stored_verdict AS verdict_changed
 FROM verdicts
 JOIN (SELECT flow_id, count(*) FILTER (x IS NULL)::int AS n_defaults FROM stored GROUP BY flow_id) USING (flow_id)
@@ -152,6 +156,54 @@ JOIN (SELECT flow_id, list(class_name ORDER BY place) AS likeliest FROM families
 JOIN (SELECT flow_id, list(feature ORDER BY place) AS strongest FROM shapley GROUP BY flow_id) USING (flow_id)
 """
 
+FULL_VERDICTS = f"""
+{_SCORED_WITH_DEFAULTS}, {explained("binary")},
+gaps AS (
+    SELECT flow_id, list(feature ORDER BY feature_no) AS names FROM stored JOIN model_features USING (feature)
+    WHERE task = 'binary' AND x IS NULL GROUP BY flow_id
+),
+likeliest AS (
+    SELECT flow_id, list(class_name ORDER BY place) AS types, list(probability ORDER BY place) AS chances
+    FROM families JOIN verdicts USING (flow_id) WHERE verdict = 'ATTACK' AND place <= 3 GROUP BY flow_id
+),
+strongest AS (
+    SELECT flow_id, list(feature ORDER BY place) AS reasons, list(feature_value ORDER BY place) AS reason_values,
+           list(contribution ORDER BY place) AS contributions
+    FROM shapley WHERE place <= 9 GROUP BY flow_id
+)
+SELECT flow_id, coalesce(names, []) AS defaulted, verdict, confidence, coalesce(types, []) AS attack_types,
+       coalesce(chances, []) AS type_probabilities, reasons, reason_values, contributions
+FROM verdicts JOIN strongest USING (flow_id) LEFT JOIN gaps USING (flow_id) LEFT JOIN likeliest USING (flow_id)
+"""
+
+_SINGLE = "coalesce(try_cast(x AS float)::double, x * 'inf'::double) + 0 AS x"
+
+DAILY_DRIFT = f"""
+WITH trained AS (
+    WITH {inputs_from("(SELECT * FROM study_flows WHERE side = 'train')")} SELECT feature, {_SINGLE} FROM inputs
+),
+arrived AS (
+    WITH {inputs_from(LIVE)}
+    SELECT make_timestamp(epoch_us(coalesce(ended_at, received_at)))::date AS flow_date, feature, {_SINGLE}
+    FROM inputs JOIN subjects USING (flow_id)
+),
+days AS (
+    SELECT flow_date, feature, count(*) AS n_flows, count(*) - count(x) AS n_missing,
+           count(*) FILTER (isinf(x)) AS n_infinite
+    FROM arrived GROUP BY ALL
+),
+pooled AS (
+    SELECT *, 1 AS is_live FROM arrived UNION ALL SELECT flow_date, feature, x, 0 FROM days JOIN trained USING (feature)
+),
+gaps AS (
+    SELECT flow_date, feature, sum(is_live) OVER so_far / nullif(sum(is_live) OVER everything, 0)
+           - sum(1 - is_live) OVER so_far / nullif(sum(1 - is_live) OVER everything, 0) AS gap
+    FROM pooled WHERE isfinite(x)
+    WINDOW everything AS (PARTITION BY flow_date, feature), so_far AS (PARTITION BY flow_date, feature ORDER BY x)
+)
+SELECT days.*, max(abs(gap)) AS distance FROM days LEFT JOIN gaps USING (flow_date, feature) GROUP BY ALL
+"""
+
 CLASS_EXAMPLES = f"""
 {_SCORED_HELD_OUT},
 examples AS (SELECT * FROM subjects QUALIFY row_number() OVER (PARTITION BY label_grouped ORDER BY flow_id) <= 3)

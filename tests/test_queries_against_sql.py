@@ -84,6 +84,8 @@ DETECTION = [
     (detection.rank_attack_types, detection_sql.ATTACK_TYPES),
     (detection.score_with_defaults, detection_sql.DEFAULTED_VERDICTS),
     (detection.triage_flows, detection_sql.TRIAGE),
+    (detection.full_verdicts, detection_sql.FULL_VERDICTS),
+    (detection.live_feature_drift, detection_sql.DAILY_DRIFT),
     (detection.class_examples, detection_sql.CLASS_EXAMPLES),
     (detection.saved_model_scorecard, detection_sql.SCORECARD),
     (detection.detection_by_label, detection_sql.DETECTION_BY_LABEL),

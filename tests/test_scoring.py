@@ -138,3 +138,10 @@ def test_the_explanation_job_stores_its_reports(workspace, labelled, models):
     assert detection.explain_models(workspace, labelled, models).count() == 8
     for name in ("feature_importance_binary", "feature_importance_multi", "shapley_summary", "top_alert"):
         assert workspace.read_report(f"reports/{name}").first().feature == "a"
+
+
+def test_triage_takes_one_python_step_also_when_nothing_is_flagged(spark, models):
+    calm = frame(spark, flow_id=[1], a=[0.0], b=[0.0], unused=[0.0], c=[-1.0])
+    triaged = explanation.triage(calm, models)
+    assert triaged._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [(row.verdict, row.attack_types) for row in triaged.collect()] == [("BENIGN", [])]
