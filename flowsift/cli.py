@@ -9,16 +9,27 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from flowsift.errors import FlowsiftError
-from flowsift.operators import sampling
-from flowsift.plans import comparison, detection, outputs, preparation, release, selection, tuning
+from flowsift.operators import correlation, sampling
+from flowsift.plans import (
+    comparison,
+    detection,
+    outputs,
+    preparation,
+    release,
+    retraining,
+    robustness,
+    selection,
+    tuning,
+)
 from flowsift.plans.end_to_end import STAGES, EndToEnd
-from flowsift.schema import BINARY
+from flowsift.schema import BINARY, SEED
 from flowsift.session import build_session
 from flowsift.sources.bundles import SavedModels, load_models, read_models
 from flowsift.sources.tables import default_label_groups, read_parquet
@@ -45,6 +56,15 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--label-groups": {"help": "Parquet table of label and label_grouped (default: the built-in families)"},
     "--features": {"nargs": "+", "help": "model features (default: those chosen by the select job)"},
     "--models": {"help": "folder with model_bundles and tree_nodes tables (default: the workspace's bundles)"},
+    "--shelf": {"default": "bundles", "help": f"the workspace's models to use: bundles or {outputs.RETRAINED_MODELS}"},
+    "--max-train-rows": {"type": int, "help": "fit on a sample of about this many train flows (default: on all)"},
+    "--test-share": {"type": Fraction, "default": sampling.TEST_SHARE, "help": "share of test flows (default: 0.2)"},
+    "--seed": {"type": int, "default": SEED, "help": "seed of the random draws"},
+    "--threshold": {
+        "type": float,
+        "default": correlation.REDUNDANCY_THRESHOLD,
+        "help": "correlation above which a feature only repeats an earlier one",
+    },
     "--settings": {"help": "Parquet table of tuned settings (default: the tune job's winners, if any)"},
     "--strict": {"action": "store_true", "help": "fail on unknown labels instead of quarantining their flows"},
     "--ungrouped": {"action": "store_true", "help": "keep every known label as a class of its own"},
@@ -56,6 +76,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--keep-running": {"action": "store_true", "help": "wait for more files instead of stopping"},
 }
 
+STUDY_OPTIONS = ("--input", "--features", "--max-train-rows")
+SPLIT_OPTIONS = ("--test-share", "--seed")
+MODEL_OPTIONS = ("--models", "--shelf")
 STREAM_OPTIONS = ("--files-per-batch", "--keep-running", "--state-partitions")
 
 
@@ -73,13 +96,21 @@ class Request:
         path = self.options.label_groups
         return read_parquet(self.spark, path) if path else default_label_groups(self.spark)
 
+    def split(self) -> DataFrame:
+        return sampling.bound_train_side(self.table(outputs.SPLIT), self.options.max_train_rows)
+
+    def features(self) -> list[str]:
+        return self.options.features or self.workspace.read_document(outputs.SELECTED_FEATURES)
+
     def study(self) -> tuple[Workspace, DataFrame, list[str]]:
-        split = self.table(outputs.SPLIT)
-        return self.workspace, split, self.options.features or self.workspace.read_document(outputs.SELECTED_FEATURES)
+        return self.workspace, self.split(), self.features()
+
+    def flows(self) -> DataFrame:
+        return read_parquet(self.spark, self.options.flows)
 
     def models(self) -> SavedModels:
         folder = self.options.models
-        return read_models(self.spark, folder) if folder else load_models(self.workspace)
+        return read_models(self.spark, folder) if folder else load_models(self.workspace, self.options.shelf)
 
     def arrivals(self, schema: StructType) -> Arrivals:
         options = self.options
@@ -100,11 +131,12 @@ def job(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-@job("run", "--captures", "--label-groups", "--stage")
+@job("run", "--captures", "--label-groups", "--stage", "--max-train-rows")
 def _run(request: Request) -> DataFrame | None:
     """Go from capture files to saved models, resuming where an earlier run stopped."""
-    stages = EndToEnd(request.workspace, request.options.captures, request.label_groups())
-    return stages.run_stage(request.options.stage) if request.options.stage else stages.run()
+    options = request.options
+    stages = EndToEnd(request.workspace, options.captures, request.label_groups(), options.max_train_rows)
+    return stages.run_stage(options.stage) if options.stage else stages.run()
 
 
 @job("ingest", "captures")
@@ -136,8 +168,7 @@ def _clean(request: Request) -> DataFrame:
 @job("merge", "flows", "--label-groups")
 def _merge(request: Request) -> DataFrame:
     """Add newly delivered raw flows to the stored clean ones, without duplicates."""
-    delivered = read_parquet(request.spark, request.options.flows)
-    return preparation.merge(request.workspace, delivered, request.label_groups()).groupBy("action").count()
+    return preparation.merge(request.workspace, request.flows(), request.label_groups()).groupBy("action").count()
 
 
 @job("explore", "--input")
@@ -146,28 +177,32 @@ def _explore(request: Request) -> DataFrame:
     return preparation.explore(request.workspace, request.table(outputs.CLEANED))
 
 
-@job("sample", "--input", "--size")
+@job("sample", "--input", "--size", *SPLIT_OPTIONS)
 def _sample(request: Request) -> DataFrame:
-    """Draw the modelling sample from the cleaned table and split it 80/20."""
-    size = request.options.size or sampling.MODELLING_SAMPLE
-    preparation.sample_and_split(request.workspace, request.table(outputs.CLEANED), size)
+    """Draw the modelling sample from the cleaned table and split it."""
+    cleaned, options = request.table(outputs.CLEANED), request.options
+    size = options.size or sampling.MODELLING_SAMPLE
+    preparation.sample_and_split(request.workspace, cleaned, size, options.test_share, options.seed)
     return request.workspace.read_report(outputs.SPLIT_BALANCE)
 
 
-@job("split", "--input")
+@job("split", "--input", *SPLIT_OPTIONS)
 def _split(request: Request) -> DataFrame:
-    """Split the whole cleaned table 80/20."""
-    preparation.audit_split(request.workspace, preparation.split(request.workspace, request.table(outputs.CLEANED)))
-    return request.workspace.read_report(outputs.SPLIT_BALANCE)
+    """Split the whole cleaned table into a train and a test side."""
+    workspace, options = request.workspace, request.options
+    split = preparation.split(workspace, request.table(outputs.CLEANED), options.test_share, options.seed)
+    preparation.audit_split(workspace, split)
+    return workspace.read_report(outputs.SPLIT_BALANCE)
 
 
-@job("select", "--input")
+@job("select", "--input", "--max-train-rows", "--threshold", "--seed")
 def _select(request: Request) -> DataFrame:
     """Choose the model features."""
-    return selection.select_features(request.workspace, request.table(outputs.SPLIT))
+    options = request.options
+    return selection.select_features(request.workspace, request.split(), threshold=options.threshold, seed=options.seed)
 
 
-@job("compare", "--input", "--features")
+@job("compare", *STUDY_OPTIONS)
 def _compare(request: Request) -> DataFrame:
     """Rank six kinds of classifier on the test side."""
     return comparison.compare_models(*request.study())
@@ -179,25 +214,25 @@ def _accuracy_gaps(request: Request) -> DataFrame:
     return comparison.report_accuracy_gaps(request.workspace, request.table(outputs.HELD_OUT_PREDICTIONS))
 
 
-@job("cross-validate", "--input", "--features")
+@job("cross-validate", *STUDY_OPTIONS)
 def _cross_validate(request: Request) -> DataFrame:
     """Cross-validate the tree models."""
     return comparison.cross_validate(*request.study())
 
 
-@job("imbalance", "--input", "--features")
+@job("imbalance", *STUDY_OPTIONS)
 def _imbalance(request: Request) -> DataFrame:
     """Compare weighting, undersampling and oversampling."""
     return comparison.compare_imbalance_strategies(*request.study())
 
 
-@job("tune", "--input", "--features", "--candidates")
+@job("tune", *STUDY_OPTIONS, "--candidates")
 def _tune(request: Request) -> DataFrame:
     """Search random settings for the forest and the boosted trees."""
     return tuning.tune(*request.study(), request.options.candidates)
 
 
-@job("evaluate", "--input", "--features", "--settings")
+@job("evaluate", *STUDY_OPTIONS, "--settings")
 def _evaluate(request: Request) -> DataFrame:
     """Score default and tuned boosted trees once on the test side."""
     if path := request.options.settings:
@@ -207,33 +242,67 @@ def _evaluate(request: Request) -> DataFrame:
     return release.evaluate_holdout(*request.study(), tuned)
 
 
-@job("save", "--input", "--features")
+@job("save", *STUDY_OPTIONS)
 def _save(request: Request) -> DataFrame:
     """Fit the final models and save them as bundles."""
     return release.save_models(*request.study()).drop("features")
 
 
-@job("explain", "--input", "--models")
+@job("confirm", "--input", *SPLIT_OPTIONS, "--threshold")
+def _confirm(request: Request) -> DataFrame:
+    """Repeat the study on a fresh split, and compare cross-validation with the test score."""
+    flows, options = request.table(outputs.SPLIT), request.options
+    return robustness.confirm_study(request.workspace, flows, options.test_share, options.seed, options.threshold)
+
+
+@job("unseen-families", *STUDY_OPTIONS)
+def _unseen_families(request: Request) -> DataFrame:
+    """Leave out each attack family in turn, and see whether it is still caught."""
+    workspace, split = request.workspace, request.table(outputs.SPLIT)
+    return robustness.detect_unseen_families(workspace, split, request.features(), request.options.max_train_rows)
+
+
+@job("retrain", "flows", "--input", "--max-train-rows", *MODEL_OPTIONS)
+def _retrain(request: Request) -> DataFrame:
+    """Refit both models with labelled live flows added, and save them beside the present ones."""
+    return retraining.retrain(request.workspace, request.split(), request.flows(), request.models())
+
+
+@job("drift", "flows", "--input", "--features")
+def _drift(request: Request) -> DataFrame:
+    """Measure day by day how far live flows have moved from the train side."""
+    split, features = request.table(outputs.SPLIT), request.features()
+    report = detection.report_drift(request.workspace, request.flows(), split, features)
+    return report.orderBy("distance", ascending=False)
+
+
+@job("explain", "--input", *MODEL_OPTIONS)
 def _explain(request: Request) -> DataFrame:
     """Report what the saved models rely on."""
     return detection.explain_models(request.workspace, request.table(outputs.SPLIT), request.models())
 
 
-@job("triage", "flows", "--models")
+@job("triage", "flows", *MODEL_OPTIONS)
 def _triage(request: Request) -> DataFrame:
     """Store a verdict, attack types and reasons for every flow of a table."""
-    flows = read_parquet(request.spark, request.options.flows)
-    return detection.triage(request.workspace, flows, request.models()).groupBy("verdict").count()
+    return detection.triage(request.workspace, request.flows(), request.models()).groupBy("verdict").count()
+
+
+@job("verdicts", "flows", "--input", *MODEL_OPTIONS)
+def _verdicts(request: Request) -> DataFrame:
+    """As triage, with missing features filled in, family probabilities and signed reasons."""
+    split, models = request.table(outputs.SPLIT), request.models()
+    return detection.store_full_verdicts(request.workspace, request.flows(), split, models).groupBy("verdict").count()
 
 
-@job("score-captures", "captures", "--models")
+@job("score-captures", "captures", *MODEL_OPTIONS)
 def _score_captures(request: Request) -> DataFrame:
     """Store a verdict for every line of a folder of capture files."""
     verdicts = detection.score_captures(request.workspace, request.options.captures, request.models()[BINARY])
     return verdicts.groupBy("verdict").count()
 
 
-@job("stream", "result", "arrivals", "--models", *STREAM_OPTIONS)
+@job("stream", "result", "arrivals", *MODEL_OPTIONS, *STREAM_OPTIONS)
 def _stream(request: Request) -> DataFrame:
     """Score live flows as their files arrive."""
     (start, read), models = LIVE_STREAMS[request.options.result], request.models()

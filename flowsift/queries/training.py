@@ -16,10 +16,10 @@ from flowsift.models.learners import fit_and_predict
 from flowsift.operators import information
 from flowsift.operators import selection as rankings
 from flowsift.operators.scaling import Scaler
-from flowsift.plans import comparison, release, selection, tuning
+from flowsift.plans import comparison, release, retraining, robustness, selection, tuning
 from flowsift.schema import BINARY, TASKS, feature_columns, train_side
 from flowsift.session import map_concurrently, union_all
-from flowsift.sources.bundles import read_model_features
+from flowsift.sources.bundles import read_model_features, read_models
 from flowsift.sources.tables import read_table
 from flowsift.sources.workspace import Workspace
 
@@ -151,3 +151,19 @@ def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
 def save_model_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save and reload the final models, and describe the reloaded bundles."""
     return release.save_models(Workspace.scratch(spark), *_study(spark, folder))
+
+
+def confirm_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat selection and fitting on a fresh split, to see whether cross-validation foretells the test score."""
+    return robustness.confirm_study(Workspace.scratch(spark), read_table(spark, folder, "study_flows"))
+
+
+def detect_unseen_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attack family, how much of it a detector catches that was trained without it."""
+    return robustness.detect_unseen_families(Workspace.scratch(spark), *_study(spark, folder))
+
+
+def retrain_with_live_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit both models with the labelled live flows added, and measure them against the saved ones."""
+    study, live_flows = (read_table(spark, folder, name) for name in ("study_flows", "live_flows"))
+    return retraining.retrain(Workspace.scratch(spark), study, live_flows, read_models(spark, folder))

@@ -8,7 +8,7 @@ from flowsift import cli
 from flowsift.plans import outputs, preparation, selection
 from flowsift.plans.end_to_end import STAGES, EndToEnd
 from flowsift.schema import CAPTURE_FEATURES
-from tests.building import learnable_flows
+from tests.building import learnable_flows, study
 
 
 def run(workspace, job, *arguments):
@@ -56,6 +56,26 @@ def test_a_stream_runs_with_models_from_tables(spark, workspace, small_tables, t
     assert "DoS" in capsys.readouterr().out
 
 
+def test_deliveries_ingested_and_merged_in_turn_keep_their_flow_ids_unique(workspace, captures, tmp_path):
+    folder, _, clean_rows = captures
+    for day in ("monday", "tuesday"):
+        (delivery := tmp_path / day).mkdir()
+        (delivery / "today.csv").write_bytes((folder / f"{day}.csv").read_bytes())
+        assert run(workspace, "ingest", delivery) == 0
+        assert run(workspace, "merge", workspace.location(outputs.RAW_FLOWS)) == 0
+    merged = workspace.read_table(outputs.MERGED_FLOWS)
+    assert merged.count() == merged.select("flow_id").distinct().count() == clean_rows
+    assert preparation.ingest(workspace, tmp_path / "monday").agg({"flow_id": "max"}).first()[0] == 500
+
+
+def test_a_bound_on_training_rows_leaves_every_test_flow_scored(spark, workspace, tmp_path):
+    study(spark, *learnable_flows()).drop("side").write.parquet(cleaned := str(tmp_path / "cleaned"))
+    assert run(workspace, "split", "--input", cleaned, "--test-share", "0.3", "--seed", 7) == 0
+    assert run(workspace, "evaluate", "--features", "x0", "x1", "--max-train-rows", 200) == 0
+    scores = workspace.read_report(outputs.EVALUATION).collect()
+    assert [(row.train_rows, row.test_rows) for row in scores] == 2 * [(pytest.approx(200, abs=1), 450)]
+
+
 def test_a_stopped_run_resumes_without_redoing_finished_stages(workspace, captures, monkeypatch):
     folder, raw_rows, clean_rows = captures
 
@@ -83,3 +103,10 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(workspace, captur
     assert run(workspace, "run", "--stage", "split") == 0
     assert stages.is_finished("split") and not stages.is_finished("select")
     assert stages.is_finished("ingest") and not EndToEnd(workspace, "other captures", None).is_finished("ingest")
+
+    watching = EndToEnd(workspace, str(folder), None)
+    assert watching.is_finished("ingest")
+    (folder / "wednesday.csv").write_bytes((folder / "monday.csv").read_bytes())
+    assert not watching.is_finished("ingest")
+    watching.run_stage("ingest")
+    assert watching.is_finished("ingest") and not watching.is_finished("clean")
