@@ -30,7 +30,7 @@ SECRET_NAMES = (
     "password", "passwd", "passphrase", "db_pass", "pwd", "secret", "client_secret", "secret_key", "token",
     "auth_token", "api_key", "apiKey", "access_key", "private_key", "auth", "credentials",
 )
-HARMLESS_NAMES = ("id", "request_id", "commit", "sha256", "checksum", "etag", "digest", "build", "file", "sort_key")
+HARMLESS_NAMES = ("id", "request_id", "commit", "sha256", "checksum", "etag", "digest", "build", "file", "key")
 STAND_INS = ("${%s}", "<your-%s>", "{{%s}}", "os.environ[%s]", "your_%s_here", "config.get_%s()", "example-%s")
 # Published prefixes of access tokens, with the alphabet and length of what follows.
 TOKEN_FORMATS = (
@@ -57,7 +57,7 @@ def _assigned(random: Random, names: tuple[str, ...], value: str) -> tuple[str,
 def _secret(random: Random, words: list[str]) -> tuple[str, str, str]:
     prefix, alphabet, length = random.choice(TOKEN_FORMATS)
     token = prefix + _noise(random, alphabet, length)
-    key = _noise(random, random.choice([HEX, BASE62, BASE64]), random.randint(16, 64))
+    key = _noise(random, random.choice([HEX, HEX, BASE62, BASE64]), random.choice([16, 24, 32, 40, 40, 64]))
     password = random.choice(
         [
             _noise(random, BASE62 + "!#$%&*", random.randint(8, 20)),
@@ -69,7 +69,8 @@ def _secret(random: Random, words: list[str]) -> tuple[str, str, str]:
             ("", token, ""),
             ("Authorization: Bearer ", key, ""),
             (f"{random.choice(['https', 'postgres', 'redis'])}://{random.choice(words)}:", password, "@"),
-            _assigned(random, SECRET_NAMES, random.choice([key, key, token])),
+            _assigned(random, SECRET_NAMES, random.choice([key, token])),
+            _assigned(random, SECRET_NAMES, key),
             _assigned(random, SECRET_NAMES, password),
         ]
     )
@@ -81,19 +82,20 @@ def _look_alike(random: Random, words: list[str]) -> tuple[str, str, str]:
     digest = _noise(random, HEX, random.choice([20, 32, 40, 64]))
     identifier = random.choice([digest, str(uuid.UUID(int=random.getrandbits(128))), _noise(random, string.digits, 22)])
     stand_in = random.choice(STAND_INS) % random.choice([str, str.upper])(random.choice(SECRET_NAMES))
+    encoded = _noise(random, BASE64, 43) + "="
     filler = random.choice("x*0-_") * random.randint(8, 40)
     return random.choice(
         [
             ("", phrase, ""),
             ("", random.choice([identifier, filler]), ""),
             (f"https://{random.choice(words)}.", f"org/{phrase}/{random.randrange(10**5)}", ""),
-            _assigned(random, HARMLESS_NAMES, random.choice([identifier, phrase, _noise(random, BASE64, 43) + "="])),
+            _assigned(random, HARMLESS_NAMES, random.choice([identifier, phrase, random.choice(words), encoded])),
             _assigned(random, SECRET_NAMES, random.choice([stand_in, stand_in, filler])),
         ]
     )
 
 
-def starter_findings(docs: DataFrame, n_findings: int = 8_000, seed: int = SEED) -> DataFrame:
+def starter_findings(docs: DataFrame, n_findings: int = 20_000, seed: int = SEED) -> DataFrame:
     """About ``n_findings`` rows of ``before``, ``value``, ``after`` and ``is_secret``; none for an empty corpus."""
     draw = F.xxhash64(F.lit(seed), "doc_id")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1))).cast("int")

@@ -89,7 +89,7 @@ class SecretModel:
 
 
 def fit_secret_model(
-    findings: DataFrame, min_recall: float = 0.99, max_findings: int = 50_000, steps: int = 600, seed: int = SEED
+    findings: DataFrame, min_recall: float = 0.99, max_findings: int = 50_000, steps: int = 1_200, seed: int = SEED
 ) -> SecretModel:
     """Learn from labelled findings: ``before``, ``value``, ``after`` and ``is_secret``.
 
