@@ -14,7 +14,8 @@ from flowsift.llm.grams import covered_places, gram_hash, gram_starts
 from flowsift.llm.tables import keyed_texts, store, whole_text, with_ids, without_ids
 from flowsift.session import broadcast_if_small
 
-TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°]"
+# A word, a number, or the sign of a unit next to a number.
+TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°](?:(?<=[0-9] ?.)|(?= ?[0-9]))"
 CAPITALIZED = r"^\p{Lu}\p{M}*\p{Ll}"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 BYTES_PER_TOKEN = 96
@@ -125,7 +126,8 @@ def find_leaks(
 
     An item is held if consistent alignments cover ``min_tokens`` of its tokens or the share ``min_coverage``.
     ``matched_tokens`` and ``coverage`` give those figures; ``changed_slots`` is 0 for a verbatim copy.
-    Case, punctuation and spacing are ignored. Texts of fewer than ``window`` tokens, on either side, match nothing.
+    Punctuation and spacing are ignored, and a copy may be all in upper or lower case. Null and empty texts, and
+    others of fewer than ``window`` tokens, match nothing on either side.
     """
     texts, forms = keyed_texts(docs), store(_item_forms(benchmark))
     size = F.size("tokens") * BYTES_PER_TOKEN + 2 * F.octet_length(F.array_join("tokens", ""))

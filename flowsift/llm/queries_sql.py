@@ -27,8 +27,9 @@ NEAR_DUPLICATE_CLASSES = f"""
     WITH RECURSIVE worded AS (
         SELECT doc_id, {_WORDS} AS words FROM documents
     ), shingles AS (
-        SELECT DISTINCT doc_id,
-               unnest([array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+        SELECT DISTINCT doc_id, unnest(
+            [array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]
+        ) AS shingle
         FROM worded WHERE len(words) > 0
     ), sizes AS (
         SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

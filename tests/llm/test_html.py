@@ -48,7 +48,8 @@ def test_endless_nesting_keeps_all_text_in_linear_space(opening):
 
 
 def test_odd_pages(spark):
-    pages = local_table(spark, enumerate([None, "", f"<title> A\nB </title><p>{LONG_TEXT}"]), "page_id long, html string")
+    sources = [None, "", f"<title> A\nB </title><p>{LONG_TEXT}"]
+    pages = local_table(spark, enumerate(sources), "page_id long, html string")
     found = extract_text(with_clashes(pages, "text", "title")).select("page_id", "title", "text").collect()
     assert sorted(map(tuple, found)) == sorted(2 * [(0, "", ""), (1, "", ""), (2, "A B", LONG_TEXT)])
     assert extract_text(pages.limit(0)).collect() == []

@@ -61,10 +61,8 @@ def test_training_over_several_shards_learns_to_attend(spark):
     pairs = np.random.default_rng(0).integers(6, size=(600, 2), dtype=np.uint8)
     rows = [(number, np.tile(pair, 20).tobytes()) for number, pair in enumerate(pairs)]
     encoded = local_table(spark, rows, "doc_id long, token_ids binary")
-    scores = [
-        lm_scoring.train_model(encoded.repartition(parts), 6, shard_tokens=8_000).token_scores(ragged([[1, 4] * 8])).values
-        for parts in (1, 5)
-    ]
+    models = [lm_scoring.train_model(encoded.repartition(parts), 6, shard_tokens=8_000) for parts in (1, 5)]
+    scores = [model.token_scores(ragged([[1, 4] * 8])).values for model in models]
     assert 10 ** scores[0][2:-1].mean() > 0.8
     np.testing.assert_allclose(*scores, rtol=1e-4)
 

@@ -30,14 +30,15 @@ def join_kind(request, monkeypatch):
 def test_questions_are_caught_with_other_values_but_not_with_scrambled_ones(spark, join_kind):
     texts = [
         f"{LONG_TEXT} {ITEM} {prose(1, 30)}",
-        ITEM.upper().replace(" ", " \n"),
+        ITEM.upper().replace(" ", " \n").replace("SCHOOL", "SCHOOL$$$"),
         QUESTION.format("Émile", "1,250.5", "km", "Joy", "17", "km", "Joy", "Émile"),
         ITEM.replace("further.", "further than that."),
         QUESTION.format("Bo", "4", "km", "Joy", "17", "hours", "Max", "Sue"),
         " ".join(ITEM.split()[:9]),
         "1 2 3 4 5 6 7 8 9 10 11 12 13 14",
     ]
-    leaks = decontamination.find_leaks(documents(spark, texts), benchmark(spark, ITEM, "9 8 7 6 5 4 3 2 1 0 11 12 13 14"))
+    items = benchmark(spark, ITEM, "9 8 7 6 5 4 3 2 1 0 11 12 13 14")
+    leaks = decontamination.find_leaks(documents(spark, texts), items)
     found = by_id(leaks)
     assert set(found) == {0, 1, 2, 3} and is_native(leaks)
     assert [(found[n].coverage, found[n].changed_slots) for n in range(4)] == [(1, 0), (1, 0), (1, 8), (1, 0)]
@@ -63,7 +64,8 @@ def test_the_leak_report_flags_whole_items_and_no_unrelated_document(spark, tabl
     items = [row.text for row in spark.read.parquet(f"{tables}/benchmark.parquet").collect()]
     known, report = set().union(*map(grams, items)), by_id(queries.benchmark_leaks(spark, tables))
     for doc in spark.read.parquet(f"{tables}/documents.parquet").collect():
-        assert any(item in doc.text for item in items) <= report[doc.doc_id].contaminated <= bool(grams(doc.text) & known)
+        holds_item, shares_words = any(item in doc.text for item in items), bool(grams(doc.text) & known)
+        assert holds_item <= report[doc.doc_id].contaminated <= shares_words
     assert any(row.contaminated for row in report.values())
 
 
@@ -75,7 +77,8 @@ def test_edited_notices_are_merged_across_diagonals(spark, join_kind):
     found = by_id(scanned)
     (match,) = found[0].matches
     assert (match.label, match.start, match.end) == ("mit", 10, found[0].n_words - 10) and 0.85 < match.score < 1
-    assert [(match.label, match.score) for match in found[1].matches if match.end - match.start > 9] == 2 * [("lgpl", 1)]
+    notices = [(match.label, match.score) for match in found[1].matches if match.end - match.start > 9]
+    assert notices == 2 * [("lgpl", 1)]
     assert found[2].matches == [] and is_native(scanned)
 
 
@@ -100,5 +103,5 @@ def test_the_license_report_equals_a_plain_search(spark, tables):
     for doc in spark.read.parquet(f"{tables}/documents.parquet").collect():
         (n_words, places), row = base_places(doc.text), report[doc.doc_id]
         starts, labels = [at for at, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
-        assert set(labels) <= set(row.labels.split(","))
+        assert row[1:5] == (n_words, len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels) and set(labels) <= set(row.labels.split(","))

@@ -84,7 +84,7 @@ def test_pairs_near_the_threshold_and_crowds_are_found(spark):
     rng = np.random.default_rng(0)
     loners = rng.standard_normal((1_500, 32))
     partners = loners[:300] + 0.38 * rng.standard_normal((300, 32))
-    crowds = [loners[row] + noise * rng.standard_normal((size, 32)) for row, noise, size in [(1, 0.05, 20), (2, 0.2, 300)]]
+    crowds = [loners[row] + noise * rng.standard_normal((n, 32)) for row, noise, n in [(1, 0.05, 20), (2, 0.2, 300)]]
     vectors = np.vstack([loners, partners, *crowds, loners[:3], loners[:3]])
     labels = (rng.random(len(vectors)) < 0.1).astype(int)
     degrees, component = exact_classes(vectors, labels, 0.93)

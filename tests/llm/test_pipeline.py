@@ -25,7 +25,8 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tokenizer,
     result = bpe.decode_documents(corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, docs)), tokenizer).collect()
     assert {row.doc_id: row.decoded for row in result} == clean | {106: f'{prose(51, 60)} token = "[REDACTED]"'}
     assert len(result) == len(clean) + 1
-    assert all((row.n_chars, row.n_tokens, row.score) == (len(row.decoded), len(row.token_ids), "extra") for row in result)
+    for row in result:
+        assert (row.n_chars, row.n_tokens, row.score) == (len(row.decoded), len(row.token_ids), "extra")
 
 
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):

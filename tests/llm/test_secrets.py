@@ -23,8 +23,8 @@ RULES = [
 
 
 def rule_spans(text):
-    spans = [(kind, *hit.span(1)) for kind, rule, least in RULES for hit in re.finditer(rule, text) if len(hit[1]) >= least]
-    return sorted(spans, key=lambda span: span[1])
+    hits = ((kind, hit) for kind, rule, least in RULES for hit in re.finditer(rule, text) if len(hit[1]) >= least)
+    return sorted(((kind, *hit.span(1)) for kind, hit in hits), key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
