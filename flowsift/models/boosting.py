@@ -26,7 +26,7 @@ from flowsift.functions.batches import Columns, map_batches, map_groups, to_colu
 from flowsift.models.binning import BINS, BLOCK_COLUMNS, Block, bin_edges, binned_blocks, unpack
 from flowsift.models.bundle import Bundle, margin_classes, to_probabilities
 from flowsift.models.experiment import Experiment, Fold, Settings
-from flowsift.models.histograms import RIDGE, SPLIT_COLUMNS, UNIT, Node, Splits, best_split, descend, histogram
+from flowsift.models.histograms import RIDGE, SPLIT_COLUMNS, UNIT, Node, Splits, best_split, descend, histogram, leaf
 from flowsift.models.trees import MAX_MODEL_NODES, Trees
 from flowsift.schema import BINARY
 from flowsift.session import materialize
@@ -226,20 +226,30 @@ def _fit_in_place(blocks: DataFrame, models: Sequence[_Model]) -> dict[int, Node
 def _levels_of_block(model: _Model, block: Block, round_no: int) -> list[Splits]:
     """A round's splits where one block holds all flows. A larger child's histogram is what its sibling leaves."""
     gradients, is_allowed = model.gradients(block), model.allowed_features(round_no)
+    least = model.settings["min_child_weight"]
     levels: list[list[tuple]] = [[] for _ in range(model.settings["max_depth"])]
 
     def split(node: Node, totals: np.ndarray, depth: int) -> None:
-        levels[depth].append(best := best_split(totals, is_allowed[node.tree], model.settings["min_child_weight"]))
-        if best[0] >= 0 and depth + 1 < len(levels):
-            children = node.children(block.bins, *best[:2])
-            smaller = min(children, key=lambda child: len(child.rows))
-            counted = histogram(smaller, block.bins, gradients)
-            totals -= counted
-            for child in children:
-                split(child, counted if child is smaller else totals, depth + 1)
+        levels[depth].append(best := Splits(*best_split(totals, is_allowed[node.tree], least)))
+        if not best.is_split or depth + 1 == len(levels):
+            return
+        right = best.residual - best.left_residual, best.curvature - best.left_curvature
+        if max(best.left_curvature, right[1]) < 2 * least:
+            levels[depth + 1] += leaf(best.left_residual, best.left_curvature), leaf(*right)
+            return
+        children = node.children(block.bins, best.feature_no, best.last_left_bin)
+        smaller = min(children, key=lambda child: len(child.rows))
+        counted = histogram(smaller, block.bins, gradients)
+        totals -= counted
+        for child in children:
+            split(child, counted if child is smaller else totals, depth + 1)
 
     for root in model.roots(block, round_no):
-        split(root, histogram(root, block.bins, gradients), 0)
+        residual, curvature = gradients[:, root.tree].take(root.rows, axis=1).sum(axis=1) * UNIT
+        if curvature < 2 * least:
+            levels[0].append(leaf(residual, curvature))
+        else:
+            split(root, histogram(root, block.bins, gradients), 0)
     return [Splits(*map(np.array, zip(*level, strict=True))) for level in levels if level]
 
 

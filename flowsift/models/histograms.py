@@ -73,13 +73,17 @@ def histogram(node: Node, bins: np.ndarray, gradients: np.ndarray) -> np.ndarray
     return totals.reshape(2, width, BINS)
 
 
+def leaf(residual: float, curvature: float) -> tuple:
+    """The entry of ``Splits`` for a node that is not split."""
+    return -1, 0, 0.0, residual, curvature, 0.0, 0.0
+
+
 def best_split(totals: np.ndarray, is_allowed: np.ndarray, min_child_weight: float) -> tuple:
     """One node's entry of ``Splits``. Ties go to the first feature and the lowest bin."""
     residual, curvature = totals[:, 0].sum(axis=1)
-    least = max(min_child_weight / UNIT, 1.0)
-    leaf = (-1, 0, 0.0, residual * UNIT, curvature * UNIT, 0.0, 0.0)
+    least, sums = max(min_child_weight / UNIT, 1.0), (residual * UNIT, curvature * UNIT)
     if curvature < 2 * least:
-        return leaf
+        return leaf(*sums)
     # Every feature's bins add up to the node's total, so one running sum serves all features.
     cells = np.flatnonzero(totals[1].ravel() > 0)
     features = cells // BINS
@@ -91,5 +95,5 @@ def best_split(totals: np.ndarray, is_allowed: np.ndarray, min_child_weight: flo
     best = scores.argmax()
     gain = (scores[best] - residual**2 / (curvature + ridge)) * UNIT
     if gain <= MIN_GAIN:
-        return leaf
-    return (*divmod(cells[best], BINS), gain, *leaf[3:5], left_residual[best] * UNIT, left_curvature[best] * UNIT)
+        return leaf(*sums)
+    return *divmod(cells[best], BINS), gain, *sums, left_residual[best] * UNIT, left_curvature[best] * UNIT
