@@ -60,11 +60,6 @@ def all_finite(types: Mapping[str, str]) -> str:
     return _balanced("AND", [is_finite(name, kind) for name, kind in types.items()] or ["true"])
 
 
-def how_many(conditions: Iterable[str]) -> str:
-    """The number of conditions that hold for a row."""
-    return _balanced("+", [f"int({condition})" for condition in conditions if condition != "false"] or ["0"])
-
-
 def _balanced(operator: str, terms: list[str]) -> str:
     if len(terms) == 1:
         return terms[0]

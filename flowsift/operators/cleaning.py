@@ -88,11 +88,6 @@ def with_targets(flows: DataFrame, label_groups: DataFrame, how: str = "inner")
     return with_family(flows, label_groups, how).withColumn("label_binary", is_attack)
 
 
-def with_unknown_label(flows: DataFrame, label_groups: DataFrame) -> DataFrame:
-    """The flows whose label is null or not in ``label_groups``."""
-    return with_family(flows, label_groups, "left").where("label_grouped IS NULL").drop("label_grouped")
-
-
 def ungrouped(label_groups: DataFrame) -> DataFrame:
     """Label groups in which every known label is a family of its own."""
     return label_groups.withColumn("label_grouped", F.col("label"))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowsift.errors import FlowsiftError, TooLargeError
+from flowsift.sources import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -87,9 +89,12 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not _is_local(spark):
-            raise FlowsiftError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="flowsift-"))
+        if not folder:
+            if not _is_local(spark):
+                raise FlowsiftError("Set spark.checkpoint.dir to a folder that all executors share")
+            folder = Path(tempfile.mkdtemp(prefix="flowsift-")).as_uri()
+            files.remove_at_exit(spark, folder)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
