@@ -134,7 +134,7 @@ def vectorize(flows: DataFrame, task: str, features: Sequence[str], classes: Seq
 @contextmanager
 def cached(train: DataFrame, rows: int) -> Iterator[DataFrame]:
     """Keep flows at hand for a fit of many passes, in a layout that depends only on the flows themselves."""
-    partitions = max(2, math.isqrt(rows) // 35, math.ceil(rows / PARTITION_ROWS))
+    partitions = max(1, math.isqrt(rows) // 35, math.ceil(rows / PARTITION_ROWS))
     # Spark caches by plan. The number keeps one fit from releasing the flows that another is using.
     table = train.repartition(partitions, "flow_id").sortWithinPartitions("flow_id")
     table = table.withColumn("fit_no", F.lit(next(_FIT_NUMBERS)))
