@@ -6,13 +6,15 @@
 3. Documents with identical prefixes and size form a group. Groups are paired through shared prefix shingles
    and filtered by size and position; the pairs are expanded into members, whose sets are compared.
 
-Step 3 runs twice. First each member meets only its group's leader, and each group only the most central group
-of each shingle, which joins a crowd of near copies with linear work. Then all pairs that are still in different
-classes are tried. So no link that would change a class is missed, and pairs within a class are never listed.
+Step 3 runs in rounds. First each member meets only the most central document of its group and of each prefix
+shingle, which joins a crowd of near copies with linear work. While very many pairs remain across classes, members
+meet a growing random share of their partners. The last round tries every pair that is still in different classes.
+So no link that would change a class is missed, and pairs within a class are never listed.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,10 +28,12 @@ from flowsift.llm.batches import Ragged, add_columns, offsets_of, ranges
 from flowsift.llm.components import connected_components, with_components
 from flowsift.llm.shingles import set_digests, shingle_sets
 from flowsift.llm.tables import document_id, keyed_texts, splittable, store, unused_name, with_ids, without_ids
+from flowsift.operators.ordering import uniform
 
 # The screen reads this share of each set beyond its prefix: more costs shuffle, less lets more documents through.
 SCREEN_MARGIN = Fraction(1, 12)
 CELLS_PER_BLOCK = 256
+PARTNER_GROWTH = 8
 
 
 def _share_of(size: Column, share: Fraction) -> Column:
@@ -80,14 +84,22 @@ class _Join:
         return add_columns(texts, F.col("text"), shingle, "size long, shingles array<long>").drop("text")
 
     def members(self, sets: DataFrame) -> DataFrame:
-        """Each set's ``group``, and its ``prefix`` without the shingles that no other set has, which come first."""
+        """Each set's ``group``, and its ``prefix`` without the shingles that no other set has, which come first.
+
+        Its ``centrality`` is the mean frequency of its shingles, which is highest for the original of many copies.
+        """
         shingles = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
         shared = shingles.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
         by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("ordered")
-        ordered = shingles.join(splittable(shared), "shingle").groupBy("doc_id", "size").agg(by_rarity)
+        by_set = shingles.join(splittable(shared), "shingle").groupBy("doc_id", "size")
+        ordered = by_set.agg(by_rarity, F.sum("frequency").alias("total"))
         length = (F.size("ordered") - _share_of(F.col("size"), self.threshold) + 1).cast("int")
         prefixes = ordered.where(length > 0).select(
-            "doc_id", "size", F.size("ordered").alias("n_shared"), F.slice("ordered", 1, length).alias("prefix")
+            "doc_id",
+            "size",
+            (F.col("total") / F.col("size")).alias("centrality"),
+            F.size("ordered").alias("n_shared"),
+            F.slice("ordered", 1, length).alias("prefix"),
         )
         return prefixes.withColumn("group", F.xxhash64("size", "prefix"))
 
@@ -100,46 +112,54 @@ class _Join:
         return overlap.cast("long") * (top + bottom) >= sizes * top
 
     def star_pairs(self, members: DataFrame) -> DataFrame:
-        """Members with their group's leader, and leaders with the leader of each shingle's most central group."""
-        groups = members.groupBy("group", "size", "n_shared", "prefix").agg(F.min("doc_id").alias("b"))
-        within = members.join(splittable(groups.select("group", "b")), "group").select(F.col("doc_id").alias("a"), "b")
-        postings = _postings(groups, "b")
-        by_centrality = F.struct((F.col("size") - F.col("rest")).alias("place"), "size", "rest", "b")
-        centres = postings.groupBy("shingle").agg(F.min(by_centrality).alias("centre"))
+        """Each member with the leader of its own group, and of the most central group of each prefix shingle."""
+        leader = F.max(F.struct("centrality", "doc_id")).alias("leader")
+        groups = members.groupBy("group", "size", "n_shared", "prefix").agg(leader)
+        postings = _postings(groups, "group", "leader")
+        centres = postings.groupBy("shingle").agg(F.max(F.struct("leader", "size", "rest")).alias("centre"))
         near = postings.join(splittable(centres), "shingle")
-        across = near.where(self.may_link("size", "rest", "centre.size", "centre.rest"))
-        pairs = within.union(across.select(F.greatest("b", "centre.b"), F.least("b", "centre.b")))
-        return pairs.where("a != b").distinct()
-
-    def remaining_pairs(self, members: DataFrame) -> DataFrame:
-        """All pairs across classes that pass the filters. A ``cell`` is the part of a group in one class.
-
-        The smaller set of a pair must hold the common shingle within a shorter prefix, and only those postings
-        are indexed. A cell is held against a summary of each other class before it meets that class's cells.
-        """
-        members = members.withColumn("cell", F.struct("group", "component_id"))
-        postings = _postings(members.select("cell", "size", "n_shared", "prefix").distinct(), "cell")
-        index = postings.where(self.may_link("size", "rest", "size", "rest")).select(
+        passed = near.where(self.may_link("size", "rest", "centre.size", "centre.rest"))
+        hosts = groups.select("group", "leader").union(passed.select("group", "centre.leader")).distinct()
+        pairs = members.join(splittable(hosts), "group")
+        return pairs.selectExpr("doc_id AS a", "leader.doc_id AS b").where("a != b")
+
+    def index(self, postings: DataFrame) -> DataFrame:
+        """The postings in the shorter prefix, within which the smaller set of a pair must hold the common shingle."""
+        return postings.where(self.may_link("size", "rest", "size", "rest")).select(
             "shingle",
             F.col("cell.component_id").alias("other_class"),
             F.pmod(F.xxhash64("cell"), F.ceil(F.col("frequency") / CELLS_PER_BLOCK)).alias("block"),
-            F.struct("cell", "size", "rest").alias("other"),
+            F.struct("cell", "size", "rest", "n_members", "draw").alias("other"),
         )
-        classes = index.groupBy("shingle", "other_class").agg(
-            F.min("other.size").alias("least_size"), F.max("other.rest").alias("most_rest")
+
+    def visits(self, postings: DataFrame) -> DataFrame:
+        """Each posting with the other classes on its shingle that it may link with, judged by their summaries."""
+        classes = self.index(postings).groupBy("shingle", "other_class")
+        summaries = classes.agg(
+            F.min("other.size").alias("least_size"),
+            F.max("other.rest").alias("most_rest"),
+            F.sum("other.n_members").alias("n_others"),
         )
-        visits = postings.join(splittable(classes), "shingle").where(
+        return postings.join(splittable(summaries), "shingle").where(
             (F.col("cell.component_id") != F.col("other_class"))
             & (F.col("least_size") <= F.col("size"))
             & self.may_link("size", "rest", "least_size", "most_rest")
         )
+
+    def pairs(self, members: DataFrame, visits: DataFrame, n_partners: float) -> DataFrame:
+        """The member pairs that pass the filters, with about ``n_partners`` drawn from those of each shingle."""
         blocks = F.sequence(F.lit(0), F.ceil(F.col("frequency") / CELLS_PER_BLOCK) - 1)
-        met = splittable(visits.withColumn("block", F.explode(blocks))).join(index, ["shingle", "other_class", "block"])
-        passed = met.where("other.size <= size").where(self.may_link("size", "rest", "other.size", "other.rest"))
-        pairs = passed.select(F.col("cell").alias("cell_a"), F.col("other.cell").alias("cell_b")).distinct()
-        for end in "ab":
-            pairs = pairs.join(members.selectExpr(f"cell AS cell_{end}", f"doc_id AS {end}"), f"cell_{end}")
-        return pairs.select("a", "b")
+        index = self.index(_cell_postings(members))
+        met = visits.withColumn("block", F.explode(blocks)).join(index, ["shingle", "other_class", "block"])
+        passed = met.where(
+            (F.col("other.size") <= F.col("size"))
+            & (F.col("other.draw") * F.col("frequency") < n_partners)
+            & self.may_link("size", "rest", "other.size", "other.rest")
+        )
+        cells = passed.groupBy("cell", F.col("other.cell").alias("other")).agg(F.min("frequency").alias("frequency"))
+        partners = splittable(cells).join(members.selectExpr("cell AS other", "doc_id AS b", "draw"), "other")
+        drawn = partners.where(F.col("draw") * F.col("frequency") < n_partners)
+        return drawn.join(members.selectExpr("cell", "doc_id AS a"), "cell").select("a", "b")
 
     def verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for end in "ab":
@@ -149,15 +169,37 @@ class _Join:
 
     def components(self, sets: DataFrame) -> DataFrame:
         members = store(self.members(sets))
-        first = connected_components(self.verify(self.star_pairs(members), sets))
-        pairs = store(self.remaining_pairs(store(with_components(members, "doc_id", first))))
-        return first if pairs.isEmpty() else connected_components(self.verify(pairs, sets).union(first))
+        components, n_partners = connected_components(self.verify(self.star_pairs(members), sets)), 1.0
+        while n_partners < math.inf:
+            classed = store(_with_cells(members, components))
+            visits = store(self.visits(_cell_postings(classed)))
+            if not (work := visits.agg(F.sum(F.col("n_members").cast("double") * F.col("n_others"))).first()[0]):
+                break
+            n_partners *= PARTNER_GROWTH
+            if work <= PARTNER_GROWTH * n_partners * members.count():
+                n_partners = math.inf
+            links = store(self.verify(self.pairs(classed, visits, n_partners), sets))
+            if not links.isEmpty():
+                components = connected_components(links.union(components))
+        return components
+
+
+def _postings(groups: DataFrame, *carried: str) -> DataFrame:
+    """One row per prefix shingle, with the number of shingles from it to the end of the ordered set."""
+    places = groups.select(*carried, "size", "n_shared", F.posexplode("prefix").alias("place", "entry"))
+    return places.select(*carried, "size", (F.col("n_shared") - F.col("place")).alias("rest"), "entry.*")
 
 
-def _postings(groups: DataFrame, name: str) -> DataFrame:
-    """One row per prefix shingle, with the number of shingles from it to the end of the ordered set."""
-    places = groups.select(name, "size", "n_shared", F.posexplode("prefix").alias("place", "entry"))
-    return places.select(name, "size", (F.col("n_shared") - F.col("place")).alias("rest"), "entry.*")
+def _with_cells(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each member's ``cell``, the part of its group that is in its class, and a random ``draw``."""
+    added = {"cell": F.struct("group", "component_id"), "draw": uniform(F.xxhash64("doc_id"))}
+    return with_components(members, "doc_id", components).withColumns(added)
+
+
+def _cell_postings(members: DataFrame) -> DataFrame:
+    cells = members.groupBy("cell", "size", "n_shared", "prefix")
+    counted = cells.agg(F.count("*").alias("n_members"), F.min("draw").alias("draw"))
+    return _postings(counted, "cell", "n_members", "draw")
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
