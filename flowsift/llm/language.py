@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.batches import Columns
@@ -55,6 +55,10 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.windows(WINDOW_BYTES, WINDOW_BYTES, counts, PADDING), np.repeat(np.arange(len(texts)), counts)
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _letter_bytes(windows: np.ndarray) -> np.ndarray:
     return np.count_nonzero((windows - ord("a") < 26) | (windows - 128 < 128), axis=1)
 
@@ -67,7 +71,7 @@ def fit_language_model(
     The network is fitted on a random sample of at most ``max_documents`` whole texts and ``max_bytes`` bytes,
     in which the languages have equal shares as far as their documents last.
     """
-    examples = docs.select("doc_id", "text", F.col("lang").alias("label")).where(F.col("text").rlike(r"\p{L}"))
+    examples = docs.select("doc_id", "text", F.col("lang").alias("label")).where(_has_letter())
     sample = labelled_sample(examples, max_documents, max_bytes, seed, balanced=True)
     if not len(sample):
         return LanguageModel([], None)
@@ -91,7 +95,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.4, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, whose text scores at least ``min_score`` for a wanted language (by default, any)."""
+    """The rows, unchanged, whose text scores at least ``min_score`` for a wanted language (by default, any).
+
+    A model that knows no language cannot judge, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(_has_letter())
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
 
     def judge(texts: pa.Array) -> Columns:

@@ -63,6 +63,7 @@ def test_a_model_without_examples_knows_no_language(spark):
     docs = documents(spark, ["some text"]).withColumn("lang", F.lit("aa"))
     model = language.fit_language_model(docs.limit(0))
     assert language.identify_languages(docs, model).first()[-2:] == ("und", 0.0)
+    assert language.keep_identified(documents(spark, ODD_TEXTS), model).count() == 3
     assert language.identify_languages(docs.limit(0), model).collect() == []
 
 
