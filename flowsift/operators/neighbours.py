@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +37,24 @@ _AS_RESIDENT = {"flow_id": "neighbour_id", "vector": "point"}
 _VISITS = "block bigint, home bigint, flow_id bigint, vector array<double>, radius double"
 
 
+class Reach(NamedTuple):
+    """How far the second step looks: at a ``share`` of the radius, and at the ``probes`` nearest blocks of a map."""
+
+    share: float
+    probes: int | None
+
+
+EXACT = Reach(1.0, None)
+
+
 def nearest_neighbours(
-    flows: DataFrame, candidates: DataFrame, width: int, k: int = 5, decimals: int | None = None, reach: float = 1.0
+    flows: DataFrame, candidates: DataFrame, width: int, k: int = 5, decimals: int | None = None, reach: Reach = EXACT
 ) -> DataFrame:
     """Each flow's ``k`` nearest candidates: flow_id, distance, neighbour_id, their other columns, and place.
 
     Both tables need a unique flow_id and a finite ``vector`` of ``width`` values. Euclidean
     distances are compared after rounding to ``decimals``, if given; ties go to the lowest id.
-    A ``reach`` below 1 shrinks the radius of the second step: fewer cells are visited, and a
-    neighbour found is at most 1 / reach times as far as the true one.
+    A shorter ``reach`` makes the search approximate, and with ``probes`` its work per flow is bounded.
 
     The candidates' other columns travel with them, because joining them on afterwards would
     pile up on the neighbours of a hot flow.
@@ -114,7 +124,7 @@ class _Search:
     width: int
     k: int
     decimals: int | None
-    reach: float
+    reach: Reach
 
     def with_home_block(self, flows: DataFrame) -> DataFrame:
         def home_blocks(vectors: pa.Array, chances: pa.Array) -> pa.Array:
@@ -151,7 +161,8 @@ class _Search:
         for start in range(0, len(flows), step):
             part = flows.slice(start, step)
             vectors = to_matrix(part["vector"], self.width)
-            row, block = space.blocks_within(vectors, self.reach * self._widened(part["radius"].to_numpy()))
+            radii = self.reach.share * self._widened(part["radius"].to_numpy())
+            row, block = space.blocks_within(vectors, radii, self.reach.probes)
             carried = {name: part[name].to_numpy()[row] for name in ("home", "flow_id", "radius")}
             yield {"block": block, "vector": to_vectors(vectors[row]), **carried}
 

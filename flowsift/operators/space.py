@@ -85,19 +85,22 @@ class Space:
         cell, counts = next(self.cuts.leaves(vectors)), self.block_counts
         return (np.cumsum(counts) - counts)[cell] + (chances * counts[cell]).astype(np.int64)
 
-    def blocks_within(self, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and blocks, for every block whose box comes within a vector's radius."""
-        row, node, rows, leaves = np.arange(len(vectors)), np.zeros(len(vectors), np.intp), [], []
+    def blocks_within(self, vectors: np.ndarray, radii: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and blocks, for the blocks whose box comes within a vector's radius, or the ``most`` nearest."""
+        row, node, found = np.arange(len(vectors)), np.zeros(len(vectors), np.intp), []
         while len(row):
             gap = np.maximum(np.maximum(self.low[node] - vectors[row], vectors[row] - self.high[node]), 0.0)
-            is_near, is_cell = np.linalg.norm(gap, axis=1) <= radii[row], self.cuts.feature[node] < 0
-            rows.append(row[is_near & is_cell])
-            leaves.append(node[is_near & is_cell])
+            distance = np.linalg.norm(gap, axis=1)
+            is_near, is_cell = distance <= radii[row], self.cuts.feature[node] < 0
+            found.append([column[is_near & is_cell] for column in (row, node, distance)])
             row, node = np.repeat(row[is_near & ~is_cell], 2), self.cuts.children[node[is_near & ~is_cell]].ravel()
-        cell = np.concatenate(leaves)
-        counts = self.block_counts[cell]
-        blocks = np.repeat(np.cumsum(self.block_counts)[cell] - np.cumsum(counts), counts) + np.arange(counts.sum())
-        return np.repeat(np.concatenate(rows), counts), blocks
+        row, cell, distance = map(np.concatenate, zip(*found, strict=True))
+        order = np.lexsort((distance, row))
+        counts, ends = self.block_counts[cell[order]], np.cumsum(self.block_counts)[cell[order]]
+        row = np.repeat(row[order], counts)
+        blocks = np.repeat(ends - np.cumsum(counts), counts) + np.arange(len(row))
+        is_wanted = np.arange(len(row)) - np.searchsorted(row, row) < (most or len(row))
+        return row[is_wanted], blocks[is_wanted]
 
 
 def crowded_blocks(points: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def score_captures(workspace: Workspace, capture_folder: str, detector: Bundle)
     stored, _ = run_concurrently(
         workspace.spark,
         partial(workspace.write_table, outputs.CAPTURE_VERDICTS, verdicts),
-        partial(workspace.write_report, "reports/refused_files", captures.incomplete_files()),
+        partial(workspace.write_report, "reports/refused_files", captures.incomplete_files(), single_file=False),
     )
     return stored
 

@@ -48,7 +48,7 @@ def ingest(workspace: Workspace, capture_folder: str) -> DataFrame:
         workspace.spark,
         lambda: workspace.write_table(outputs.RAW_FLOWS, captures.flows()),
         lambda: workspace.write_table(outputs.OVERLONG_LINES, captures.overlong_lines()),
-        lambda: workspace.write_report("reports/incomplete_files", captures.incomplete_files()),
+        lambda: workspace.write_report("reports/incomplete_files", captures.incomplete_files(), single_file=False),
     )
     return raw_flows
 

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from flowsift.errors import TooFewFlowsError
+from flowsift.models.knn import APPROXIMATE_REACH
 from flowsift.operators import neighbours, resampling, space
 from flowsift.queries import training
 from flowsift.sources.bundles import read_model_features
@@ -50,7 +51,9 @@ def test_the_search_equals_brute_force(spark, monkeypatch, limits):
         np.testing.assert_array_equal(found, expected)
 
 
-def test_a_table_too_large_for_one_map_still_visits_few_of_its_blocks(spark, monkeypatch):
+@pytest.fixture
+def measure_search(spark, monkeypatch):
+    """Searches random points in small blocks, and gives the distances measured per flow and the largest block."""
     by_block, measured = neighbours._by_block, []
 
     def count_and_join(visitors, contents, *rest):
@@ -59,13 +62,28 @@ def test_a_table_too_large_for_one_map_still_visits_few_of_its_blocks(spark, mon
             measured.append(visitors.join(sizes, "block").selectExpr("sum(count)", "max(count)").first())
         return by_block(visitors, contents, *rest)
 
-    monkeypatch.setattr(space, "MAX_CELLS", 2)
+    def measure(rows, width, **options):
+        measured.clear()
+        rng = np.random.default_rng(0)
+        flows, candidates = (frame(spark, flow_id=np.arange(n), vector=rng.random((n, width))) for n in (100, rows))
+        neighbours.nearest_neighbours(flows, candidates, width, **options)
+        distances, largest_blocks = zip(*measured, strict=True)
+        return sum(distances) / 100, max(largest_blocks)
+
     monkeypatch.setattr(space, "BLOCK_ROWS", 64)
     monkeypatch.setattr(neighbours, "_by_block", count_and_join)
-    rng = np.random.default_rng(0)
-    search(spark, rng.random((100, 4)), np.arange(20_000), rng.random((20_000, 4)))
-    distances, largest_blocks = zip(*measured, strict=True)
-    assert sum(distances) / 100 < 600 and max(largest_blocks) <= 128
+    return measure
+
+
+def test_a_table_too_large_for_one_map_still_visits_few_of_its_blocks(measure_search, monkeypatch):
+    monkeypatch.setattr(space, "MAX_CELLS", 2)
+    distances_per_flow, largest_block = measure_search(20_000, 4)
+    assert distances_per_flow < 600 and largest_block <= 128
+
+
+def test_the_approximate_search_measures_as_many_distances_in_a_tenfold_table(measure_search):
+    (small, _), (large, _) = (measure_search(rows, 16, reach=APPROXIMATE_REACH) for rows in (3_000, 30_000))
+    assert large < 1.2 * small
 
 
 def test_with_fewer_candidates_than_k_all_are_neighbours(spark):
