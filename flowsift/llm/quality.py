@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flowsift.functions.batches import Columns
 from flowsift.llm.batches import Ragged, add_columns, offsets_of, ranges
 from flowsift.llm.learning import SEED, Adam, Gradients, Weights, random_weights, sigmoid
-from flowsift.llm.tables import labelled_sample, store, whole_text, with_ids
+from flowsift.llm.tables import labelled_sample, random_rows, store, whole_text, with_ids
 
 PASSAGE_BYTES = 320
 BYTE_KINDS = 129
@@ -164,8 +164,8 @@ def fit_quality_model(
     Without any labelled document it stays untrained.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = store(known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_documents))
+    known = store(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    drawn = store(random_rows(known, F.xxhash64(F.lit(seed), "doc_id"), max_documents))
     examples = with_ids(docs.select("doc_id", "text"), drawn).join(drawn, "doc_id")
     sample = labelled_sample(examples, max_documents, max_bytes, seed)
 

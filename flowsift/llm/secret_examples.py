@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.batches import Columns, map_batches
 from flowsift.llm.learning import SEED
-from flowsift.llm.tables import keyed_texts
+from flowsift.llm.tables import keyed_texts, random_rows
 
 PASSAGE_CHARACTERS = 160
 HEX = "0123456789abcdef"
@@ -113,5 +113,5 @@ def starter_findings(docs: DataFrame, n_findings: int = 20_000, seed: int = SEED
                 rows.append((left + before, value, after + right, is_secret))
         yield dict(zip(("before", "value", "after", "is_secret"), map(list, zip(*rows, strict=True)), strict=True))
 
-    drawn = passages.orderBy("draw").limit(n_passages)
+    drawn = random_rows(passages, F.col("draw"), n_passages)
     return map_batches(drawn, invent, "before string, value string, after string, is_secret boolean")

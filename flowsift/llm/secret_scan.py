@@ -20,7 +20,7 @@ from flowsift.llm.batches import add_columns, offsets_of
 from flowsift.llm.convnet import ConvNet, ConvShape
 from flowsift.llm.learning import SEED, sigmoid
 from flowsift.llm.secret_candidates import CONTEXT_AFTER, CONTEXT_BEFORE, MODEL_KIND, find_candidates
-from flowsift.llm.tables import whole_text
+from flowsift.llm.tables import random_rows, store, whole_text
 
 VALUE_CHARACTERS = 48
 WINDOW = CONTEXT_BEFORE + VALUE_CHARACTERS + CONTEXT_AFTER
@@ -100,7 +100,7 @@ def fit_secret_model(
     parts = (F.right(whole_text("before"), F.lit(CONTEXT_BEFORE)), whole_text("value"))
     parts += (F.left(whole_text("after"), F.lit(CONTEXT_AFTER)),)
     labelled = findings.select(F.array(*parts).alias("parts"), F.col("is_secret").cast("boolean")).dropna().distinct()
-    sample = labelled.orderBy(F.xxhash64(F.lit(seed), "parts"), "is_secret").limit(max_findings).toArrow()
+    sample = random_rows(store(labelled), F.xxhash64(F.lit(seed), "parts", "is_secret"), max_findings).toArrow()
     examples, is_secret = sample["parts"].to_pylist(), sample["is_secret"].to_numpy()
     cut = int(CALIBRATION_SHARE * len(examples))
     if any(len(set(part)) < 2 for part in np.split(is_secret, [cut])):

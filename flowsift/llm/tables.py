@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.operators.ordering import uniform
+from flowsift.operators.sampling import per_class
 from flowsift.session import broadcast_if_small, collect_small, configured, scratch_folder
 from flowsift.sources import files
 from flowsift.sources.tables import read_table
@@ -106,13 +107,14 @@ def labelled_sample(examples: DataFrame, max_rows: int, max_bytes: int, seed: in
     With ``balanced``, labels take turns, so that rare ones are drawn in full.
     """
     examples = examples.where(F.col("label").isNotNull())
-    turn = F.xxhash64(F.lit(seed), document_id()) / 2.0**64 + 0.5
-    if balanced and (sizes := collect_small(examples.groupBy("label").count(), "labels")):
-        turn *= F.create_map(*(F.lit(cell) for row in sizes for cell in row))[F.col("label")]
+    sizes = dict(collect_small(examples.groupBy("label").count(), "labels"))
+    size = per_class(sizes, "label") if balanced and sizes else sum(sizes.values())
+    turn = uniform(F.xxhash64(F.lit(seed), document_id())) * size
     queue = examples.select(turn.alias("turn"), whole_text().alias("text"), "label")
     queue = queue.where(F.octet_length("text") <= max_bytes // 4)
 
-    first = queue.select("turn", F.octet_length("text").alias("bytes")).orderBy("turn").limit(max_rows + 1).toArrow()
+    lengths = queue.select("turn", F.octet_length("text").alias("bytes"))
+    first = first_turns(lengths, F.col("turn"), max_rows + 1).toArrow()
     fitting = min(max_rows, int((np.cumsum(first["bytes"].to_numpy()) <= max_bytes).sum()))
     if fitting < len(first):
         queue = queue.where(F.col("turn") < first["turn"][fitting].as_py())
