@@ -55,6 +55,23 @@ def test_classes_equal_brute_force(spark, width, threshold):
     assert sorted(map(tuple, found.collect())) == [(a, len(x), component[a], 1) for a, x in enumerate(sets)]
 
 
+def test_a_crowd_of_near_copies_is_joined_with_few_comparisons(spark, monkeypatch):
+    verify, compared, rng, words = jaccard._Join.verify, [], random.Random(0), prose(5, 150).split()
+
+    def count_and_verify(join, pairs, sets):
+        compared.append(pairs.count())
+        return verify(join, pairs, sets)
+
+    def near_copy():
+        edits = {rng.randrange(150): prose(rng.random(), 1) for _ in range(2)}
+        return " ".join(edits.get(place, word) for place, word in enumerate(words))
+
+    monkeypatch.setattr(jaccard._Join, "verify", count_and_verify)
+    texts = [*(near_copy() for _ in range(1_000)), *[" ".join(words)] * 500]
+    classes = jaccard.near_duplicate_classes(documents(spark, texts))
+    assert {row.component_id for row in classes.collect()} == {0} and sum(compared) < 10_000
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 200)
     rows = [(7, text), (3, text + " more"), (None, text), (9, None), (8, None), (None, prose(2, 50))]
