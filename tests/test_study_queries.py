@@ -1,6 +1,7 @@
 """The training queries with their full settings, on the stored study."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -24,12 +25,37 @@ def sides(study):
     return dict(study.groupBy("side").count().collect())
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, tables, small_tables):
+    """The queries of all selected tests. Each is a long chain of small jobs, so several run side by side."""
+    marks = [mark for item in request.session.items for mark in item.iter_markers("study_query")]
+    folders = {training.tune_models: small_tables}
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(query, spark, folders.get(query, tables)) for mark in marks for query in mark.args}
+
+
+@pytest.fixture
+def results(request, running):
+    return [running[query].result() for query in request.node.get_closest_marker("study_query").args]
+
+
+of = pytest.mark.study_query.with_args
+
+
 def keyed(result, *key):
     rows = to_pandas(result).set_index(list(key)).sort_index()
     assert rows.index.is_unique and not any(column.endswith("seconds") for column in rows)
     return rows
 
 
+@of(training.select_features)
+def test_25_features_are_selected_and_none_is_redundant(results):
+    ranking = keyed(results[0], "feature")
+    chosen = ranking.dropna(subset="selected_place")
+    assert len(ranking) == 70 and sorted(chosen["selected_place"]) == list(range(1, 26))
+    assert not chosen["redundant"].any() and ranking["forest_importance"].sum() == pytest.approx(1)
+
+
 def test_elimination_equals_refitting_in_every_round(spark, small_tables):
     study = spark.read.parquet(f"{small_tables}/study_flows.parquet")
     remaining, batches = feature_columns(study), []
@@ -42,64 +68,65 @@ def test_elimination_equals_refitting_in_every_round(spark, small_tables):
     assert [set(rows.index) for _, rows in found.groupby("elimination_round")] == [set(remaining), *batches[::-1]]
 
 
-def test_25_features_are_selected_and_none_is_redundant(spark, tables):
-    ranking = keyed(training.select_features(spark, tables), "feature")
-    chosen = ranking.dropna(subset="selected_place")
-    assert len(ranking) == 70 and sorted(chosen["selected_place"]) == list(range(1, 26))
-    assert not chosen["redundant"].any() and ranking["forest_importance"].sum() == pytest.approx(1)
+@of(training.tune_models)
+def test_each_search_scores_the_default_and_fifteen_candidates(results):
+    found = keyed(results[0], "task", "model", "candidate")
+    assert len(found) == 4 * 16 and list(found.groupby(["task", "model"])["best"].sum()) == [1, 1, 1, 1]
+    assert json.loads(found.at[("multi", "boosted_trees", 0), "params"])["n_estimators"] == 200
+    assert found.query("best").loc["binary", "f1_mean"].min() >= 0.7
 
 
-def test_both_feature_sets_are_fitted_on_all_train_flows(spark, tables, sides):
-    found = keyed(training.compare_feature_sets(spark, tables), "task", "feature_set")
+@of(training.compare_feature_sets)
+def test_both_feature_sets_are_fitted_on_all_train_flows(results, sides):
+    found = keyed(results[0], "task", "feature_set")
     assert list(found["n_features"]) == [70, 25, 70, 25] and found.loc["binary", "f1"].min() >= 0.7
     assert (set(found["train_rows"]), set(found["test_rows"])) == ({sides["train"]}, {sides["test"]})
 
 
-def test_six_models_are_ranked_per_task(spark, tables, sides):
-    found = keyed(training.compare_models(spark, tables), "task", "model")
+@of(training.compare_models)
+def test_six_models_are_ranked_per_task(results, sides):
+    found = keyed(results[0], "task", "model")
     assert sorted(found["place"]) == sorted(2 * [1, 2, 3, 4, 5, 6])
     assert (set(found["train_rows"]), set(found["test_rows"])) == ({sides["train"]}, {sides["test"]})
     assert found.loc["binary"].loc[["boosted_trees", "random_forest"], "f1"].min() >= 0.7
 
 
-def test_three_tree_models_are_cross_validated_on_five_folds(spark, tables, sides):
-    found = keyed(training.cross_validate_models(spark, tables), "task", "model")
+@of(training.cross_validate_models)
+def test_three_tree_models_are_cross_validated_on_five_folds(results, sides):
+    found = keyed(results[0], "task", "model")
     assert np.stack(found["f1_folds"]).shape == (6, 5) and set(found["train_rows"]) == {sides["train"]}
     assert found.loc["binary", "f1_mean"].min() >= 0.65
 
 
-def test_every_imbalance_strategy_validates_all_train_flows(spark, tables, sides):
-    found = keyed(training.compare_imbalance_strategies(spark, tables), "task", "strategy")
+@of(training.compare_imbalance_strategies)
+def test_every_imbalance_strategy_validates_all_train_flows(results, sides):
+    found = keyed(results[0], "task", "strategy")
     assert len(found) == 9 and set(found["validated_rows"]) == {sides["train"]}
     assert found.loc["binary", "f1_mean"].min() >= 0.65
 
 
-def test_each_search_scores_the_default_and_fifteen_candidates(spark, small_tables):
-    found = keyed(training.tune_models(spark, small_tables), "task", "model", "candidate")
-    assert len(found) == 4 * 16 and list(found.groupby(["task", "model"])["best"].sum()) == [1, 1, 1, 1]
-    assert json.loads(found.at[("multi", "boosted_trees", 0), "params"])["n_estimators"] == 200
-    assert found.query("best").loc["binary", "f1_mean"].min() >= 0.7
-
-
-def test_the_final_models_are_scored_on_all_test_flows(spark, tables, sides):
-    found = keyed(training.evaluate_holdout(spark, tables), "task", "settings")
+@of(training.evaluate_holdout, training.save_model_bundles)
+def test_the_final_models_are_scored_on_all_test_flows(results, sides):
+    found = keyed(results[0], "task", "settings")
     assert (set(found["train_rows"]), set(found["test_rows"])) == ({sides["train"]}, {sides["test"]})
     assert found.loc["binary", "f1"].min() >= 0.7
 
-    saved = keyed(training.save_model_bundles(spark, tables), "task")
+    saved = keyed(results[1], "task")
     assert list(saved["reload_mismatches"]) == [0, 0]
     np.testing.assert_allclose(saved["f1"], found.xs("default", level="settings")["f1"])
 
 
-def test_a_fresh_split_confirms_the_study(spark, tables, sides):
-    (row,), total = training.confirm_study(spark, tables).collect(), sum(sides.values())
+@of(training.confirm_study)
+def test_a_fresh_split_confirms_the_study(results, sides):
+    (row,), total = results[0].collect(), sum(sides.values())
     assert (row.train_rows, row.test_rows) == (total * 4 // 5, -(-total // 5))
     assert len(set(row.features)) == 25 and len(row.fold_f1) == 5 and min(row.cv_f1, row.test_f1) >= 0.7
     assert (row.cv_std, row.gap) == pytest.approx((np.std(row.fold_f1), row.test_f1 - np.mean(row.fold_f1)))
 
 
-def test_each_family_is_left_out_in_turn(spark, tables, study, sides):
-    found = keyed(training.detect_unseen_families(spark, tables), "label_grouped")
+@of(training.detect_unseen_families)
+def test_each_family_is_left_out_in_turn(results, study, sides):
+    found = keyed(results[0], "label_grouped")
     sizes = keyed(study.groupBy("label_grouped").pivot("side").agg(F.count("flow_id")).fillna(0), "label_grouped")
     attacks = sizes.drop("BENIGN")
     assert found["train_rows"].to_dict() == (sides["train"] - attacks["train"]).to_dict()
