@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from flowsift.llm.batches import Ragged, ranges
-from flowsift.llm.learning import Gradients, Weights, lookup_gradient, random_weights, softmax
+from flowsift.llm.learning import LARGEST_LOGIT, Gradients, Weights, lookup_gradient, random_weights
 from flowsift.llm.tree_softmax import TreeSoftmax
 
 SCORING_TOKENS = 2**15
@@ -96,21 +96,20 @@ class AttentionModel:
         states, seen = self._attend(batch.tokens[:, :-1])
         _, choices = self.output.forward(weights, states.take(places, axis=0), targets)
         by_state = np.zeros_like(states)
-        by_state[places], gradients = self.output.backward(weights, choices)
+        by_state[places], gradients = self.output.backward(choices)
 
         by_update = by_state * (seen.update > 0)
         by_mixed = (by_update @ weights["value"].T).reshape(-1, stride, width)
-        by_score = _match(seen.inputs, by_mixed)
-        by_score -= np.einsum("kwq,kwq->wq", by_score, seen.attention)
+        by_score = by_mixed @ seen.inputs.mT
+        by_score -= np.einsum("wqk,wqk->wq", by_score, seen.attention)[..., None]
         by_score *= seen.attention
-        by_query = (by_score.transpose(1, 2, 0) @ seen.inputs).reshape(-1, width)
-        by_input = seen.attention.transpose(1, 0, 2) @ by_mixed
-        by_input += by_score.transpose(1, 0, 2) @ seen.queries
+        by_query = (by_score @ seen.inputs).reshape(-1, width)
+        by_input = seen.attention.mT @ by_mixed
+        by_input += by_score.mT @ seen.queries
         by_state += by_query @ weights["query"].T
         by_input[:, -stride:] += by_state.reshape(-1, stride, width)
 
-        distances = self._distances()
-        by_pair = np.ones(len(by_input), by_score.dtype) @ by_score
+        distances, by_pair = self._distances(), by_score.sum(axis=0)
         return gradients | {
             "embedding": lookup_gradient(batch.tokens[:, :-1], by_input),
             "query": seen.askers.T @ by_query,
@@ -123,9 +122,9 @@ class AttentionModel:
         return places, batch.tokens[:, -self.shape.stride :].take(places)
 
     def _distances(self) -> np.ndarray:
-        """How far each key lies behind each predicting place; negative if it lies ahead."""
+        """For each predicting place, how far each key lies behind it; negative if it lies ahead."""
         places = np.arange(self.shape.context)
-        return places[-self.shape.stride :] - places[:, None]
+        return places[-self.shape.stride :, None] - places
 
     def _attend(self, tokens: np.ndarray) -> tuple[np.ndarray, _Pass]:
         """The states of the predicting places of all windows, one per row."""
@@ -134,17 +133,12 @@ class AttentionModel:
         askers = inputs[:, -stride:].reshape(-1, width)
         queries = (askers @ weights["query"]).reshape(-1, stride, width)
         distances = self._distances()
-        scores = _match(inputs, queries)
-        scores += np.where(distances >= 0, weights["distance_bias"][distances], -np.inf)[:, None].repeat(len(tokens), 1)
-        attention = softmax(scores, axis=0)
-        mixed = (attention.transpose(1, 2, 0) @ inputs).reshape(-1, width)
+        scores = queries @ inputs.mT
+        scores.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=scores)
+        scores += np.where(distances >= 0, weights["distance_bias"][distances], -np.inf)
+        attention = np.exp(scores, out=scores)
+        attention *= 1 / np.einsum("wqk->wq", attention)[..., None]
+        mixed = (attention @ inputs).reshape(-1, width)
         update = mixed @ weights["value"]
         update *= update > 0
         return askers + update, _Pass(inputs, askers, queries, attention, mixed, update)
-
-
-def _match(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """Each window's dot products, indexed by key, window and query: sums over keys then run along long rows."""
-    products = np.empty((keys.shape[1], *queries.shape[:2]), keys.dtype)
-    np.matmul(keys, queries.transpose(0, 2, 1), out=products.transpose(1, 0, 2))
-    return products

@@ -7,6 +7,8 @@ from typing import NamedTuple
 import numpy as np
 
 SEED = 42
+# Logits within this bound can be raised and summed in single precision without finding their maximum first.
+LARGEST_LOGIT = 60.0
 
 Weights = dict[str, np.ndarray]
 
@@ -38,12 +40,23 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def sum_rows(places: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
+    """A matrix of ``size`` rows to which every vector is added at its place."""
+    totals = np.zeros((size, vectors.shape[-1]), vectors.dtype)
+    # Seen as complex numbers, two columns are added for the price of one.
+    kind = vectors.dtype if totals.shape[1] % 2 else np.promote_types(vectors.dtype, np.complex64)
+    for total, column in zip(totals.view(kind).T, vectors.reshape(places.size, -1).view(kind).T, strict=True):
+        np.add.at(total, places.ravel(), column)
+    return totals
+
+
 def lookup_gradient(rows: np.ndarray, gradients: np.ndarray) -> RowGradient:
     """Add up the gradients of looked-up vectors by the table row that each came from."""
-    rows, is_used = rows.ravel(), np.bincount(rows.ravel()) > 0
-    places = (np.cumsum(is_used) - 1)[rows]
-    sums = [np.bincount(places, column) for column in gradients.reshape(len(rows), -1).T]
-    return RowGradient(np.flatnonzero(is_used), np.stack(sums, axis=1).astype(gradients.dtype))
+    rows = rows.astype(np.intp).ravel()
+    places = np.bincount(rows)
+    used = np.flatnonzero(places > 0)
+    places[used] = np.arange(len(used))
+    return RowGradient(used, sum_rows(places.take(rows), gradients, len(used)))
 
 
 class Adam:
@@ -60,6 +73,8 @@ class Adam:
         rate = self.rate * decay * (1 - 0.99**self.taken) ** 0.5 / (1 - 0.9**self.taken)
         for name, gradient in gradients.items():
             rows, values = gradient if isinstance(gradient, RowGradient) else (..., gradient)
-            self.means[name][rows] = mean = 0.9 * self.means[name][rows] + 0.1 * values
-            self.squares[name][rows] = square = 0.99 * self.squares[name][rows] + 0.01 * values**2
-            self.weights[name][rows] -= rate * mean / (np.sqrt(square) + 1e-7)
+            mean, square = self.means[name][rows], self.squares[name][rows]
+            mean += 0.1 * (values - mean)
+            square += 0.01 * (values * values - square)
+            self.means[name][rows], self.squares[name][rows] = mean, square
+            self.weights[name][rows] -= mean / (np.sqrt(square) + 1e-7) * rate

@@ -29,6 +29,11 @@ LEARNING_RATE = 0.03
 ROUND_GROWTH = 12
 
 
+def _keep_freed_memory() -> None:
+    """Free one large block, after which glibc keeps twice as much for reuse instead of returning it every step."""
+    np.empty(31 * 2**20, np.uint8)
+
+
 def _flatten(weights: Weights) -> np.ndarray:
     return np.concatenate([value.ravel() for value in weights.values()])
 
@@ -56,6 +61,7 @@ def _train_round(model: AttentionModel, shards: DataFrame, id_type: np.dtype, se
     """Move every weight by its mean change over the shards that changed it."""
 
     def descend(shard: pa.Table) -> Columns:
+        _keep_freed_memory()
         before = _flatten(model.weights)
         local = _with_weights(model, after := before.copy())
         windows = local.windows(Ragged.of_bytes(shard.sort_by("doc_id")["token_ids"].combine_chunks(), id_type))
@@ -87,9 +93,11 @@ def train_model(
     shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(n_shards))
     first, width = 0, 1
     while first < n_shards:
-        shards = encoded.where(shard.between(first, first + width - 1)).withColumn("shard", shard)
-        model = _train_round(model, shards.select("shard", "doc_id", "token_ids"), id_type, seed)
-        first, width = first + width, width * ROUND_GROWTH
+        taken = encoded.select(shard.cast("int").alias("shard"), "doc_id", "token_ids")
+        # A shard is little data but much work, so each gets a task of its own.
+        shards = taken.where(F.col("shard").between(first, first + width - 1)).repartitionById(width, "shard")
+        model, first = _train_round(model, shards, id_type, seed), first + width
+        width = min(width * ROUND_GROWTH, n_shards - first)
     return model
 
 
@@ -98,6 +106,7 @@ def score_encoded(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     id_type = np.min_scalar_type(len(model.weights["embedding"]) - 1)
 
     def score(cells: pa.Array) -> Columns:
+        _keep_freed_memory()
         scores = model.token_scores(Ragged.of_bytes(cells, id_type))
         return {"score": np.add.reduceat(scores.values, scores.offsets[:-1])}
 

@@ -12,19 +12,21 @@ from typing import NamedTuple
 import numpy as np
 
 from flowsift.llm.batches import offsets_of, ranges
-from flowsift.llm.learning import Gradients, RowGradient, Weights
+from flowsift.llm.learning import LARGEST_LOGIT, Gradients, RowGradient, Weights
 
 BRANCHES = 12
-UNUSED_BRANCH = -60.0
 
 
 class Choices(NamedTuple):
-    """The choices on the way to a batch of targets: those at one node lie side by side."""
+    """The choices on the way to a batch of targets: those at one node lie side by side.
+
+    ``spans`` has, for each node, its branch vectors, its rows of ``states`` and a view of its columns of ``odds``.
+    """
 
     order: np.ndarray
     states: np.ndarray
     nodes: np.ndarray
-    spans: list[tuple[int, slice, slice]]
+    spans: list[tuple[np.ndarray, slice, np.ndarray]]
     starts: np.ndarray
     taken: np.ndarray
     odds: np.ndarray
@@ -52,7 +54,7 @@ class TreeSoftmax:
         sizes, firsts, depths = [1] * n_tokens, [0] * len(masses), [0] * len(masses)
         for below in children:
             sizes.append(sum(sizes[child] for child in below))
-        self.priors = np.full((len(children), BRANCHES), UNUSED_BRANCH, np.float32)
+        self.priors = np.full((len(children), BRANCHES), -LARGEST_LOGIT, np.float32)
         branches: dict[int, np.ndarray] = {}
         for node in reversed(range(n_tokens, len(masses))):
             first, level = firsts[node], branches.setdefault(depths[node], np.zeros(n_tokens, np.uint8))
@@ -79,14 +81,14 @@ class TreeSoftmax:
         nodes = np.flatnonzero(first < end)
         first, sizes = first[nodes], (end - first)[nodes]
         starts, rows = offsets_of(sizes)[:-1], ranges(first, sizes)
-        places = np.column_stack([nodes, first, starts, sizes]).tolist()
-        spans = [(node, slice(row, row + size), slice(start, start + size)) for node, row, start, size in places]
-
-        logits = np.empty((BRANCHES, len(rows)), states.dtype)
-        for node, own, columns in spans:
-            np.matmul(weights["branch"][node], states[own].T, out=logits[:, columns])
-            logits[:, columns] += weights["branch_bias"][node, :, None]
-        logits -= logits.max(axis=0)
+
+        logits, spans = np.empty((BRANCHES, len(rows)), states.dtype), []
+        for vectors, row, start, size in zip(weights["branch"][nodes], first.tolist(), starts.tolist(), sizes.tolist()):
+            own, columns = slice(row, row + size), logits[:, start : start + size]
+            np.matmul(vectors, states[own].T, out=columns)
+            spans.append((vectors, own, columns))
+        logits += np.repeat(weights["branch_bias"][nodes].T, sizes, axis=1)
+        logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits)
         branches = self.branches.take(np.repeat(self.levels[nodes], sizes) + leaves.take(rows))
         taken = branches.astype(np.int64) * len(rows) + np.arange(len(rows))
         chosen = logits.take(taken)
@@ -97,16 +99,18 @@ class TreeSoftmax:
         result[order] = np.bincount(rows, chosen - np.log(totals), len(targets))
         return result, Choices(order, states, nodes, spans, starts, taken, odds, totals)
 
-    def backward(self, weights: Weights, choices: Choices) -> tuple[np.ndarray, Gradients]:
+    @staticmethod
+    def backward(choices: Choices) -> tuple[np.ndarray, Gradients]:
         """The gradient of the mean negative log probability by the states and by the weights."""
         share, errors = 1 / len(choices.order), choices.odds
         errors *= share / choices.totals
         errors.ravel()[choices.taken] -= share
         by_state = np.zeros_like(choices.states)
-        by_branch = np.empty((len(choices.nodes), *weights["branch"].shape[1:]), errors.dtype)
-        for result, (node, own, columns) in zip(by_branch, choices.spans, strict=True):
-            np.matmul(errors[:, columns], choices.states[own], out=result)
-            by_state[own] += errors[:, columns].T @ weights["branch"][node]
+        by_branch = np.empty((len(choices.nodes), BRANCHES, by_state.shape[1]), errors.dtype)
+        for result, (vectors, own, columns) in zip(by_branch, choices.spans, strict=True):
+            np.matmul(columns, choices.states[own], out=result)
+            total = by_state[own]
+            total += columns.T @ vectors
         by_bias = np.add.reduceat(errors, choices.starts, axis=1).T
         places = np.empty_like(choices.order)
         places[choices.order] = np.arange(len(places))
