@@ -86,17 +86,15 @@ class AttentionModel:
             batch = windows.take(slice(start, start + step))
             places, targets = self._targets(batch)
             states, _ = self._attend(batch.tokens[:, :-1])
-            scores.append(self.output.forward(self.weights, states.take(places, axis=0), targets)[0] / np.log(10))
+            choices = self.output.choose(self.weights, states, places, targets)
+            scores.append(choices.log10_probabilities(len(states)).take(places))
         return Ragged(np.concatenate(scores), ids.offsets + np.arange(len(ids) + 1))
 
     def gradients(self, batch: Windows) -> Gradients:
         """The gradient of the mean negative log probability of a batch's targets."""
         weights, stride, width = self.weights, self.shape.stride, self.shape.width
-        places, targets = self._targets(batch)
         states, seen = self._attend(batch.tokens[:, :-1])
-        _, choices = self.output.forward(weights, states.take(places, axis=0), targets)
-        by_state = np.zeros_like(states)
-        by_state[places], gradients = self.output.backward(choices)
+        by_state, gradients = self.output.choose(weights, states, *self._targets(batch)).gradients(len(states))
 
         by_update = by_state * (seen.update > 0)
         by_mixed = (by_update @ weights["value"].T).reshape(-1, stride, width)
@@ -140,5 +138,5 @@ class AttentionModel:
         attention *= 1 / np.einsum("wqk->wq", attention)[..., None]
         mixed = (attention @ inputs).reshape(-1, width)
         update = mixed @ weights["value"]
-        update *= update > 0
+        update.clip(0, np.inf, out=update)
         return askers + update, _Pass(inputs, askers, queries, attention, mixed, update)

@@ -9,6 +9,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +34,8 @@ PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # The bytes with which a Unicode white space character can begin in UTF-8.
 SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+# The first byte of À to ÿ, which are all letters but for × and ÷.
+ACCENT_LEAD = 0xC3
 PACKED_ID = np.dtype("<u4")
 
 
@@ -46,14 +50,26 @@ def _check_supported(spec: dict) -> None:
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     is_byte_level = model["type"] == "BPE" and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     has_options = spec.get("normalizer") or splitter.get("add_prefix_space") or any(map(model.get, options))
-    has_spaced_tokens = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+    has_bracketed_specials = all(
+        re.fullmatch(r"[<\[]\S+", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in spec["added_tokens"]
     )
-    if not is_byte_level or has_options or has_spaced_tokens:
+    if has_options or not (is_byte_level and has_bracketed_specials):
         raise FlowsiftError("Only plain byte-level BPE vocabularies are supported")
 
 
+def _by_distinct_chunk(
+    texts: pa.Array, cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[pa.Array], Ragged]
+) -> Ragged:
+    """Cut texts at cheaply found places where the split pattern cuts too, and encode each distinct chunk once."""
+    data = Ragged.of_bytes(texts)
+    is_bound = np.zeros(len(data.values) + 1, bool)
+    is_bound[cut(data.values)] = is_bound[data.offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    chunks = Ragged(data.values, bounds).to_bytes().dictionary_encode()
+    return encode(chunks.dictionary).take(chunks.indices.to_numpy()).join(np.searchsorted(bounds, data.offsets))
+
+
 class Tokenizer:
     """A byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library."""
 
@@ -80,13 +96,8 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of non-null texts. A special token's spelling in a text becomes its id."""
-        data = Ragged.of_bytes(texts)
-        cuts = self._chunk_bounds(data)
-        chunks = Ragged(data.values, cuts).to_bytes().dictionary_encode()
-        pieces, per_chunk = self._split(chunks.dictionary)
-        by_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices.to_numpy())
-        by_chunk = by_piece.join(offsets_of(per_chunk)).take(chunks.indices.to_numpy())
-        return by_chunk.join(np.searchsorted(cuts, data.offsets))
+        encode_words = partial(_by_distinct_chunk, cut=self._cuts_within_words, encode=self._encode_chunks)
+        return _by_distinct_chunk(texts, self._cuts_between_words, encode_words)
 
     def decode(self, ids: Ragged) -> list[str]:
         """The texts of rows of ids. Unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD."""
@@ -94,20 +105,24 @@ class Tokenizer:
         spelled = Ragged.of_bytes(self.spellings.take(np.where(is_known, ids.values, self.size).astype(np.int32)))
         return [str(row, "utf-8", "replace") for row in spelled.join(ids.offsets).rows()]
 
-    def _chunk_bounds(self, data: Ragged) -> np.ndarray:
-        """Cheap cuts that the split pattern makes too.
-
-        They lie between texts, before the space that leads a word, and between a letter and ASCII punctuation.
-        """
+    def _cuts_between_words(self, data: np.ndarray) -> np.ndarray:
+        """The spaces that lead a word."""
         opens_word = np.ones(256, bool)
         opens_word[[*SPACE_LEADS, *(token.encode()[0] for token in self.special_ids)]] = False
-        is_cut = np.zeros(len(data.values) + 1, bool)
-        for mark in set(b".,\n") - set("".join(self.special_ids).encode()):
-            is_cut[1:-1] |= data.values[1:] == mark
-        is_cut[1:-1] &= (data.values[:-1] | 32) - ord("a") < 26
-        spaces = np.flatnonzero(data.values[:-1] == 32)
-        is_cut[spaces[opens_word.take(data.values[1:].take(spaces))]] = is_cut[data.offsets] = True
-        return np.flatnonzero(is_cut)
+        spaces = np.flatnonzero(data[:-1] == 32)
+        return spaces[opens_word.take(data[1:].take(spaces))]
+
+    def _cuts_within_words(self, data: np.ndarray) -> np.ndarray:
+        """Where other ASCII follows a Latin letter, and where a letter follows a lone line break."""
+        is_letter = (data | 32) - ord("a") < 26
+        is_mark = (data < 128) & ~is_letter & ~np.isin(data, list("".join(self.special_ids).encode()))
+        closes_letter = is_letter[1:-1] | (data[:-2] == ACCENT_LEAD) & (data[1:-1] | 32 != "÷".encode()[1])
+        is_break = (data[:-2] - ord("!") < 94) & (data[1:-1] == ord("\n")) & (is_letter | (data == ACCENT_LEAD))[2:]
+        return np.flatnonzero(closes_letter & is_mark[2:] | is_break) + 2
+
+    def _encode_chunks(self, chunks: pa.Array) -> Ragged:
+        pieces, counts = self._split(chunks)
+        return self._encode_pieces(pieces.dictionary).take(pieces.indices.to_numpy()).join(offsets_of(counts))
 
     def _split(self, chunks: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pieces of all chunks in order, and how many each has. Most chunks are one word and need no search."""

@@ -1,6 +1,6 @@
 """Training the attention language model on a corpus and scoring documents with it.
 
-Training is one epoch over every token of every training text. The texts are dealt into shards of bounded size.
+Training is one epoch over every token of every distinct training text. Texts are dealt into bounded shards.
 In each round, some shards run gradient descent from the current weights, and Spark averages their changes.
 Rounds start with one shard and widen, as averaging only works well once the weights have found their bearings.
 """
@@ -20,7 +20,7 @@ from flowsift.llm.attention import AttentionModel, AttentionShape
 from flowsift.llm.batches import Ragged, add_columns
 from flowsift.llm.bpe import Tokenizer, encode_documents
 from flowsift.llm.learning import SEED, Adam, Weights
-from flowsift.llm.tables import document_id, store
+from flowsift.llm.tables import document_id, splittable, store, whole_text, without_ids
 from flowsift.session import collect_arrow
 
 SHARD_TOKENS = 2**22
@@ -113,17 +113,30 @@ def score_encoded(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     return add_columns(encoded, F.col("token_ids"), score, "score double")
 
 
+def _copies(marked: DataFrame) -> DataFrame:
+    """The documents that repeat the text of an ``original``: the first for training, or else the first of all."""
+    keys = store(marked.select("doc_id", "held_out", F.md5(whole_text()).alias("digest")))
+    firsts = keys.groupBy("digest").agg(F.min(F.struct("held_out", "doc_id"))["doc_id"].alias("original"))
+    return store(keys.join(splittable(firsts), "digest").where("doc_id != original").drop("digest"))
+
+
 def score_documents(
     docs: DataFrame, tokenizer: Tokenizer, held_out: Column, shape: AttentionShape = AttentionShape(), seed: int = SEED
 ) -> DataFrame:
     """Train on the documents that are not ``held_out``, and score all of them.
 
     Per document: ``held_out``, ``n_subwords``, ``score`` (the log10 probability of its text) and ``perplexity``.
+    Equal texts are learnt and scored once, so a page copied a million times neither skews the model nor costs more.
     Null and empty texts score their end alone. With nothing to train on, all tokens are equally likely.
     """
-    marked = docs.select(document_id().alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    encoded = store(encode_documents(marked, tokenizer, np.min_scalar_type(tokenizer.size)).drop("text"))
+    is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    marked = docs.select(document_id().alias("doc_id"), is_held_out, "text")
+    copies = _copies(marked)
+    id_type = np.min_scalar_type(tokenizer.size)
+    encoded = store(encode_documents(without_ids(marked, copies), tokenizer, id_type).drop("text"))
     scored = score_encoded(encoded, train_model(encoded.where("NOT held_out"), tokenizer.size, shape, seed=seed))
+
     perplexity = F.pow(10, -F.col("score") / (F.col("n_tokens") + 1)).alias("perplexity")
-    result = scored.select("doc_id", "held_out", F.col("n_tokens").alias("n_subwords"), "score", perplexity)
-    return result.dropDuplicates(["doc_id"])
+    own = store(scored.select("doc_id", "held_out", F.col("n_tokens").alias("n_subwords"), "score", perplexity))
+    inherited = copies.join(own.drop("held_out").withColumnRenamed("doc_id", "original"), "original").drop("original")
+    return own.unionByName(inherited).dropDuplicates(["doc_id"])

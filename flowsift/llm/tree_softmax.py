@@ -20,18 +20,42 @@ BRANCHES = 12
 class Choices(NamedTuple):
     """The choices on the way to a batch of targets: those at one node lie side by side.
 
-    ``spans`` has, for each node, its branch vectors, its rows of ``states`` and a view of its columns of ``odds``.
+    ``states`` are those of the targets, sorted by leaf and with a last column of ones for the bias; ``order``
+    gives the row that each came from. ``spans`` has each node's rows of ``states`` and a view of its ``odds``.
     """
 
     order: np.ndarray
     states: np.ndarray
     nodes: np.ndarray
-    spans: list[tuple[np.ndarray, slice, np.ndarray]]
-    starts: np.ndarray
+    vectors: np.ndarray
+    spans: list[tuple[slice, np.ndarray]]
+    first_rows: np.ndarray
+    sizes: np.ndarray
     taken: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
 
+    def log10_probabilities(self, n_rows: int) -> np.ndarray:
+        """For every row of states, the log probability of its target; 0 if it has none."""
+        steps, result = np.log(self.odds.take(self.taken) / self.totals), np.zeros(n_rows)
+        result[self.order] = np.bincount(ranges(self.first_rows, self.sizes), steps) / np.log(10)
+        return result
+
+    def gradients(self, n_rows: int) -> tuple[np.ndarray, Gradients]:
+        """The gradient of the mean negative log probability by the states and the weights. This uses up ``odds``."""
+        n_targets, errors = len(self.states), self.odds
+        errors *= (1 / (n_targets * self.totals))[:, None]
+        errors.ravel()[self.taken] -= 1 / n_targets
+        backwards, by_branch = self.vectors[:, :-1].mT.copy(), np.empty_like(self.vectors)
+        by_state = np.zeros((n_targets + 1, backwards.shape[2]), errors.dtype)
+        for result, vectors, (own, own_errors) in zip(by_branch, backwards, self.spans, strict=True):
+            self.states[own].T.dot(own_errors, result)
+            total = by_state[own]
+            total += own_errors.dot(vectors)
+        places = np.full(n_rows, n_targets)
+        places[self.order] = np.arange(n_targets)
+        return by_state.take(places, axis=0), {"branch": RowGradient(self.nodes, by_branch)}
+
 
 def _huffman(counts: np.ndarray) -> tuple[list[list[int]], list[float]]:
     """The children of each inner node, the root last, and every node's mass. Inner nodes count on from the tokens."""
@@ -70,51 +94,29 @@ class TreeSoftmax:
 
     def initial_weights(self, width: int) -> Weights:
         """Weights under which every token is as likely as its count says, whatever the state."""
-        return {"branch": np.zeros((*self.priors.shape, width), np.float32), "branch_bias": self.priors.copy()}
+        return {"branch": np.pad(self.priors[:, None], [(0, 0), (width, 0), (0, 0)])}
 
-    def forward(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, Choices]:
-        """The natural log of each target's probability given its state, and what ``backward`` needs."""
+    def choose(self, weights: Weights, states: np.ndarray, rows: np.ndarray, targets: np.ndarray) -> Choices:
+        """Walk down to the targets, which belong to the given rows of ``states``."""
         leaves = self.leaves.take(targets)
-        order = np.argsort(leaves, kind="stable")
-        leaves, states = leaves.take(order), states.take(order, axis=0)
-        first, end = np.searchsorted(leaves, self.bounds)
+        by_leaf = np.argsort(leaves, kind="stable")
+        leaves, order = leaves.take(by_leaf), rows.take(by_leaf)
+        runs = np.concatenate([[0], np.flatnonzero(leaves[1:] != leaves[:-1]) + 1, [len(leaves)]])
+        distinct = leaves[runs[:-1]]
+        first, end = np.searchsorted(distinct, self.bounds)
         nodes = np.flatnonzero(first < end)
-        first, sizes = first[nodes], (end - first)[nodes]
-        starts, rows = offsets_of(sizes)[:-1], ranges(first, sizes)
-
-        logits, spans = np.empty((BRANCHES, len(rows)), states.dtype), []
-        for vectors, row, start, size in zip(weights["branch"][nodes], first.tolist(), starts.tolist(), sizes.tolist()):
-            own, columns = slice(row, row + size), logits[:, start : start + size]
-            np.matmul(vectors, states[own].T, out=columns)
-            spans.append((vectors, own, columns))
-        logits += np.repeat(weights["branch_bias"][nodes].T, sizes, axis=1)
-        logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits)
-        branches = self.branches.take(np.repeat(self.levels[nodes], sizes) + leaves.take(rows))
-        taken = branches.astype(np.int64) * len(rows) + np.arange(len(rows))
-        chosen = logits.take(taken)
-        odds = np.exp(logits, out=logits)
-        totals = odds.sum(axis=0)
-
-        result = np.empty(len(targets))
-        result[order] = np.bincount(rows, chosen - np.log(totals), len(targets))
-        return result, Choices(order, states, nodes, spans, starts, taken, odds, totals)
-
-    @staticmethod
-    def backward(choices: Choices) -> tuple[np.ndarray, Gradients]:
-        """The gradient of the mean negative log probability by the states and by the weights."""
-        share, errors = 1 / len(choices.order), choices.odds
-        errors *= share / choices.totals
-        errors.ravel()[choices.taken] -= share
-        by_state = np.zeros_like(choices.states)
-        by_branch = np.empty((len(choices.nodes), BRANCHES, by_state.shape[1]), errors.dtype)
-        for result, (vectors, own, columns) in zip(by_branch, choices.spans, strict=True):
-            np.matmul(columns, choices.states[own], out=result)
-            total = by_state[own]
-            total += columns.T @ vectors
-        by_bias = np.add.reduceat(errors, choices.starts, axis=1).T
-        places = np.empty_like(choices.order)
-        places[choices.order] = np.arange(len(places))
-        return by_state.take(places, axis=0), {
-            "branch": RowGradient(choices.nodes, by_branch),
-            "branch_bias": RowGradient(choices.nodes, by_bias),
-        }
+        first, end = first[nodes], end[nodes]
+        first_rows, sizes, below = runs[first], runs[end] - runs[first], ranges(first, end - first)
+
+        states = np.hstack([states.take(order, axis=0), np.ones((len(order), 1), states.dtype)])
+        vectors, logits = weights["branch"].take(nodes, axis=0), np.empty((sizes.sum(), BRANCHES), states.dtype)
+        places = zip(first_rows.tolist(), offsets_of(sizes)[:-1].tolist(), sizes.tolist(), strict=True)
+        spans = [(slice(row, row + size), logits[start : start + size]) for row, start, size in places]
+        for own_vectors, (own, own_logits) in zip(vectors, spans, strict=True):
+            states[own].dot(own_vectors, own_logits)
+        odds = np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
+
+        branches = self.branches[np.repeat(self.levels[nodes], end - first) + distinct[below]]
+        taken = np.arange(0, odds.size, BRANCHES) + np.repeat(branches, np.diff(runs)[below])
+        totals = odds @ np.ones(BRANCHES, odds.dtype)
+        return Choices(order, states, nodes, vectors, spans, first_rows, sizes, taken, odds, totals)

@@ -81,7 +81,8 @@ def score_words(docs: DataFrame, model: WordCounts, common_words: int = 2**18) -
 
     columns = "n_tokens long, n_known long, logs double, rare array<string>"
     partial = store(add_columns(keyed_texts(docs), F.col("text"), look_up, columns).drop("text"))
-    counted = partial.select("doc_id", F.explode("rare").alias("word")).join(model.counts, "word")
+    rare = partial.select("doc_id", F.explode("rare").alias("word"))
+    counted = rare.join(model.counts.hint("shuffle_hash"), "word")
     rest = counted.groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     documents = partial.groupBy("doc_id").agg(
         F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "logs"))

@@ -14,7 +14,7 @@ from flowsift.llm.batches import Ragged
 from flowsift.session import local_table
 from tests.llm.building import ODD_TEXTS, by_id, documents, with_clashes
 
-FRAGMENTS = [" ", "  ", "\n", "\t", ".", ",", "'s", "'", "a", "the", "é", "7", "<|endoftext|>", "<|", " ", "\x1c"]
+FRAGMENTS = [*" \n\t.,!'aé×÷7", "  ", "'s", "the", "<|endoftext|>", "<|", " ", "\x1c"]
 
 
 @pytest.fixture(scope="module")
