@@ -20,7 +20,7 @@ from flowsift.llm.attention import AttentionModel, AttentionShape
 from flowsift.llm.batches import Ragged, add_columns
 from flowsift.llm.bpe import Tokenizer, encode_documents
 from flowsift.llm.learning import SEED, Adam, Weights
-from flowsift.llm.tables import document_id, splittable, store, whole_text, without_ids
+from flowsift.llm.tables import document_id, splittable, store, store_in_large_batches, whole_text, without_ids
 from flowsift.session import collect_arrow
 
 SHARD_TOKENS = 2**22
@@ -133,7 +133,7 @@ def score_documents(
     marked = docs.select(document_id().alias("doc_id"), is_held_out, "text")
     copies = _copies(marked)
     id_type = np.min_scalar_type(tokenizer.size)
-    encoded = store(encode_documents(without_ids(marked, copies), tokenizer, id_type).drop("text"))
+    encoded = store_in_large_batches(encode_documents(without_ids(marked, copies), tokenizer, id_type).drop("text"))
     scored = score_encoded(encoded, train_model(encoded.where("NOT held_out"), tokenizer.size, shape, seed=seed))
 
     perplexity = F.pow(10, -F.col("score") / (F.col("n_tokens") + 1)).alias("perplexity")

@@ -13,7 +13,8 @@ from flowsift.session import broadcast_if_small, collect_small, configured, scra
 from flowsift.sources import files
 from flowsift.sources.tables import read_table
 
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 2 * 2**20
+LARGE_BATCH_BYTES = 8 * 2**20
 BYTES_PER_CORE = 4 * 2**20
 BYTES_PER_ID = 32
 DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -60,6 +61,13 @@ def store(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def store_in_large_batches(table: DataFrame) -> DataFrame:
+    """As ``store``, trading Python memory for speed where work is shared by all the texts of a batch."""
+    limit_arrow_batches(table.sparkSession)
+    with configured(table.sparkSession, ARROW_BATCH_BYTES, LARGE_BATCH_BYTES):
+        return store(table)
+
+
 def splittable(table: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join with hot keys. Spark splits a skewed join only directly above exchanges."""
     return table.hint("rebalance")

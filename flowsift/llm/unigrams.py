@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.batches import Columns, map_batches
 from flowsift.llm.batches import add_columns, split_words
-from flowsift.llm.tables import keyed_texts, limit_arrow_batches, store, whole_text
+from flowsift.llm.tables import keyed_texts, limit_arrow_batches, store_in_large_batches, whole_text
 from flowsift.session import collect_small
 
 # Marks the end of a text. No word can equal it.
@@ -47,7 +47,7 @@ def count_words(docs: DataFrame) -> WordCounts:
 
     limit_arrow_batches(docs.sparkSession)
     partial = map_batches(docs.select(whole_text()), count, "word string, n long")
-    counts = store(partial.groupBy("word").agg(F.sum("n").alias("n")))
+    counts = store_in_large_batches(partial.groupBy("word").agg(F.sum("n").alias("n")))
     n_tokens, n_words = counts.agg(F.sum("n"), F.count("*")).first()
     return WordCounts(counts, n_tokens or 0, n_words)
 
@@ -80,7 +80,7 @@ def score_words(docs: DataFrame, model: WordCounts, common_words: int = 2**18) -
         }
 
     columns = "n_tokens long, n_known long, logs double, rare array<string>"
-    partial = store(add_columns(keyed_texts(docs), F.col("text"), look_up, columns).drop("text"))
+    partial = store_in_large_batches(add_columns(keyed_texts(docs), F.col("text"), look_up, columns).drop("text"))
     rare = partial.select("doc_id", F.explode("rare").alias("word"))
     counted = rare.join(model.counts.hint("shuffle_hash"), "word")
     rest = counted.groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
