@@ -3,7 +3,8 @@
 Equal vectors collapse into weighted nodes, NN-descent finds the close pairs among those, and the classes are
 the components. A crowd is a class in which some neighbour list is still saturated at its largest size. Its links
 are counted exactly without being listed: members within half the threshold angle of its centre are all close
-to each other, so only those outside that core are compared with the rest, tile by tile.
+to each other, so only those outside that core are compared with the rest, tile by tile. So are its visitors:
+all other nodes within its radius plus the threshold angle of its centre, as no node beyond can be close to a member.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from flowsift.llm.vectors import by_width, each_tile, tile_number
 
 CROWD_TILE = 1024
 ROUNDING_MARGIN = 1e-9
+ANGLE_MARGIN = 1e-6
 
 
 def _keyed(embeddings: DataFrame, within: str | None) -> DataFrame:
@@ -40,8 +43,25 @@ def _keyed(embeddings: DataFrame, within: str | None) -> DataFrame:
     )
 
 
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    """Add ``in_core`` to the members of crowds."""
+def _tile_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Every tile of the ``left`` nodes beside every tile of the ``right`` ones that has the same key."""
+    n_left = left.groupBy(key).agg(F.count("*").alias("n_left"))
+    sizes = store(n_left.join(right.groupBy(key).agg(F.count("*").alias("n_right")), key))
+
+    def tiles(part: DataFrame, name: str, other: str) -> DataFrame:
+        """The tiles of one side, each repeated for every tile of the other."""
+        number = tile_number(key, F.col(f"n_{name}"), CROWD_TILE).alias(f"{name}_tile")
+        listed = F.collect_list(F.struct(*part.columns)).alias(name)
+        partners = F.explode(F.sequence(F.lit(0), F.ceil(F.col(f"n_{other}") / CROWD_TILE) - 1))
+        dealt = part.join(sizes, key).groupBy(key, f"n_{other}", number)
+        return dealt.agg(listed).withColumn(f"{other}_tile", partners)
+
+    met = tiles(left, "left", "right").join(tiles(right, "right", "left"), [key, "left_tile", "right_tile"])
+    return met.select("left", "right")
+
+
+def _measure_crowds(members: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The members with ``in_core``, and each crowd's centre as a node with the ``least`` cosine of a visitor."""
 
     def normalize(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows, vectors in by_width(batch["vector"]):
@@ -50,45 +70,72 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     def dot(a: str, b: str) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, cell: total + cell)
 
-    units = store(map_batches(members, normalize, "node long, component_id long, weight long, vector array<double>"))
+    columns = "node long, block long, component_id long, weight long, vector array<double>"
+    units = store(map_batches(members.select("node", "block", "component_id", "weight", "vector"), normalize, columns))
     cells = units.select("component_id", F.posexplode("vector")).groupBy("component_id", "pos")
     ordered = F.sort_array(F.collect_list(F.struct("pos", "mean")))
-    centres = cells.agg(F.avg("col").alias("mean")).groupBy("component_id").agg(ordered["mean"].alias("centre"))
-    reach = math.cos(math.acos(threshold) / 2) * F.sqrt(dot("centre", "centre")) + ROUNDING_MARGIN
-    centred = units.join(splittable(centres), "component_id")
-    return store(centred.withColumn("in_core", dot("vector", "centre") > reach).drop("centre"))
+    centres = store(cells.agg(F.avg("col").alias("mean")).groupBy("component_id").agg(ordered["mean"].alias("centre")))
+    cosine = F.coalesce(F.try_divide(dot("vector", "centre"), F.sqrt(dot("centre", "centre"))), F.lit(-1.0))
+    centred = store(units.join(centres, "component_id").withColumn("cosine", cosine).drop("centre"))
+
+    angle = math.acos(threshold)
+    radius = F.acos(F.greatest(F.least(F.min("cosine"), F.lit(1.0)), F.lit(-1.0)))
+    least = F.cos(F.least(radius + angle + ANGLE_MARGIN, F.lit(math.pi))) - ROUNDING_MARGIN
+    crowds = centred.groupBy("block", "component_id").agg(least.alias("least")).join(centres, "component_id")
+    in_core = (F.col("cosine") > math.cos(angle / 2) + ROUNDING_MARGIN).alias("in_core")
+    return (
+        centred.select("node", "component_id", "weight", "vector", in_core),
+        store(crowds.selectExpr("block", "component_id AS node", "least", "centre AS vector")),
+    )
 
 
 def _crowd_reach(members: DataFrame, threshold: float) -> DataFrame:
-    """Rows of ``node`` and ``reach`` that add up to the weight of the other nodes close to it."""
-    members = _with_core(members, threshold)
-    crowds = members.groupBy("component_id").agg(
-        F.count("*").alias("n_members"),
-        F.count_if(~F.col("in_core")).alias("n_rim"),
-        F.sum(F.when(F.col("in_core"), F.col("weight"))).alias("core_weight"),
-    )
-    members = members.join(splittable(crowds), "component_id")
-    in_core = members.where("in_core").select("node", (F.col("core_weight") - F.col("weight")).alias("reach"))
-
-    def tiles(part: DataFrame, name: str, other: str) -> DataFrame:
-        """The tiles of one side, each repeated for every tile of the other."""
-        number = tile_number("component_id", F.col(f"n_{name}"), CROWD_TILE).alias(f"{name}_tile")
-        listed = F.collect_list(F.struct("node", "weight", "in_core", "vector")).alias(name)
-        partners = F.explode(F.sequence(F.lit(0), F.ceil(F.col(f"n_{other}") / CROWD_TILE) - 1))
-        return part.groupBy("component_id", f"n_{other}", number).agg(listed).withColumn(f"{other}_tile", partners)
+    """Rows of ``node`` and ``reach`` that add up to the weight of the other members close to it."""
+    core = members.where("in_core")
+    weights = core.groupBy("component_id").agg(F.sum("weight").alias("core_weight"))
+    in_core = core.join(splittable(weights), "component_id").selectExpr("node", "core_weight - weight AS reach")
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for rim, tile in zip(each_tile(batch["rim"]), each_tile(batch["members"]), strict=True):
+        for rim, tile in zip(each_tile(batch["left"]), each_tile(batch["right"]), strict=True):
             is_close = (rim["vector"] @ tile["vector"].T >= threshold) & (rim["node"][:, None] != tile["node"])
             yield {"node": rim["node"], "reach": is_close @ tile["weight"]}
             yield {"node": tile["node"][tile["in_core"]], "reach": rim["weight"] @ is_close[:, tile["in_core"]]}
 
-    rims = tiles(members.where("NOT in_core"), "rim", "members")
-    rest = tiles(members.where("n_rim > 0"), "members", "rim")
-    met = rims.join(rest, ["component_id", "rim_tile", "members_tile"]).select("rim", "members")
+    met = _tile_pairs(members.where("NOT in_core"), members, "component_id")
     return in_core.union(map_batches(met, count, "node long, reach long"))
 
 
+def _visitors(nodes: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each node once for every other crowd that it may touch: ``component_id`` is that crowd, ``home`` its class."""
+
+    def screen(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for tile, crowds in zip(each_tile(batch["left"]), each_tile(batch["right"]), strict=True):
+            # A centre of length zero gives NaN, which rules nobody out.
+            is_far = tile["vector"] @ crowds["vector"].T < crowds["least"]
+            rows, visited = np.nonzero(~is_far & (tile["home"][:, None] != crowds["node"]))
+            yield {"node": tile["node"][rows], "component_id": crowds["node"][visited]}
+
+    nodes = nodes.selectExpr("node", "block", "component_id AS home", "in_crowd", "weight", "vector")
+    visits = map_batches(_tile_pairs(nodes, centres, "block"), screen, "node long, component_id long")
+    return store(visits.join(nodes.drop("block"), "node"))
+
+
+def _visitor_reach(visitors: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """As ``_crowd_reach``, for the links between visitors and members. A visitor's rows link the classes a and b."""
+
+    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for guests, tile in zip(each_tile(batch["left"]), each_tile(batch["right"]), strict=True):
+            is_close, crowd = guests["vector"] @ tile["vector"].T >= threshold, tile["component_id"][0]
+            rows = np.flatnonzero(reach := is_close @ tile["weight"])
+            yield {"node": guests["node"][rows], "reach": reach[rows], "a": guests["home"][rows], "b": crowd}
+            # Members count their links to another crowd on their own visit there.
+            rows = np.flatnonzero(reach := (guests["weight"] * ~guests["in_crowd"]) @ is_close)
+            yield {"node": tile["node"][rows], "reach": reach[rows], "a": crowd, "b": crowd}
+
+    met = _tile_pairs(visitors, members, "component_id")
+    return store(map_batches(met, count, "node long, reach long, a long, b long"))
+
+
 def _listed_reach(members: DataFrame, close: DataFrame) -> DataFrame:
     """As ``_crowd_reach``, for nodes whose links all fit in their lists."""
     links = close.selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
@@ -110,13 +157,14 @@ def embedding_classes(embeddings: DataFrame, settings: Descent, within: str | No
 
     graph = neighbour_graph(nodes, settings)
     close = graph.lists.where(F.col("cosine") >= settings.threshold)
-    classed = with_components(nodes, "node", connected_components(graph.bridges.toDF("a", "b")))
-    saturated = close.groupBy("node").count().where(F.col("count") >= settings.max_neighbours)
-    crowds = store(classed.join(saturated, "node").select("component_id").distinct())
-    crowded = classed.join(crowds, "component_id").select("node", "component_id", "weight", "vector")
-    reach = _listed_reach(classed.join(crowds, "component_id", "left_anti"), close)
-    if not crowds.isEmpty():
-        reach = reach.union(_crowd_reach(crowded, settings.threshold))
+    classed, crowded = graph.nodes, graph.nodes.where("in_crowd")
+    reach = _listed_reach(classed.where("NOT in_crowd"), close)
+    if not crowded.isEmpty():
+        members, centres = _measure_crowds(crowded, settings.threshold)
+        across = _visitor_reach(_visitors(classed, centres), members, settings.threshold)
+        reach = reach.union(_crowd_reach(members, settings.threshold)).union(across.select("node", "reach"))
+        homes = classed.withColumnRenamed("component_id", "home")
+        classed = with_components(homes, "home", connected_components(across))
 
     totals = classed.join(reach.groupBy("node").agg(F.sum("reach").alias("reach")), "node", "left").fillna({"reach": 0})
     linked = totals.select("digest", "component_id", (F.col("reach") + F.col("weight") - 1).alias("n_links"))

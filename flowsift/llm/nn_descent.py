@@ -2,8 +2,12 @@
 
 Lists start from buckets of random hyperplanes. In every round the nodes that list a hub, and those it lists,
 are compared with each other, since a neighbour's neighbour is likely a neighbour. A list in which every entry
-reaches the threshold is saturated and doubles. Finally the graph's recall is audited against exact search for a
-sample of nodes, and while it falls short, fresh buckets and further rounds follow.
+reaches the threshold is saturated and doubles. A crowd is a class in which some list is still saturated at its
+largest size. Lists cannot hold its links, so its members are marked for an exact comparison.
+
+A large bucket first meets in random tiles, which reveals its crowds cheaply, and then all its unsaturated nodes
+meet each other. Finally the recall outside crowds is audited against exact search for a sample of those nodes,
+and while it falls short, fresh buckets and further rounds follow.
 """
 
 from __future__ import annotations
@@ -19,9 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions.batches import Columns, map_batches
+from flowsift.llm.components import connected_components, with_components
 from flowsift.llm.learning import SEED
-from flowsift.llm.tables import limit_arrow_batches, random_rows, store
-from flowsift.llm.vectors import Members, by_width, each_tile, spanning_links, with_tiles
+from flowsift.llm.tables import limit_arrow_batches, random_rows, splittable, store
+from flowsift.llm.vectors import Members, by_width, each_tile, spanning_links, with_tile_pairs, with_tiles
 from flowsift.session import local_table
 
 EDGES = "node long, other long, cosine double"
@@ -53,10 +58,13 @@ class Descent:
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``lists`` are the final neighbour lists. ``bridges`` join nodes seen to be connected, listed or not."""
+    """The final neighbour ``lists``, and the ``nodes`` with ``component_id`` and ``in_crowd``.
+
+    A component joins the nodes seen to be connected, listed or not. ``recall`` is that of the links outside crowds.
+    """
 
     lists: DataFrame
-    bridges: DataFrame
+    nodes: DataFrame
     recall: float
 
 
@@ -85,6 +93,19 @@ def _hub_seats(lists: DataFrame) -> DataFrame:
     return seats.join(seats.where("is_new").select("meeting").distinct(), "meeting", "left_semi")
 
 
+def _saturated(lists: DataFrame, settings: Descent) -> DataFrame:
+    """Each ``node`` whose list is full of close entries at its largest size."""
+    n_close = lists.where(F.col("cosine") >= settings.threshold).groupBy("node").count()
+    return n_close.where(F.col("count") >= settings.max_neighbours).select("node")
+
+
+def _parted_seats(buckets: DataFrame, lists: DataFrame, settings: Descent) -> DataFrame:
+    """The seats of unsaturated nodes in the buckets that were too large for one tile."""
+    large = buckets.groupBy("meeting").count().where(F.col("count") > settings.tile_size)
+    unsaturated = buckets.join(_saturated(lists, settings), "node", "left_anti")
+    return unsaturated.join(splittable(large), "meeting", "left_semi")
+
+
 def _propose(tile: Members, settings: Descent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The entries that a tile offers to its members' lists, followed by its bridges, whose cosine is NaN."""
     nodes, cosines = tile["node"], tile["vector"] @ tile["vector"].T
@@ -107,11 +128,11 @@ def _propose(tile: Members, settings: Descent) -> tuple[np.ndarray, np.ndarray,
 
 
 def _meet(seats: DataFrame, nodes: DataFrame, lists: DataFrame, settings: Descent) -> DataFrame:
-    """Compare the nodes of every meeting. A node's ``floor`` is the cosine that an offer must beat."""
+    """Compare the nodes of every tile of a meeting. A node's ``floor`` is the cosine that an offer must beat."""
     floor = F.when(F.count("*") >= settings.neighbours, F.min("cosine")).alias("floor")
     rated = nodes.select("node", "vector").join(lists.groupBy("node").agg(floor), "node", "left").fillna({"floor": -2})
     members = F.collect_list(F.struct("node", "is_new", "floor", "vector")).alias("members")
-    tiles = with_tiles(seats, settings.tile_size).join(rated, "node").groupBy("meeting", "tile").agg(members)
+    tiles = seats.join(rated, "node").groupBy("meeting", "tile").agg(members)
 
     def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
         offers = zip(*(_propose(tile, settings) for tile in each_tile(batch["members"])), strict=True)
@@ -133,6 +154,15 @@ def _merge(lists: DataFrame, offers: DataFrame, settings: Descent) -> DataFrame:
     return store(sized.where("rank <= capacity").drop("rank", "capacity"))
 
 
+def _classed(nodes: DataFrame, lists: DataFrame, bridges: DataFrame, settings: Descent) -> DataFrame:
+    """Add ``component_id`` and ``in_crowd`` to the nodes."""
+    components = connected_components(bridges.toDF("a", "b"))
+    crowds = with_components(_saturated(lists, settings), "node", components).select("component_id").distinct()
+    marks = splittable(crowds.withColumn("in_crowd", F.lit(True)))
+    classed = with_components(nodes, "node", components).join(marks, "component_id", "left")
+    return store(classed.fillna({"in_crowd": False}))
+
+
 def _exact_degrees(nodes: DataFrame, settings: Descent) -> DataFrame:
     """For the audited nodes that have any: their true number of close nodes, from one pass over all nodes."""
     drawn = random_rows(nodes, F.xxhash64(F.lit(settings.seed), "node"), settings.audit_size).toArrow()
@@ -155,9 +185,9 @@ def _exact_degrees(nodes: DataFrame, settings: Descent) -> DataFrame:
 
 
 def _audit(lists: DataFrame, degrees: DataFrame, settings: Descent) -> float:
-    """The audited nodes' mean share of close nodes found, out of as many as their lists could hold."""
+    """The audited nodes' mean share of close nodes found, out of all that they have."""
     found = lists.where(F.col("cosine") >= settings.threshold).groupBy("node").count()
-    share = F.coalesce("count", F.lit(0)) / F.least("degree", F.lit(settings.max_neighbours))
+    share = F.coalesce("count", F.lit(0)) / F.col("degree")
     return degrees.join(found, "node", "left").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
 
 
@@ -170,18 +200,27 @@ def neighbour_graph(nodes: DataFrame, settings: Descent) -> NeighbourGraph:
     """Search a stored table of ``node``, ``block`` and ``vector``. Only nodes of one block are compared."""
     spark = nodes.sparkSession
     limit_arrow_batches(spark)
-    largest_block = nodes.groupBy("block").count().agg(F.max("count")).first()[0] or 0
-    degrees = _exact_degrees(nodes, settings)
     lists, bridges = local_table(spark, [], f"{EDGES}, is_new boolean"), local_table(spark, [], "node long, other long")
+
+    def hold_round(seats: DataFrame) -> None:
+        nonlocal lists, bridges
+        offers = _meet(seats, nodes, lists, settings)
+        bridges = bridges.union(offers.where(F.isnan("cosine")).drop("cosine"))
+        lists = _merge(lists, offers.where(~F.isnan("cosine")), settings)
+
+    outside = nodes
     for attempt in range(settings.max_attempts):
-        seats, rounds = _bucket_seats(nodes, largest_block, settings, attempt), 0
-        while rounds < 2 or not _has_settled(lists, settings):
-            offers = _meet(seats, nodes, lists, settings)
-            bridges = bridges.union(offers.where(F.isnan("cosine")).drop("cosine"))
-            lists = _merge(lists, offers.where(~F.isnan("cosine")), settings)
-            seats, rounds = _hub_seats(lists), rounds + 1
-        if (recall := _audit(lists, degrees, settings)) >= settings.min_recall:
+        largest_block = outside.groupBy("block").count().agg(F.max("count")).first()[0] or 0
+        buckets = _bucket_seats(outside, largest_block, settings, attempt)
+        hold_round(with_tiles(buckets, settings.tile_size))
+        parted = with_tile_pairs(store(_parted_seats(buckets, lists, settings)), settings.tile_size)
+        hold_round(with_tiles(_hub_seats(lists), settings.tile_size).unionByName(parted))
+        while not _has_settled(lists, settings):
+            hold_round(with_tiles(_hub_seats(lists), settings.tile_size))
+        classed = _classed(nodes, lists, bridges, settings)
+        outside = classed.where("NOT in_crowd")
+        if (recall := _audit(lists, _exact_degrees(outside, settings), settings)) >= settings.min_recall:
             break
     else:
         warnings.warn(f"The neighbour graph reached a recall of only {recall:.3f}", stacklevel=2)
-    return NeighbourGraph(lists, bridges, recall)
+    return NeighbourGraph(lists, classed, recall)

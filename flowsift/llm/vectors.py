@@ -54,6 +54,16 @@ def with_tiles(seats: DataFrame, tile_size: int) -> DataFrame:
     return counted.withColumn("tile", tile_number("meeting", F.col("count"), tile_size)).drop("count")
 
 
+def with_tile_pairs(seats: DataFrame, tile_size: int) -> DataFrame:
+    """As ``with_tiles``, but a ``tile`` unites two of those, in every combination, so that all nodes meet."""
+    sizes = seats.groupBy("meeting").count().where("count > 1")
+    partners = F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / tile_size) - 1))
+    counted = seats.join(splittable(sizes), "meeting")
+    dealt = counted.withColumn("own", tile_number("meeting", F.col("count"), tile_size)).withColumn("partner", partners)
+    paired = dealt.where((F.col("own") != F.col("partner")) | (F.col("count") <= tile_size))
+    return paired.select(*seats.columns, F.xxhash64(F.sort_array(F.array("own", "partner"))).alias("tile"))
+
+
 def spanning_links(is_linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links: the first row of each row's component."""
     labels = np.arange(len(is_linked))

@@ -10,6 +10,7 @@ from flowsift.llm import jaccard, queries, queries_sql
 from flowsift.llm.components import connected_components
 from flowsift.llm.embedding_dedup import embedding_classes
 from flowsift.llm.nn_descent import Descent
+from flowsift.llm.vectors import with_tile_pairs
 from flowsift.session import local_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.building import LONG_TEXT, ODD_TEXTS, by_id, documents, prose, smallest_reachable, with_clashes
@@ -114,6 +115,33 @@ def test_pairs_near_the_threshold_and_crowds_are_found(spark):
     assert found[0].audited_recall >= 0.99
 
 
+def test_links_that_touch_a_crowd_at_one_member_are_found(spark, monkeypatch):
+    monkeypatch.setattr("flowsift.llm.embedding_dedup.CROWD_TILE", 256)
+    rng, axes = np.random.default_rng(2), np.eye(32)
+
+    def turned(axis, angle):
+        return np.cos(angle) * axes[0] + np.sin(angle) * axes[axis]
+
+    # The threshold angle is 0.376. Each outsider reaches one outpost, and the crowds touch in a single pair.
+    crowds = [turned(1, angle) + 0.001 * rng.standard_normal((n, 32)) for angle, n in [(0, 2_000), (0.57, 500)]]
+    outposts = [turned(1, 0.47), *(turned(axis, 0.1) for axis in range(1, 12))]
+    outsiders = [turned(axis, 0.47) for axis in range(2, 12)]
+    vectors = np.vstack([*crowds, outposts, outsiders, outposts[:3], outsiders[:2]])
+    labels = np.zeros(len(vectors), int)
+    degrees, component = exact_classes(vectors, labels, 0.93)
+
+    found = found_classes(spark, vectors, labels, Descent(0.93, tile_size=48))
+    assert {row.component_id for row in found} == set(component.values()) == {0}
+    assert [row.n_links for row in found] == degrees.tolist()
+
+
+def test_all_nodes_of_a_large_meeting_share_a_pair_of_tiles(spark):
+    seats = local_table(spark, [(int(node < 3), node) for node in range(60)], "meeting long, node long")
+    tiled = with_tile_pairs(seats, 8)
+    met = tiled.join(tiled.withColumnRenamed("node", "other"), ["meeting", "tile"])
+    assert met.select("node", "other").distinct().count() == 3**2 + 57**2
+
+
 def test_descent_finds_pairs_that_the_buckets_missed(spark):
     rng = np.random.default_rng(1)
     vectors, labels = rng.standard_normal((1_200, 6)), np.zeros(1_200, int)
