@@ -3,22 +3,26 @@
 Texts become templates in which those three kinds of word are typed placeholders. Every window of a document's
 template is joined by hash to the items' windows. Matches at one offset form an alignment, whose slots must be
 filled consistently: where the item repeats a value the document repeats one too, and different values stay apart.
+The same join matches windows of the literal words in lower case, which finds what templates cannot: stretches that
+are mostly placeholders, items shorter than a window, and copies with other capitals.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.llm.grams import covered_places, gram_hash, gram_starts
 from flowsift.llm.tables import keyed_texts, store, whole_text, with_ids, without_ids
-from flowsift.session import broadcast_if_small
+from flowsift.session import broadcast_if_small, union_all
 
 # A word, a number, or the sign of a unit next to a number.
 TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥°](?:(?<=[0-9] ?.)|(?= ?[0-9]))"
 CAPITALIZED = r"^\p{Lu}\p{M}*\p{Ll}"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-BYTES_PER_TOKEN = 96
+BYTES_PER_TOKEN = 192
 
 NUMBER_WORDS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
@@ -40,9 +44,8 @@ FUNCTION_WORDS = (
 ).split()
 
 
-def _placeholder(token: Column) -> Column:
-    """A token's placeholder, or the token in lower case. Most tokens need only the first test."""
-    word = F.lower(token)
+def _placeholder(token: Column, word: Column) -> Column:
+    """A token's placeholder, or its ``word``: the token in lower case. Most tokens need only the first test."""
     is_plain = token.between("a", "{") & ~token.isin(NUMBER_WORDS + UNITS)
     return (
         F.when(is_plain, word)
@@ -58,9 +61,10 @@ def _is_slot(token: Column) -> Column:
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens`` and the ``template`` of the same length."""
+    """Replace ``text`` by its ``tokens``, their lower-case ``words`` and the ``template``, all of one length."""
     tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0)).drop("text")
-    return tokens.withColumn("template", F.transform("tokens", _placeholder))
+    words = tokens.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+    return words.withColumn("template", F.zip_with("tokens", "words", _placeholder))
 
 
 def _item_forms(benchmark: DataFrame) -> DataFrame:
@@ -70,22 +74,43 @@ def _item_forms(benchmark: DataFrame) -> DataFrame:
     return _templates(forms.withColumn("form", F.xxhash64("item_id", "text")))
 
 
-def _windows(templates: DataFrame, place: str, width: int) -> DataFrame:
-    starts = templates.withColumn(place, gram_starts("template", width))
-    return starts.withColumn("window", gram_hash("template", place, width))
+def _literal_hash(place: str, width: int) -> Column:
+    return F.xxhash64(F.lit("literal"), gram_hash("words", place, width))
+
+
+def _literal_width(width: int) -> Column:
+    """The length of an item's literal windows. Null for a lone word, whose use is no sign of a copy."""
+    return F.when(F.size("words") > 1, F.least(F.size("words"), F.lit(width)))
+
+
+def _index(forms: DataFrame, width: int, literal_widths: Sequence[int]) -> DataFrame:
+    """The items' windows. Those of mostly placeholders are only literal, or any table of figures would match."""
 
+    def entries(items: DataFrame, window: Column, length: int, is_literal: bool) -> DataFrame:
+        starts = items.withColumn("item_place", gram_starts("words", length))
+        return starts.withColumns({"window": window, "width": F.lit(length), "is_literal": F.lit(is_literal)})
 
-def _alignments(texts: DataFrame, forms: DataFrame, forms_bytes: int, width: int) -> DataFrame:
+    n_slots = F.size(F.filter(F.slice("template", F.col("item_place") + 1, width), _is_slot))
+    templated = entries(forms, gram_hash("template", "item_place", width), width, False).where(3 * n_slots <= 2 * width)
+    literal = (
+        entries(forms.where(_literal_width(width) == length), _literal_hash("item_place", length), length, True)
+        for length in literal_widths
+    )
+    return union_all([templated, *literal]).select("window", "form", "item_place", "width", "is_literal")
+
+
+def _alignments(texts: DataFrame, index: DataFrame, width: int, literal_widths: Sequence[int]) -> DataFrame:
     """The item places that matching windows cover, per document, form and offset.
 
-    An item's windows that are mostly placeholders say nothing, as any table of figures would match them.
+    Literal matches align on their own, so that they count whatever fills the slots around them.
     """
-    n_slots = F.size(F.filter(F.slice("template", F.col("item_place") + 1, width), _is_slot))
-    index = _windows(forms, "item_place", width).where(3 * n_slots <= 2 * width).select("window", "form", "item_place")
-    windows = _windows(_templates(texts), "place", width).select("doc_id", "place", "window")
-    matches = windows.join(broadcast_if_small(index, forms_bytes), "window")
-    aligned = matches.groupBy("doc_id", "form", (F.col("place") - F.col("item_place")).alias("offset"))
-    return aligned.agg(covered_places(F.collect_set("item_place"), width).alias("covered"))
+    hashes = F.array(gram_hash("template", "place", width), *(_literal_hash("place", n) for n in literal_widths))
+    starts = _templates(texts).withColumn("place", gram_starts("words", min(literal_widths, default=width)))
+    matches = starts.select("doc_id", "place", F.explode(hashes).alias("window")).join(index, "window")
+    offset = (F.col("place") - F.col("item_place")).alias("offset")
+    aligned = matches.groupBy("doc_id", "form", offset, "width", "is_literal")
+    found = aligned.agg(F.collect_set("item_place").alias("starts"))
+    return found.select("doc_id", "form", "offset", covered_places("starts", F.col("width")).alias("covered"))
 
 
 def _check_slots(alignments: DataFrame, texts: DataFrame, forms: DataFrame) -> DataFrame:
@@ -126,13 +151,15 @@ def find_leaks(
 
     An item is held if consistent alignments cover ``min_tokens`` of its tokens or the share ``min_coverage``.
     ``matched_tokens`` and ``coverage`` give those figures; ``changed_slots`` is 0 for a verbatim copy.
-    Punctuation and spacing are ignored, and a copy may be all in upper or lower case. Null and empty texts, and
-    others of fewer than ``window`` tokens, match nothing on either side.
+    Punctuation and spacing are ignored, and so are the capitals of a verbatim copy. A window of which over two
+    thirds are numbers, names or units counts only with the item's own values, and so does an item of fewer than
+    ``window`` tokens, which must occur whole. Null and empty texts and lone words match nothing on either side.
     """
     texts, forms = keyed_texts(docs), store(_item_forms(benchmark))
-    size = F.size("tokens") * BYTES_PER_TOKEN + 2 * F.octet_length(F.array_join("tokens", ""))
-    forms_bytes = forms.agg(F.sum(size)).first()[0] or 0
-    alignments = store(_alignments(texts, forms, forms_bytes, window))
+    size = F.size("tokens") * BYTES_PER_TOKEN + 3 * F.octet_length(F.array_join("tokens", ""))
+    forms_bytes, literal_widths = forms.agg(F.zeroifnull(F.sum(size)), F.collect_set(_literal_width(window))).first()
+    index = broadcast_if_small(_index(forms, window, literal_widths), forms_bytes)
+    alignments = store(_alignments(texts, index, window, literal_widths))
     checked = _check_slots(alignments, texts, broadcast_if_small(forms, forms_bytes))
     consistent = checked.where(F.col("consistency") >= min_consistency).groupBy("doc_id", "item_id")
     matched = F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).cast("long")

@@ -44,6 +44,18 @@ def test_questions_are_caught_with_other_values_but_not_with_scrambled_ones(spar
     assert [(found[n].coverage, found[n].changed_slots) for n in range(4)] == [(1, 0), (1, 0), (1, 8), (1, 0)]
 
 
+def test_verbatim_copies_are_caught_when_full_of_numbers_short_or_title_cased(spark, join_kind):
+    # Benchmark questions made up for this test.
+    figures, short = "What is the mean of 12, 15, 18, 22, 31, 40, 44, 51, 60, 72?", "Who painted Blue Harbour?"
+    series = "9 8 7 6 5 4 3 2 1 0"
+    copies = [f"{prose(1, 9)} {figures} {prose(2, 9)}", f"{prose(3, 9)} {short}", ITEM.title(), series, short.upper()]
+    others = ["Who painted Red Meadow?", "Who painted Blue", " ".join(map(str, range(100)))]
+    items = benchmark(spark, figures, short, ITEM, series)
+    leaks = decontamination.find_leaks(documents(spark, copies + others), items)
+    found = sorted((row.doc_id, row.item_id, row.coverage, row.changed_slots) for row in leaks.collect())
+    assert found == [(doc, item, 1, 0) for doc, item in enumerate([0, 1, 2, 3, 1])] and is_native(leaks)
+
+
 def test_odd_documents_and_items_match_nothing(spark):
     docs = with_clashes(documents(spark, [ITEM, *ODD_TEXTS]), "tokens", "window", "item_id", "contaminated")
     items = with_clashes(benchmark(spark, None, "", "x", ITEM, ITEM), "form", "doc_id")
