@@ -1,6 +1,6 @@
 """Training the attention language model on a corpus and scoring documents with it.
 
-Training is one epoch over every token of every distinct training text. Texts are dealt into bounded shards.
+Training is one epoch over every token of every training document. Texts are dealt into bounded shards.
 In each round, some shards run gradient descent from the current weights, and Spark averages their changes.
 Rounds start with one shard and widen, as averaging only works well once the weights have found their bearings.
 """
@@ -20,7 +20,15 @@ from flowsift.llm.attention import AttentionModel, AttentionShape
 from flowsift.llm.batches import Ragged, add_columns
 from flowsift.llm.bpe import Tokenizer, encode_documents
 from flowsift.llm.learning import SEED, Adam, Weights
-from flowsift.llm.tables import document_id, splittable, store, store_in_large_batches, whole_text, without_ids
+from flowsift.llm.tables import (
+    document_id,
+    splittable,
+    store,
+    store_in_large_batches,
+    whole_text,
+    with_ids,
+    without_ids,
+)
 from flowsift.session import collect_arrow
 
 SHARD_TOKENS = 2**22
@@ -120,13 +128,21 @@ def _copies(marked: DataFrame) -> DataFrame:
     return store(keys.join(splittable(firsts), "digest").where("doc_id != original").drop("digest"))
 
 
+def _training_documents(encoded: DataFrame, copies: DataFrame) -> DataFrame:
+    """``doc_id`` and ``token_ids`` of all documents that are not held out. Copies borrow their original's ids."""
+    own, borrowers = encoded.where("NOT held_out").select("doc_id", "token_ids"), copies.where("NOT held_out")
+    lent = with_ids(own, borrowers.selectExpr("original AS doc_id")).dropDuplicates(["doc_id"])
+    borrowed = borrowers.join(splittable(lent.withColumnRenamed("doc_id", "original")), "original")
+    return own.union(store(borrowed.select("doc_id", "token_ids")))
+
+
 def score_documents(
     docs: DataFrame, tokenizer: Tokenizer, held_out: Column, shape: AttentionShape = AttentionShape(), seed: int = SEED
 ) -> DataFrame:
     """Train on the documents that are not ``held_out``, and score all of them.
 
     Per document: ``held_out``, ``n_subwords``, ``score`` (the log10 probability of its text) and ``perplexity``.
-    Equal texts are learnt and scored once, so a page copied a million times neither skews the model nor costs more.
+    Equal texts are encoded and scored once, but training sees every copy.
     Null and empty texts score their end alone. With nothing to train on, all tokens are equally likely.
     """
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
@@ -134,7 +150,8 @@ def score_documents(
     copies = _copies(marked)
     id_type = np.min_scalar_type(tokenizer.size)
     encoded = store_in_large_batches(encode_documents(without_ids(marked, copies), tokenizer, id_type).drop("text"))
-    scored = score_encoded(encoded, train_model(encoded.where("NOT held_out"), tokenizer.size, shape, seed=seed))
+    model = train_model(_training_documents(encoded, copies), tokenizer.size, shape, seed=seed)
+    scored = score_encoded(encoded, model)
 
     perplexity = F.pow(10, -F.col("score") / (F.col("n_tokens") + 1)).alias("perplexity")
     own = store(scored.select("doc_id", "held_out", F.col("n_tokens").alias("n_subwords"), "score", perplexity))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowsift.llm import lm_scoring, queries, queries_sql, unigrams
 from flowsift.llm.attention import AttentionModel, AttentionShape
 from flowsift.llm.batches import Ragged
+from flowsift.llm.bpe import encode_documents
 from flowsift.session import local_table
 from tests.comparing import assert_same_rows
 from tests.llm.building import ODD_TEXTS, assert_gradients, by_id, documents, prose, randomize, with_clashes
@@ -78,6 +79,15 @@ def test_held_out_prose_scores_better_than_its_shuffled_letters(spark, tokenizer
     assert scores[2].n_subwords == 0 and scores[2].score == pytest.approx(scores[3].score)
 
 
+def test_every_training_copy_of_a_text_is_learnt(spark, tokenizer):
+    docs = documents(spark, [prose(1, 20), prose(2, 20), prose(2, 20), prose(3, 20), *30 * [prose(1, 20)]])
+    encoded = encode_documents(docs, tokenizer, np.min_scalar_type(tokenizer.size))
+    model = lm_scoring.train_model(encoded.where("doc_id >= 2"), tokenizer.size)
+    expected = dict(lm_scoring.score_encoded(encoded, model).select("doc_id", "score").collect())
+    found = lm_scoring.score_documents(docs, tokenizer, F.col("doc_id") < 2)
+    assert dict(found.select("doc_id", "score").collect()) == pytest.approx(expected, rel=1e-4)
+
+
 def test_without_training_text_all_tokens_are_equally_likely(spark, tokenizer):
     docs = documents(spark, ["a b"])
     assert lm_scoring.score_documents(docs, tokenizer, F.lit(True)).first().perplexity == pytest.approx(50_258, 1e-3)
