@@ -86,6 +86,17 @@ def test_the_approximate_search_measures_as_many_distances_in_a_tenfold_table(me
     assert large < 1.2 * small
 
 
+def test_the_approximate_search_keeps_its_recall_where_the_probes_cover_little_of_the_map(spark):
+    rng = np.random.default_rng(0)
+    points, candidates = rng.random((300, 16)), rng.random((300_000, 16))
+    squares = (candidates**2).sum(axis=1)
+    fifth = np.sqrt([np.partition(squares - 2 * (candidates @ point), 4)[4] + point @ point for point in points])
+
+    sides = (frame(spark, flow_id=np.arange(len(side)), vector=side) for side in (points, candidates))
+    found = to_pandas(neighbours.nearest_neighbours(*sides, 16, reach=APPROXIMATE_REACH))
+    assert len(found) == 5 * len(points) and (found["distance"] <= fifth[found["flow_id"]] + 1e-8).mean() >= 0.93
+
+
 def test_with_fewer_candidates_than_k_all_are_neighbours(spark):
     candidates, (_, points) = awkward_points(3, 1), awkward_points(10, 2)
     np.testing.assert_array_equal(search(spark, points, *candidates)[0], brute_force(points, *candidates, 5)[0])
