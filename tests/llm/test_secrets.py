@@ -1,3 +1,4 @@
+import hashlib
 import re
 
 import numpy as np
@@ -24,7 +25,7 @@ RULES = [
 
 def rule_spans(text):
     hits = ((kind, hit) for kind, rule, least in RULES for hit in re.finditer(rule, text) if len(hit[1]) >= least)
-    return sorted(((kind, *hit.span(1)) for kind, hit in hits), key=lambda span: span[1])
+    return sorted(((kind, *hit.span()) for kind, hit in hits), key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,12 @@ def test_the_report_holds_every_rule_match(spark, tables):
         row, spans = report[doc.doc_id], [":".join(map(str, span)) for span in rule_spans(doc.text)]
         assert [span for span in row.spans.split(",") if span and not span.startswith("model")] == spans
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
+
+
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    texts = [f'\U0001f600 Token = "{HEX_KEY}" passwd=short', None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = by_id(queries.secret_spans(spark, str(tmp_path)))
+    assert [(report[n].n_assign, report[n].n_access, report[n].n_hex) for n in range(2)] == [(1, 0, 1), (0, 0, 0)]
+    digests = [hashlib.sha256(spans).hexdigest() for spans in (b"assign:2:43,hex:11:43", b"")]
+    assert [report[n].base_sha256 for n in range(2)] == digests
