@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.functions.batches import Columns, map_groups, to_columns, to_matrix
+from flowsift.functions.batches import Columns, map_batches, map_groups, to_columns, to_matrix
 from flowsift.models.experiment import Experiment
 from flowsift.operators import ordering
 from flowsift.session import collect_arrow, union_all
 
 BINS = 256
 BLOCK_COLUMNS = "bins binary, class_nos binary, weights binary, draws binary, margins binary"
+RANGE_VALUES = 2**19
 
 
 class Block(NamedTuple):
@@ -31,52 +35,126 @@ class Block(NamedTuple):
     def packed(self) -> Columns:
         return {name: [values.tobytes()] for name, values in self._asdict().items()}
 
+    @classmethod
+    def unpacked(cls, *cells: bytes | pa.Buffer) -> Block:
+        kinds = (np.uint8, np.int32, np.float64, np.uint64, np.float64)
+        block = cls(*(np.frombuffer(cell, kind) for cell, kind in zip(cells, kinds, strict=True)))
+        rows = len(block.draws)
+        return block._replace(bins=block.bins.reshape(rows, -1), margins=block.margins.reshape(-1, rows))
+
 
 def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
-    kinds = (np.uint8, np.int32, np.float64, np.uint64, np.float64)
     for cells in zip(*batch.select(Block._fields).columns, strict=True):
-        block = Block(*(np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(cells, kinds, strict=True)))
-        rows = len(block.draws)
-        yield block._replace(bins=block.bins.reshape(rows, -1), margins=block.margins.reshape(-1, rows))
+        yield Block.unpacked(*(cell.as_buffer() for cell in cells))
 
 
 def _training_flows(experiment: Experiment) -> DataFrame:
     return union_all(fold.train.withColumn("fold", F.lit(number)) for number, fold in enumerate(experiment.folds))
 
 
-def bin_edges(experiment: Experiment) -> np.ndarray:
+def _rows_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts)[1:], strict=True)
+
+
+def _range_bounds(experiment: Experiment) -> list[np.ndarray]:
+    """Per feature, values that cut it into ranges of about ``RANGE_VALUES``. They only divide the work."""
+    fold, width = max(experiment.folds, key=lambda fold: fold.train_rows), len(experiment.features)
+    n_ranges, step = min(math.ceil(fold.train_rows / RANGE_VALUES), ordering.MAX_RANGES), ordering.SAMPLES_PER_RANGE
+    if n_ranges <= 1:
+        return [np.empty(0)] * width
+    sample = fold.train.select("vector").sample(min(1.0, step * n_ranges / fold.train_rows), experiment.seed)
+    columns = np.sort(to_matrix(sample.toArrow()["vector"], width).T)
+    return [np.unique(column[~np.isnan(column)][step::step]) for column in columns]
+
+
+def bin_edges(experiment: Experiment, n_bins: int = BINS) -> np.ndarray:
     """Folds x features x bins: the lowest value of each bin, from exact quantiles of all the fold's training flows.
 
     A feature with few distinct values gets a bin for each. Unused bins come last and start at infinity.
+    Values are shuffled as sorted runs, one per batch and range. Each run says how many of its batch's values lie
+    below it, so a range knows the ranks of its values without seeing the other ranges.
     """
-    keys = ["fold", "feature_no"]
-    cells = _training_flows(experiment).select("fold", F.posexplode("vector").alias("feature_no", "value"))
-    counted = cells.where(~F.isnan("value") & F.col("value").isNotNull()).groupBy(*keys, "value").count()
-    ranged = ordering.into_even_ranges(counted, "value").withColumn("one", F.lit(1))
-    quantile = F.expr(f"if(one_total <= {BINS}, one_running, (count_running - count) * {BINS} DIV count_total)")
-    lowest = ordering.running_totals(ranged, keys, "value", ["count", "one"]).groupBy(*keys, quantile)
-    edges = np.full((len(experiment.folds), len(experiment.features), BINS + 1), np.inf)
-    found = collect_arrow(lowest.agg(F.min("value")), "bin edges", edges.size)
+    width, bounds = len(experiment.features), _range_bounds(experiment)
+
+    def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
+        vectors = to_matrix(batch["vector"], width)
+        for fold, rows in _rows_by_key(batch["fold"].to_numpy()):
+            runs = []
+            for feature_no, column in enumerate(vectors[rows].T):
+                values, counts = np.unique(column[~np.isnan(column)] + np.float64(0), return_counts=True)
+                below = np.append(0, counts.cumsum())
+                cuts = pairwise([0, *np.searchsorted(values, bounds[feature_no]), len(values)])
+                runs += [
+                    (feature_no, range_no, values[start:end], counts[start:end], below[start], below[-1])
+                    for range_no, (start, end) in enumerate(cuts)
+                ]
+            names = "feature_no", "range_no", "values", "counts", "below", "total"
+            yield {"fold": fold, **dict(zip(names, map(list, zip(*runs, strict=True)), strict=True))}
+
+    def rank(runs: pa.Table) -> Columns:
+        values, counts = (runs[name].combine_chunks().flatten().to_numpy() for name in ("values", "counts"))
+        values, places = np.unique(values, return_inverse=True)
+        counts = np.bincount(places, counts).astype(np.int64)
+        below, total = (runs[name].to_numpy().sum() for name in ("below", "total"))
+        quantiles = (below + counts.cumsum() - counts) * n_bins // max(total, 1)
+        kept = np.flatnonzero((np.diff(quantiles, prepend=-1) > 0) | (len(values) <= n_bins))
+        return {"value": values[kept], "quantile": quantiles[kept], "n_distinct": np.diff(kept, append=len(values))}
+
+    keys, flows = ["fold", "feature_no"], _training_flows(experiment).select("fold", "vector")
+    columns = "fold int, feature_no int, range_no int, values array<double>, counts array<long>, below long, total long"
+    ranked = map_groups(
+        map_batches(flows, cut, columns),
+        [*keys, "range_no"],
+        rank,
+        "fold int, feature_no int, value double, quantile int, n_distinct long",
+    )
+    ranked = ranked.withColumn("has_few", F.sum("n_distinct").over(Window.partitionBy(*keys)) <= n_bins)
+    lowest = ranked.groupBy(*keys, F.expr("if(has_few, value, quantile)")).agg(F.min("value").alias("value"))
+    bin_no = F.row_number().over(Window.partitionBy(*keys).orderBy("value")) - 1
+    edges = np.full((len(experiment.folds), width, n_bins), np.inf)
+    found = collect_arrow(lowest.select(*keys, bin_no.alias("bin_no"), "value"), "bin edges", edges.size)
     *places, values = to_columns(found).values()
     edges[tuple(places)] = values
-    return np.sort(edges)[..., :BINS]
+    return edges
+
+
+def to_bins(vectors: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Flows x features. Missing values fall into the last bin and therefore go right at every split."""
+    bins = np.empty(vectors.shape, np.uint8)
+    for feature, lowest in enumerate(edges):
+        bins[:, feature] = np.searchsorted(lowest[1:], vectors[:, feature], side="right")
+    return bins
 
 
-def binned_blocks(experiment: Experiment, edges: np.ndarray, n_blocks: int) -> DataFrame:
+def binned_blocks(experiment: Experiment, edges: np.ndarray, n_blocks: int, purpose: str = "boosting") -> DataFrame:
     """One row per ``fold`` and ``block``. Flows are dealt by seeded draws, so hot classes and hot flows spread out.
 
-    Missing values fall into the last bin and therefore go right at every split.
+    They are binned where they lie, so the shuffle moves one byte per feature.
     """
     width = len(experiment.features)
 
-    def pack(flows: pa.Table) -> Columns:
-        columns = zip(edges[flows["fold"][0].as_py()], to_matrix(flows["vector"], width).T, strict=True)
-        bins = np.column_stack([np.searchsorted(lowest[1:], values, side="right") for lowest, values in columns])
-        scalars = (flows[name].to_numpy() for name in ("class_no", "weight", "draw"))
-        return Block(bins.astype(np.uint8), *scalars, np.empty(0)).packed()
+    def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
+        vectors, blocks = to_matrix(batch["vector"], width), batch["block"].to_numpy()
+        scalars = [batch[name].to_numpy() for name in ("class_no", "weight", "draw")]
+        for fold, rows in _rows_by_key(batch["fold"].to_numpy()):
+            bins = to_bins(vectors[rows], edges[fold])
+            for block, own in _rows_by_key(blocks[rows]):
+                piece = Block(bins[own], *(values[rows[own]] for values in scalars), np.empty(0))
+                yield {"fold": fold, "block": block, **piece.packed()}
 
-    draw = ordering.draw("boosting", experiment.seed)
+    def join(pieces: pa.Table) -> Columns:
+        return {name: [b"".join(pieces[name].to_pylist())] for name in Block._fields}
+
+    draw, columns = ordering.draw(purpose, experiment.seed), f"fold int, block bigint, {BLOCK_COLUMNS}"
     dealt = _training_flows(experiment).select(
         "fold", F.pmod(draw, F.lit(n_blocks)).alias("block"), "vector", "class_no", "weight", draw.alias("draw")
     )
-    return map_groups(dealt, ["fold", "block"], pack, f"fold int, block bigint, {BLOCK_COLUMNS}")
+    return map_groups(map_batches(dealt, pack, columns), ["fold", "block"], join, columns)
+
+
+def blocks_by_fold(blocks: DataFrame, n_partitions: int) -> RDD[tuple[int, Block]]:
+    """Binned blocks for a fit of many short passes, each of which would take longer to plan as a query than to run."""
+    dealt = blocks.repartitionById(n_partitions, F.expr(f"int(block % {n_partitions})"))
+    return dealt.select("fold", *Block._fields).rdd.map(lambda row: (row[0], Block.unpacked(*row[1:])))

@@ -1,26 +1,29 @@
 """Gradient histograms of tree nodes, and the best split that they allow (Chen and Guestrin, 2016).
 
-A histogram is indexed by channel (residual, then curvature), feature and bin. Its cells are whole
-numbers of ``UNIT``, so they add up to the same total in any order and over any division of the flows.
+A histogram has a cell per feature and bin. Residual and curvature are the two parts of a complex number, so one
+addition serves both. They are whole numbers of ``UNIT``, and add up to the same total in any order and over any
+division of the flows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from flowsift.models.binning import BINS
+from flowsift.models.trees import gather
 
 UNIT = 2.0**-20
 RIDGE = 1.0
 MIN_GAIN = 1e-6
-FLOWS_PER_COUNT = 4_096
+FLOWS_PER_COUNT = 16_384
+FEW_FLOWS = 2_048
+SPARSE_SHARE = 1 / 24
 
-SPLIT_COLUMNS = (
-    "feature_no int, last_left_bin int, gain double, "
-    "residual double, curvature double, left_residual double, left_curvature double"
-)
+# A bit for each cell that is not zero, and those cells.
+Packed = tuple[bytes, bytes]
 
 
 class Splits(NamedTuple):
@@ -46,31 +49,111 @@ class Splits(NamedTuple):
 
 
 class Node(NamedTuple):
-    """The rows of a block that reach an open node of a tree."""
+    """The flows of a block that reach an open node of a tree, as a mask or, below a node of few flows, as rows."""
 
     tree: int
-    rows: np.ndarray
+    flows: np.ndarray
+    size: int
 
-    def children(self, bins: np.ndarray, feature: int, last_left_bin: int) -> tuple[Node, Node]:
-        goes_left = bins[:, feature][self.rows] <= last_left_bin
-        return Node(self.tree, self.rows.compress(goes_left)), Node(self.tree, self.rows.compress(~goes_left))
+    @classmethod
+    def of_mask(cls, tree: int, mask: np.ndarray) -> Node:
+        return cls(tree, mask, np.count_nonzero(mask))
 
-
-def descend(nodes: list[Node], splits: Splits, bins: np.ndarray) -> list[Node]:
+    @property
+    def rows(self) -> np.ndarray:
+        return self.flows.nonzero()[0] if self.flows.dtype == bool else self.flows
+
+    def children(self, columns: np.ndarray, feature: int, last_left_bin: int) -> tuple[Node, Node]:
+        """``columns`` are the block's bins by feature and flow."""
+        if not self.size:
+            return self, self
+        if self.size > SPARSE_SHARE * columns.shape[1]:
+            left = Node.of_mask(self.tree, (columns[feature] <= last_left_bin) & self.flows)
+            return left, Node(self.tree, left.flows ^ self.flows, self.size - left.size)
+        rows = self.rows
+        goes_left = gather(columns[feature], rows) <= last_left_bin
+        left, right = rows.compress(goes_left), rows.compress(~goes_left)
+        return Node(self.tree, left, len(left)), Node(self.tree, right, len(right))
+
+
+def by_feature(bins: np.ndarray) -> np.ndarray:
+    """Transpose a block's bins, in runs that stay in CPU cache."""
+    columns = np.empty(bins.shape[::-1], bins.dtype)
+    for start in range(0, len(bins), FEW_FLOWS):
+        columns[:, start : start + FEW_FLOWS] = bins[start : start + FEW_FLOWS].T
+    return columns
+
+
+def descend(nodes: list[Node], splits: Splits, columns: np.ndarray) -> list[Node]:
     steps = zip(nodes, splits.feature_no.tolist(), splits.last_left_bin.tolist(), strict=True)
-    return [child for node, feature, last in steps if feature >= 0 for child in node.children(bins, feature, last)]
+    return [child for node, feature, last in steps if feature >= 0 for child in node.children(columns, feature, last)]
+
+
+def walk(
+    roots: list[Node], feature_nos: np.ndarray, last_left_bins: np.ndarray, columns: np.ndarray, wanted: Iterable[int]
+) -> Iterator[tuple[int, Node]]:
+    """The wanted nodes of trees that are numbered level by level. Going depth first keeps few masks alive."""
+    parents, wanted, left_nos = np.flatnonzero(feature_nos >= 0).tolist(), set(wanted), {}
+    for number in wanted:
+        while number >= len(roots) and (parent := parents[pair := (number - len(roots)) // 2]) not in left_nos:
+            left_nos[parent], number = len(roots) + 2 * pair, parent
+    pending, feature_nos, last_left_bins = list(enumerate(roots)), feature_nos.tolist(), last_left_bins.tolist()
+    while pending:
+        number, node = pending.pop()
+        if number in wanted:
+            yield number, node
+        if number in left_nos:
+            pending += enumerate(node.children(columns, feature_nos[number], last_left_bins[number]), left_nos[number])
+
+
+def _add(totals: np.ndarray, columns: np.ndarray, amounts: np.ndarray) -> None:
+    amounts = amounts.astype(np.complex128)
+    if len(amounts) <= FEW_FLOWS:
+        cells = np.add(columns.T, np.arange(0, totals.size, BINS), order="C")
+        np.add.at(totals, cells.ravel(), amounts.repeat(len(columns)))
+    else:
+        for total, column in zip(totals.reshape(-1, BINS), columns, strict=True):
+            np.add.at(total, column.astype(np.intp), amounts)
 
 
 def histogram(node: Node, bins: np.ndarray, gradients: np.ndarray) -> np.ndarray:
-    """Channels x features x bins for one node; ``gradients`` are indexed by channel, tree and row."""
-    width = bins.shape[1]
-    totals = np.zeros((2, width * BINS))
-    for start in range(0, len(node.rows), FLOWS_PER_COUNT):
-        rows = node.rows[start : start + FLOWS_PER_COUNT]
-        cells = (bins.take(rows, axis=0) + np.arange(0, width * BINS, BINS)).ravel()
-        for total, amounts in zip(totals, gradients[:, node.tree], strict=True):
-            total += np.bincount(cells, amounts.take(rows).repeat(width), width * BINS)
-    return totals.reshape(2, width, BINS)
+    """The histogram of one node; ``bins`` are indexed by flow and feature, ``gradients`` by tree and flow."""
+    totals, all_rows = np.zeros(bins.shape[1] * BINS, np.complex128), node.rows
+    for start in range(0, node.size, FLOWS_PER_COUNT):
+        rows = all_rows[start : start + FLOWS_PER_COUNT]
+        _add(totals, bins.take(rows, axis=0).T, gather(gradients[node.tree], rows))
+    return totals
+
+
+def root_histograms(roots: Sequence[Node], bins: np.ndarray, gradients: np.ndarray) -> list[np.ndarray]:
+    """The histograms of nodes that hold the same flows.
+
+    Once a class is learnt, most flows have no residual for it and the least curvature. Where that saves work, all
+    flows are counted once as if they were such, and each tree adds only what its other flows have beyond that.
+    """
+    unsettled = [Node.of_mask(root.tree, root.flows & (gradients[root.tree] != 1j)) for root in roots]
+    if not roots or sum(node.size for node in unsettled) >= (len(roots) - 1) * roots[0].size:
+        return [histogram(root, bins, gradients) for root in roots]
+    least = histogram(roots[0]._replace(tree=0), bins, np.full((1, len(bins)), 1j, gradients.dtype))
+    beyond = gradients - 1j
+    return [least + histogram(node, bins, beyond) for node in unsettled]
+
+
+def packed(totals: np.ndarray) -> Packed:
+    """A histogram for the wire. Deep nodes have few flows, and so few cells."""
+    is_filled = totals.imag > 0
+    cells = totals.compress(is_filled).view(np.float64)
+    kind = np.int32 if np.abs(cells).max(initial=0) < 2**31 else np.int64
+    return np.packbits(is_filled).tobytes(), cells.astype(kind).tobytes()
+
+
+def summed(parts: Sequence[Packed], width: int) -> np.ndarray:
+    totals = np.zeros(width * BINS, np.complex128)
+    for marks, cells in parts:
+        places = np.unpackbits(np.frombuffer(marks, np.uint8)).view(bool).nonzero()[0]
+        amounts = np.frombuffer(cells, np.int32 if len(cells) == 8 * len(places) else np.int64)
+        np.add.at(totals, places, amounts.astype(np.float64).view(np.complex128))
+    return totals
 
 
 def leaf(residual: float, curvature: float) -> tuple:
@@ -80,20 +163,21 @@ def leaf(residual: float, curvature: float) -> tuple:
 
 def best_split(totals: np.ndarray, is_allowed: np.ndarray, min_child_weight: float) -> tuple:
     """One node's entry of ``Splits``. Ties go to the first feature and the lowest bin."""
-    residual, curvature = totals[:, 0].sum(axis=1)
+    total = totals[:BINS].sum()
+    residual, curvature = total.real, total.imag
     least, sums = max(min_child_weight / UNIT, 1.0), (residual * UNIT, curvature * UNIT)
     if curvature < 2 * least:
         return leaf(*sums)
     # Every feature's bins add up to the node's total, so one running sum serves all features.
-    cells = np.flatnonzero(totals[1].ravel() > 0)
-    features = cells // BINS
-    left_residual = totals[0].take(cells).cumsum() - features * residual
-    left_curvature = totals[1].take(cells).cumsum() - features * curvature
+    cells = (totals.imag > 0).nonzero()[0]
+    features, running = cells // BINS, gather(totals, cells).cumsum()
+    left_residual = running.real - features * residual
+    left_curvature = running.imag - features * curvature
     right_curvature, ridge = curvature - left_curvature, RIDGE / UNIT
     scores = left_residual**2 / (left_curvature + ridge) + (residual - left_residual) ** 2 / (right_curvature + ridge)
-    scores *= (np.minimum(left_curvature, right_curvature) >= least) & is_allowed.take(features)
+    scores *= (np.minimum(left_curvature, right_curvature) >= least) & gather(is_allowed, features)
     best = scores.argmax()
     gain = (scores[best] - residual**2 / (curvature + ridge)) * UNIT
     if gain <= MIN_GAIN:
         return leaf(*sums)
-    return *divmod(cells[best], BINS), gain, *sums, left_residual[best] * UNIT, left_curvature[best] * UNIT
+    return *divmod(int(cells[best]), BINS), gain, *sums, left_residual[best] * UNIT, left_curvature[best] * UNIT

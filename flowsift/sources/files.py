@@ -34,6 +34,12 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application made and no longer needs."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a new JSON file, which appears complete or not at all."""
     system, draft = _resolve(spark, f"{path}.draft")
