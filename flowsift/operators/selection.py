@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from flowsift.functions import cells
 from flowsift.models.experiment import Experiment, cached
-from flowsift.models.mllib import fit_model, gini_forest, gini_tree, training_table
+from flowsift.models.forest import fit_forests
+from flowsift.models.mllib import gini_tree, training_table
 from flowsift.session import local_table
 
 SELECTED_FEATURES = 25
@@ -23,8 +24,8 @@ def _column_order(features: Sequence[str]) -> Column:
 
 def forest_importance(experiment: Experiment) -> DataFrame:
     """Each feature's share of the impurity decrease in a default forest, and its place by that."""
-    forest = fit_model(gini_forest(experiment.seed), experiment, *experiment.folds)
-    shares = zip(experiment.features, forest.featureImportances.toArray(), strict=True)
+    ((forest,),) = fit_forests(experiment)
+    shares = zip(experiment.features, forest.importances(), strict=True)
     rows = [(*entry, place) for place, entry in enumerate(sorted(shares, key=lambda entry: -entry[1]), 1)]
     return local_table(experiment.spark, rows, "feature string, importance double, place int")
 
