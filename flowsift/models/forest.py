@@ -4,6 +4,9 @@ The flows lie in cached, binned blocks. One Spark job adds a level to all trees:
 classes at the open nodes, the counts are shuffled by tree, and the executors pick the splits. Draws and the flows'
 places in the trees are worked out again in each job, so nothing is stored per flow and tree. Counts are whole
 numbers, so a forest does not depend on how its flows are divided.
+
+Every partition adds a table of counts per tree to the shuffle. So the flows are cut into few partitions of bounded
+size, and any further cores get copies of these and a share of the trees.
 """
 
 from __future__ import annotations
@@ -68,7 +71,10 @@ class Forest:
 
 
 class _BinnedFold(NamedTuple):
+    """``blocks`` has all the fold's partitions once for each of ``n_teams``, which share out the trees."""
+
     blocks: RDD[Block]
+    n_teams: int
     edges: np.ndarray
     is_weighted: bool
 
@@ -89,12 +95,16 @@ def fit_forests(
     def prepare(fold: Fold) -> _BinnedFold:
         alone, rows = replace(experiment, folds=[fold]), max(1, fold.train_rows)
         cores = min(cores_per_fold, math.ceil(rows / SMALLEST_PARTITION_ROWS))
-        n_partitions = cores * math.ceil(rows / (cores * partition_rows))
+        n_teams = max(1, cores // max(2, math.ceil(rows / partition_rows)))
+        team = cores // n_teams
+        n_partitions = team * math.ceil(rows / (team * partition_rows))
         n_blocks = n_partitions * math.ceil(rows / (n_partitions * BLOCK_ROWS))
         edges = bin_edges(alone, FOREST_BINS)
         blocks = blocks_by_fold(binned_blocks(alone, edges, n_blocks, "bootstrap"), n_partitions).values()
+        blocks = spark.sparkContext.union([blocks] * n_teams)
         caches.callback(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).unpersist)
-        return _BinnedFold(blocks, edges[0], blocks.filter(lambda block: (block.weights != 1).any()).count() > 0)
+        is_weighted = blocks.filter(lambda block: (block.weights != 1).any()).count() > 0
+        return _BinnedFold(blocks, n_teams, edges[0], is_weighted)
 
     with ExitStack() as caches:
         folds = map_concurrently(spark, prepare, experiment.folds)
@@ -127,7 +137,7 @@ def _fit(experiment: Experiment, fold: _BinnedFold, settings: Settings) -> Fores
     )
     trees = {tree_no: grower.root(tree_no) for tree_no in range(settings["n_estimators"])}
     while growing := {tree_no: tree for tree_no, tree in trees.items() if tree.is_growing}:
-        trees |= _next_level(fold.blocks, grower, growing)
+        trees |= _next_level(fold, grower, growing)
         if sum(len(tree.feature) for tree in trees.values()) > MAX_FOREST_NODES:
             raise TooLargeError(f"The trees have over {MAX_FOREST_NODES:,} nodes; use fewer or shallower ones")
     return Forest(list(trees.values()), fold.edges)
@@ -145,14 +155,16 @@ def _draws(blocks: Iterable[Block], grower: Grower, tree_no: int) -> Iterator[Dr
             yield Draw(block.bins, rows, gather(block.class_nos, rows), amounts)
 
 
-def _next_level(blocks: RDD[Block], grower: Grower, growing: dict[int, Tree]) -> dict[int, Tree]:
+def _next_level(fold: _BinnedFold, grower: Grower, growing: dict[int, Tree]) -> dict[int, Tree]:
     """The growing trees with the best split of every open node, from class counts summed over all blocks."""
+    blocks, n_teams, n_tasks = fold.blocks, fold.n_teams, fold.blocks.getNumPartitions()
     trees = blocks.context.broadcast(list(growing.items()))
 
-    def count(partition: Iterable[Block]) -> Iterator[tuple[int, SparseCounts]]:
+    def count(task_no: int, partition: Iterable[Block]) -> Iterator[tuple[int, SparseCounts]]:
         settle_worker()
         own = list(partition)
-        for place, (tree_no, tree) in enumerate(trees.value):
+        for place in range(task_no * n_teams // n_tasks, len(trees.value), n_teams):
+            tree_no, tree = trees.value[place]
             counts = grower.count(tree, _draws(own, grower, tree_no)).reshape(grower.n_channels, -1)
             cells = np.flatnonzero(counts[0] > 0)
             yield place, (narrowed(np.diff(cells, prepend=0)), narrowed(counts.take(cells, axis=1)))
@@ -167,7 +179,7 @@ def _next_level(blocks: RDD[Block], grower: Grower, growing: dict[int, Tree]) ->
                 np.add.at(total.ravel(), cells, channel)
         return tree_no, tuple(grower.grow(tree_no, tree, counts))
 
-    grown = blocks.mapPartitions(count).groupByKey(min(blocks.getNumPartitions(), len(growing)), int).map(grow)
+    grown = blocks.mapPartitionsWithIndex(count).groupByKey(min(n_tasks, len(growing)), int).map(grow)
     try:
         return {tree_no: Tree(*fields) for tree_no, fields in grown.collect()}
     finally:

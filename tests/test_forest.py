@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from flowsift.models import forest
@@ -73,3 +74,14 @@ def test_a_forest_takes_one_pass_per_level_and_is_the_same_in_any_partitions(fit
 def test_probabilities_add_up_to_one_when_some_trees_draw_no_flow(fitted_on):
     ((model,),) = forest.fit_forests(fitted_on.resampled(lambda train: train.orderBy("flow_id").limit(2)))
     np.testing.assert_allclose(model.probabilities(np.array([[0.0] * 4, [np.nan] * 4])).sum(axis=1), 1)
+
+
+def test_spare_cores_share_the_trees_instead_of_cutting_the_flows_finer(fitted_on, monkeypatch):
+    settings, folds, next_level = [{"n_estimators": 7, "max_depth": 4}], [], forest._next_level
+    ((whole,),) = forest.fit_forests(fitted_on, settings)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    monkeypatch.setattr(forest, "SMALLEST_PARTITION_ROWS", 100)
+    monkeypatch.setattr(forest, "_next_level", lambda fold, *rest: folds.append(fold) or next_level(fold, *rest))
+    ((shared,),) = forest.fit_forests(fitted_on, settings)
+    assert (folds[0].n_teams, folds[0].blocks.getNumPartitions()) == (3, 6)
+    np.testing.assert_equal(shared.trees, whole.trees)
