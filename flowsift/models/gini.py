@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flowsift.models.trees import gather
+from flowsift.models.trees import gather, step_down
 
 MIN_DECREASE = 1e-12
 LEVELS_PER_THINNING = 4
@@ -39,7 +39,7 @@ class Tree(NamedTuple):
         feature, jump = self.feature.astype(np.intp), self.jump.astype(np.intp)
         starts, nodes = np.arange(0, bins.size, bins.shape[1]), np.zeros(len(bins), np.intp)
         for _ in range(self.depth):
-            nodes = _step(feature, jump, bins, starts, nodes)
+            nodes = step_down(feature, jump, bins, starts, nodes)
         shares = np.zeros((len(feature), self.classes.shape[1]), np.float32)
         shares.put(self.leaf_cells, self.leaf_shares)
         return shares.take(nodes, axis=0)
@@ -54,15 +54,6 @@ class Draw(NamedTuple):
     amounts: list[np.ndarray]
 
 
-def _step(feature: np.ndarray, jump: np.ndarray, bins: np.ndarray, starts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    places = gather(feature, nodes)
-    places += starts
-    nodes = gather(jump, nodes)
-    nodes += gather(bins, places)
-    nodes >>= 8
-    return nodes
-
-
 def narrowed(counts: np.ndarray) -> np.ndarray:
     """Whole numbers that are not negative, in the smallest type that holds them."""
     kind = np.min_scalar_type(counts.max(initial=0))
@@ -107,7 +98,7 @@ class Grower(NamedTuple):
         for bins, rows, class_nos, amounts in draws:
             places, starts, nodes = np.arange(len(rows)), rows * self.width, np.zeros(len(rows), np.intp)
             for depth in range(1, tree.depth + 1):
-                nodes = _step(feature, jump, bins, starts, nodes)
+                nodes = step_down(feature, jump, bins, starts, nodes)
                 if depth == tree.depth or (depth > 2 * LEVELS_PER_THINNING and depth % LEVELS_PER_THINNING == 0):
                     kept = np.flatnonzero(gather(goes_on, nodes))
                     places, starts, nodes = gather(places, kept), gather(starts, kept), gather(nodes, kept)

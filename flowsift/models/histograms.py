@@ -7,13 +7,13 @@ division of the flows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from flowsift.models.binning import BINS
-from flowsift.models.trees import gather
+from flowsift.models.trees import gather, step_down
 
 UNIT = 2.0**-20
 RIDGE = 1.0
@@ -21,6 +21,8 @@ MIN_GAIN = 1e-6
 FLOWS_PER_COUNT = 16_384
 FEW_FLOWS = 2_048
 SPARSE_SHARE = 1 / 24
+# Testing this many splits on whole columns costs about as much as moving every flow down one level.
+SPLITS_PER_STEP = 16
 
 # A bit for each cell that is not zero, and those cells.
 Packed = tuple[bytes, bytes]
@@ -89,21 +91,49 @@ def descend(nodes: list[Node], splits: Splits, columns: np.ndarray) -> list[Node
     return [child for node, feature, last in steps if feature >= 0 for child in node.children(columns, feature, last)]
 
 
-def walk(
-    roots: list[Node], feature_nos: np.ndarray, last_left_bins: np.ndarray, columns: np.ndarray, wanted: Iterable[int]
-) -> Iterator[tuple[int, Node]]:
-    """The wanted nodes of trees that are numbered level by level. Going depth first keeps few masks alive."""
-    parents, wanted, left_nos = np.flatnonzero(feature_nos >= 0).tolist(), set(wanted), {}
-    for number in wanted:
-        while number >= len(roots) and (parent := parents[pair := (number - len(roots)) // 2]) not in left_nos:
-            left_nos[parent], number = len(roots) + 2 * pair, parent
-    pending, feature_nos, last_left_bins = list(enumerate(roots)), feature_nos.tolist(), last_left_bins.tolist()
-    while pending:
-        number, node = pending.pop()
-        if number in wanted:
-            yield number, node
-        if number in left_nos:
-            pending += enumerate(node.children(columns, feature_nos[number], last_left_bins[number]), left_nos[number])
+def reached(columns: np.ndarray, feature_nos: np.ndarray, last_left_bins: np.ndarray) -> np.ndarray:
+    """The node at which each flow ends in one tree that is numbered level by level. Its last level may be left out."""
+    lefts, ends = 2 * np.cumsum(feature_nos >= 0) - 1, [0, 1]
+    while ends[-1] < lefts[-1] + 2:
+        ends.append(int(lefts[ends[-1] - 1]) + 2)
+    while len(ends) > 2 and ends[2] <= min(ends[1] + 2 * SPLITS_PER_STEP, 256):
+        del ends[0]
+    tested = list(zip(*(column[: ends[0]].tolist() for column in (feature_nos, last_left_bins, lefts)), strict=True))
+    nodes = np.empty(columns.shape[1], np.intp)
+    nodes[:] = _past_tested(columns, tested, 0)
+    if n_steps := len(ends) - 2:
+        splits, feature, jump = np.flatnonzero(feature_nos >= 0), np.zeros(ends[-1], np.intp), np.arange(ends[-1]) << 8
+        feature[splits] = feature_nos[splits].astype(np.intp) * len(nodes)
+        jump[splits] = (lefts[splits] << 8) + 255 - last_left_bins[splits]
+        for start in range(0, len(nodes), FLOWS_PER_COUNT):
+            own = nodes[start : start + FLOWS_PER_COUNT]
+            rows = np.arange(start, start + len(own))
+            for _ in range(n_steps):
+                own = step_down(feature, jump, columns, rows, own)
+            nodes[start : start + FLOWS_PER_COUNT] = own
+    return nodes
+
+
+def _past_tested(columns: np.ndarray, tested: list[tuple[int, int, int]], node: int) -> np.ndarray | int:
+    """Where each flow would get from ``node``, given the first nodes' features, last left bins and left children."""
+    if node >= len(tested) or tested[node][0] < 0:
+        return node
+    feature, last_left_bin, left_no = tested[node]
+    left, right = _past_tested(columns, tested, left_no), _past_tested(columns, tested, left_no + 1)
+    chosen = (columns[feature] > last_left_bin).view(np.uint8)
+    if not isinstance(gap := right - left, int):
+        chosen *= gap
+    chosen += left
+    return chosen
+
+
+def add_flows(totals: np.ndarray, starts: np.ndarray, rows: np.ndarray, columns: np.ndarray, own: np.ndarray) -> None:
+    """Add one tree's ``own`` gradients of some rows to the histograms that begin at their ``starts`` in ``totals``."""
+    for first in range(0, len(rows), FLOWS_PER_COUNT):
+        run = slice(first, first + FLOWS_PER_COUNT)
+        amounts = gather(own, rows[run]).astype(np.complex128)
+        for feature, column in enumerate(columns):
+            np.add.at(totals[feature * BINS :], starts[run] + gather(column, rows[run]), amounts)
 
 
 def _add(totals: np.ndarray, columns: np.ndarray, amounts: np.ndarray) -> None:
@@ -118,10 +148,15 @@ def _add(totals: np.ndarray, columns: np.ndarray, amounts: np.ndarray) -> None:
 
 def histogram(node: Node, bins: np.ndarray, gradients: np.ndarray) -> np.ndarray:
     """The histogram of one node; ``bins`` are indexed by flow and feature, ``gradients`` by tree and flow."""
-    totals, all_rows = np.zeros(bins.shape[1] * BINS, np.complex128), node.rows
+    totals, all_rows = np.zeros(bins.shape[1] * BINS, np.complex128), node.rows if node.size < len(bins) else None
     for start in range(0, node.size, FLOWS_PER_COUNT):
-        rows = all_rows[start : start + FLOWS_PER_COUNT]
-        _add(totals, bins.take(rows, axis=0).T, gather(gradients[node.tree], rows))
+        run = slice(start, start + FLOWS_PER_COUNT)
+        if all_rows is None:
+            _add(totals, bins[run].T, gradients[node.tree, run])
+        else:
+            rows = all_rows[run]
+            columns = bins.take(rows, axis=0).T if bins.flags.c_contiguous else bins.T.take(rows, axis=1, mode="wrap")
+            _add(totals, columns, gather(gradients[node.tree], rows))
     return totals
 
 

@@ -25,6 +25,18 @@ def gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     return table.take(places, mode="wrap")
 
 
+def step_down(
+    feature: np.ndarray, jump: np.ndarray, bins: np.ndarray, starts: np.ndarray, nodes: np.ndarray
+) -> np.ndarray:
+    """Move binned flows on to ``(jump + bin) >> 8``. A flow's bin lies at its start plus its node's ``feature``."""
+    places = gather(feature, nodes)
+    places += starts
+    nodes = gather(jump, nodes)
+    nodes += gather(bins, places)
+    nodes >>= 8
+    return nodes
+
+
 @dataclass(frozen=True, eq=False)
 class Trees:
     """The splits of many trees. A tree's nodes are adjacent, and a leaf is its own child."""

@@ -160,9 +160,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Submit independent Spark jobs side by side. Results keep their order; any failure is raised."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

@@ -59,3 +59,33 @@ def test_bin_edges_do_not_depend_on_how_values_are_cut_into_ranges(spark, monkey
     monkeypatch.setattr(binning, "RANGE_VALUES", 100)
     np.testing.assert_array_equal(binning.bin_edges(odd), whole)
     assert (whole[0, 3] == INF).all() and whole[0, 2, 0] == -INF
+
+
+@pytest.mark.parametrize(("depth", "split_share"), [(0, 1.0), (3, 1.0), (11, 0.9), (150, 0.0)])
+def test_flows_reach_the_leaves_that_a_plain_descent_finds(depth, split_share):
+    rng, levels = np.random.default_rng(0), [np.array([-1])]
+    for _ in range(depth):
+        is_split = np.append(True, rng.random(len(levels[-1]) - 1) < split_share)
+        levels[-1][is_split] = rng.integers(5, size=is_split.sum())
+        levels.append(np.full(2 * is_split.sum(), -1))
+    features, columns = np.concatenate(levels), rng.integers(256, size=(5, 20_000), dtype=np.uint8)
+    lasts, lefts = rng.integers(100, 256, len(features), np.uint8), 2 * np.cumsum(features >= 0) - 1
+    expected, columns[:, 0] = np.zeros(20_000, int), 0
+    for _ in range(depth):
+        goes_right = columns[features[expected], np.arange(20_000)] > lasts[expected]
+        expected = np.where(features[expected] < 0, expected, lefts[expected] + goes_right)
+    np.testing.assert_array_equal(histograms.reached(columns, features, lasts), expected)
+
+
+@pytest.mark.parametrize(("n_folds", "lanes"), [(1, [[(0, 0), (0, 1)], [(0, 2)]]), (3, [[(0, 0), (1, 0)], [(2, 0)]])])
+def test_classes_or_folds_grow_in_two_lanes_and_give_the_same_models(spark, fitted_on, monkeypatch, n_folds, lanes):
+    if n_folds > 1:
+        fitted_on = Experiment.cross_validation(study(spark, *learnable_flows()), "binary", FEATURES, n_folds)
+    seen, finish = [], boosting._Lane.finish
+    monkeypatch.setattr(boosting, "LEAST_LANE_TREES", 1)
+    monkeypatch.setattr(boosting._Lane, "finish", lambda lane: seen.append(list(lane.trees)) or finish(lane))
+    settings = {"n_estimators": 2, "max_depth": 6, "subsample": 0.8, "colsample_bytree": 0.75}
+    whole, divided = (boosting.fit_boosted_trees(fitted_on, [settings], rows)[0] for rows in (10**6, 300))
+    assert sorted(filter(None, seen)) == sorted(2 * lanes)
+    for pair in zip(whole, divided, strict=True):
+        np.testing.assert_equal(*((own.trees.to_nodes(), own.leaf_value, own.gain, own.cover) for own in pair))
