@@ -52,7 +52,7 @@ def _training_flows(experiment: Experiment) -> DataFrame:
     return union_all(fold.train.withColumn("fold", F.lit(number)) for number, fold in enumerate(experiment.folds))
 
 
-def _rows_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def rows_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
     return zip(distinct.tolist(), np.split(order, starts)[1:], strict=True)
@@ -80,7 +80,7 @@ def bin_edges(experiment: Experiment, n_bins: int = BINS) -> np.ndarray:
 
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
         vectors = to_matrix(batch["vector"], width)
-        for fold, rows in _rows_by_key(batch["fold"].to_numpy()):
+        for fold, rows in rows_by_key(batch["fold"].to_numpy()):
             runs = []
             for feature_no, column in enumerate(vectors[rows].T):
                 values, counts = np.unique(column[~np.isnan(column)] + np.float64(0), return_counts=True)
@@ -138,9 +138,9 @@ def binned_blocks(experiment: Experiment, edges: np.ndarray, n_blocks: int, purp
     def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
         vectors, blocks = to_matrix(batch["vector"], width), batch["block"].to_numpy()
         scalars = [batch[name].to_numpy() for name in ("class_no", "weight", "draw")]
-        for fold, rows in _rows_by_key(batch["fold"].to_numpy()):
+        for fold, rows in rows_by_key(batch["fold"].to_numpy()):
             bins = to_bins(vectors[rows], edges[fold])
-            for block, own in _rows_by_key(blocks[rows]):
+            for block, own in rows_by_key(blocks[rows]):
                 piece = Block(bins[own], *(values[rows[own]] for values in scalars), np.empty(0))
                 yield {"fold": fold, "block": block, **piece.packed()}
 

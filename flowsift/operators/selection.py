@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions import cells
-from flowsift.models.experiment import Experiment, cached
+from flowsift.models.experiment import Experiment
 from flowsift.models.forest import fit_forests
-from flowsift.models.mllib import gini_tree, training_table
+from flowsift.models.single_tree import SingleTree, single_tree
 from flowsift.session import local_table
 
 SELECTED_FEATURES = 25
@@ -39,22 +39,20 @@ def recursive_elimination(
     feature's share in the last tree that could use it.
     """
     (fold,) = experiment.folds
-    estimator = gini_tree(experiment.seed, **ELIMINATION_TREE)
 
-    def importances(train: DataFrame, remaining: list[int]) -> dict[int, float]:
-        sliced = train.withColumn("vector", F.expr(cells.array(f"vector[{feature}]" for feature in remaining)))
-        tree = estimator.fit(training_table(sliced, len(remaining), experiment.classes))
-        return dict(zip(remaining, tree.featureImportances.toArray(), strict=True))
+    def importances(tree: SingleTree, remaining: list[int]) -> dict[int, float]:
+        tree.fit(remaining)
+        return dict(zip(remaining, tree.importances()[remaining], strict=True))
 
     batches = []
-    with cached(fold.train, fold.train_rows) as train:
-        shares = importances(train, list(range(len(experiment.features))))
+    with single_tree(experiment, fold, **ELIMINATION_TREE) as tree:
+        shares = importances(tree, list(range(len(experiment.features))))
         while len(shares) > keep:
             weakest = sorted(shares, key=shares.get)[: min(step, len(shares) - keep)]
             batches.append({feature: shares.pop(feature) for feature in weakest})
             # Without features that it never used, the tree would come out the same.
             if any(batches[-1].values()):
-                shares = importances(train, list(shares))
+                shares = importances(tree, list(shares))
     rows = [
         (experiment.features[feature], elimination_round, share)
         for elimination_round, batch in enumerate([shares, *reversed(batches)], 1)
