@@ -77,6 +77,7 @@ class _BinnedFold(NamedTuple):
     n_teams: int
     edges: np.ndarray
     is_weighted: bool
+    has_weightless: bool
 
 
 def bootstrap_copies(draws: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
@@ -103,8 +104,8 @@ def fit_forests(
         blocks = blocks_by_fold(binned_blocks(alone, edges, n_blocks, "bootstrap"), n_partitions).values()
         blocks = spark.sparkContext.union([blocks] * n_teams)
         caches.callback(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).unpersist)
-        is_weighted = blocks.filter(lambda block: (block.weights != 1).any()).count() > 0
-        return _BinnedFold(blocks, n_teams, edges[0], is_weighted)
+        ranges = np.array(blocks.map(lambda block: (block.weights.min(), block.weights.max())).collect())
+        return _BinnedFold(blocks, n_teams, edges[0], bool((ranges != 1).any()), bool((ranges < WEIGHT_UNIT).any()))
 
     with ExitStack() as caches:
         folds = map_concurrently(spark, prepare, experiment.folds)
@@ -123,12 +124,18 @@ def _features_per_split(max_features: str | float, width: int) -> int:
     return min(width, max(1, math.ceil(wanted)))
 
 
+def _needs_flow_counts(fold: _BinnedFold, settings: Settings) -> bool:
+    """Weights alone tell whether a side is empty, which is all that the loosest size limits ask."""
+    has_limits = settings["min_samples_split"] > 2 or settings["min_samples_leaf"] > 1
+    return fold.has_weightless or (fold.is_weighted and has_limits)
+
+
 def _fit(experiment: Experiment, fold: _BinnedFold, settings: Settings) -> Forest:
     grower = Grower(
         width=len(experiment.features),
         n_classes=len(experiment.classes),
         n_bins=fold.edges.shape[1],
-        n_channels=1 + fold.is_weighted,
+        n_channels=1 + _needs_flow_counts(fold, settings),
         n_tried=_features_per_split(settings["max_features"], len(experiment.features)),
         max_depth=settings["max_depth"],
         min_samples_split=settings["min_samples_split"],
@@ -143,29 +150,29 @@ def _fit(experiment: Experiment, fold: _BinnedFold, settings: Settings) -> Fores
     return Forest(list(trees.values()), fold.edges)
 
 
-def _draws(blocks: Iterable[Block], grower: Grower, tree_no: int) -> Iterator[Draw]:
+def _draws(blocks: Iterable[Block], grower: Grower, tree_no: int, is_weighted: bool) -> Iterator[Draw]:
     """A tree's bootstrap draw, in runs that stay in CPU cache on their way down."""
     for block in blocks:
         copies = bootstrap_copies(block.draws, grower.seed, tree_no)
         for start in range(0, len(copies), FLOWS_PER_DRAW):
             rows = start + np.flatnonzero(copies[start : start + FLOWS_PER_DRAW] > 0)
             amounts = [gather(copies, rows).astype(np.int64)]
-            if grower.n_channels > 1:
+            if is_weighted:
                 amounts.append(amounts[0] * np.rint(gather(block.weights, rows) / WEIGHT_UNIT).astype(np.int64))
-            yield Draw(block.bins, rows, gather(block.class_nos, rows), amounts)
+            yield Draw(block.bins, rows, gather(block.class_nos, rows), amounts[-grower.n_channels :])
 
 
 def _next_level(fold: _BinnedFold, grower: Grower, growing: dict[int, Tree]) -> dict[int, Tree]:
     """The growing trees with the best split of every open node, from class counts summed over all blocks."""
     blocks, n_teams, n_tasks = fold.blocks, fold.n_teams, fold.blocks.getNumPartitions()
-    trees = blocks.context.broadcast(list(growing.items()))
+    trees, is_weighted = blocks.context.broadcast(list(growing.items())), fold.is_weighted
 
     def count(task_no: int, partition: Iterable[Block]) -> Iterator[tuple[int, SparseCounts]]:
         settle_worker()
         own = list(partition)
         for place in range(task_no * n_teams // n_tasks, len(trees.value), n_teams):
             tree_no, tree = trees.value[place]
-            counts = grower.count(tree, _draws(own, grower, tree_no)).reshape(grower.n_channels, -1)
+            counts = grower.count(tree, _draws(own, grower, tree_no, is_weighted)).reshape(grower.n_channels, -1)
             cells = np.flatnonzero(counts[0] > 0)
             yield place, (narrowed(np.diff(cells, prepend=0)), narrowed(counts.take(cells, axis=1)))
 

@@ -64,7 +64,7 @@ class Grower(NamedTuple):
     """How the trees of one forest grow.
 
     Counts are indexed by channel, tried feature, pair of an open node and one of its classes, and bin.
-    The first channel counts flows and the last adds up their weights; without weights they are one.
+    The first channel counts flows and the last adds up their weights; where weights say enough, they are one.
     """
 
     width: int

@@ -85,3 +85,14 @@ def test_spare_cores_share_the_trees_instead_of_cutting_the_flows_finer(fitted_o
     ((shared,),) = forest.fit_forests(fitted_on, settings)
     assert (folds[0].n_teams, folds[0].blocks.getNumPartitions()) == (3, 6)
     np.testing.assert_equal(shared.trees, whole.trees)
+
+
+def test_a_weighted_forest_without_size_limits_counts_weights_alone(fitted_on, monkeypatch):
+    weighted = fitted_on.resampled(lambda train: train.withColumn("weight", F.expr("0.25d + class_no")))
+    settings, growers, next_level = [{"n_estimators": 5, "max_depth": 5}], [], forest._next_level
+    monkeypatch.setattr(forest, "_next_level", lambda *given: growers.append(given[1]) or next_level(*given))
+    ((found,),) = forest.fit_forests(weighted, settings)
+    monkeypatch.setattr(forest, "_needs_flow_counts", lambda *_: True)
+    ((expected,),) = forest.fit_forests(weighted, settings)
+    assert (growers[0].n_channels, growers[-1].n_channels) == (1, 2)
+    np.testing.assert_equal(found.trees, expected.trees)
