@@ -46,6 +46,7 @@ from flowsift.models.histograms import (
     packed,
     reached,
     root_histograms,
+    rows_by_node,
     summed,
 )
 from flowsift.models.trees import MAX_MODEL_NODES, Trees, gather
@@ -384,14 +385,10 @@ def _counts(
         for tree, own in enumerate(gradients, first):
             if not orders.get(key := (number, tree)):
                 continue
-            (feature_nos, last_left_bins, wanted), size = orders[key], len(columns) * BINS
-            starts = np.full(1 + 2 * len(feature_nos), -1)
-            starts[len(feature_nos) + wanted] = size * np.arange(len(wanted))
-            nodes = reached(columns, feature_nos, last_left_bins)
-            rows = np.flatnonzero(gather(starts >= 0, nodes) & is_drawn)
+            rows, bounds = rows_by_node(columns, *orders[key], is_drawn)
             if key not in totals:
-                totals[key] = np.zeros(size * len(wanted), np.complex128)
-            add_flows(totals[key], gather(starts, gather(nodes, rows)), rows, columns, own)
+                totals[key] = np.zeros((len(bounds) - 1) * len(columns) * BINS, np.complex128)
+            add_flows(totals[key], columns.take(rows, axis=1, mode="wrap"), gather(own, rows), bounds)
     return ((key, amounts if key[1] == _COVERS else packed(amounts)) for key, amounts in totals.items())
 
 

@@ -8,6 +8,7 @@ division of the flows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,10 @@ MIN_GAIN = 1e-6
 FLOWS_PER_COUNT = 16_384
 FEW_FLOWS = 2_048
 SPARSE_SHARE = 1 / 24
+# A table of two features pays for being cleared and added up where it has this many flows per cell.
+FLOWS_PER_CELL = 8
+# Counting a flow that must be picked out of its block costs about as much as counting this many where they lie.
+PICKING_COST = 2
 # Testing this many splits on whole columns costs about as much as moving every flow down one level.
 SPLITS_PER_STEP = 16
 
@@ -100,7 +105,7 @@ def reached(columns: np.ndarray, feature_nos: np.ndarray, last_left_bins: np.nda
         del ends[0]
     tested = list(zip(*(column[: ends[0]].tolist() for column in (feature_nos, last_left_bins, lefts)), strict=True))
     nodes = np.empty(columns.shape[1], np.intp)
-    nodes[:] = _past_tested(columns, tested, 0)
+    nodes[:] = _past_tested(columns, tested, range(256), 0)
     if n_steps := len(ends) - 2:
         splits, feature, jump = np.flatnonzero(feature_nos >= 0), np.zeros(ends[-1], np.intp), np.arange(ends[-1]) << 8
         feature[splits] = feature_nos[splits].astype(np.intp) * len(nodes)
@@ -114,49 +119,106 @@ def reached(columns: np.ndarray, feature_nos: np.ndarray, last_left_bins: np.nda
     return nodes
 
 
-def _past_tested(columns: np.ndarray, tested: list[tuple[int, int, int]], node: int) -> np.ndarray | int:
-    """Where each flow would get from ``node``, given the first nodes' features, last left bins and left children."""
+def _past_tested(
+    columns: np.ndarray, tested: list[tuple[int, int, int]], labels: Sequence[int], node: int
+) -> np.ndarray | int:
+    """The one-byte label of where each flow would get from ``node``. Splits that cannot change it are not tested.
+
+    ``tested`` has the first nodes' features, last left bins and left children.
+    """
     if node >= len(tested) or tested[node][0] < 0:
-        return node
+        return labels[node]
     feature, last_left_bin, left_no = tested[node]
-    left, right = _past_tested(columns, tested, left_no), _past_tested(columns, tested, left_no + 1)
-    chosen = (columns[feature] > last_left_bin).view(np.uint8)
-    if not isinstance(gap := right - left, int):
+    left, right = _past_tested(columns, tested, labels, left_no), _past_tested(columns, tested, labels, left_no + 1)
+    if isinstance(gap := right - left, int) and not (gap := gap % 256):
+        return left
+    chosen = (columns[feature] > np.uint8(last_left_bin)).view(np.uint8)
+    if not isinstance(gap, int) or gap != 1:
         chosen *= gap
-    chosen += left
+    if not isinstance(left, int) or left:
+        chosen += left
     return chosen
 
 
-def add_flows(totals: np.ndarray, starts: np.ndarray, rows: np.ndarray, columns: np.ndarray, own: np.ndarray) -> None:
-    """Add one tree's ``own`` gradients of some rows to the histograms that begin at their ``starts`` in ``totals``."""
-    for first in range(0, len(rows), FLOWS_PER_COUNT):
-        run = slice(first, first + FLOWS_PER_COUNT)
-        amounts = gather(own, rows[run]).astype(np.complex128)
-        for feature, column in enumerate(columns):
-            np.add.at(totals[feature * BINS :], starts[run] + gather(column, rows[run]), amounts)
+def rows_by_node(
+    columns: np.ndarray, feature_nos: np.ndarray, last_left_bins: np.ndarray, wanted: np.ndarray, is_drawn: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The drawn rows at the ``wanted`` nodes of a tree's next level, node after node, and the bounds between them."""
+    labels = np.zeros(1 + 2 * len(feature_nos), np.min_scalar_type(len(wanted)))
+    labels[len(feature_nos) + wanted] = 1 + np.arange(len(wanted))
+    n_splits = np.cumsum(feature_nos >= 0)
+    if max(n_splits[-1], len(wanted)) < 256:
+        tested = list(zip(feature_nos.tolist(), last_left_bins.tolist(), (2 * n_splits - 1).tolist(), strict=True))
+        found = _past_tested(columns, tested, labels.tolist(), 0)
+    else:
+        found = gather(labels, reached(columns, feature_nos, last_left_bins))
+    rows = np.flatnonzero((found > 0) & is_drawn)
+    rows = gather(rows, gather(found, rows).argsort(kind="stable"))
+    return rows, gather(found, rows).searchsorted(np.arange(len(wanted) + 1, dtype=found.dtype), "right")
+
+
+def add_flows(totals: np.ndarray, columns: np.ndarray, amounts: np.ndarray, bounds: np.ndarray) -> None:
+    """Add the flows between every two consecutive bounds to one of the histograms that lie end to end in ``totals``."""
+    for own, (start, end) in zip(totals.reshape(len(bounds) - 1, -1), pairwise(bounds.tolist()), strict=True):
+        if start < end:
+            _add(own, columns[:, start:end], amounts[start:end])
+
+
+class _Pair(NamedTuple):
+    """Two features, their numbers of bins, and each flow's cell in the table of both."""
+
+    features: tuple[int, int]
+    shape: tuple[int, int]
+    cells: np.ndarray
 
 
-def _add(totals: np.ndarray, columns: np.ndarray, amounts: np.ndarray) -> None:
+def _pairs(columns: np.ndarray) -> list[_Pair]:
+    """Features of few bins paired with those of many, where there are flows enough for their table."""
+    sizes = [highest + 1 for highest in columns.max(axis=1, initial=0).tolist()]
+    waiting, pairs = sorted(range(len(sizes)), key=sizes.__getitem__), []
+    while len(waiting) > 1:
+        wide = waiting.pop()
+        if FLOWS_PER_CELL * sizes[waiting[0]] * sizes[wide] <= columns.shape[1]:
+            narrow = waiting.pop(0)
+            cells = columns[narrow] * np.uint16(sizes[wide])
+            cells += columns[wide]
+            pairs.append(_Pair((narrow, wide), (sizes[narrow], sizes[wide]), cells))
+    return pairs
+
+
+def _add_at(totals: np.ndarray, cells: np.ndarray, amounts: np.ndarray) -> None:
+    """Add in runs, whose widened cell numbers stay in CPU cache."""
+    for start in range(0, len(cells), FLOWS_PER_COUNT):
+        run = slice(start, start + FLOWS_PER_COUNT)
+        np.add.at(totals, cells[run].astype(np.intp), amounts[run])
+
+
+def _add(totals: np.ndarray, columns: np.ndarray, amounts: np.ndarray, pairs: Sequence[_Pair] | None = None) -> None:
+    """Add flows to a histogram. Two features in a pair take one addition per flow, and get their table's margins."""
     amounts = amounts.astype(np.complex128)
     if len(amounts) <= FEW_FLOWS:
         cells = np.add(columns.T, np.arange(0, totals.size, BINS), order="C")
         np.add.at(totals, cells.ravel(), amounts.repeat(len(columns)))
-    else:
-        for total, column in zip(totals.reshape(-1, BINS), columns, strict=True):
-            np.add.at(total, column.astype(np.intp), amounts)
+        return
+    totals, single = totals.reshape(-1, BINS), set(range(len(columns)))
+    for (narrow, wide), (height, width), cells in _pairs(columns) if pairs is None else pairs:
+        table = np.zeros((height, width), np.complex128)
+        _add_at(table.ravel(), cells, amounts)
+        totals[narrow, :height] += table.sum(axis=1)
+        totals[wide, :width] += table.sum(axis=0)
+        single -= {narrow, wide}
+    for feature in single:
+        _add_at(totals[feature], columns[feature], amounts)
 
 
 def histogram(node: Node, bins: np.ndarray, gradients: np.ndarray) -> np.ndarray:
     """The histogram of one node; ``bins`` are indexed by flow and feature, ``gradients`` by tree and flow."""
-    totals, all_rows = np.zeros(bins.shape[1] * BINS, np.complex128), node.rows if node.size < len(bins) else None
-    for start in range(0, node.size, FLOWS_PER_COUNT):
-        run = slice(start, start + FLOWS_PER_COUNT)
-        if all_rows is None:
-            _add(totals, bins[run].T, gradients[node.tree, run])
-        else:
-            rows = all_rows[run]
-            columns = bins.take(rows, axis=0).T if bins.flags.c_contiguous else bins.T.take(rows, axis=1, mode="wrap")
-            _add(totals, columns, gather(gradients[node.tree], rows))
+    rows = node.rows
+    columns = bins.take(rows, axis=0).T if bins.flags.c_contiguous else bins.T.take(rows, axis=1, mode="wrap")
+    if len(rows) > FEW_FLOWS and not columns.flags.c_contiguous:
+        columns = by_feature(columns.T)
+    totals = np.zeros(len(columns) * BINS, np.complex128)
+    _add(totals, columns, gather(gradients[node.tree], rows))
     return totals
 
 
@@ -166,12 +228,24 @@ def root_histograms(roots: Sequence[Node], bins: np.ndarray, gradients: np.ndarr
     Once a class is learnt, most flows have no residual for it and the least curvature. Where that saves work, all
     flows are counted once as if they were such, and each tree adds only what its other flows have beyond that.
     """
-    unsettled = [Node.of_mask(root.tree, root.flows & (gradients[root.tree] != 1j)) for root in roots]
-    if not roots or sum(node.size for node in unsettled) >= (len(roots) - 1) * roots[0].size:
-        return [histogram(root, bins, gradients) for root in roots]
-    least = histogram(roots[0]._replace(tree=0), bins, np.full((1, len(bins)), 1j, gradients.dtype))
-    beyond = gradients - 1j
-    return [least + histogram(node, bins, beyond) for node in unsettled]
+    if not roots:
+        return []
+    columns, flows, pairs = bins.T, roots[0].flows, _pairs(bins.T)
+
+    def whole(amounts: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(columns) * BINS, np.complex128)
+        _add(totals, columns, amounts if roots[0].size == len(bins) else amounts * flows, pairs)
+        return totals
+
+    unsettled = [Node.of_mask(root.tree, flows & (gradients[root.tree] != 1j)) for root in roots]
+    savings = [max(0, len(bins) - PICKING_COST * node.size) for node in unsettled]
+    if sum(savings) <= len(bins):
+        return [whole(gradients[root.tree]) for root in roots]
+    least, beyond = whole(np.full(len(bins), 1j, gradients.dtype)), gradients - 1j
+    return [
+        least + histogram(node, bins, beyond) if saving else whole(gradients[node.tree])
+        for node, saving in zip(unsettled, savings, strict=True)
+    ]
 
 
 def packed(totals: np.ndarray) -> Packed:

@@ -89,3 +89,44 @@ def test_classes_or_folds_grow_in_two_lanes_and_give_the_same_models(spark, fitt
     assert sorted(filter(None, seen)) == sorted(2 * lanes)
     for pair in zip(whole, divided, strict=True):
         np.testing.assert_equal(*((own.trees.to_nodes(), own.leaf_value, own.gain, own.cover) for own in pair))
+
+
+def plain_histogram(bins, amounts):
+    return np.concatenate([np.bincount(c, amounts.real, 256) + 1j * np.bincount(c, amounts.imag, 256) for c in bins.T])
+
+
+@pytest.fixture
+def additions(monkeypatch):
+    """The lengths of all columns that are added to histograms of many flows."""
+    lengths, add_at = [], histograms._add_at
+    monkeypatch.setattr(histograms, "_add_at", lambda *given: lengths.append(len(given[1])) or add_at(*given))
+    return lengths
+
+
+@pytest.mark.parametrize("share", [1.0, 0.4])
+def test_large_nodes_count_two_features_per_addition(additions, share):
+    rng = np.random.default_rng(0)
+    bins = rng.integers([1, 2, 7, 256, 256, 256, 256], size=(50_000, 7)).astype(np.uint8)
+    gradients = np.complex64(rng.integers(-(2**20), 2**20, (1, 50_000)) + 1j * rng.integers(1, 2**19, 50_000))
+    node = histograms.Node.of_mask(0, rng.random(50_000) < share)
+    found = [*histograms.root_histograms([node], bins, gradients), histograms.histogram(node, bins, gradients)]
+    np.testing.assert_array_equal(found, 2 * [plain_histogram(bins[node.flows], gradients[0, node.flows])])
+    assert additions == 4 * [50_000] + 4 * [node.size]
+
+
+@pytest.mark.parametrize(("depth", "step"), [(1, 2), (3, 3), (7, 40), (8, 2), (10, 2)])
+def test_only_the_flows_of_wanted_nodes_are_picked_and_each_node_is_counted_at_once(depth, step):
+    rng, n_splits = np.random.default_rng(0), 2**depth - 1
+    features, lasts = rng.integers(5, size=n_splits), rng.integers(64, 192, n_splits)
+    columns, nodes = rng.integers(256, size=(5, 20_000), dtype=np.uint8), np.zeros(20_000, int)
+    amounts = (rng.integers(-(2**20), 2**20, 20_000) + 1j * rng.integers(1, 2**19, 20_000)).astype(np.complex64)
+    for _ in range(depth):
+        nodes = 2 * nodes + 1 + (columns[features[nodes], np.arange(20_000)] > lasts[nodes])
+    wanted, is_drawn = np.arange(0, 2**depth, step), rng.random(20_000) < 0.8
+    rows, bounds = histograms.rows_by_node(columns, features, lasts, wanted, is_drawn)
+    expected = [np.flatnonzero((nodes == n_splits + node) & is_drawn) for node in wanted]
+    np.testing.assert_equal(np.split(rows, bounds[1:-1]), expected)
+
+    totals = np.zeros((len(wanted), 5 * 256), np.complex128)
+    histograms.add_flows(totals.ravel(), columns[:, rows], amounts[rows], bounds)
+    np.testing.assert_array_equal(totals, [plain_histogram(columns.T[own], amounts[own]) for own in expected])
