@@ -48,8 +48,25 @@ def unpack(batch: pa.RecordBatch) -> Iterator[Block]:
         yield Block.unpacked(*(cell.as_buffer() for cell in cells))
 
 
-def _training_flows(experiment: Experiment) -> DataFrame:
-    return union_all(fold.train.withColumn("fold", F.lit(number)) for number, fold in enumerate(experiment.folds))
+class _Parts(NamedTuple):
+    """A part of the flows per fold: the only one that it lacks if the folds share a pool, and else the one it has."""
+
+    numbers: np.ndarray
+    is_pooled: bool
+
+    def by_fold(self, parts: np.ndarray) -> np.ndarray:
+        """Folds x parts: whether the fold trains on that part."""
+        return (parts == self.numbers[:, None]) != self.is_pooled
+
+
+def _training_flows(experiment: Experiment) -> tuple[DataFrame, _Parts]:
+    """The flows of all folds with their ``part``. Those of a shared pool come once, not once per fold."""
+    folds, pool = experiment.folds, experiment.folds[0].pool
+    if len(folds) > 1 and pool is not None and all(fold.pool is pool for fold in folds):
+        flows = pool.where("fold IS NOT NULL").withColumnRenamed("fold", "part")
+        return flows, _Parts(np.array([fold.left_out for fold in folds]), True)
+    flows = union_all(fold.train.withColumn("part", F.lit(number)) for number, fold in enumerate(folds))
+    return flows, _Parts(np.arange(len(folds)), False)
 
 
 def rows_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -77,10 +94,11 @@ def bin_edges(experiment: Experiment, n_bins: int = BINS) -> np.ndarray:
     below it, so a range knows the ranks of its values without seeing the other ranges.
     """
     width, bounds = len(experiment.features), _range_bounds(experiment)
+    flows, parts = _training_flows(experiment)
 
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
         vectors = to_matrix(batch["vector"], width)
-        for fold, rows in rows_by_key(batch["fold"].to_numpy()):
+        for part, rows in rows_by_key(batch["part"].to_numpy()):
             runs = []
             for feature_no, column in enumerate(vectors[rows].T):
                 values, counts = np.unique(column[~np.isnan(column)] + np.float64(0), return_counts=True)
@@ -91,22 +109,29 @@ def bin_edges(experiment: Experiment, n_bins: int = BINS) -> np.ndarray:
                     for range_no, (start, end) in enumerate(cuts)
                 ]
             names = "feature_no", "range_no", "values", "counts", "below", "total"
-            yield {"fold": fold, **dict(zip(names, map(list, zip(*runs, strict=True)), strict=True))}
+            yield {"part": part, **dict(zip(names, map(list, zip(*runs, strict=True)), strict=True))}
 
     def rank(runs: pa.Table) -> Columns:
         values, counts = (runs[name].combine_chunks().flatten().to_numpy() for name in ("values", "counts"))
         values, places = np.unique(values, return_inverse=True)
-        counts = np.bincount(places, counts).astype(np.int64)
-        below, total = (runs[name].to_numpy().sum() for name in ("below", "total"))
-        quantiles = (below + counts.cumsum() - counts) * n_bins // max(total, 1)
-        kept = np.flatnonzero((np.diff(quantiles, prepend=-1) > 0) | (len(values) <= n_bins))
-        return {"value": values[kept], "quantile": quantiles[kept], "n_distinct": np.diff(kept, append=len(values))}
-
-    keys, flows = ["fold", "feature_no"], _training_flows(experiment).select("fold", "vector")
-    columns = "fold int, feature_no int, range_no int, values array<double>, counts array<long>, below long, total long"
+        below, total = (runs[name].to_numpy() for name in ("below", "total"))
+        lengths, found = runs["values"].combine_chunks().value_lengths().to_numpy(), []
+        for fold, is_own in enumerate(parts.by_fold(runs["part"].to_numpy())):
+            taken = is_own.repeat(lengths)
+            own = np.bincount(places[taken], counts[taken]).astype(np.int64)
+            present = np.flatnonzero(own)
+            quantiles = (below[is_own].sum() + own.cumsum() - own)[present] * n_bins // max(total[is_own].sum(), 1)
+            kept = np.flatnonzero((np.diff(quantiles, prepend=-1) > 0) | (len(present) <= n_bins))
+            n_distinct = np.diff(kept, append=len(present))
+            found.append((np.full(len(kept), fold), values[present[kept]], quantiles[kept], n_distinct))
+        names = "fold", "value", "quantile", "n_distinct"
+        return dict(zip(names, map(np.concatenate, zip(*found, strict=True)), strict=True))
+
+    keys, pool = ["fold", "feature_no"], F.lit(0) if parts.is_pooled else F.col("part")
+    columns = "part int, feature_no int, range_no int, values array<double>, counts array<long>, below long, total long"
     ranked = map_groups(
-        map_batches(flows, cut, columns),
-        [*keys, "range_no"],
+        map_batches(flows.select("part", "vector"), cut, columns).withColumn("pool", pool),
+        ["pool", "feature_no", "range_no"],
         rank,
         "fold int, feature_no int, value double, quantile int, n_distinct long",
     )
@@ -128,18 +153,30 @@ def to_bins(vectors: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return bins
 
 
+def _common_bins(edges: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per feature, the cuts of all folds together, and by fold the bin that lies between any two of them."""
+    common = []
+    for by_fold in edges[:, :, 1:].swapaxes(0, 1):
+        cuts = np.unique(by_fold)
+        common.append((cuts, np.array([np.append(0, own.searchsorted(cuts, "right")) for own in by_fold], np.uint8)))
+    return common
+
+
 def binned_blocks(experiment: Experiment, edges: np.ndarray, n_blocks: int, purpose: str = "boosting") -> DataFrame:
     """One row per ``fold`` and ``block``. Flows are dealt by seeded draws, so hot classes and hot flows spread out.
 
     They are binned where they lie, so the shuffle moves one byte per feature.
     """
-    width = len(experiment.features)
+    width, common, (flows, parts) = len(experiment.features), _common_bins(edges), _training_flows(experiment)
 
     def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
         vectors, blocks = to_matrix(batch["vector"], width), batch["block"].to_numpy()
         scalars = [batch[name].to_numpy() for name in ("class_no", "weight", "draw")]
-        for fold, rows in rows_by_key(batch["fold"].to_numpy()):
-            bins = to_bins(vectors[rows], edges[fold])
+        in_all_folds = np.empty((len(parts.numbers), *vectors.shape), np.uint8)
+        for feature, (cuts, own_bins) in enumerate(common):
+            in_all_folds[:, :, feature] = own_bins.take(cuts.searchsorted(vectors[:, feature], "right"), axis=1)
+        for fold, rows in enumerate(map(np.flatnonzero, parts.by_fold(batch["part"].to_numpy()))):
+            bins = in_all_folds[fold].take(rows, axis=0)
             for block, own in rows_by_key(blocks[rows]):
                 piece = Block(bins[own], *(values[rows[own]] for values in scalars), np.empty(0))
                 yield {"fold": fold, "block": block, **piece.packed()}
@@ -148,8 +185,8 @@ def binned_blocks(experiment: Experiment, edges: np.ndarray, n_blocks: int, purp
         return {name: [b"".join(pieces[name].to_pylist())] for name in Block._fields}
 
     draw, columns = ordering.draw(purpose, experiment.seed), f"fold int, block bigint, {BLOCK_COLUMNS}"
-    dealt = _training_flows(experiment).select(
-        "fold", F.pmod(draw, F.lit(n_blocks)).alias("block"), "vector", "class_no", "weight", draw.alias("draw")
+    dealt = flows.select(
+        "part", F.pmod(draw, F.lit(n_blocks)).alias("block"), "vector", "class_no", "weight", draw.alias("draw")
     )
     return map_groups(map_batches(dealt, pack, columns), ["fold", "block"], join, columns)
 

@@ -51,7 +51,7 @@ from flowsift.models.histograms import (
 )
 from flowsift.models.trees import MAX_MODEL_NODES, Trees, gather
 from flowsift.schema import BINARY
-from flowsift.session import map_concurrently, shared_folder
+from flowsift.session import map_concurrently, materialize, shared_folder
 from flowsift.sources import files
 
 DEFAULTS = {
@@ -306,16 +306,18 @@ def _fit_across_blocks(
     n_lanes = max(1, min(LANES // len(groups), n_margins // LEAST_LANE_TREES))
     lanes = [slice(int(own[0]), int(own[-1]) + 1) for own in np.array_split(range(n_margins), n_lanes)]
 
+    rows = max(1, *(fold.train_rows for fold in experiment.folds))
+    # With less than two blocks of one tree to count, starting a task would cost more than its work.
+    worthwhile = math.ceil(rows * n_margins / (2 * block_rows))
+    cores = min(max(2, spark.sparkContext.defaultParallelism // together), worthwhile)
+    n_partitions = cores * math.ceil(rows / (cores * PARTITION_ROWS))
+    binned = binned_blocks(experiment, edges, n_partitions * math.ceil(rows / (n_partitions * block_rows)))
+    if len(experiment.folds) > 1:
+        binned = materialize(binned)
+
     def prepare(fold_no: int) -> RDD[Block]:
-        fold = experiment.folds[fold_no]
-        rows = max(1, fold.train_rows)
-        # With less than two blocks of one tree to count, starting a task would cost more than its work.
-        worthwhile = math.ceil(rows * n_margins / (2 * block_rows))
-        cores = min(max(2, spark.sparkContext.defaultParallelism // together), worthwhile)
-        n_partitions = cores * math.ceil(rows / (cores * PARTITION_ROWS))
-        n_blocks = n_partitions * math.ceil(rows / (n_partitions * block_rows))
-        binned = binned_blocks(replace(experiment, folds=[fold]), edges[[fold_no]], n_blocks)
-        return blocks_by_fold(binned, n_partitions).values().map(lambda own: own._replace(bins=by_feature(own.bins).T))
+        own = blocks_by_fold(binned.where(F.col("fold") == fold_no), n_partitions)
+        return own.values().map(lambda block: block._replace(bins=by_feature(block.bins).T))
 
     shared_folder(spark)
     blocks = map_concurrently(spark, prepare, range(len(experiment.folds)))

@@ -33,11 +33,22 @@ Resampler = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Fold:
-    """Flows to fit on and flows to score. Both have flow_id, vector, actual, class_no and weight."""
+    """Flows to fit on and flows to score. Both have flow_id, vector, actual, class_no and weight.
+
+    Where folds overlap, ``train`` is all of a shared ``pool`` but the flows whose ``fold`` is ``left_out``.
+    """
 
     train: DataFrame
     held_out: DataFrame
     class_sizes: Mapping[int, int]
+    pool: DataFrame | None = None
+    left_out: int | None = None
+
+    @classmethod
+    def of_pool(cls, pool: DataFrame, left_out: int, class_sizes: Mapping[int, int]) -> Fold:
+        is_left_out = F.col("fold") == left_out
+        train, held_out = (pool.where(rows).drop("fold") for rows in (~is_left_out, is_left_out))
+        return cls(train, held_out, class_sizes, pool, left_out)
 
     @property
     def train_rows(self) -> int:
@@ -77,9 +88,9 @@ class Experiment:
         folded = materialize(sampling.stratified_folds(vectors, n_folds, "actual", seed))
         held_out = sampling.fold_sizes(sizes, n_folds)
         folds = [
-            Fold(
-                folded.where(F.col("fold") != fold + 1).drop("fold"),
-                folded.where(F.col("fold") == fold + 1).drop("fold"),
+            Fold.of_pool(
+                folded,
+                fold + 1,
                 {class_no: n - held_out[name][fold] for class_no, (name, n) in enumerate(sizes.items())},
             )
             for fold in range(n_folds)

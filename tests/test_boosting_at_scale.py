@@ -1,5 +1,7 @@
 """Boosting over many blocks does little work per round, and still gives the model of a single block."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -130,3 +132,26 @@ def test_only_the_flows_of_wanted_nodes_are_picked_and_each_node_is_counted_at_o
     totals = np.zeros((len(wanted), 5 * 256), np.complex128)
     histograms.add_flows(totals.ravel(), columns[:, rows], amounts[rows], bounds)
     np.testing.assert_array_equal(totals, [plain_histogram(columns.T[own], amounts[own]) for own in expected])
+
+
+@pytest.fixture
+def flows_read(monkeypatch):
+    """How many flows each pass of ranking or binning reads."""
+    sizes, map_batches = [], binning.map_batches
+    monkeypatch.setattr(binning, "map_batches", lambda *given: sizes.append(given[0].count()) or map_batches(*given))
+    return sizes
+
+
+def test_overlapping_folds_are_ranked_and_binned_in_one_pass_as_each_would_be_alone(spark, monkeypatch, flows_read):
+    values, families = learnable_flows()
+    values[::3, 0], values[:, 1], values[:, 3] = 0.0, np.rint(20 * values[:, 1]), NAN
+    values[:40, 2] = [NAN, INF, -INF, -0.0] * 10
+    folded = Experiment.cross_validation(study(spark, values, families), "binary", FEATURES, 3)
+    monkeypatch.setattr(binning, "RANGE_VALUES", 200)
+    edges = binning.bin_edges(folded)
+    blocks = binning.binned_blocks(folded, edges, 1).orderBy("fold").select(*binning.Block._fields).collect()
+    assert flows_read == 2 * [len(values)]
+    for fold, own_edges, block in zip(folded.folds, edges, blocks, strict=True):
+        np.testing.assert_array_equal(own_edges, binning.bin_edges(replace(folded, folds=[fold]))[0])
+        expected = binning.to_bins(np.array([row.vector for row in fold.train.collect()], float), own_edges)
+        assert sorted(binning.Block.unpacked(*block).bins.tolist()) == sorted(expected.tolist())
