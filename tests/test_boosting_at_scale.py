@@ -7,8 +7,10 @@ import pytest
 
 from flowsift.models import binning, boosting, histograms
 from flowsift.models.experiment import Experiment
+from flowsift.plans import outputs, retraining
 from flowsift.session import shared_folder
 from flowsift.sources import files
+from flowsift.sources.bundles import load_models
 from tests.building import INF, NAN, learnable_flows, study
 
 FEATURES = ["x0", "x1", "x2", "x3"]
@@ -155,3 +157,18 @@ def test_overlapping_folds_are_ranked_and_binned_in_one_pass_as_each_would_be_al
         np.testing.assert_array_equal(own_edges, binning.bin_edges(replace(folded, folds=[fold]))[0])
         expected = binning.to_bins(np.array([row.vector for row in fold.train.collect()], float), own_edges)
         assert sorted(binning.Block.unpacked(*block).bins.tolist()) == sorted(expected.tolist())
+
+
+@pytest.mark.parametrize(("binary_features", "n_rankings"), [(FEATURES, 1), (FEATURES[::-1], 2)])
+def test_retrained_models_with_equal_features_share_one_ranking(
+    spark, workspace, monkeypatch, flows_read, binary_features, n_rankings
+):
+    monkeypatch.setitem(boosting.DEFAULTS, "n_estimators", 2)
+    split, features = study(spark, *learnable_flows()), {"binary": binary_features, "multi": FEATURES}
+    experiments = [Experiment.holdout(split, *case) for case in features.items()]
+    saved = {experiment.task: boosting.fit_boosted_trees(experiment)[0][0] for experiment in experiments}
+    flows_read.clear()
+    retraining.retrain(workspace, split, split.where("side = 'test'"), saved)
+    assert len(flows_read) == n_rankings + len(saved)
+    for task, model in load_models(workspace, outputs.RETRAINED_MODELS).items():
+        np.testing.assert_equal(*((own.trees.feature, own.leaf_value) for own in (model, saved[task])))
