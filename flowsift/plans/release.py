@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsift.errors import FlowsiftError
 from flowsift.functions.cells import quoted
+from flowsift.models.binning import bin_edges
 from flowsift.models.boosting import fit_boosted_trees
 from flowsift.models.bundle import Bundle
 from flowsift.models.experiment import Experiment, Settings
@@ -57,17 +58,24 @@ def stored_settings(workspace: Workspace) -> TunedSettings:
 
 
 def fit_finalists(split: DataFrame, features: Sequence[str], tuned: TunedSettings | None = None) -> list[Finalist]:
-    """Per task, boosted trees with default settings and, where there are any, with tuned ones."""
+    """Per task, boosted trees with default settings and, where there are any, with tuned ones.
+
+    All models share one ranking of the features' values, whose time counts towards the fit time of each.
+    """
+    cases = [(task, DEFAULT, {}) for task in TASKS]
+    cases += [(task, TUNED, found[SHIPPED_MODEL]) for task, found in (tuned or {}).items() if SHIPPED_MODEL in found]
+    spark, tasks, begun = split.sparkSession, dict.fromkeys(task for task, _, _ in cases), time.perf_counter()
+    experiments = dict(map_concurrently(spark, lambda task: (task, Experiment.holdout(split, task, features)), tasks))
+    edges = bin_edges(experiments[MULTI])
+    shared_seconds = time.perf_counter() - begun
 
     def fit(case: tuple[str, str, Settings]) -> Finalist:
         task, name, settings = case
         started = time.perf_counter()
-        ((model,),) = fit_boosted_trees(Experiment.holdout(split, task, features), [settings])
-        return Finalist(model, name, round(time.perf_counter() - started, 2))
+        ((model,),) = fit_boosted_trees(experiments[task], [settings], edges=edges)
+        return Finalist(model, name, round(shared_seconds + time.perf_counter() - started, 2))
 
-    cases = [(task, DEFAULT, {}) for task in TASKS]
-    cases += [(task, TUNED, found[SHIPPED_MODEL]) for task, found in (tuned or {}).items() if SHIPPED_MODEL in found]
-    return map_concurrently(split.sparkSession, fit, cases)
+    return map_concurrently(spark, fit, cases)
 
 
 def evaluate(workspace: Workspace, split: DataFrame, finalists: Sequence[Finalist]) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from flowsift.models import binning, boosting, histograms
 from flowsift.models.experiment import Experiment
-from flowsift.plans import outputs, retraining
+from flowsift.plans import outputs, release, retraining
 from flowsift.session import shared_folder
 from flowsift.sources import files
 from flowsift.sources.bundles import load_models
@@ -172,3 +172,14 @@ def test_retrained_models_with_equal_features_share_one_ranking(
     assert len(flows_read) == n_rankings + len(saved)
     for task, model in load_models(workspace, outputs.RETRAINED_MODELS).items():
         np.testing.assert_equal(*((own.trees.feature, own.leaf_value) for own in (model, saved[task])))
+
+
+def test_the_final_models_share_one_ranking_of_the_values(spark, monkeypatch):
+    split, rankings, range_bounds = study(spark, *learnable_flows()), [], binning._range_bounds
+    monkeypatch.setitem(boosting.DEFAULTS, "n_estimators", 3)
+    monkeypatch.setattr(binning, "_range_bounds", lambda own: rankings.append(own.task) or range_bounds(own))
+    finalists = release.fit_finalists(split, FEATURES, {"binary": {"boosted_trees": {"max_depth": 2}}})
+    assert (len(finalists), len(rankings)) == (3, 1)
+    for model, _, _ in finalists:
+        ((alone,),) = boosting.fit_boosted_trees(Experiment.holdout(split, model.task, FEATURES), [model.params])
+        np.testing.assert_equal(*((own.trees.to_nodes(), own.leaf_value) for own in (model, alone)))
