@@ -183,3 +183,20 @@ def test_the_final_models_share_one_ranking_of_the_values(spark, monkeypatch):
     for model, _, _ in finalists:
         ((alone,),) = boosting.fit_boosted_trees(Experiment.holdout(split, model.task, FEATURES), [model.params])
         np.testing.assert_equal(*((own.trees.to_nodes(), own.leaf_value) for own in (model, alone)))
+
+
+def random_block(n_margins, weights):
+    rng, rows = np.random.default_rng(0), len(weights)
+    margins = rng.standard_normal((n_margins, rows)) * rng.choice([0, 0.1, 3, 40], rows)
+    bins, class_nos = rng.integers(256, size=(rows, 4), dtype=np.uint8), rng.integers(max(2, n_margins), size=rows)
+    return binning.Block(bins, np.int32(class_nos), weights, rng.integers(2**64, size=rows, dtype=np.uint64), margins)
+
+
+def test_a_tree_counts_only_the_features_that_it_may_split_on(additions):
+    model = boosting._Model("multi", 3, 4, boosting.DEFAULTS | {"colsample_bytree": 0.5, "max_depth": 1}, 0.0, 42)
+    block = random_block(3, np.ones(10_000))
+    (level,) = boosting._levels_of_block(model, block, histograms.by_feature(block.bins), 0)
+    cases = zip(model.gradients(block), model.allowed_features(0), strict=True)
+    expected = [histograms.best_split(plain_histogram(block.bins, own), allowed, 1) for own, allowed in cases]
+    assert list(zip(*level, strict=True)) == expected
+    assert sum(additions) == 3 * 2 * 10_000
