@@ -7,7 +7,7 @@ import pytest
 
 from flowsift.models import binning, boosting, histograms
 from flowsift.models.experiment import Experiment
-from flowsift.plans import outputs, release, retraining
+from flowsift.plans import outputs, release, retraining, robustness
 from flowsift.session import shared_folder
 from flowsift.sources import files
 from flowsift.sources.bundles import load_models
@@ -200,3 +200,24 @@ def test_a_tree_counts_only_the_features_that_it_may_split_on(additions):
     expected = [histograms.best_split(plain_histogram(block.bins, own), allowed, 1) for own, allowed in cases]
     assert list(zip(*level, strict=True)) == expected
     assert sum(additions) == 3 * 2 * 10_000
+
+
+@pytest.mark.parametrize(("subsample", "weights", "bytes_per_flow"), [(1.0, [2.0], 13), (0.7, [1.0, 2.0], 29)])
+def test_cached_blocks_hold_only_what_their_models_read(subsample, weights, bytes_per_flow):
+    model = boosting._Model("binary", 1, 4, boosting.DEFAULTS | {"subsample": subsample}, 0.0, 42)
+    block = random_block(1, np.resize(weights, 1_000))
+    slim = boosting._slimmed(block, model.is_subsampled)
+    assert sum(part.nbytes for part in slim) // 1_000 == bytes_per_flow
+    np.testing.assert_equal(*((own.bins, model.gradients(own), model.is_drawn(own, 3)) for own in (slim, block)))
+
+
+def test_detectors_without_each_family_share_their_passes_and_equal_those_fitted_alone(spark, monkeypatch, flows_read):
+    monkeypatch.setitem(boosting.DEFAULTS, "n_estimators", 2)
+    values, families = learnable_flows()
+    flows, attacks = study(spark, values, families), sorted(set(map(str, families)) - {"BENIGN"})
+    detectors = robustness._detectors_without_each_family(flows, FEATURES, [*attacks, "Absent"])
+    assert flows_read == 2 * [len(values)] and list(detectors) == [*attacks, "Absent"]
+    for family, model in detectors.items():
+        others = flows.where(flows["label_grouped"] != family).replace("test", "train", "side")
+        ((alone,),) = boosting.fit_boosted_trees(Experiment.holdout(others, "binary", FEATURES))
+        np.testing.assert_equal(*((own.trees.to_nodes(), own.leaf_value, own.cover) for own in (model, alone)))
