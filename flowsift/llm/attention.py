@@ -6,16 +6,29 @@ before them as context, so every token, and one end mark per text, is predicted
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from flowsift.llm.batches import Ragged, ranges
-from flowsift.llm.learning import LARGEST_LOGIT, Gradients, Weights, lookup_gradient, random_weights
+from flowsift.llm.learning import (
+    Gradients,
+    RowGradient,
+    RowSums,
+    Weights,
+    aligned_rows,
+    distinct_rows,
+    odds_and_totals,
+    random_weights,
+)
 from flowsift.llm.tree_softmax import TreeSoftmax
 
-SCORING_TOKENS = 2**15
+SCORING_TOKENS = 2**17
+# A batch is worked through in runs of about this many tokens, whose arrays stay in the processor's cache.
+RUN_TOKENS = 3_400
 UNSEEN_COUNT = 0.1
 
 
@@ -39,16 +52,17 @@ class Windows(NamedTuple):
     n_targets: np.ndarray
 
     def take(self, rows: np.ndarray | slice) -> Windows:
-        return Windows(self.tokens[rows], self.n_targets[rows])
+        tokens = self.tokens[rows] if isinstance(rows, slice) else self.tokens.take(rows, axis=0)
+        return Windows(tokens, self.n_targets[rows])
 
 
 class _Pass(NamedTuple):
-    inputs: np.ndarray
-    askers: np.ndarray
-    queries: np.ndarray
+    """What the gradient needs of a run of windows. ``attention`` has a row per key and a column per state."""
+
+    windows: slice
     attention: np.ndarray
     mixed: np.ndarray
-    update: np.ndarray
+    is_active: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -84,34 +98,45 @@ class AttentionModel:
         scores = [np.empty(0)]
         for start in range(0, len(windows.tokens), step):
             batch = windows.take(slice(start, start + step))
-            places, targets = self._targets(batch)
-            states, _ = self._attend(batch.tokens[:, :-1])
-            choices = self.output.choose(self.weights, states, places, targets)
-            scores.append(choices.log10_probabilities(len(states)).take(places))
+            states = self._attend(self.weights["embedding"], batch.tokens[:, :-1])
+            scores.append(self.output.log10_probabilities(self.weights, states, *self._targets(batch)))
         return Ragged(np.concatenate(scores), ids.offsets + np.arange(len(ids) + 1))
 
     def gradients(self, batch: Windows) -> Gradients:
         """The gradient of the mean negative log probability of a batch's targets."""
         weights, stride, width = self.weights, self.shape.stride, self.shape.width
-        states, seen = self._attend(batch.tokens[:, :-1])
-        by_state, gradients = self.output.choose(weights, states, *self._targets(batch)).gradients(len(states))
-
-        by_update = by_state * (seen.update > 0)
-        by_mixed = (by_update @ weights["value"].T).reshape(-1, stride, width)
-        by_score = by_mixed @ seen.inputs.mT
-        by_score -= np.einsum("wqk,wqk->wq", by_score, seen.attention)[..., None]
-        by_score *= seen.attention
-        by_query = (by_score @ seen.inputs).reshape(-1, width)
-        by_input = seen.attention.mT @ by_mixed
-        by_input += by_score.mT @ seen.queries
-        by_state += by_query @ weights["query"].T
-        by_input[:, -stride:] += by_state.reshape(-1, stride, width)
-
-        distances, by_pair = self._distances(), by_score.sum(axis=0)
+        (used, places), passes = distinct_rows(batch.tokens[:, :-1]), []
+        embedding, query, value = weights["embedding"].take(used, axis=0), weights["query"], weights["value"]
+        by_states = self._attend(embedding, places, passes)
+        gradients = self.output.gradients(weights, by_states, *self._targets(batch))
+
+        by_embedding, by_query_weight, by_value_weight = RowSums(embedding), np.zeros_like(query), np.zeros_like(value)
+        query_back, value_back, by_pairs = query.T.copy(), value.T.copy(), np.zeros_like(passes[0].attention)
+        for seen in passes:
+            inputs = embedding.take(places[seen.windows], axis=0)
+            askers = inputs[:, -stride:].reshape(-1, width)
+            by_state = by_states[seen.windows.start * stride :][: len(askers)]
+            by_update = seen.is_active.view(np.uint8).astype(by_state.dtype)
+            by_update *= by_state
+            by_value_weight += seen.mixed.T @ by_update
+
+            by_score = self._match(inputs, by_update, value_back)
+            by_input = self._by_window(seen.attention) @ (by_update @ value_back).reshape(-1, stride, width)
+            by_score -= np.einsum("ks,ks->s", by_score, seen.attention)
+            by_score *= seen.attention
+            by_pairs[:, : len(askers)] += by_score
+            by_input += self._by_window(by_score) @ (askers @ query).reshape(-1, stride, width)
+            by_query = (self._by_window(by_score).mT @ inputs).reshape(-1, width)
+            by_query_weight += askers.T @ by_query
+            by_state += by_query @ query_back
+            by_input[:, -stride:] += by_state.reshape(-1, stride, width)
+            by_embedding.add(places[seen.windows], by_input)
+
+        distances, by_pair = self._distances(), np.einsum("wkq->qk", self._by_window(by_pairs))
         return gradients | {
-            "embedding": lookup_gradient(batch.tokens[:, :-1], by_input),
-            "query": seen.askers.T @ by_query,
-            "value": seen.mixed.T @ by_update,
+            "embedding": RowGradient(used, by_embedding.totals),
+            "query": by_query_weight,
+            "value": by_value_weight,
             "distance_bias": np.bincount(distances[distances >= 0], by_pair[distances >= 0]),
         }
 
@@ -124,19 +149,37 @@ class AttentionModel:
         places = np.arange(self.shape.context)
         return places[-self.shape.stride :, None] - places
 
-    def _attend(self, tokens: np.ndarray) -> tuple[np.ndarray, _Pass]:
-        """The states of the predicting places of all windows, one per row."""
+    def _by_window(self, columns: np.ndarray) -> np.ndarray:
+        """View a matrix with a column per predicting place as one matrix per window."""
+        return columns.reshape(len(columns), -1, self.shape.stride).swapaxes(0, 1)
+
+    def _match(self, inputs: np.ndarray, vectors: np.ndarray, projection: np.ndarray) -> np.ndarray:
+        """The products of each predicting place's projected vector with the inputs of its window, a row per input.
+
+        Sums over a window then add long rows, and BLAS multiplies the small matrices without repacking them.
+        """
+        products = np.empty((self.shape.context, len(vectors)), vectors.dtype)
+        np.matmul(inputs, self._by_window(projection.T @ vectors.T), out=self._by_window(products))
+        return products
+
+    def _attend(self, embedding: np.ndarray, tokens: np.ndarray, passes: list[_Pass] | None = None) -> np.ndarray:
+        """The states of the predicting places of all windows, then a row of zeros. Each run is noted in ``passes``."""
         weights, stride, width = self.weights, self.shape.stride, self.shape.width
-        inputs = weights["embedding"].take(tokens, axis=0)
-        askers = inputs[:, -stride:].reshape(-1, width)
-        queries = (askers @ weights["query"]).reshape(-1, stride, width)
-        distances = self._distances()
-        scores = queries @ inputs.mT
-        scores.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=scores)
-        scores += np.where(distances >= 0, weights["distance_bias"][distances], -np.inf)
-        attention = np.exp(scores, out=scores)
-        attention *= 1 / np.einsum("wqk->wq", attention)[..., None]
-        mixed = (attention @ inputs).reshape(-1, width)
-        update = mixed @ weights["value"]
-        update.clip(0, np.inf, out=update)
-        return askers + update, _Pass(inputs, askers, queries, attention, mixed, update)
+        step, distances = math.ceil(len(tokens) / math.ceil(len(tokens) * stride / RUN_TOKENS)), self._distances().T
+        bias = np.tile(np.where(distances >= 0, weights["distance_bias"][distances], -np.inf), step)
+        states = aligned_rows(len(tokens) * stride + 1, width, embedding.dtype)
+        zeros = np.zeros((step * stride, width), states.dtype)
+        for start in range(0, len(tokens), step):
+            inputs = embedding.take(tokens[start : start + step], axis=0)
+            askers = inputs[:, -stride:].reshape(-1, width)
+            make_scores = partial(self._match, inputs, askers, weights["query"])
+            attention, totals = odds_and_totals(make_scores, bias[:, : len(askers)])
+            attention *= 1 / totals
+            mixed = (self._by_window(attention).mT @ inputs).reshape(-1, width)
+            update = np.matmul(mixed, weights["value"], out=states[start * stride :][: len(askers)])
+            if passes is not None:
+                passes.append(_Pass(slice(start, start + step), attention, mixed, update > 0))
+            np.maximum(update, zeros[: len(update)], out=update)
+            update += askers
+        states[-1] = 0
+        return states

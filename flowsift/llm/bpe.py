@@ -24,6 +24,7 @@ from tokenizers.pre_tokenizers import Split
 
 from flowsift.errors import FlowsiftError, MissingInputError
 from flowsift.functions.batches import Columns
+from flowsift.functions.workers import settle_worker
 from flowsift.llm.batches import Ragged, add_columns, offsets_of
 from flowsift.llm.merging import GAP, MergeRules, merge_pieces
 from flowsift.llm.tables import whole_text
@@ -37,6 +38,7 @@ SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 # The first byte of À to ÿ, which are all letters but for × and ÷.
 ACCENT_LEAD = 0xC3
 PACKED_ID = np.dtype("<u4")
+REMEMBERED_BYTES = 4 * 2**20
 
 
 def _byte_letters() -> list[str]:
@@ -70,6 +72,24 @@ def _by_distinct_chunk(
     return encode(chunks.dictionary).take(chunks.indices.to_numpy()).join(np.searchsorted(bounds, data.offsets))
 
 
+class ChunkMemory:
+    """The ids of the chunks of earlier batches, until those chunks fill ``REMEMBERED_BYTES``."""
+
+    def __init__(self) -> None:
+        self.chunks = self.ids = pa.array([], pa.binary())
+
+    def recall(self, chunks: pa.Array, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+        """The ids of all chunks; ``encode`` gets those that are not remembered."""
+        places = pc.index_in(chunks, self.chunks).fill_null(-1).to_numpy().copy()
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self.ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self.ids, encode(new).to_bytes()])
+        if fitting := np.searchsorted(Ragged.of_bytes(new).offsets[1:], REMEMBERED_BYTES - self.chunks.nbytes):
+            self.chunks = pa.concat_arrays([self.chunks, new[:fitting]])
+            self.ids = ids[: len(self.chunks)]
+        return Ragged.of_bytes(ids.take(places), np.int32)
+
+
 class Tokenizer:
     """A byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library."""
 
@@ -94,9 +114,10 @@ class Tokenizer:
             raise MissingInputError("Give the path of a vocabulary file, or set TOKENIZER_DIR")
         return cls(json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes()))
 
-    def encode(self, texts: pa.Array) -> Ragged:
+    def encode(self, texts: pa.Array, memory: ChunkMemory | None = None) -> Ragged:
         """The ids of non-null texts. A special token's spelling in a text becomes its id."""
-        encode_words = partial(_by_distinct_chunk, cut=self._cuts_within_words, encode=self._encode_chunks)
+        encode = self._encode_chunks if memory is None else partial(memory.recall, encode=self._encode_chunks)
+        encode_words = partial(_by_distinct_chunk, cut=self._cuts_within_words, encode=encode)
         return _by_distinct_chunk(texts, self._cuts_between_words, encode_words)
 
     def decode(self, ids: Ragged) -> list[str]:
@@ -115,7 +136,9 @@ class Tokenizer:
     def _cuts_within_words(self, data: np.ndarray) -> np.ndarray:
         """Where other ASCII follows a Latin letter, and where a letter follows a lone line break."""
         is_letter = (data | 32) - ord("a") < 26
-        is_mark = (data < 128) & ~is_letter & ~np.isin(data, list("".join(self.special_ids).encode()))
+        is_mark = (data < 128) & ~is_letter
+        for byte in set("".join(self.special_ids).encode()):
+            is_mark &= data != byte
         closes_letter = is_letter[1:-1] | (data[:-2] == ACCENT_LEAD) & (data[1:-1] | 32 != "÷".encode()[1])
         is_break = (data[:-2] - ord("!") < 94) & (data[1:-1] == ord("\n")) & (is_letter | (data == ACCENT_LEAD))[2:]
         return np.flatnonzero(closes_letter & is_mark[2:] | is_break) + 2
@@ -131,9 +154,10 @@ class Tokenizer:
         searched = self._search(chunks.filter(~is_word).to_numpy(zero_copy_only=False))
         counts = np.ones(len(chunks), np.int64)
         counts[~is_word] = searched.value_lengths().to_numpy()
-        sources = np.repeat(np.arange(len(chunks)), counts)
-        sources[~is_word[sources]] = len(chunks) + np.arange(len(searched.values))
-        return pa.concat_arrays([chunks, searched.values]).take(sources).dictionary_encode(), counts
+        words, others = chunks.filter(is_word), searched.values.dictionary_encode()
+        sources = np.repeat(np.cumsum(is_word) - 1, counts)
+        sources[np.repeat(~is_word, counts)] = len(words) + others.indices.to_numpy()
+        return pa.DictionaryArray.from_arrays(sources, pa.concat_arrays([words, others.dictionary])), counts
 
     def _search(self, chunks: np.ndarray) -> pa.ListArray:
         # The pattern runs on the library's own regex engine: others differ on which new characters are letters.
@@ -165,8 +189,12 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, packed_as: np.dtype
     if packed_as is not None and tokenizer.size - 1 > np.iinfo(packed_as).max:
         raise FlowsiftError(f"{tokenizer.size:,} ids do not fit in {packed_as}")
 
+    # Every task gets an empty copy, and fills it as it goes.
+    memory = ChunkMemory()
+
     def encode(texts: pa.Array) -> Columns:
-        ids = tokenizer.encode(texts)
+        settle_worker()
+        ids = tokenizer.encode(texts, memory)
         cells = ids.to_lists() if packed_as is None else Ragged(ids.values.astype(packed_as), ids.offsets).to_bytes()
         return {"token_ids": cells, "n_tokens": ids.lengths}
 

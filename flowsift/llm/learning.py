@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +11,8 @@ import numpy as np
 SEED = 42
 # Logits within this bound can be raised and summed in single precision without finding their maximum first.
 LARGEST_LOGIT = 60.0
+MODERATE_TOTAL = math.exp(LARGEST_LOGIT - 20)
+CACHE_LINE = 64
 
 Weights = dict[str, np.ndarray]
 
@@ -28,6 +32,26 @@ def random_weights(random: np.random.Generator, *shape: int, scale: float | None
     return (random.standard_normal(shape) * (shape[0] ** -0.5 if scale is None else scale)).astype(np.float32)
 
 
+def odds_and_totals(
+    make_logits: Callable[[], np.ndarray], bias: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Raise logits, clipped to ``LARGEST_LOGIT`` before any bias, and sum them over the last axis but one.
+
+    Moderate totals show that no clipping was needed, so the logits are remade and clipped only for extreme ones.
+    """
+    for must_clip in (False, True):
+        odds = make_logits()
+        if must_clip:
+            odds.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=odds)
+        if bias is not None:
+            odds += bias
+        with np.errstate(over="ignore"):
+            totals = np.add.reduce(np.exp(odds, out=odds), axis=-2, keepdims=True)
+        if 1 / MODERATE_TOTAL < totals.min() and totals.max() < MODERATE_TOTAL:
+            break
+    return odds, totals
+
+
 def softmax(logits: np.ndarray, axis: int = -1) -> np.ndarray:
     """Turn logits into probabilities, in place."""
     logits -= logits.max(axis, keepdims=True)
@@ -40,23 +64,48 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def sum_rows(places: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
-    """A matrix of ``size`` rows to which every vector is added at its place."""
-    totals = np.zeros((size, vectors.shape[-1]), vectors.dtype)
-    # Seen as complex numbers, two columns are added for the price of one.
-    kind = vectors.dtype if totals.shape[1] % 2 else np.promote_types(vectors.dtype, np.complex64)
-    for total, column in zip(totals.view(kind).T, vectors.reshape(places.size, -1).view(kind).T, strict=True):
-        np.add.at(total, places.ravel(), column)
-    return totals
+def put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values`` for contiguous arrays of one type, moving each row as a single item."""
+    whole_row = f"V{table[0].nbytes}"
+    np.frombuffer(table, whole_row)[rows] = np.frombuffer(values, whole_row)
+
+
+def aligned_rows(n_rows: int, width: int, dtype: np.dtype) -> np.ndarray:
+    """An empty matrix that starts at a cache line, so that a row picked at random lies in as few as possible."""
+    size = n_rows * width * dtype.itemsize
+    data = np.empty(size + CACHE_LINE, np.uint8)
+    return data[-data.ctypes.data % CACHE_LINE :][:size].view(dtype).reshape(n_rows, width)
+
+
+class RowSums:
+    """``totals`` starts as zeros in the shape of a table, and vectors are added to its rows."""
+
+    def __init__(self, table: np.ndarray):
+        self.totals = np.zeros_like(table)
+        # Seen as complex numbers, two columns are added for the price of one.
+        self._cells = self.totals.ravel().view(table.dtype if table[0].size % 2 else np.result_type(table, 1j))
+        self._places = np.arange(len(self._cells)).reshape(len(table), -1)
+
+    def add(self, rows: np.ndarray, vectors: np.ndarray) -> None:
+        np.add.at(self._cells, self._places.take(rows, axis=0).ravel(), vectors.ravel().view(self._cells.dtype))
+
+
+def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct row numbers in order, and the place of every given one among them."""
+    rows = rows.astype(np.intp)
+    is_used = np.zeros(rows.max(initial=0) + 1, bool)
+    is_used[rows] = True
+    used, places = np.flatnonzero(is_used), np.empty(len(is_used), np.intp)
+    places[used] = np.arange(len(used))
+    return used, places.take(rows)
 
 
 def lookup_gradient(rows: np.ndarray, gradients: np.ndarray) -> RowGradient:
     """Add up the gradients of looked-up vectors by the table row that each came from."""
-    rows = rows.astype(np.intp).ravel()
-    places = np.bincount(rows)
-    used = np.flatnonzero(places > 0)
-    places[used] = np.arange(len(used))
-    return RowGradient(used, sum_rows(places.take(rows), gradients, len(used)))
+    used, places = distinct_rows(rows)
+    sums = RowSums(np.empty((len(used), gradients.shape[-1]), gradients.dtype))
+    sums.add(places, gradients)
+    return RowGradient(used, sums.totals)
 
 
 class Adam:
@@ -72,9 +121,17 @@ class Adam:
         self.taken += 1
         rate = self.rate * decay * (1 - 0.99**self.taken) ** 0.5 / (1 - 0.9**self.taken)
         for name, gradient in gradients.items():
-            rows, values = gradient if isinstance(gradient, RowGradient) else (..., gradient)
-            mean, square = self.means[name][rows], self.squares[name][rows]
-            mean += 0.1 * (values - mean)
-            square += 0.01 * (values * values - square)
-            self.means[name][rows], self.squares[name][rows] = mean, square
-            self.weights[name][rows] -= mean / (np.sqrt(square) + 1e-7) * rate
+            tables = self.weights[name], self.means[name], self.squares[name]
+            if isinstance(gradient, RowGradient):
+                parts = [table.take(gradient.rows, axis=0) for table in tables]
+                self._move(*parts, gradient.values, rate)
+                for table, part in zip(tables, parts, strict=True):
+                    put_rows(table, gradient.rows, part)
+            else:
+                self._move(*tables, gradient, rate)
+
+    @staticmethod
+    def _move(weight: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient * gradient - square)
+        weight -= mean / (np.sqrt(square) + 1e-7) * rate

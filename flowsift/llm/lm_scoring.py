@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.batches import Columns, map_batches, map_groups, to_columns
+from flowsift.functions.workers import settle_worker
 from flowsift.llm.attention import AttentionModel, AttentionShape
 from flowsift.llm.batches import Ragged, add_columns
 from flowsift.llm.bpe import Tokenizer, encode_documents
@@ -37,11 +38,6 @@ LEARNING_RATE = 0.03
 ROUND_GROWTH = 12
 
 
-def _keep_freed_memory() -> None:
-    """Free one large block, after which glibc keeps twice as much for reuse instead of returning it every step."""
-    np.empty(31 * 2**20, np.uint8)
-
-
 def _flatten(weights: Weights) -> np.ndarray:
     return np.concatenate([value.ravel() for value in weights.values()])
 
@@ -69,7 +65,7 @@ def _train_round(model: AttentionModel, shards: DataFrame, id_type: np.dtype, se
     """Move every weight by its mean change over the shards that changed it."""
 
     def descend(shard: pa.Table) -> Columns:
-        _keep_freed_memory()
+        settle_worker()
         before = _flatten(model.weights)
         local = _with_weights(model, after := before.copy())
         windows = local.windows(Ragged.of_bytes(shard.sort_by("doc_id")["token_ids"].combine_chunks(), id_type))
@@ -114,7 +110,7 @@ def score_encoded(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     id_type = np.min_scalar_type(len(model.weights["embedding"]) - 1)
 
     def score(cells: pa.Array) -> Columns:
-        _keep_freed_memory()
+        settle_worker()
         scores = model.token_scores(Ragged.of_bytes(cells, id_type))
         return {"score": np.add.reduceat(scores.values, scores.offsets[:-1])}
 

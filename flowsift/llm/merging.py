@@ -8,34 +8,52 @@ in logarithmic time, so a piece of n bytes costs O(n log n) however it repeats i
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 
 from flowsift.llm.batches import Ragged
 
 GAP = -1
 LOCKSTEP_LEAVES = 512
 BLOCK_LEAVES = 2**16
+# Visiting a node by its index costs about as much as sweeping over this many.
+VISIT_COST = 8
+# An odd factor gives every pair a key of its own, and this one mixes all bits into the highest ones.
+MIXER = 0x1E3779B97F4A7C15
 
 
 class MergeRules:
-    """Rule ``rank`` joins the symbols ``left[rank]`` and ``right[rank]`` into ``merged[rank]``."""
+    """Rule ``rank`` joins the symbols ``left[rank]`` and ``right[rank]`` into ``merged[rank]``.
+
+    ``firsts`` finds a rule by the highest bits of its key, and ``nexts`` leads on to the few that share them.
+    """
 
     def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray):
-        self.pairs = pd.Index(_pair_keys(left, right))
         self.merged = merged.astype(np.int32)
         self.no_rank = len(merged)
+        self.keys, self.shift = np.append(_pair_keys(left.astype(np.int64), right), 0), 60 - self.no_rank.bit_length()
+        self.firsts = np.full(2**63 >> self.shift, self.no_rank, np.min_scalar_type(self.no_rank))
+        self.nexts = np.empty(self.no_rank, self.firsts.dtype)
+        for rank, slot in enumerate((self.keys[:-1] >> self.shift).tolist()):
+            self.nexts[rank], self.firsts[slot] = self.firsts[slot], rank
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        found = self.pairs.get_indexer(_pair_keys(left, right).ravel()).reshape(left.shape)
-        return np.where(found < 0, self.no_rank, found)
+        keys = _pair_keys(left.astype(np.int64), right)
+        found = self.firsts.take(keys >> self.shift).astype(np.int64)
+        wrong = np.flatnonzero((self.keys.take(found) != keys) & (found < self.no_rank))
+        while len(wrong):
+            found[wrong] = tried = self.nexts.take(found.take(wrong))
+            wrong = wrong[(self.keys.take(tried) != keys.take(wrong)) & (tried < self.no_rank)]
+        return found
 
     def rank(self, left: int, right: int) -> int:
-        key = (left << 32) + right
-        return self.pairs.get_loc(key) if key in self.pairs else self.no_rank
+        key = _pair_keys(left, right)
+        found = self.firsts.item(key >> self.shift)
+        while found < self.no_rank and self.keys.item(found) != key:
+            found = self.nexts.item(found)
+        return found
 
 
-def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left.astype(np.int64) << 32) + right
+def _pair_keys(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
+    return ((left << 31) + right) * MIXER & (2**63 - 1)
 
 
 def merge_pieces(pieces: Ragged, rules: MergeRules) -> Ragged:
@@ -57,48 +75,64 @@ def merge_pieces(pieces: Ragged, rules: MergeRules) -> Ragged:
 
 
 def _build_trees(block: np.ndarray, rules: MergeRules) -> np.ndarray:
-    """One tree per row: the root at 1, the children of ``i`` at ``2i`` and ``2i + 1``. Rows end with a gap."""
-    size = block.shape[1]
-    trees = np.zeros((len(block), 2 * size), np.int64)
-    trees[:, size:] = rules.ranks(block, np.roll(block, -1, axis=1)) * size + np.arange(size)
-    while size > 1:
-        trees[:, size // 2 : size] = np.minimum(trees[:, size : 2 * size : 2], trees[:, size + 1 : 2 * size : 2])
-        size //= 2
+    """One tree per row, all in one array: the roots from ``len(block)`` on, and the leaves from ``block.size`` on.
+
+    The children of ``i`` are at ``2i`` and ``2i + 1``. Rows end with a gap.
+    """
+    symbols, size = block.ravel(), block.size
+    trees, pairs = np.full(2 * size, rules.no_rank * size), np.flatnonzero(symbols[1:] != GAP)
+    trees[size + pairs] = rules.ranks(symbols.take(pairs), symbols.take(pairs + 1)) * size + pairs
+    _update_all(trees, len(block))
     return trees
 
 
+def _update_all(trees: np.ndarray, n_trees: int) -> None:
+    size = len(trees) // 2
+    while size > n_trees:
+        np.minimum(trees[size : 2 * size : 2], trees[size + 1 : 2 * size : 2], out=trees[size // 2 : size])
+        size //= 2
+
+
+def _set_leaves(trees: np.ndarray, n_trees: int, leaves: np.ndarray, least: np.ndarray) -> None:
+    """Change leaves and the nodes above them: path by path, or in one sweep if the paths cover much of the trees."""
+    size = len(trees) // 2
+    nodes, levels = leaves + size, (size // n_trees).bit_length() - 1
+    trees[nodes] = least
+    if len(leaves) * levels * VISIT_COST > size:
+        _update_all(trees, n_trees)
+        return
+    for _ in range(levels):
+        least = np.minimum(least, trees.take(nodes ^ 1))
+        nodes >>= 1
+        trees[nodes] = least
+
+
 def _merge_together(block: np.ndarray, rules: MergeRules) -> np.ndarray:
     """Make one merge in every unfinished row per step. A merged pair leaves its symbol on the left and a gap."""
-    size = block.shape[1]
-    levels = size.bit_length() - 1
-    trees, symbols = _build_trees(block, rules).ravel(), block.ravel()
-    cells = np.arange(block.size).reshape(block.shape)
-    following, preceding = np.roll(cells, -1, axis=1).ravel(), np.roll(cells, 1, axis=1).ravel()
-    firsts = cells[:, 0]
-    while len(firsts := firsts[trees[2 * firsts + 1] < rules.no_rank * size]):
-        bases = 2 * firsts
-        roots = trees[bases + 1]
-        left = firsts + (roots & (size - 1))
-        right = following[left]
-        symbols[left], symbols[right] = rules.merged[roots >> levels], GAP
-        following[left] = following[right]
-        preceding[following[left]] = left
-
-        changed = np.stack([preceding[left], left, right])
-        leaves = changed - firsts
-        nodes = leaves + size
-        trees[bases + nodes] = rules.ranks(symbols[changed], symbols[following[changed]]) * size + leaves
-        for _ in range(levels):
-            children = bases + nodes
-            nodes >>= 1
-            trees[bases + nodes] = np.minimum(trees[children], trees[children ^ 1])
+    trees, symbols, size = _build_trees(block, rules), block.ravel(), block.size
+    roots, no_pair = trees[len(block) : 2 * len(block)], rules.no_rank * size
+    # What precedes a row is the gap that ends another, which pairs with nothing.
+    following, preceding = np.arange(1, size + 1), np.arange(-1, size - 1)
+    preceding[0] = size - 1
+    while len(best := roots[roots < no_pair]):
+        ranks = best // size
+        left = best - ranks * size
+        before, right, merged = preceding.take(left), following.take(left), rules.merged.take(ranks)
+        after = following.take(right)
+        symbols[left], symbols[right] = merged, GAP
+        following[left], preceding[after] = after, left
+
+        leaves = np.concatenate([before, left, right])
+        around = np.concatenate([symbols.take(before), merged, symbols.take(after)])
+        least = np.append(rules.ranks(around[: -len(left)], around[len(left) :]) * size, np.full(len(left), no_pair))
+        _set_leaves(trees, len(block), leaves, least + leaves)
     return symbols.reshape(block.shape)
 
 
 def _merge_alone(block: np.ndarray, rules: MergeRules) -> np.ndarray:
     """The same steps for a single long row, where array calls would cost more than they save."""
     size = block.shape[1]
-    tree, symbols = _build_trees(block, rules)[0].tolist(), block[0].tolist()
+    tree, symbols = _build_trees(block, rules).tolist(), block[0].tolist()
     following, preceding = [*range(1, size), 0], [size - 1, *range(size - 1)]
     while tree[1] < rules.no_rank * size:
         rank, left = divmod(tree[1], size)

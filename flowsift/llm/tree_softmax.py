@@ -2,59 +2,72 @@
 
 A token's probability is the product of the branches taken to its leaf, so the probabilities of all tokens sum
 to one, while a common token costs two or three small softmaxes instead of one over the whole vocabulary.
+Tokens that hang on the same node share their whole path, so one matrix product gives all their choices.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from flowsift.llm.batches import offsets_of, ranges
-from flowsift.llm.learning import LARGEST_LOGIT, Gradients, RowGradient, Weights
+from flowsift.llm.learning import (
+    LARGEST_LOGIT,
+    Gradients,
+    RowGradient,
+    RowSums,
+    Weights,
+    distinct_rows,
+    odds_and_totals,
+    put_rows,
+)
 
 BRANCHES = 12
+# Tiles are worked through in runs of about this many choices.
+RUN_CHOICES = 14_000
+TILE_STEP = 8
 
 
-class Choices(NamedTuple):
-    """The choices on the way to a batch of targets: those at one node lie side by side.
+class _Tiles(NamedTuple):
+    """Equally long tiles of targets at one depth. The targets of a tile share a path.
 
-    ``states`` are those of the targets, sorted by leaf and with a last column of ones for the bias; ``order``
-    gives the row that each came from. ``spans`` has each node's rows of ``states`` and a view of its ``odds``.
+    Per tile: the ``nodes`` of its path, and the ``turns`` that lead from one to the next.
+    Per place in a tile: its row of the states (padding has -1), and the branch from the last node to its ``leaves``.
     """
 
-    order: np.ndarray
-    states: np.ndarray
     nodes: np.ndarray
-    vectors: np.ndarray
-    spans: list[tuple[slice, np.ndarray]]
-    first_rows: np.ndarray
-    sizes: np.ndarray
-    taken: np.ndarray
-    odds: np.ndarray
-    totals: np.ndarray
-
-    def log10_probabilities(self, n_rows: int) -> np.ndarray:
-        """For every row of states, the log probability of its target; 0 if it has none."""
-        steps, result = np.log(self.odds.take(self.taken) / self.totals), np.zeros(n_rows)
-        result[self.order] = np.bincount(ranges(self.first_rows, self.sizes), steps) / np.log(10)
-        return result
-
-    def gradients(self, n_rows: int) -> tuple[np.ndarray, Gradients]:
-        """The gradient of the mean negative log probability by the states and the weights. This uses up ``odds``."""
-        n_targets, errors = len(self.states), self.odds
-        errors *= (1 / (n_targets * self.totals))[:, None]
-        errors.ravel()[self.taken] -= 1 / n_targets
-        backwards, by_branch = self.vectors[:, :-1].mT.copy(), np.empty_like(self.vectors)
-        by_state = np.zeros((n_targets + 1, backwards.shape[2]), errors.dtype)
-        for result, vectors, (own, own_errors) in zip(by_branch, backwards, self.spans, strict=True):
-            self.states[own].T.dot(own_errors, result)
-            total = by_state[own]
-            total += own_errors.dot(vectors)
-        places = np.full(n_rows, n_targets)
-        places[self.order] = np.arange(n_targets)
-        return by_state.take(places, axis=0), {"branch": RowGradient(self.nodes, by_branch)}
+    turns: np.ndarray
+    rows: np.ndarray
+    leaves: np.ndarray
+
+    def split(self, columns: np.ndarray) -> np.ndarray:
+        """View an array with a column per place as one matrix per tile."""
+        return columns.reshape(-1, *self.rows.shape).swapaxes(0, 1)
+
+    def gather(self, table: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each tile's weights, a row per branch along its path, and the states as columns that end with a one."""
+        columns = np.empty((table.shape[2], self.rows.size), states.dtype)
+        columns[:-1], columns[-1] = states.take(self.rows.ravel(), axis=0).T, self.rows.ravel() >= 0
+        return table.take(self.nodes, axis=0).reshape(len(self.nodes), -1, len(columns)), columns
+
+    def odds(self, vectors: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The odds by level, branch and place, and their totals over the branches."""
+
+        def make_logits() -> np.ndarray:
+            logits = np.empty((self.nodes.shape[1], BRANCHES, self.rows.size), columns.dtype)
+            np.matmul(vectors, self.split(columns), out=self.split(logits))
+            return logits
+
+        return odds_and_totals(make_logits)
+
+    def taken(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the taken odds lie: the turns' among rows as long as a tile, the leaves' within the last level."""
+        n_tiles, n_places = len(self.rows), self.rows.size
+        return self.turns.T * n_tiles + np.arange(n_tiles), self.leaves.ravel() * n_places + np.arange(n_places)
 
 
 def _huffman(counts: np.ndarray) -> tuple[list[list[int]], list[float]]:
@@ -70,53 +83,92 @@ def _huffman(counts: np.ndarray) -> tuple[list[list[int]], list[float]]:
 
 
 class TreeSoftmax:
-    """The tree for positive token counts. Leaves are numbered depth first, so a node's tokens form one range."""
+    """The tree for positive token counts. Inner nodes are numbered from the deepest up to the root.
+
+    Its methods take ``states`` with a spare last row of zeros, and ``targets`` that belong to the given ``rows``.
+    """
 
     def __init__(self, counts: np.ndarray):
         children, masses = _huffman(counts)
-        n_tokens = len(counts)
-        sizes, firsts, depths = [1] * n_tokens, [0] * len(masses), [0] * len(masses)
-        for below in children:
-            sizes.append(sum(sizes[child] for child in below))
+        n_tokens, root = len(counts), len(children) - 1
         self.priors = np.full((len(children), BRANCHES), -LARGEST_LOGIT, np.float32)
-        branches: dict[int, np.ndarray] = {}
-        for node in reversed(range(n_tokens, len(masses))):
-            first, level = firsts[node], branches.setdefault(depths[node], np.zeros(n_tokens, np.uint8))
-            for branch, child in enumerate(children[node - n_tokens]):
-                firsts[child], depths[child] = first, depths[node] + 1
-                level[first : first + sizes[child]] = branch
-                self.priors[node - n_tokens, branch] = np.log(masses[child] / masses[node])
-                first += sizes[child]
-        self.leaves = np.array(firsts[:n_tokens], np.min_scalar_type(n_tokens))
-        self.bounds = np.array([firsts, np.add(firsts, sizes)], self.leaves.dtype)[:, n_tokens:]
-        self.levels = np.array(depths[n_tokens:]) * n_tokens
-        self.branches = np.concatenate([branches[depth] for depth in range(len(branches))])
+        self.parents, self.leaves = np.empty(n_tokens, np.min_scalar_type(root)), np.empty(n_tokens, np.uint8)
+        paths, turns = {root: [root]}, {root: []}
+        for node in reversed(range(len(children))):
+            for branch, child in enumerate(children[node]):
+                self.priors[node, branch] = np.log(masses[child] / masses[n_tokens + node])
+                if (inner := child - n_tokens) < 0:
+                    self.parents[child], self.leaves[child] = node, branch
+                else:
+                    paths[inner] = [*paths[node], inner]
+                    turns[inner] = [*turns[node], len(turns[node]) * BRANCHES + branch]
+        self.depths = np.array([len(paths[node]) for node in range(len(children))])
+        self.paths = np.full((len(children), self.depths.max()), root)
+        self.turns = np.zeros_like(self.paths)
+        for node, depth in enumerate(self.depths):
+            self.paths[node, :depth], self.turns[node, : depth - 1] = paths[node], turns[node]
 
     def initial_weights(self, width: int) -> Weights:
         """Weights under which every token is as likely as its count says, whatever the state."""
-        return {"branch": np.pad(self.priors[:, None], [(0, 0), (width, 0), (0, 0)])}
-
-    def choose(self, weights: Weights, states: np.ndarray, rows: np.ndarray, targets: np.ndarray) -> Choices:
-        """Walk down to the targets, which belong to the given rows of ``states``."""
-        leaves = self.leaves.take(targets)
-        by_leaf = np.argsort(leaves, kind="stable")
-        leaves, order = leaves.take(by_leaf), rows.take(by_leaf)
-        runs = np.concatenate([[0], np.flatnonzero(leaves[1:] != leaves[:-1]) + 1, [len(leaves)]])
-        distinct = leaves[runs[:-1]]
-        first, end = np.searchsorted(distinct, self.bounds)
-        nodes = np.flatnonzero(first < end)
-        first, end = first[nodes], end[nodes]
-        first_rows, sizes, below = runs[first], runs[end] - runs[first], ranges(first, end - first)
-
-        states = np.hstack([states.take(order, axis=0), np.ones((len(order), 1), states.dtype)])
-        vectors, logits = weights["branch"].take(nodes, axis=0), np.empty((sizes.sum(), BRANCHES), states.dtype)
-        places = zip(first_rows.tolist(), offsets_of(sizes)[:-1].tolist(), sizes.tolist(), strict=True)
-        spans = [(slice(row, row + size), logits[start : start + size]) for row, start, size in places]
-        for own_vectors, (own, own_logits) in zip(vectors, spans, strict=True):
-            states[own].dot(own_vectors, own_logits)
-        odds = np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
-
-        branches = self.branches[np.repeat(self.levels[nodes], end - first) + distinct[below]]
-        taken = np.arange(0, odds.size, BRANCHES) + np.repeat(branches, np.diff(runs)[below])
-        totals = odds @ np.ones(BRANCHES, odds.dtype)
-        return Choices(order, states, nodes, vectors, spans, first_rows, sizes, taken, odds, totals)
+        return {"branch": np.pad(self.priors[..., None], [(0, 0), (0, 0), (width, 0)])}
+
+    def log10_probabilities(
+        self, weights: Weights, states: np.ndarray, rows: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
+        """The log probability of every target."""
+        nodes, runs = self._tile(rows, targets)
+        table, logs = weights["branch"].take(nodes, axis=0), np.empty(len(states), states.dtype)
+        for tiles in runs:
+            (odds, totals), (turns, leaves) = tiles.odds(*tiles.gather(table, states)), tiles.taken()
+            taken = np.append(odds.reshape(-1, tiles.rows.shape[1]).take(turns, axis=0), odds[-1].take(leaves))
+            steps = np.log(taken.clip(math.exp(-LARGEST_LOGIT), np.inf, out=taken), out=taken)
+            steps -= np.log(totals.ravel())
+            logs[tiles.rows.ravel()] = steps.reshape(len(odds), -1).sum(axis=0)
+        return logs.take(rows) / np.log(10)
+
+    def gradients(self, weights: Weights, states: np.ndarray, rows: np.ndarray, targets: np.ndarray) -> Gradients:
+        """The gradient of the targets' mean negative log probability. That by the states replaces ``states``."""
+        nodes, runs = self._tile(rows, targets)
+        table = weights["branch"].take(nodes, axis=0)
+        by_branch, share = RowSums(table), 1 / len(targets)
+        for tiles in runs:
+            vectors, columns = tiles.gather(table, states)
+            (errors, totals), (turns, leaves) = tiles.odds(vectors, columns), tiles.taken()
+            errors *= share / totals
+            errors.reshape(-1, tiles.rows.shape[1])[turns] -= share
+            errors[-1].ravel()[leaves] -= share
+            errors = tiles.split(errors)
+            by_branch.add(tiles.nodes, errors @ tiles.split(columns).mT)
+            put_rows(states, tiles.rows.ravel(), errors.mT @ vectors[..., :-1])
+            states[-1] = 0
+        is_idle = np.ones(len(states), bool)
+        is_idle[rows] = False
+        states[np.flatnonzero(is_idle)] = 0
+        return {"branch": RowGradient(nodes, by_branch.totals)}
+
+    def _tile(self, rows: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list[_Tiles]]:
+        """The nodes on the way to the targets, and runs of tiles that name those nodes by their places."""
+        parents = self.parents.take(targets)
+        order, sizes = np.argsort(parents, kind="stable"), np.bincount(parents)
+        parents = np.flatnonzero(sizes > 0)
+        sizes, depths = sizes.take(parents), self.depths.take(parents)
+        nodes, paths = distinct_rows(self.paths.take(parents, axis=0))
+
+        # Longer tiles mean fewer products but more padding; the best length grows as the root of the mean size.
+        mean_sizes = np.bincount(depths, sizes).take(depths) / np.bincount(depths).take(depths)
+        lengths = TILE_STEP * np.ceil(4 * np.sqrt(mean_sizes) / TILE_STEP).astype(np.intp)
+        n_tiles = -(-sizes // lengths)
+        starts, first_tiles = offsets_of(n_tiles * lengths), offsets_of(n_tiles)
+        tiled = np.full(starts[-1], -1)
+        tiled[ranges(starts[:-1], sizes)] = order
+        by_place = np.append(rows, -1).take(tiled), self.leaves.take(targets).take(tiled).astype(np.intp)
+        paths, turns = paths.repeat(n_tiles, axis=0), self.turns.take(parents.repeat(n_tiles), axis=0)
+
+        runs = []
+        for first, end in pairwise([0, *np.flatnonzero(np.diff(depths)) + 1, len(depths)]):
+            depth, length, own = int(depths[first]), int(lengths[first]), slice(first_tiles[first], first_tiles[end])
+            places = (column[starts[first] : starts[end]].reshape(-1, length) for column in by_place)
+            level = paths[own, :depth], turns[own, : depth - 1], *places
+            step = max(1, RUN_CHOICES // (depth * length))
+            runs += [_Tiles(*[part[at : at + step] for part in level]) for at in range(0, len(level[0]), step)]
+        return nodes, runs

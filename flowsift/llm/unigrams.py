@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.batches import Columns, map_batches
-from flowsift.llm.batches import add_columns, split_words
+from flowsift.functions.workers import settle_worker
+from flowsift.llm.batches import Ragged, add_columns, offsets_of, split_words
 from flowsift.llm.tables import keyed_texts, limit_arrow_batches, store_in_large_batches, whole_text
 from flowsift.session import collect_small
 
@@ -26,6 +27,7 @@ from flowsift.session import collect_small
 END = "\n"
 LONGEST_COMMON_WORD = 64
 BANDS_PER_DOUBLING = 8
+BYTE_HASHES = np.random.default_rng(0).permutation(256).astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -37,16 +39,40 @@ class WordCounts:
     n_words: int
 
 
-def count_words(docs: DataFrame) -> WordCounts:
-    """Count the words of all rows, batch by batch before the shuffle. A null or empty text has only its end."""
+def _spaced(words: pa.Array, rows: Ragged) -> pa.Array:
+    """Each row of places as one string of its words, which Spark moves far faster than an array of them."""
+    lists = pa.ListArray.from_arrays(pa.array(rows.offsets, pa.int32()), words.take(rows.values))
+    return pc.binary_join(lists, pa.scalar(" ", words.type))
+
+
+def _count_into_packs(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """A batch's word counts in at most 256 rows. A word always goes to the same ``pack``, by a hash of its bytes."""
+    settle_worker()
+    words, places = split_words(batch[0])
+    counts = np.append(np.bincount(places.values, minlength=len(words)), len(batch)).astype("<u4")
+    words = pa.concat_arrays([words, pa.array([END], words.type)])
+    spelled = Ragged.of_bytes(words)
+    hashes = np.add.reduceat(BYTE_HASHES.take(spelled.values), spelled.offsets[:-1], dtype=np.uint8)
+    sizes = np.bincount(hashes)
+    packs = Ragged(np.argsort(hashes, kind="stable"), offsets_of(sizes[sizes > 0]))
+    packed_counts = Ragged(counts.take(packs.values), packs.offsets).to_bytes()
+    yield {"pack": np.flatnonzero(sizes), "words": _spaced(words, packs), "counts": packed_counts}
+
 
-    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        words, places = split_words(batch[0])
-        yield {"word": words, "n": np.bincount(places.values, minlength=len(words))}
-        yield {"word": [END], "n": [len(batch)]}
+def _add_packs(batch: pa.RecordBatch) -> Iterator[Columns]:
+    coded = pc.split_pattern(batch["words"], " ").flatten().dictionary_encode()
+    counts = np.bincount(coded.indices.to_numpy(), Ragged.of_bytes(batch["counts"], "<u4").values)
+    yield {"word": coded.dictionary, "n": counts.astype(np.int64)}
+
+
+def count_words(docs: DataFrame) -> WordCounts:
+    """Count the words of all rows. A null or empty text has only its end.
 
+    Most words recur in many batches, so their counts first meet in packs, and only those sums become a row per word.
+    """
     limit_arrow_batches(docs.sparkSession)
-    partial = map_batches(docs.select(whole_text()), count, "word string, n long")
+    packs = map_batches(docs.select(whole_text()), _count_into_packs, "pack int, words string, counts binary")
+    partial = map_batches(packs.repartition("pack").sortWithinPartitions("pack"), _add_packs, "word string, n long")
     counts = store_in_large_batches(partial.groupBy("word").agg(F.sum("n").alias("n")))
     n_tokens, n_words = counts.agg(F.sum("n"), F.count("*")).first()
     return WordCounts(counts, n_tokens or 0, n_words)
@@ -69,6 +95,7 @@ def score_words(docs: DataFrame, model: WordCounts, common_words: int = 2**18) -
     n_ends = model.counts.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
 
     def look_up(texts: pa.Array) -> Columns:
+        settle_worker()
         words, places = split_words(texts)
         found = pc.index_in(words, known).fill_null(-1).to_numpy()
         rare = places.where((found < 0).take(places.values))
@@ -76,12 +103,12 @@ def score_words(docs: DataFrame, model: WordCounts, common_words: int = 2**18) -
             "n_tokens": places.lengths + 1,
             "n_known": places.lengths - rare.lengths + (n_ends > 0),
             "logs": np.bincount(places.owners, logs[found].take(places.values), len(texts)) + math.log10(n_ends + 1),
-            "rare": pa.ListArray.from_arrays(pa.array(rare.offsets, pa.int32()), words.take(rare.values)),
+            "rare": _spaced(words, rare),
         }
 
-    columns = "n_tokens long, n_known long, logs double, rare array<string>"
+    columns = "n_tokens long, n_known long, logs double, rare string"
     partial = store_in_large_batches(add_columns(keyed_texts(docs), F.col("text"), look_up, columns).drop("text"))
-    rare = partial.select("doc_id", F.explode("rare").alias("word"))
+    rare = partial.where(F.col("rare") != "").select("doc_id", F.explode(F.split("rare", " ")).alias("word"))
     counted = rare.join(model.counts.hint("shuffle_hash"), "word")
     rest = counted.groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     documents = partial.groupBy("doc_id").agg(

@@ -12,7 +12,7 @@ from flowsift.errors import FlowsiftError
 from flowsift.llm import bpe, queries
 from flowsift.llm.batches import Ragged
 from flowsift.session import local_table
-from tests.llm.building import ODD_TEXTS, by_id, documents, with_clashes
+from tests.llm.building import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 FRAGMENTS = [*" \n\t.,!'aé×÷7", "  ", "'s", "the", "<|endoftext|>", "<|", " ", "\x1c"]
 
@@ -39,6 +39,16 @@ def test_long_pieces_with_tied_ranks_merge_from_the_left(tokenizer, library):
     assert tokenizer.encode(pa.array(texts)).to_lists().to_pylist() == expected_ids(library, texts)
 
 
+@pytest.mark.parametrize("room", [0, 2_000, 2**20])
+def test_remembered_words_are_encoded_as_by_the_library(tokenizer, library, monkeypatch, room):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", room)
+    memory = bpe.ChunkMemory()
+    for seed in (1, 2, 1, 3):
+        texts = [prose(seed, 500), "", "".join(FRAGMENTS[seed:]), prose(seed, 50, "cc")]
+        assert tokenizer.encode(pa.array(texts), memory).to_lists().to_pylist() == expected_ids(library, texts)
+    assert min(room, 1) <= sum(map(len, memory.chunks.to_pylist())) <= room
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(50_000, 50_300)))
 def test_any_ids_are_decoded_as_by_the_library(tokenizer, library, ids):

@@ -1,6 +1,8 @@
+import cProfile
 import math
 import random
 import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -9,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from flowsift.llm import lm_scoring, queries, queries_sql, unigrams
+from flowsift.llm import attention, lm_scoring, queries, queries_sql, tree_softmax, unigrams
 from flowsift.llm.attention import AttentionModel, AttentionShape
 from flowsift.llm.batches import Ragged
 from flowsift.llm.bpe import encode_documents
@@ -40,6 +42,34 @@ def test_gradients_match_finite_differences(model):
     assert_gradients(model.weights, model.gradients(model.windows(ids)), loss)
 
 
+def test_a_training_step_makes_fewer_calls_than_it_visits_tree_nodes():
+    wide = AttentionModel.untrained(np.ones(50_001), AttentionShape(), seed=1)
+    windows = wide.windows(Ragged(np.random.default_rng(0).integers(50_000, size=12_000), np.array([0, 12_000])))
+    with cProfile.Profile() as profile:
+        gradients = wide.gradients(windows)
+    assert sum(entry.callcount for entry in profile.getstats()) < len(gradients["branch"].rows)
+
+
+def test_short_runs_give_the_same_scores_and_gradients(model, monkeypatch):
+    ids = ragged([np.random.default_rng(length).integers(N_IDS, size=length) for length in (0, 5, 300, 41)])
+    expected = model.token_scores(ids).values
+    monkeypatch.setattr(attention, "RUN_TOKENS", 28)
+    monkeypatch.setattr(tree_softmax, "RUN_CHOICES", 1)
+    scores, gradients = model.token_scores(ids).values, model.gradients(model.windows(ids))
+    monkeypatch.undo()
+    np.testing.assert_allclose(scores, expected)
+    assert_gradients(model.weights, gradients, lambda: -model.token_scores(ids).values.mean() * math.log(10))
+
+
+def test_extreme_weights_still_give_probabilities():
+    model = AttentionModel.untrained(np.ones(N_IDS + 1), AttentionShape(), seed=1)
+    model.weights["embedding"] *= 100
+    model.weights["branch"][1:] += np.random.default_rng(0).standard_normal(model.weights["branch"][1:].shape)
+    scores = model.token_scores(ragged([[1, 2], *([1, 2, token] for token in range(N_IDS))]))
+    assert np.isfinite(scores.values).all()
+    assert sum(10 ** row[2] for row in scores.rows()) == pytest.approx(1, rel=1e-4)
+
+
 @pytest.mark.parametrize("length", [0, 3, 4, 9])
 def test_the_next_token_and_the_end_share_all_probability(model, length):
     start = list(range(length))
@@ -95,6 +125,13 @@ def test_without_training_text_all_tokens_are_equally_likely(spark, tokenizer):
     assert list(unigrams.score_words(docs, unigrams.count_words(docs.limit(0))).first()) == [0, 3, 0, 0.0]
 
 
+def test_word_counts_add_up_over_batches(spark):
+    texts = [*(prose(seed, 2_000, language) for seed in range(4) for language in ("aa", "cc")), *ODD_TEXTS]
+    expected = Counter(word.decode() for text in texts for word in (text or "").encode().lower().split())
+    found = unigrams.count_words(documents(spark, texts)).counts.collect()
+    assert sorted(map(tuple, found)) == sorted([*expected.items(), (unigrams.END, len(texts))])
+
+
 @pytest.mark.parametrize("common_words", [0, 1, 100])
 def test_word_scores_do_not_depend_on_which_words_travel(spark, common_words):
     counts = unigrams.count_words(documents(spark, ["A a\vb", None, "É"]))
